@@ -6,9 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def clip(value: Column, low: float, high: float) -> Column:
-    """Clamp to ``[low, high]``. Null stays null, which ``least(greatest(…))`` would not give."""
-    return F.when(value <= low, low).when(value > high, high).otherwise(value)
+def clip(value: str, low: float, high: float) -> Column:
+    """Clamp a column or SQL expression. Null stays null, which ``least(greatest(…))`` would not give."""
+    return F.expr(f"CASE WHEN {value} <= {low} THEN {low} WHEN {value} > {high} THEN {high} ELSE {value} END")
 
 
 def ratio_or_zero(numerator: Column | str, denominator: Column | str) -> Column:
@@ -36,9 +36,9 @@ def row_mean(columns: Sequence[str]) -> Column:
     return F.try_divide(row_sum(columns), F.expr(" + ".join(f"int(`{name}` IS NOT NULL)" for name in columns)))
 
 
-def in_bin(value: Column, above: float, up_to: float) -> Column:
+def in_bin(column: str, above: float, up_to: float) -> Column:
     """1 if the value lies in ``(above, up_to]``, else 0, also for null."""
-    return F.when((value > above) & (value <= up_to), 1).otherwise(0)
+    return F.expr(f"if(`{column}` > {above} AND `{column}` <= {up_to}, 1, 0)")
 
 
 def label_beyond(value: Column, bound: Column, above: str, below: str, otherwise: str) -> Column:

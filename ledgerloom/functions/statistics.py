@@ -3,13 +3,15 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.numeric import clip
+
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 
 def pearson(x: str, y: str) -> Column:
     """Correlation over the rows that have both values; null if either side is constant."""
     r = f"try_divide(regr_sxy(`{y}`, `{x}`), sqrt(regr_sxx(`{y}`, `{x}`) * regr_syy(`{y}`, `{x}`)))"
-    return F.expr(f"signum({r}) * least(abs({r}), 1D)")
+    return clip(r, -1, 1)
 
 
 def excess_kurtosis(column: str) -> Column:

@@ -89,7 +89,7 @@ def correlation_tests(pairs: DataFrame, keys: Sequence[str], x: str, y: str) ->
         *keys, "y", F.expr(f"{centred_rank} AS y_rank"), F.expr("y - mass_overall / n_overall AS y_dev")
     )
     by_x = (
-        join_lookup(complete, y_scores, [*keys, "y"], y_values.n_bytes)
+        join_lookup(complete, y_scores, [*keys, "y"], y_values.size_in_bytes())
         .groupBy(*keys, "x")
         .agg(
             *_count_and_mass("x"),
@@ -109,7 +109,7 @@ def correlation_tests(pairs: DataFrame, keys: Sequence[str], x: str, y: str) ->
     }
     tested = scored.groupBy(*keys).agg(
         F.sum("n").alias("n"),
-        *(clip(F.expr(f"if({defined}, {r}, NULL)"), -1.0, 1.0).alias(f"{name}_r") for name, r in correlations.items()),
+        *(clip(f"if({defined}, {r}, NULL)", -1, 1).alias(f"{name}_r") for name, r in correlations.items()),
     )
     tested = tested.withColumns({f"{name}_p": correlation_p_value(f"{name}_r", "n") for name in correlations})
     return tested.select(*keys, "n", "pearson_r", "pearson_p", "spearman_r", "spearman_p")

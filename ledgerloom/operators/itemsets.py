@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.joins import join_lookup
-from ledgerloom.sources.workspace import measure
+from ledgerloom.sources.workspace import checkpoint, size_in_bytes
 
 
 def frequent_itemsets(baskets: DataFrame, min_support: Fraction, min_baskets: int) -> DataFrame:
@@ -18,17 +18,17 @@ def frequent_itemsets(baskets: DataFrame, min_support: Fraction, min_baskets: in
     sizes in one shuffle without listing any basket's subsets, so large baskets need no cap. Lift is a set's
     support over the product of its members' supports.
     """
-    counted = measure(baskets.select("items"))
-    n_baskets = max(counted.n_rows, 1)
+    baskets = checkpoint(baskets.select("items"))
+    n_baskets = max(baskets.count(), 1)
     needed = max(min_baskets, ceil(min_support * n_baskets))
     # The miner rounds its fraction times the basket count up; aiming half a basket low makes that exact.
     miner = FPGrowth(minSupport=min((needed - 0.5) / n_baskets, 1.0))
-    itemsets = miner.fit(counted.rows).freqItemsets.where(F.col("freq") >= needed)
+    itemsets = miner.fit(baskets).freqItemsets.where(F.col("freq") >= needed)
 
-    members = measure(itemsets.selectExpr("array_sort(items) AS items", "freq AS n_baskets", "explode(items) AS item"))
-    singles = members.rows.where("size(items) = 1").selectExpr("item", f"n_baskets / {n_baskets} AS own_support")
+    members = checkpoint(itemsets).selectExpr("sort_array(items) AS items", "freq AS n_baskets", "explode(items) AS item")
+    singles = members.where("size(items) = 1").selectExpr("item", f"n_baskets / {n_baskets} AS own_support")
     return (
-        join_lookup(members.rows, singles, ["item"], members.n_bytes)
+        join_lookup(members, singles, ["item"], size_in_bytes(singles))
         .groupBy("items", "n_baskets")
         .agg(F.product("own_support").alias("by_chance"))
         .selectExpr("items", "n_baskets", f"n_baskets / {n_baskets} AS support", "support / by_chance AS lift")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.sources.workspace import checkpoint, measure
+from ledgerloom.sources.workspace import checkpoint, size_in_bytes
 
 BROADCAST_BYTES = 64 * 2**20
 HOT_KEYS = 10_000
@@ -27,8 +27,8 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], max_bytes
     broadcast, and the remaining rows, among which no key is hot, are joined by a shuffle.
     """
     if max_bytes is None:
-        measured = measure(lookup)
-        lookup, max_bytes = measured.rows, measured.n_bytes
+        lookup = checkpoint(lookup)
+        max_bytes = size_in_bytes(lookup)
     if max_bytes <= BROADCAST_BYTES:
         return join_null_safe(rows, F.broadcast(lookup), on, "left")
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.joins import join_lookup, join_null_safe
-from ledgerloom.sources.workspace import measure
+from ledgerloom.sources.workspace import checkpoint, size_in_bytes
 
 SLICE = "_slice"
 
@@ -25,20 +25,19 @@ class SlicedOrder:
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]):
         self._keys = list(keys)
-        self._slices = measure(rows.repartitionByRange(*keys, *order).withColumn(SLICE, F.spark_partition_id()))
-        self._is_cut = self._slices.rows.rdd.getNumPartitions() > 1
+        self._slices = checkpoint(rows.repartitionByRange(*keys, *order).withColumn(SLICE, F.spark_partition_id()))
+        self._is_cut = self._slices.rdd.getNumPartitions() > 1
         self._within = Window.partitionBy(SLICE, *keys).orderBy(*order)
         self._across = Window.partitionBy(*keys).orderBy(SLICE)
 
-    @property
-    def n_bytes(self) -> int:
-        return self._slices.n_bytes
+    def size_in_bytes(self) -> int:
+        return size_in_bytes(self._slices)
 
     def running_totals(self, *columns: str) -> DataFrame:
         """For each non-null column ``c``, add ``c_so_far``, this row included, and the group's ``c_overall``."""
         so_far = self._within.rowsBetween(Window.unboundedPreceding, 0)
         whole = self._within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        local = self._slices.rows.withColumns(
+        local = self._slices.withColumns(
             {f"{name}_so_far": F.sum(name).over(so_far) for name in columns}
             | {f"{name}_overall": F.sum(name).over(whole) for name in columns}
         )
@@ -58,7 +57,7 @@ class SlicedOrder:
 
     def previous(self, column: str, name: str) -> DataFrame:
         """Add ``name``: the value of ``column`` on the group's row before, null on its first."""
-        local = self._slices.rows.withColumn("_previous", F.lag(F.struct(column)).over(self._within))
+        local = self._slices.withColumn("_previous", F.lag(F.struct(column)).over(self._within))
         if self._is_cut:
             is_last = F.lead(F.lit(True)).over(self._within).isNull()
             local = self._carry(
@@ -96,7 +95,7 @@ def with_rank(
     """
     values = SlicedOrder(rows.groupBy(column).agg(F.count("*").alias("_n")), [], [direction(column)])
     ranks = values.running_totals("_n").select(column, F.expr("_n_so_far - _n + 1").alias(name))
-    return join_lookup(rows, ranks, [column], values.n_bytes)
+    return join_lookup(rows, ranks, [column], values.size_in_bytes())
 
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int, name: str) -> DataFrame:

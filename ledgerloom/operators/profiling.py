@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.statistics import QUARTILES
 from ledgerloom.operators.ordered import SlicedOrder
+from ledgerloom.operators.quantiles import interpolated
 
 
 def value_counts(rows: DataFrame, columns: Sequence[str], kind: str = "string") -> DataFrame:

@@ -1,13 +1,12 @@
 """Layoff jobs: from the landed reports in ``data_dir`` to stored tables in ``output_dir``."""
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.operators.cleaning import repeated_rows
 from ledgerloom.operators.merging import add_unseen
 from ledgerloom.plans.layoffs.cleaning import clean_reports
 from ledgerloom.plans.layoffs.reports import totals_by_dimension
-from ledgerloom.plans.results import JobResult, finished
+from ledgerloom.plans.results import JobResult, figures, finished
 from ledgerloom.sources.batches import cut_by_arrival
 from ledgerloom.sources.store import StoredTable
 from ledgerloom.sources.tables import read_table
@@ -23,12 +22,10 @@ def clean_layoffs(spark: SparkSession, data_dir: str, output_dir: str) -> JobRes
     copy.replace(read_table(spark, data_dir, "layoff_reports"))
     raw = copy.read()
 
-    repeats = Observation()
-    listed = repeated_rows(raw).observe(
-        repeats, F.expr("count(1) AS repeated_reports"), F.expr("coalesce(sum(n_copies - 1), 0) AS surplus_copies")
-    )
-    StoredTable(spark, f"{output_dir}/layoffs_repeated").replace(listed)
-    return finished("clean layoffs", _stage(raw, output_dir), **repeats.get)
+    repeated = StoredTable(spark, f"{output_dir}/layoffs_repeated")
+    repeated.replace(repeated_rows(raw))
+    repeats = figures(repeated.read(), repeated_reports="count(1)", surplus_copies="coalesce(sum(n_copies - 1), 0)")
+    return finished("clean layoffs", _stage(raw, output_dir), **repeats)
 
 
 def report_layoffs(spark: SparkSession, data_dir: str, output_dir: str) -> JobResult:

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.cleaning import nan_to_null
@@ -13,6 +13,7 @@ from ledgerloom.plans.results import JobResult, finished
 from ledgerloom.sources.batches import cut_by_arrival
 from ledgerloom.sources.store import StoredTable
 from ledgerloom.sources.tables import read_table
+from ledgerloom.sources.workspace import checkpoint
 
 # The period studied unless another is given; the end is excluded.
 STUDY_START = date(2018, 1, 1)
@@ -39,14 +40,16 @@ def ingest_bars(
     history = _history(spark, output_dir, start, end)
     wanted = read_table(spark, data_dir, "assets").select("ticker", "asset", "market")
     deliveries = between(read_table(spark, data_dir, "price_bars"), start, end)
-    if history.exists():
-        wanted = wanted.join(history.read().select("ticker").distinct(), "ticker", "left_anti")
+    reused = history.exists()
+    if reused:
+        wanted = checkpoint(wanted.join(history.read().select("ticker").distinct(), "ticker", "left_anti"))
         deliveries = deliveries.join(wanted, "ticker", "left_semi")
+        if deliveries.isEmpty():
+            return finished("ingest bars", history.read(), reused=True, extended=False)
 
-    added = Observation()
     named = current_bars(deliveries).join(wanted, "ticker").select(*wanted.columns, "bar_date", *BAR_VALUES)
-    history.append(named.observe(added, F.count("*").alias("bars_added")))
-    return finished("ingest bars", history.read(), **added.get)
+    history.append(named)
+    return finished("ingest bars", history.read(), reused=reused, extended=True)
 
 
 def read_asset(

@@ -20,3 +20,8 @@ def finished(job: str, rows: DataFrame, **report) -> JobResult:
     """Log a job's report and return it with the rows."""
     log.info("%s: %s", job, report)
     return JobResult(rows, report)
+
+
+def figures(rows: DataFrame, **aggregates: str) -> dict:
+    """The values of named SQL aggregates over all ``rows``."""
+    return rows.selectExpr(*(f"{aggregate} AS {name}" for name, aggregate in aggregates.items())).first().asDict()

@@ -1,8 +1,8 @@
 """Sales jobs: from the till's CSV files in ``export_dir`` to results in ``output_dir``."""
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.plans.results import JobResult, finished
+from ledgerloom.plans.results import JobResult, figures, finished
 from ledgerloom.plans.sales.export import parse_export, read_export
 from ledgerloom.plans.sales.repair import open_issues, repair_sales
 from ledgerloom.plans.sales.reports import dashboard
@@ -14,14 +14,10 @@ def clean_sales(spark: SparkSession, export_dir: str, output_dir: str) -> JobRes
 
     The report counts what is still missing or flagged and says whether the transaction ids are unique.
     """
-    issues = Observation()
     cleaned = CsvExport(spark, f"{output_dir}/sales_clean")
-    cleaned.replace(repair_sales(parse_export(read_export(spark, export_dir))).observe(issues, *open_issues()))
+    cleaned.replace(repair_sales(parse_export(read_export(spark, export_dir))))
     rows = cleaned.read()
-    repeated = _count_repeated_ids(rows)
-    return finished(
-        "clean sales", rows, **issues.get, ids_unique=repeated == 0, repeated_ids=repeated, folder=cleaned.folder()
-    )
+    return finished("clean sales", rows, **_audit(rows), folder=cleaned.folder())
 
 
 def build_dashboard(spark: SparkSession, export_dir: str, output_dir: str) -> JobResult:
@@ -31,5 +27,9 @@ def build_dashboard(spark: SparkSession, export_dir: str, output_dir: str) -> Jo
     return finished("sales dashboard", panels.read(), table=panels.path)
 
 
-def _count_repeated_ids(sales: DataFrame) -> int:
-    return sales.groupBy("txn_id").count().where("txn_id IS NOT NULL AND count > 1").count()
+def _audit(sales: DataFrame) -> dict:
+    """The open issues and the repeated ids, from one scan."""
+    per_id = sales.groupBy("txn_id").agg(*open_issues())
+    totals = {name: f"coalesce(sum({name}), 0)" for name in per_id.drop("txn_id").columns}
+    repeated = "count_if(txn_id IS NOT NULL AND n_rows > 1)"
+    return figures(per_id, **totals, repeated_ids=repeated, ids_unique=f"{repeated} = 0")

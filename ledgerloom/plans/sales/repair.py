@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ledgerloom.operators.cleaning import sole_values
 from ledgerloom.operators.joins import join_lookup
 from ledgerloom.plans.sales.export import FIELDS, PLACEHOLDERS
-from ledgerloom.sources.workspace import measure
+from ledgerloom.sources.workspace import checkpoint, size_in_bytes
 
 
 def is_named_item() -> Column:
@@ -22,10 +22,10 @@ class Menu:
     """
 
     def __init__(self, sales: DataFrame):
-        seen = measure(_with_implied_price(sales).select("item", "unit_price", "implied_price").distinct())
-        self._n_bytes = seen.n_bytes
-        self.price_by_item = sole_values(seen.rows, "item", "unit_price")
-        self.item_by_price = sole_values(self._fill_prices(seen.rows).where(is_named_item()), "unit_price", "item")
+        seen = checkpoint(_with_implied_price(sales).select("item", "unit_price", "implied_price").distinct())
+        self._n_bytes = size_in_bytes(seen)
+        self.price_by_item = sole_values(seen, "item", "unit_price")
+        self.item_by_price = sole_values(self._fill_prices(seen).where(is_named_item()), "unit_price", "item")
 
     def _fill_prices(self, rows: DataFrame) -> DataFrame:
         priced = join_lookup(rows, self.price_by_item, ["item"], self._n_bytes)
@@ -85,9 +85,10 @@ def repair_summary(sales: DataFrame) -> DataFrame:
 
 def item_prices(sales: DataFrame) -> DataFrame:
     """Before any repair: each item and price seen together, and how many partners either of them has."""
-    pairs = measure(sales.dropna(subset=["item"]).groupBy("item", "unit_price").agg(F.count("*").alias("n_rows")))
-    per_item = pairs.rows.groupBy("item").agg(F.count("unit_price").alias("prices_of_item"))
-    priced = pairs.rows.dropna(subset=["unit_price"])
+    pairs = checkpoint(sales.dropna(subset=["item"]).groupBy("item", "unit_price").agg(F.count("*").alias("n_rows")))
+    n_bytes = size_in_bytes(pairs)
+    per_item = pairs.groupBy("item").agg(F.count("unit_price").alias("prices_of_item"))
+    priced = pairs.dropna(subset=["unit_price"])
     per_price = priced.groupBy("unit_price").agg(F.count_if(is_named_item()).alias("items_at_price"))
-    with_items = join_lookup(pairs.rows, per_item, ["item"], pairs.n_bytes)
-    return join_lookup(with_items, per_price, ["unit_price"], pairs.n_bytes)
+    with_items = join_lookup(pairs, per_item, ["item"], n_bytes)
+    return join_lookup(with_items, per_price, ["unit_price"], n_bytes)

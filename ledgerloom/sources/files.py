@@ -31,19 +31,19 @@ class Folder:
         changed = self._fs.getFileStatus(self._path).getModificationTime()
         return [content.getLength(), content.getFileCount(), changed]
 
-    def read_text(self, name: str) -> str:
+    def read(self, name: str) -> bytes:
         stream = self._fs.open(self._to_path(self._path, name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
-    def add_text(self, name: str, text: str) -> None:
+    def add(self, name: str, content: bytes) -> None:
         """Create a file that appears complete or not at all. An existing file is never replaced."""
         draft = self._to_path(self._path, f"draft-{uuid4().hex}")
         stream = self._fs.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         target = self._to_path(self._path, name)

@@ -35,7 +35,7 @@ class Output:
 
     def last_commit(self) -> dict | None:
         names = [name for name in self._commits.names() if name.endswith(".json")]
-        return json.loads(self._commits.read_text(names[-1])) if names else None
+        return json.loads(self._commits.read(names[-1])) if names else None
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
@@ -51,7 +51,7 @@ class Output:
     def commit(self, after: dict | None, **content) -> None:
         """Publish ``content`` as the successor of ``after``; fails if another job got there first."""
         version = after["version"] + 1 if after else 1
-        self._commits.add_text(f"{version:010d}.json", json.dumps({"version": version, **content}))
+        self._commits.add(f"{version:010d}.json", json.dumps({"version": version, **content}).encode())
 
     @staticmethod
     def new_name() -> str:

@@ -1,11 +1,10 @@
 """Intermediate results in the cluster's shared folder, where the loss of an executor cannot reach them."""
 
-from dataclasses import dataclass
 from functools import cache
 from tempfile import TemporaryDirectory
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.sources.files import Folder
@@ -48,20 +47,8 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-@dataclass(frozen=True)
-class Measured:
-    """Checkpointed rows and their size."""
-
-    rows: DataFrame
-    n_rows: int
-    n_bytes: int
-
-
-def measure(rows: DataFrame) -> Measured:
-    """Checkpoint ``rows`` and take their size in the same pass. Bytes are those of flat columns."""
+def size_in_bytes(rows: DataFrame) -> int:
+    """The memory that rows of flat columns take, measured on the data. Meant for checkpointed rows."""
     row_bytes = [str(BYTES_PER_FIELD * len(rows.columns))]
     row_bytes += [f"bigint(coalesce(octet_length(`{name}`), 0))" for name, kind in rows.dtypes if kind == "string"]
-    size = Observation()
-    n_bytes = F.expr(f"coalesce(sum({' + '.join(row_bytes)}), 0) AS n_bytes")
-    stored = checkpoint(rows.observe(size, F.count("*").alias("n_rows"), n_bytes))
-    return Measured(stored, **size.get)
+    return rows.selectExpr(f"coalesce(sum({' + '.join(row_bytes)}), 0)").first()[0]
