@@ -42,7 +42,7 @@ class TrainedToneModel:
 
     @classmethod
     def fit(
-        cls, passages: DataFrame, text: str, tone: str, n_features: int = 2**14, penalty: float = 0.01
+        cls, passages: DataFrame, text: str, tone: str, n_features: int = 2**14, penalty: float = 0.1
     ) -> "TrainedToneModel":
         labelled = passages.withColumn("label", F.array_position(F.lit(TONES), F.col(tone)) - 1)
         # Declaring the classes keeps all three in the model even if the passages lack one.

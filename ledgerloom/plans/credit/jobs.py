@@ -1,9 +1,11 @@
 """Credit jobs: from the landed accounts in ``data_dir`` to tables and models in ``output_dir``."""
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict
 from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +27,7 @@ from ledgerloom.plans.credit.models import (
 from ledgerloom.plans.results import JobResult, figures, finished
 from ledgerloom.sources.store import Output, StoredTable
 from ledgerloom.sources.tables import read_table
+from ledgerloom.sources.workspace import checkpoint
 
 # The business case that thresholds are chosen for, and the score from which an account is reviewed.
 BOOK_COSTS = Costs(loan=150_000, loss_given_default=0.45, intervention=600)
@@ -117,10 +120,15 @@ def study_models(
     """Train the models on one split, store their held-out scores and compare them on those scores."""
     split = split_accounts(model_inputs(read_accounts(spark, data_dir)))
     training, held_out = TrainingSet.of(split), split.rows.where("split = 'test'")
-    scores = [
-        training.fit(kind, settings).score(held_out).selectExpr(f"'{kind}' AS model", "id", "label", "probability AS score")
-        for kind in kinds
-    ]
+
+    @inheritable_thread_target
+    def fit_and_score(kind: str) -> DataFrame:
+        scored = training.fit(kind, settings).score(held_out)
+        return checkpoint(scored.selectExpr(f"'{kind}' AS model", "id", "label", "probability AS score"))
+
+    # Each fit is a chain of short jobs with gaps between them, which the other fits can fill.
+    with ThreadPoolExecutor(len(kinds)) as pool:
+        scores = list(pool.map(fit_and_score, kinds))
     stored = StoredTable(spark, f"{output_dir}/test_scores")
     stored.replace(reduce(DataFrame.union, scores))
 

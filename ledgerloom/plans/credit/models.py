@@ -1,19 +1,20 @@
 """Train, apply, save and load the three default models."""
 
+from collections.abc import Callable
 from dataclasses import asdict, dataclass
 from math import ceil
 
-from pyspark.ml import Model
+from pyspark.ml import Model, PipelineModel
 from pyspark.ml.classification import (
     GBTClassificationModel,
     GBTClassifier,
     LogisticRegression,
-    LogisticRegressionModel,
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
+from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.scaling import Scaler
@@ -24,7 +25,7 @@ from ledgerloom.sources.store import Output
 from ledgerloom.sources.workspace import checkpoint
 
 MODEL_TYPES = {
-    "logistic": LogisticRegressionModel,
+    "logistic": PipelineModel,
     "forest": RandomForestClassificationModel,
     "boosted": GBTClassificationModel,
 }
@@ -97,38 +98,59 @@ class TrainingSet:
         return cls(split.rows.where("split = 'train'"), split.train_counts)
 
     def fit(self, kind: str, settings: Settings = Settings()) -> DefaultModel:
-        weight = positive_weight if kind == "boosted" else balanced_weight
-        weighted = self.vectors.withColumn("weight", weight("label", self.counts))
-        return DefaultModel(kind, self.scaler, self._estimator(kind, settings).setWeightCol("weight").fit(weighted))
-
-    def _estimator(self, kind: str, settings: Settings) -> LogisticRegression | RandomForestClassifier | GBTClassifier:
-        match kind:
-            case "logistic":
-                # MLlib averages the loss over the total weight, which balanced weights keep at the row count.
-                return LogisticRegression(
-                    regParam=1 / (settings.loss_weight * sum(self.counts.values())),
-                    standardization=False,
-                    maxIter=settings.logistic_iterations,
-                    tol=1e-9,
-                )
-            case "forest":
-                return RandomForestClassifier(
-                    numTrees=settings.forest_trees,
-                    maxDepth=settings.forest_depth,
-                    minInstancesPerNode=settings.forest_leaf_rows,
-                    featureSubsetStrategy="sqrt",
-                    seed=settings.seed,
-                )
-            case "boosted":
-                return GBTClassifier(
-                    maxIter=settings.boosted_trees,
-                    maxDepth=settings.boosted_depth,
-                    stepSize=settings.learning_rate,
-                    subsamplingRate=settings.row_share,
-                    featureSubsetStrategy=str(float(settings.feature_share)),
-                    seed=settings.seed,
-                )
-        raise ValueError(f"unknown model {kind!r}; choose from {list(MODEL_TYPES)}")
+        fits = {"logistic": self._fit_logistic, "forest": self._fit_forest, "boosted": self._fit_boosted}
+        if kind not in fits:
+            raise ValueError(f"unknown model {kind!r}; choose from {list(fits)}")
+        return DefaultModel(kind, self.scaler, fits[kind](settings))
+
+    def _fit_logistic(self, settings: Settings) -> PipelineModel:
+        """Fit on the principal axes of the features.
+
+        A rotation changes neither the loss nor the L2 penalty, so the optimum is the same. But the features
+        overlap heavily, and on uncorrelated axes the solver needs a fifth of the passes over the data.
+        """
+        rotation = PCA(k=len(MODEL_FEATURES), inputCol="features", outputCol="axes")
+        axes = rotation.fit(self.vectors)
+        n_varying = max(int((axes.explainedVariance.toArray() > 1e-12).sum()), 1)
+        if n_varying < len(MODEL_FEATURES):
+            axes = rotation.setK(n_varying).fit(self.vectors)
+        regression = LogisticRegression(
+            featuresCol="axes",
+            weightCol="weight",
+            # MLlib averages the loss over the total weight, which balanced weights keep at the row count.
+            regParam=1 / (settings.loss_weight * sum(self.counts.values())),
+            standardization=False,
+            maxIter=settings.logistic_iterations,
+            tol=1e-9,
+        )
+        return PipelineModel([axes, regression.fit(axes.transform(self._weighted(balanced_weight)))])
+
+    def _fit_forest(self, settings: Settings) -> RandomForestClassificationModel:
+        forest = RandomForestClassifier(
+            weightCol="weight",
+            numTrees=settings.forest_trees,
+            maxDepth=settings.forest_depth,
+            minInstancesPerNode=settings.forest_leaf_rows,
+            featureSubsetStrategy="sqrt",
+            seed=settings.seed,
+        )
+        return forest.fit(self._weighted(balanced_weight))
+
+    def _fit_boosted(self, settings: Settings) -> GBTClassificationModel:
+        booster = GBTClassifier(
+            weightCol="weight",
+            maxIter=settings.boosted_trees,
+            maxDepth=settings.boosted_depth,
+            stepSize=settings.learning_rate,
+            subsamplingRate=settings.row_share,
+            featureSubsetStrategy=str(float(settings.feature_share)),
+            seed=settings.seed,
+            checkpointInterval=4,
+        )
+        return booster.fit(self._weighted(positive_weight))
+
+    def _weighted(self, weight: Callable[[str, dict[int, int]], Column]) -> DataFrame:
+        return self.vectors.withColumn("weight", weight("label", self.counts))
 
 
 def model_inputs(accounts: DataFrame) -> DataFrame:
@@ -152,7 +174,8 @@ def logistic_coefficients(accounts: DataFrame, settings: Settings = Settings())
     known = checkpoint(labelled(accounts))
     training = TrainingSet(known, dict(known.groupBy("label").count().collect()))
     fitted = training.fit("logistic", settings).classifier
-    coefficients = fitted.coefficients.toArray()
+    axes, regression = fitted.stages
+    coefficients = axes.pc.toArray() @ regression.coefficients.toArray()
 
     margins = fitted.transform(training.vectors).select(
         balanced_weight("label", training.counts).alias("weight"),
@@ -160,5 +183,5 @@ def logistic_coefficients(accounts: DataFrame, settings: Settings = Settings())
     )
     loss = F.expr("sum(weight * (greatest(wrong, 0) + log1p(exp(-abs(wrong)))))")
     objective = margins.agg((settings.loss_weight * loss + float(coefficients @ coefficients) / 2).alias("objective"))
-    named = F.arrays_zip(F.lit([*MODEL_FEATURES, "intercept"]), F.lit([*coefficients.tolist(), fitted.intercept]))
+    named = F.arrays_zip(F.lit([*MODEL_FEATURES, "intercept"]), F.lit([*coefficients.tolist(), regression.intercept]))
     return objective.select(F.inline(named).alias("feature", "coefficient"), "objective")
