@@ -24,6 +24,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 VOID_TAGS = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 CODE_TAGS = {"script", "style"}
 
+# A character number so long that converting it would raise.
+ABSURD_ENTITY = re.compile("&#[0-9]{100,};?")
+
 WHOLE_PAGE = "page"
 
 
@@ -54,7 +57,7 @@ class _Page(HTMLParser):
         super().__init__()
         self.pieces, self.elements = [], []
         self._open, self._open_tags, self._pending = [], Counter(), []
-        self.feed(html)
+        self.feed(ABSURD_ENTITY.sub("\ufffd", html))
         # What the parser still holds is text, unless the page was cut off inside a tag or comment.
         if not re.match(r"<[a-zA-Z/!?]", self.rawdata):
             self.close()

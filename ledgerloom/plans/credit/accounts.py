@@ -32,6 +32,7 @@ CODE_NAMES = {
     "education": {"1": "Graduate", "2": "University", "3": "High School", "4": "Other"},
     "marriage": {"1": "Married", "2": "Single", "3": "Other"},
 }
+OUTCOME_NAMES = ("Default", "No Default")
 
 HISTOGRAM_BINS = {"credit_limit": 80, "age": 40}
 CORRELATED_COLUMNS = ["label", "credit_limit", "age", *STATUSES[:3], "bill_sep", "paid_sep", "bill_aug", "paid_aug"]

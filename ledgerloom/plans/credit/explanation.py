@@ -41,15 +41,6 @@ class BoostedExplainer:
         """Every held-out account's margin as a base value plus one contribution per feature."""
         return self._explain(self._test).select("id", "feature", "value", "contribution", "base_value", "margin")
 
-    def importance(self, k: int = 20) -> DataFrame:
-        """The ``k`` features with the largest mean absolute contribution."""
-        means = (
-            self.attributions()
-            .groupBy("feature")
-            .agg(F.expr("avg(abs(contribution)) AS importance"), F.count("*").alias("n_accounts"))
-        )
-        return top_per_group(means, [], [F.desc("importance"), "feature"], k, "place").select("place", *means.columns)
-
     def riskiest_account(self) -> DataFrame:
         """The contributions of the held-out account with the highest probability, the smallest id on ties."""
         scored = with_staged_margins(self._test, "scaled", self._trees, [len(self._trees)])
@@ -63,6 +54,14 @@ class BoostedExplainer:
         return explained.select("*", one_row_per_feature(self._features, contribution="contributions"))
 
 
+def importance(attributions: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` features with the largest mean absolute contribution."""
+    means = attributions.groupBy("feature").agg(
+        F.expr("avg(abs(contribution)) AS importance"), F.count("*").alias("n_accounts")
+    )
+    return top_per_group(means, [], [F.desc("importance"), "feature"], k, "place").select("place", *means.columns)
+
+
 def _read_trees(output: Output, folder: str) -> list[Tree]:
     """Read the node table of a saved model. Its size is set by the number and depth of the trees."""
     read = output.spark.read.parquet

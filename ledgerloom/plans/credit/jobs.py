@@ -9,11 +9,11 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.evaluation import Costs, best_thresholds, ranking_metrics
+from ledgerloom.operators import evaluation
 from ledgerloom.operators.scaling import Scaler, one_row_per_feature
 from ledgerloom.operators.splitting import Split
-from ledgerloom.plans.credit.accounts import clean_accounts, rename_accounts
-from ledgerloom.plans.credit.explanation import BoostedExplainer
+from ledgerloom.plans.credit.accounts import OUTCOME_NAMES, clean_accounts, rename_accounts
+from ledgerloom.plans.credit.explanation import BoostedExplainer, importance
 from ledgerloom.plans.credit.features import MODEL_FEATURES
 from ledgerloom.plans.credit.models import (
     MODEL_TYPES,
@@ -30,7 +30,7 @@ from ledgerloom.sources.tables import read_table
 from ledgerloom.sources.workspace import checkpoint
 
 # The business case that thresholds are chosen for, and the score from which an account is reviewed.
-BOOK_COSTS = Costs(loan=150_000, loss_given_default=0.45, intervention=600)
+BOOK_COSTS = evaluation.Costs(loan=150_000, loss_given_default=0.45, intervention=600)
 BOOK_SIZE = 30_000
 REVIEW_THRESHOLD = 0.35
 
@@ -110,6 +110,13 @@ def explainer(spark: SparkSession, data_dir: str, output_dir: str) -> BoostedExp
     return BoostedExplainer(saved_model(spark, output_dir, "boosted"), split)
 
 
+def explain_model(spark: SparkSession, data_dir: str, output_dir: str) -> JobResult:
+    """Store the feature contributions of the saved boosted model's held-out predictions, and rank the features."""
+    attributions = StoredTable(spark, f"{output_dir}/attributions")
+    attributions.replace(explainer(spark, data_dir, output_dir).attributions())
+    return finished("explain model", importance(attributions.read()), table=attributions.path)
+
+
 def study_models(
     spark: SparkSession,
     data_dir: str,
@@ -121,7 +128,7 @@ def study_models(
     split = split_accounts(model_inputs(read_accounts(spark, data_dir)))
     training, held_out = TrainingSet.of(split), split.rows.where("split = 'test'")
 
-    @inheritable_thread_target
+    @inheritable_thread_target(spark)
     def fit_and_score(kind: str) -> DataFrame:
         scored = training.fit(kind, settings).score(held_out)
         return checkpoint(scored.selectExpr(f"'{kind}' AS model", "id", "label", "probability AS score"))
@@ -132,13 +139,23 @@ def study_models(
     stored = StoredTable(spark, f"{output_dir}/test_scores")
     stored.replace(reduce(DataFrame.union, scores))
 
-    thresholds = best_thresholds(stored.read(), BOOK_COSTS, BOOK_SIZE)
-    comparison = ranking_metrics(stored.read()).join(thresholds, "model")
+    thresholds = evaluation.best_thresholds(stored.read(), BOOK_COSTS, BOOK_SIZE)
+    comparison = evaluation.ranking_metrics(stored.read()).join(thresholds, "model")
     n_train = f"{sum(split.train_counts.values())}L AS n_train"
     columns = ["model", n_train, "n AS n_test", "roc_auc", "pr_auc", "gini", "threshold", "net_savings"]
     return finished("study models", comparison.selectExpr(*columns), **_balance(split))
 
 
+def evaluate_models(spark: SparkSession, output_dir: str, threshold: float = 0.5) -> JobResult:
+    """From the held-out scores of the last study, store each model's curves, cost sweep and class figures."""
+    scores = StoredTable(spark, f"{output_dir}/test_scores").read()
+    StoredTable(spark, f"{output_dir}/test_curves").replace(evaluation.curves(scores))
+    StoredTable(spark, f"{output_dir}/test_cost_sweep").replace(evaluation.cost_sweep(scores, BOOK_COSTS))
+    classes = StoredTable(spark, f"{output_dir}/test_classes")
+    classes.replace(evaluation.classification_report(scores, *OUTCOME_NAMES, threshold))
+    return finished("evaluate models", classes.read(), threshold=threshold)
+
+
 def _balance(split: Split) -> dict:
     """The rows and the default rate on each side of a split."""
     report = {}

@@ -9,6 +9,7 @@ from ledgerloom.operators.correlation import column_correlations
 from ledgerloom.operators.profiling import describe_numbers, estimate_quartiles
 from ledgerloom.operators.splitting import balanced_weight, positive_weight
 from ledgerloom.plans.credit import accounts, jobs, models
+from ledgerloom.plans.credit.explanation import importance
 from ledgerloom.plans.credit.features import with_features
 from ledgerloom.sources.files import Folder
 from ledgerloom.sources.tables import read_table, table_path
@@ -94,7 +95,7 @@ def roc_and_pr_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classification_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outside scorers' confusion matrices and per-class figures at a threshold of one half."""
-    return evaluation.classification_report(_bureau(spark, data_dir), "Default", "No Default")
+    return evaluation.classification_report(_bureau(spark, data_dir), *accounts.OUTCOME_NAMES)
 
 
 def threshold_cost_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,7 +156,7 @@ def feature_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def global_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty features that move the boosted model's predictions most."""
-    return jobs.explainer(spark, data_dir, _trained_folder(spark, data_dir)).importance()
+    return importance(feature_attributions(spark, data_dir))
 
 
 def explain_top_risk(spark: SparkSession, data_dir: str) -> DataFrame:

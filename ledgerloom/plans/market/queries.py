@@ -77,6 +77,11 @@ def phase_return_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
     return box_statistics(bars, ["ticker", "cycle_phase"], "daily_return")
 
 
+def phase_risk_adjusted_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The risk-adjusted return of the day after each cycle phase, against that of always holding."""
+    return studies.risk_adjusted_by_phase(read_series(spark, data_dir))
+
+
 def monthly_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's summed daily returns as a year-by-month calendar."""
     return studies.return_calendar(read_series(spark, data_dir))

@@ -1,5 +1,7 @@
 """What each ticker earned by cycle phase, by month, after events and after extreme readings."""
 
+from math import sqrt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,6 +35,28 @@ def returns_by_phase(bars: DataFrame) -> DataFrame:
     )
 
 
+def risk_adjusted_by_phase(bars: DataFrame, periods_per_year: int = 252) -> DataFrame:
+    """What holding only on the day after each phase earned per unit of risk, beside holding all the time.
+
+    A phase is known at the close, so it is paired with the next bar's return. Pairing it with its own would
+    credit it with the very move that produced the label.
+    """
+    following = (F.lead("close").over(timeline()) / F.col("close") - 1) * 100
+    days = with_cycle_phase(bars.withColumn("following", following)).where("following IS NOT NULL")
+    always = Window.partitionBy("ticker")
+    holding = F.try_divide(F.avg("following").over(always), F.stddev_samp("following").over(always))
+    return (
+        days.withColumn("holding", holding)
+        .groupBy("ticker", "cycle_phase")
+        .agg(
+            F.count("*").alias("n"),
+            F.avg("following").alias("mean_next_return"),
+            (F.try_divide(F.avg("following"), F.stddev_samp("following")) * sqrt(periods_per_year)).alias("sharpe"),
+            (F.max("holding") * sqrt(periods_per_year)).alias("holding_sharpe"),
+        )
+    )
+
+
 def return_calendar(bars: DataFrame) -> DataFrame:
     """A year-by-month grid of summed, not compounded, daily returns. A month without bars is null."""
     months = [

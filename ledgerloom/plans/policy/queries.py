@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.operators.sentiment import document_sentiment, sentence_polarities
+from ledgerloom.operators.summaries import box_statistics
 from ledgerloom.operators.tone import chunks
 from ledgerloom.plans.market.bars import read_series
 from ledgerloom.plans.policy import corpus, events, jobs, signals, studies
@@ -44,6 +45,12 @@ def _scores_with_market_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.with_market_data(_scored(spark, data_dir, "net_hawk_score"), *_prices(spark, data_dir))
 
 
+def _event_returns(spark: SparkSession, data_dir: str, own_calendars: bool) -> DataFrame:
+    statements = read_table(spark, data_dir, "statements")
+    returns = events.with_event_returns(statements, *_prices(spark, data_dir), own_calendars=own_calendars)
+    return returns.select("doc_id", "market", "ticker", "stmt_date", "anchor_date", *events.HORIZONS)
+
+
 def statement_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The links to policy statements on the yearly index pages."""
     return corpus.statement_links(corpus.index_pages(_pages(spark, data_dir)))
@@ -114,10 +121,19 @@ def annual_signal_means(spark: SparkSession, data_dir: str) -> DataFrame:
     return signals.annual_means(_all_signals(spark, data_dir))
 
 
+def stance_matching_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many statements change stance when keywords must match whole words."""
+    return signals.stance_by_matching(_statements(spark, data_dir), _keywords(spark, data_dir))
+
+
 def event_window_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every asset's return before, on and after each statement of its market."""
-    returns = events.with_event_returns(read_table(spark, data_dir, "statements"), *_prices(spark, data_dir))
-    return returns.select("doc_id", "market", "ticker", "stmt_date", "anchor_date", *events.HORIZONS)
+    return _event_returns(spark, data_dir, own_calendars=False)
+
+
+def trading_day_event_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Returns around each statement counted in the asset's own trading days, so that weekends leave no gaps."""
+    return _event_returns(spark, data_dir, own_calendars=True)
 
 
 def stance_returns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,12 +142,32 @@ def stance_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return studies.returns_by_stance(events.with_event_returns(scored, *_prices(spark, data_dir)))
 
 
+def stance_return_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box-plot figures of each asset's statement-day returns by stance."""
+    returns = events.with_event_returns(_scored(spark, data_dir, "stance"), *_prices(spark, data_dir))
+    return box_statistics(returns, ["market", "ticker", "stance"], "day0_ret")
+
+
+def statement_day_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each asset's statement-day volatility, beta and correlation relative to its benchmark."""
+    assets = read_table(spark, data_dir, "assets")
+    return studies.response_against_benchmark(event_window_returns(spark, data_dir), assets)
+
+
 def correlation_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson and Spearman tests of every signal against every asset's event returns."""
     scored = checkpoint(_all_signals(spark, data_dir))
     return studies.correlation_screen(events.with_event_returns(scored, *_prices(spark, data_dir)))
 
 
+def tone_correlation_screen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same tests for the tone classifier's positive and negative probabilities."""
+    dates = read_table(spark, data_dir, "statements").select("doc_id", "market", "stmt_date")
+    scored = checkpoint(statement_tone_scores(spark, data_dir).join(dates, "doc_id"))
+    returns = events.with_event_returns(scored, *_prices(spark, data_dir))
+    return studies.correlation_screen(returns, ["p_positive", "p_negative"])
+
+
 def lagged_signal_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the previous statement's hawkishness predicts an asset's return on the next statement day."""
     lagged = checkpoint(events.with_previous_score(_scores_with_market_data(spark, data_dir)))

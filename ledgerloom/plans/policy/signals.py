@@ -1,5 +1,7 @@
 """Score the language of statements."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -59,6 +61,15 @@ def tone_scores(statements: DataFrame, model: ToneModel) -> DataFrame:
     return tones.withColumn("tone_stance", label_of_largest(STANCE_OF_TONE))
 
 
+def stance_by_matching(statements: DataFrame, keywords: Keywords) -> DataFrame:
+    """Count each market's statements by their stance when terms match inside words, and when they do not."""
+    loose = with_keyword_signals(clean_statements(statements), replace(keywords, whole_words=False))
+    kept = loose.selectExpr("market", "cleaned_text", "stance AS substring_stance")
+    strict = with_keyword_signals(kept, replace(keywords, whole_words=True))
+    stances = strict.groupBy("market", "substring_stance", F.col("stance").alias("whole_word_stance"))
+    return stances.agg(F.count("*").alias("n_statements"))
+
+
 def corpus_overview(signals: DataFrame) -> DataFrame:
     """Per market: its statements by stance, their date range and length, and the earliest of the longest."""
     return signals.groupBy("market").agg(

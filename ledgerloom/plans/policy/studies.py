@@ -43,6 +43,23 @@ def volatility_by_uncertainty(events: DataFrame) -> DataFrame:
     )
 
 
+def response_against_benchmark(events: DataFrame, assets: DataFrame) -> DataFrame:
+    """How much more each asset moves on statement days than its benchmark in the same market, and how closely."""
+    moves = checkpoint(events.where("day0_ret IS NOT NULL").select("doc_id", "market", "ticker", "day0_ret"))
+    benchmarks = moves.selectExpr("doc_id", "ticker AS benchmark_ticker", "day0_ret AS benchmark_ret")
+    assigned = moves.join(assets.select("ticker", "benchmark_ticker"), "ticker")
+    return (
+        assigned.join(benchmarks, ["doc_id", "benchmark_ticker"])
+        .groupBy("market", "ticker", "benchmark_ticker")
+        .agg(
+            F.expr("count(1) AS n"),
+            F.expr("try_divide(stddev_samp(day0_ret), stddev_samp(benchmark_ret)) AS volatility_ratio"),
+            F.expr("regr_slope(day0_ret, benchmark_ret) AS beta"),
+            pearson("benchmark_ret", "day0_ret").alias("r"),
+        )
+    )
+
+
 def correlation_screen(events: DataFrame, signals: Sequence[str] = tuple(SIGNALS)) -> DataFrame:
     """Test every signal against every ticker's returns over every horizon, with no multiple-test correction."""
     stored = checkpoint(events.selectExpr("market", "ticker", *HORIZONS, *(f"double({name}) AS {name}" for name in signals)))

@@ -2,35 +2,25 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.plans.policy.wording import Keywords
-from ledgerloom.sources.tables import read_table
 from ledgerloom.sources.workspace import new_folder
+from ledgerloom.streaming import jobs
 from ledgerloom.streaming.arrivals import replay
-from ledgerloom.streaming.bars import indicator_snapshots, start_indicator_snapshots
-from ledgerloom.streaming.sales import start_daily_revenue, stored_daily_revenue
-from ledgerloom.streaming.statements import start_statement_signals, stored_statement_signals
 
 
 def stream_statement_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every statement's counts, flags and stance, scored as it arrived."""
-    folder = new_folder(spark, "stream")
-    keywords = Keywords.from_table(read_table(spark, data_dir, "policy_terms"))
-    arrivals = replay(spark, data_dir, "statements", f"{folder}/landing")
-    start_statement_signals(spark, arrivals, keywords, folder).awaitTermination()
-    return stored_statement_signals(spark, folder)
+    landed = replay(spark, data_dir, "statements", new_folder(spark, "landing"))
+    output = new_folder(spark, "stream")
+    return jobs.follow_statements(spark, landed.folder, data_dir, output, landed.files_per_batch).rows
 
 
 def stream_indicator_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's current indicators and cycle phase once all deliveries have arrived."""
-    folder = new_folder(spark, "stream")
-    arrivals = replay(spark, data_dir, "price_bars", f"{folder}/landing")
-    start_indicator_snapshots(spark, arrivals, folder).awaitTermination()
-    return indicator_snapshots(spark, folder).read()
+    landed = replay(spark, data_dir, "price_bars", new_folder(spark, "landing"))
+    return jobs.follow_bars(spark, landed.folder, new_folder(spark, "stream"), landed.files_per_batch).rows
 
 
 def stream_sales_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily quantity and revenue per item once all till rows have arrived."""
-    folder = new_folder(spark, "stream")
-    arrivals = replay(spark, data_dir, "cafe_transactions", f"{folder}/landing")
-    start_daily_revenue(spark, arrivals, folder).awaitTermination()
-    return stored_daily_revenue(spark, folder)
+    landed = replay(spark, data_dir, "cafe_transactions", new_folder(spark, "landing"))
+    return jobs.follow_sales(spark, landed.folder, new_folder(spark, "stream"), landed.files_per_batch).rows
