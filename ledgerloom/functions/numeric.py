@@ -26,6 +26,11 @@ def rounded_percent(count: Column, total: Column, decimals: int) -> Column:
     return F.rint(count * (100 * scale) / total) / scale + 0.0
 
 
+def as_doubles(columns: Sequence[str]) -> Column:
+    """The named columns as one array of doubles."""
+    return F.expr(f"array({', '.join(f'double(`{name}`)' for name in columns)})")
+
+
 def row_sum(columns: Sequence[str]) -> Column:
     """The sum of a row's non-null values; 0 without any."""
     return F.expr(" + ".join(f"coalesce(double(`{name}`), 0D)" for name in columns))

@@ -2,25 +2,31 @@
 
 import json
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # For use inside a character class: Unicode's white space other than the plain space, and the four
 # information separators.
-ODD_SPACES = r"\t-\r\x1c-\x1f\x85\xa0  -     　"
+ODD_SPACES = r"\t-\r\x1c-\x1f\x85\xa0\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
 
 
 def strip_patterns(text: Column, patterns: Sequence[str]) -> Column:
     """Replace each pattern's matches by a space, one pattern after the other, ignoring case and spanning lines."""
     for pattern in patterns:
-        text = F.regexp_replace(text, f"(?ius){pattern}", " ")
+        flags = "(?is)" if pattern.isascii() else "(?ius)"
+        text = F.regexp_replace(text, flags + pattern, " ")
     return text
 
 
 def squeeze_spaces(text: Column) -> Column:
-    """Turn each run of white space into one space, and trim. Lone spaces are not even matched."""
-    return F.trim(F.regexp_replace(text, f"[ {ODD_SPACES}]{{2,}}|[{ODD_SPACES}]", " "))
+    """Turn each run of white space into one space, and trim.
+
+    The lookahead passes over printable ASCII and the lone spaces in front of it, which is five times faster.
+    """
+    return F.trim(F.regexp_replace(text, f"(?! ?[!-~])[ {ODD_SPACES}]+", " "))
 
 
 def word_count(squeezed: str) -> Column:
@@ -55,9 +61,13 @@ def string_array(values: Sequence[str]) -> Column:
     return F.from_json(F.lit(json.dumps(list(values))), "array<string>")
 
 
-def mentions(text: str, pattern: str) -> Column:
-    """1 if the pattern occurs in a column, ignoring case, else 0."""
-    return F.col(text).rlike(f"(?ius){pattern}").cast("int")
+def mentions(text: str, patterns: Sequence[str]) -> Column:
+    """1 if any of the patterns occurs in a column, else 0; case matters.
+
+    Patterns are searched one by one. One that starts with a plain word lets the search skip through the text,
+    which an alternation would not.
+    """
+    return reduce(or_, map(F.col(text).rlike, patterns)).cast("int")
 
 
 def sentences(squeezed: str, min_length: int = 21) -> Column:

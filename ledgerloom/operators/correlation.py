@@ -5,10 +5,10 @@ from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.numeric import clip
+from ledgerloom.functions.numeric import as_doubles, clip
 from ledgerloom.functions.statistics import correlation_p_value, pearson
 from ledgerloom.operators.joins import join_lookup
 from ledgerloom.operators.ordered import SlicedOrder
@@ -74,23 +74,20 @@ def series_correlations(vectors: DataFrame, group: str, key: str, values: str, g
     return tiled.groupBy(group, "low", "high").applyInArrow(multiply, schema)
 
 
-def correlation_tests(pairs: DataFrame, keys: Sequence[str], x: str, y: str) -> DataFrame:
-    """Per group: ``n`` complete pairs, their Pearson and Spearman correlations and two-sided p-values.
+def correlation_tests(rows: DataFrame, keys: Sequence[str], xs: Sequence[str], y: str, name: str) -> DataFrame:
+    """Test each of the columns ``xs`` against ``y`` in each group, over the ``n`` rows that have them all.
 
-    All four are null below three pairs or if either side is constant. Tied values share their mean rank. Only
-    distinct values are ranked, in slices, so a group may be of any size. ``pairs`` are read twice.
+    Gives the tested column as ``name``, and the Pearson and Spearman correlations with their two-sided p-values.
+    These are null below three rows or if either side is constant. Tied values share their mean rank. Only
+    distinct values are ranked, in slices, so a group may be of any size. ``rows`` are read twice.
     """
-    complete = pairs.dropna(subset=[x, y]).select(*keys, F.expr(f"double(`{x}`) AS x"), F.expr(f"double(`{y}`) AS y"))
-    # A mean rank less the mean of all ranks, so that sums of products need no further centring.
-    centred_rank = "(n_so_far - (n + n_overall) / 2)"
-
+    complete = rows.dropna(subset=[*xs, y]).select(*keys, as_doubles(xs).alias("xs"), F.expr(f"double(`{y}`) AS y"))
     y_values = SlicedOrder(complete.groupBy(*keys, "y").agg(*_count_and_mass("y")), keys, ["y"])
-    y_scores = y_values.running_totals("n", "mass").select(
-        *keys, "y", F.expr(f"{centred_rank} AS y_rank"), F.expr("y - mass_overall / n_overall AS y_dev")
-    )
+    y_scores = _with_centred_scores(y_values, "y").select(*keys, "y", "y_dev", "y_rank")
     by_x = (
         join_lookup(complete, y_scores, [*keys, "y"], y_values.size_in_bytes())
-        .groupBy(*keys, "x")
+        .selectExpr("*", "posexplode(xs) AS (position, x)")
+        .groupBy(*keys, "position", "x")
         .agg(
             *_count_and_mass("x"),
             F.expr("sum(y_dev) AS y_dev"),
@@ -99,21 +96,33 @@ def correlation_tests(pairs: DataFrame, keys: Sequence[str], x: str, y: str) ->
             F.expr("sum(y_rank * y_rank) AS y_rank_squares"),
         )
     )
-    scored = SlicedOrder(by_x, keys, ["x"]).running_totals("n", "mass")
-    scored = scored.withColumns({"x_rank": F.expr(centred_rank), "x_dev": F.expr("x - mass_overall / n_overall")})
-
-    defined = "sum(n) >= 3 AND count(1) > 1 AND sum(y_rank_squares) > 0"
-    correlations = {
-        name: f"try_divide(sum(x_{score} * y_{score}), sqrt(sum(n * x_{score} * x_{score}) * sum(y_{score}_squares)))"
-        for name, score in {"pearson": "dev", "spearman": "rank"}.items()
-    }
-    tested = scored.groupBy(*keys).agg(
-        F.sum("n").alias("n"),
-        *(clip(f"if({defined}, {r}, NULL)", -1, 1).alias(f"{name}_r") for name, r in correlations.items()),
+    scored = _with_centred_scores(SlicedOrder(by_x, [*keys, "position"], ["x"]), "x")
+    correlated = scored.groupBy(*keys, "position").agg(
+        F.sum("n").alias("n"), _correlation_of("dev").alias("pearson_r"), _correlation_of("rank").alias("spearman_r")
+    )
+    return correlated.select(
+        *keys,
+        F.lit(list(xs))[F.col("position")].alias(name),
+        "n",
+        "pearson_r",
+        correlation_p_value("pearson_r", "n").alias("pearson_p"),
+        "spearman_r",
+        correlation_p_value("spearman_r", "n").alias("spearman_p"),
     )
-    tested = tested.withColumns({f"{name}_p": correlation_p_value(f"{name}_r", "n") for name in correlations})
-    return tested.select(*keys, "n", "pearson_r", "pearson_p", "spearman_r", "spearman_p")
 
 
-def _count_and_mass(column: str) -> list:
+def _count_and_mass(column: str) -> list[Column]:
     return [F.count("*").alias("n"), F.sum(column).alias("mass")]
+
+
+def _with_centred_scores(values: SlicedOrder, column: str) -> DataFrame:
+    """Add each distinct value's distance from its group's mean, and its mean rank's from the mean of all ranks."""
+    return values.running_totals("n", "mass").selectExpr(
+        "*", f"{column} - mass_overall / n_overall AS {column}_dev", f"n_so_far - (n + n_overall) / 2 AS {column}_rank"
+    )
+
+
+def _correlation_of(score: str) -> Column:
+    defined = "sum(n) >= 3 AND count(1) > 1 AND sum(y_rank_squares) > 0"
+    r = f"try_divide(sum(x_{score} * y_{score}), sqrt(sum(n * x_{score} * x_{score}) * sum(y_{score}_squares)))"
+    return F.when(F.expr(defined), clip(r, -1, 1))

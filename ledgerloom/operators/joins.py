@@ -9,7 +9,7 @@ from ledgerloom.sources.workspace import checkpoint, size_in_bytes
 
 BROADCAST_BYTES = 64 * 2**20
 HOT_KEYS = 10_000
-SALTS = 1024
+SALT_BITS = 10
 
 
 def join_null_safe(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str) -> DataFrame:
@@ -39,8 +39,11 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], max_bytes
 
 
 def salt(column: str) -> Column:
-    """A repeatable number that deals the rows of one hot key out to many tasks."""
-    return F.expr(f"int(pmod(xxhash64(`{column}`), {SALTS}))")
+    """A repeatable number that deals the rows of one hot key out to many tasks.
+
+    A mask cannot be null, unlike a remainder, so joins push no null check for it down to the scans.
+    """
+    return F.expr(f"xxhash64(`{column}`) & {2**SALT_BITS - 1}")
 
 
 def fan_out(rows: DataFrame, details: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner") -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.joins import salt
+from ledgerloom.sources.workspace import checkpoint
 
 
 def aligned_histories(series: DataFrame, members: DataFrame, group: str, key: str, date: str, value: str) -> DataFrame:
@@ -17,7 +18,7 @@ def aligned_histories(series: DataFrame, members: DataFrame, group: str, key: st
     and the members of a large group meet their calendar in many tasks.
     """
     histories = series.groupBy(key).agg(F.collect_list(F.struct(date, value)).alias("history"))
-    listed = histories.join(members.select(key, group), key).withColumn("_salt", salt(key))
+    listed = checkpoint(histories.join(members.select(key, group), key)).withColumn("_salt", salt(key))
     own_days = f"history.`{date}`"
     calendars = (
         listed.selectExpr(f"`{group}`", "_salt", f"array_min({own_days}) AS first_day", f"{own_days} AS days")

@@ -5,15 +5,36 @@ a statistic is null until its frame is full of non-null values. All operators on
 and one sort.
 """
 
-from collections.abc import Mapping
 from functools import reduce
-from operator import add
+from itertools import zip_longest
+from operator import add, or_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 LONGEST_DIRECT_FRAME = 24
 
+# Columns to add in turn; each step may use those of the steps before it.
+Steps = list[dict[str, Column]]
+
+
+def side_by_side(*computations: Steps) -> Steps:
+    """Merge the first steps of all computations, then their second steps, and so on."""
+    return [reduce(or_, steps) for steps in zip_longest(*computations, fillvalue={})]
+
+
+def with_steps(rows: DataFrame, *computations: Steps) -> DataFrame:
+    """Add the columns of several computations, except the helpers, whose names start with an underscore.
+
+    Every step that uses a window is one more pass over the sorted rows. Run side by side, the computations
+    take as many passes as the longest of them, and a helper that several define is computed once.
+    """
+    steps = side_by_side(*computations)
+    helpers = [name for step in steps for name in step if name.startswith("_")]
+    for step in steps:
+        rows = rows.withColumns(step)
+    return rows.drop(*helpers)
+
 
 def so_far(timeline: WindowSpec) -> WindowSpec:
     """The frame from a series' first row to the current one."""
@@ -31,39 +52,30 @@ def rolling_std(column: str, timeline: WindowSpec, size: int) -> Column:
     return over_full_frame(F.stddev_samp(column), column, timeline, size)
 
 
-def with_rolling_means(rows: DataFrame, timeline: WindowSpec, column: str, sizes: Mapping[str, int]) -> DataFrame:
-    """Add one mean of ``column`` per named frame size.
+def rolling_mean(column: str, timeline: WindowSpec, size: int, name: str) -> Steps:
+    """The mean of the last ``size`` values.
 
     Spark adds up a sliding frame anew for every row, so a long frame is assembled from a few lagged sums of a
     shorter one: 200 rows take 17 additions. Unlike a difference of running totals, this loses no precision.
     The mean of equal values is exactly that value, so that a flat price is never above its own average.
     """
-    position = F.row_number().over(timeline)
-    moved = ~F.col(column).eqNullSafe(F.lag(column).over(timeline))
-    summed = rows.withColumns({"_position": position, "_moved_at": F.when(moved, position)})
-    for size in sorted({step for size in sizes.values() for step in _build_up(size)}):
-        block = _block_size(size)
-        if block is None:
-            total = over_full_frame(F.sum(column), column, timeline, size)
-        else:
-            earlier = (F.lag(f"_sum_{block}", back).over(timeline) for back in range(block, size, block))
-            total = reduce(add, earlier, F.col(f"_sum_{block}"))
-        summed = summed.withColumn(f"_sum_{size}", total)
-    summed = summed.withColumn("_flat_for", F.col("_position") - F.max("_moved_at").over(so_far(timeline)) + 1)
-    means = [f"if(_flat_for >= {size}, `{column}`, _sum_{size} / {size}) AS `{name}`" for name, size in sizes.items()]
-    return summed.selectExpr(*(f"`{name}`" for name in rows.columns), *means)
-
-
-def _block_size(size: int) -> int | None:
-    """The longest frame that fits four or more whole times into ``size``; None where a direct sum is as good."""
-    if size <= LONGEST_DIRECT_FRAME:
-        return None
-    return next((block for block in range(size // 4, 1, -1) if size % block == 0), None)
-
-
-def _build_up(size: int) -> list[int]:
-    block = _block_size(size)
-    return [size] if block is None else [*_build_up(block), size]
+    position, before, moved_at = f"_{column}_position", f"_{column}_before", f"_{column}_moved_at"
+    flat_since = [
+        {position: F.row_number().over(timeline), before: F.lag(column).over(timeline)},
+        {moved_at: F.expr(f"max(if(`{column}` <=> `{before}`, NULL, `{position}`))").over(so_far(timeline))},
+    ]
+    mean = f"if(`{position}` - `{moved_at}` >= {size - 1}, `{column}`, `_{column}_sum_{size}` / {size})"
+    return [*side_by_side(flat_since, _rolling_sum(column, timeline, size)), {name: F.expr(mean)}]
+
+
+def _rolling_sum(column: str, timeline: WindowSpec, size: int) -> Steps:
+    name = f"_{column}_sum_{size}"
+    block = next((block for block in range(size // 4, 1, -1) if size % block == 0), None)
+    if size <= LONGEST_DIRECT_FRAME or block is None:
+        return [{name: over_full_frame(F.sum(column), column, timeline, size)}]
+    block_sum = F.col(f"_{column}_sum_{block}")
+    earlier = (F.lag(block_sum, back).over(timeline) for back in range(block, size, block))
+    return [*_rolling_sum(column, timeline, block), {name: reduce(add, earlier, block_sum)}]
 
 
 def runs(rows: DataFrame, key: str, date: str, label: str) -> DataFrame:

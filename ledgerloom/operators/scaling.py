@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.numeric import as_doubles
+
 
 @dataclass(frozen=True)
 class Scaler:
@@ -20,7 +22,7 @@ class Scaler:
 
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str]) -> "Scaler":
-        values = rows.select(F.posexplode(feature_array(features)).alias("position", "value"))
+        values = rows.select(F.posexplode(as_doubles(features)).alias("position", "value"))
         moments = values.groupBy("position").agg(F.avg("value"), F.stddev_pop("value")).collect()
         means, deviations = [None] * len(features), [None] * len(features)
         for position, mean, deviation in moments:
@@ -36,13 +38,8 @@ class Scaler:
         return F.expr(f"array({', '.join(scores)})")
 
 
-def feature_array(features: Sequence[str]) -> Column:
-    """The named columns as one array of doubles."""
-    return F.expr(f"array({', '.join(f'double(`{name}`)' for name in features)})")
-
-
 def one_row_per_feature(features: Sequence[str], **arrays: Column | str) -> Column:
     """A generator of ``feature``, its own ``value`` and the matching element of each named array."""
-    columns = {"feature": F.lit(list(features)), "value": feature_array(features), **arrays}
+    columns = {"feature": F.lit(list(features)), "value": as_doubles(features), **arrays}
     named = [(F.col(column) if isinstance(column, str) else column).alias(name) for name, column in columns.items()]
     return F.inline(F.arrays_zip(*named)).alias(*columns)

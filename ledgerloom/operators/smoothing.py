@@ -1,46 +1,72 @@
-"""Exponential moving averages, which are recursive and so cannot be written as a window frame."""
+"""Exponential moving averages from window sums alone, without leaving the JVM.
 
-from collections.abc import Mapping
+An average starts at the series' first value and then moves ``2 / (span + 1)`` of the way to each new one. That
+rule is recursive, but it has a closed form: the average trails the series by all past changes, each faded by a
+constant factor per row. Scaling every change up by its position turns this into a running sum.
 
-import pandas as pd
-import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql.types import DoubleType, StructField, StructType
+To keep the scale from overflowing, the sum restarts in blocks, and each block takes over the trail at the end
+of the one before. A block is so long that anything older has faded to less than ``FADED`` of its size, far
+below what a double can resolve. Series have non-null values and one row per ``key`` and ``date``.
+"""
 
+from math import ceil, log
+
+from pyspark.sql import Window
+from pyspark.sql import functions as F
+
+from ledgerloom.operators.rolling import Steps, side_by_side
+
+FADED = 1e-30
 MACD_COLUMNS = ["macd", "macd_signal", "macd_histogram"]
 
 
-def with_exponential_averages(
-    rows: DataFrame,
-    key: str,
-    date: str,
-    column: str,
-    spans: Mapping[str, int],
-    macd_spans: tuple[int, int, int] | None = None,
-) -> DataFrame:
-    """Add one average of the non-null ``column`` per named span, over each series' whole history.
-
-    An average starts at the series' first value and then moves ``2 / (span + 1)`` of the way to each new one.
-    ``macd_spans`` are the fast, slow and signal spans of the three convergence-divergence columns.
-
-    All averages share one Arrow pass, which reuses a partitioning by ``key``. A task holds one series at a
-    time, and a series has at most one row per day.
-    """
-    added = [*spans, *(MACD_COLUMNS if macd_spans else [])]
-    schema = StructType([*rows.schema, *(StructField(name, DoubleType()) for name in added)])
-
-    def smooth(values: pd.Series, span: int) -> pd.Series:
-        return values.ewm(span=span, adjust=False).mean()
-
-    def extend(series: pa.Table) -> pa.Table:
-        series = series.sort_by(date)
-        values = pd.Series(series[column].to_numpy(), dtype="float64")
-        results = [smooth(values, span) for span in spans.values()]
-        if macd_spans:
-            fast, slow, signal = macd_spans
-            spread = smooth(values, fast) - smooth(values, slow)
-            trigger = smooth(spread, signal)
-            results += [spread, trigger, spread - trigger]
-        return pa.table([*series.columns, *map(pa.array, results)], names=[*series.column_names, *added])
-
-    return rows.groupBy(key).applyInArrow(extend, schema)
+def exponential_mean(column: str, key: str, date: str, span: int, name: str) -> Steps:
+    """The exponential average of ``column`` over its series' history."""
+    return [*_trail(column, key, date, span), {name: F.expr(f"`{column}` - `_{column}_trail_{span}`")}]
+
+
+def convergence_divergence(column: str, key: str, date: str, fast: int, slow: int, signal: int) -> Steps:
+    """The fast average less the slow one, the exponential average of that spread, and their difference."""
+    if signal in (fast, slow):
+        raise ValueError("the signal span must differ from the fast and the slow span")
+
+    def trail(span: int) -> str:
+        return f"`_{column}_trail_{span}`"
+
+    def averaged_trail(span: int) -> str:
+        """Fading twice is a geometric series, whose sum is a difference of the two plain trails."""
+        weight = (1 - _fade(signal)) * _fade(span) / (_fade(span) - _fade(signal))
+        return f"{weight}D * ({trail(span)} - {trail(signal)})"
+
+    spread, trigger = f"{trail(slow)} - {trail(fast)}", f"{averaged_trail(slow)} - {averaged_trail(fast)}"
+    lines = dict(zip(MACD_COLUMNS, map(F.expr, [spread, trigger, f"({spread}) - ({trigger})"])))
+    return [*side_by_side(*(_trail(column, key, date, span) for span in (fast, slow, signal))), lines]
+
+
+def _fade(span: int) -> float:
+    if span < 2:
+        raise ValueError("a span must be at least 2")
+    return 1 - 2 / (span + 1)
+
+
+def _trail(column: str, key: str, date: str, span: int) -> Steps:
+    """How far the average lies below the series."""
+    fade = _fade(span)
+    # Rounding up to a power of four lets similar spans share their blocks, and so one sort.
+    block = 4 ** ceil(log(log(FADED, fade), 4))
+    position, before, own = f"_{column}_position", f"_{column}_before", f"_{column}_own_{span}"
+    age = f"((`{position}` - 1) % {block} + 1)"
+
+    timeline = Window.partitionBy(key).orderBy(date)
+    in_block = f"PARTITION BY `{key}`, `_{column}_block_{block}` ORDER BY `{date}` ROWS UNBOUNDED PRECEDING"
+    earlier = f"PARTITION BY `{key}` ORDER BY `{date}` ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    handed_on = f"last(if({age} = {block}, `{own}`, NULL), true) OVER ({earlier}) * {fade**block}D"
+    return [
+        {
+            position: F.row_number().over(timeline),
+            before: F.lag(column).over(timeline),
+            f"_{column}_block_{block}": F.ceil(F.row_number().over(timeline) / block),
+        },
+        {own: F.expr(f"sum(coalesce(`{column}` - `{before}`, 0) * pow({fade}D, 1 - {age})) OVER ({in_block})")},
+        {f"_{column}_trail_{span}": F.expr(f"(`{own}` + coalesce({handed_on}, 0)) * pow({fade}D, {age})")},
+    ]

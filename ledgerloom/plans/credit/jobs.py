@@ -128,16 +128,15 @@ def study_models(
     split = split_accounts(model_inputs(read_accounts(spark, data_dir)))
     training, held_out = TrainingSet.of(split), split.rows.where("split = 'test'")
 
-    @inheritable_thread_target(spark)
     def fit_and_score(kind: str) -> DataFrame:
         scored = training.fit(kind, settings).score(held_out)
         return checkpoint(scored.selectExpr(f"'{kind}' AS model", "id", "label", "probability AS score"))
 
     # Each fit is a chain of short jobs with gaps between them, which the other fits can fill.
     with ThreadPoolExecutor(len(kinds)) as pool:
-        scores = list(pool.map(fit_and_score, kinds))
+        fits = [pool.submit(inheritable_thread_target(spark)(fit_and_score), kind) for kind in kinds]
     stored = StoredTable(spark, f"{output_dir}/test_scores")
-    stored.replace(reduce(DataFrame.union, scores))
+    stored.replace(reduce(DataFrame.union, [fit.result() for fit in fits]))
 
     thresholds = evaluation.best_thresholds(stored.read(), BOOK_COSTS, BOOK_SIZE)
     comparison = evaluation.ranking_metrics(stored.read()).join(thresholds, "model")

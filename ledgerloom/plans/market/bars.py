@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.cleaning import latest_versions, nan_to_null
-from ledgerloom.sources.tables import read_table
+from ledgerloom.sources.tables import read_table, task_count
 
 BAR_KEY = ["ticker", "bar_date"]
 BAR_VALUES = ["open", "high", "low", "close", "volume"]
@@ -41,6 +41,15 @@ def between(bars: DataFrame, start: date, end: date) -> DataFrame:
     return bars.where(f"bar_date >= DATE '{start.isoformat()}' AND bar_date < DATE '{end.isoformat()}'")
 
 
+def by_ticker(bars: DataFrame, scan: DataFrame) -> DataFrame:
+    """The one shuffle that all work per ticker shares, sized by the file ``scan`` that the bars come from.
+
+    Bars are small but costly to work on, so sizing tasks by shuffled bytes would leave cores idle.
+    """
+    return bars.repartition(task_count(scan), "ticker")
+
+
 def read_series(spark: SparkSession, data_dir: str, *values: str) -> DataFrame:
     """Every ticker's traded bars from the landed deliveries, with the close unless ``values`` are named."""
-    return traded(current_bars(read_table(spark, data_dir, "price_bars"))).select(*BAR_KEY, *(values or ["close"]))
+    deliveries = read_table(spark, data_dir, "price_bars")
+    return by_ticker(traded(current_bars(deliveries)).select(*BAR_KEY, *(values or ["close"])), deliveries)

@@ -13,8 +13,8 @@ from ledgerloom.functions.statistics import excess_kurtosis, pearson, quartiles
 from ledgerloom.operators.correlation import series_correlations
 from ledgerloom.operators.panel import aligned_histories
 from ledgerloom.operators.quantiles import histogram
-from ledgerloom.operators.rolling import rolling_std, so_far
-from ledgerloom.plans.market.indicators import timeline, with_cycle_phase, with_returns
+from ledgerloom.operators.rolling import rolling_std, so_far, with_steps
+from ledgerloom.plans.market.indicators import cycle_phase, daily_return, timeline
 from ledgerloom.sources.workspace import checkpoint
 
 
@@ -103,9 +103,9 @@ def benchmark_correlation_by_year(returns: DataFrame, assets: DataFrame) -> Data
 def beta_by_phase(bars: DataFrame, assets: DataFrame) -> DataFrame:
     """The line of each asset's daily return on its benchmark's, in each of the benchmark's cycle phases."""
     benchmarks = assets.selectExpr("benchmark_ticker AS ticker").distinct()
-    phased = with_cycle_phase(with_returns(bars.join(benchmarks, "ticker")))
+    phased = with_steps(bars.join(benchmarks, "ticker"), cycle_phase(), daily_return())
     paired = _beside_benchmark(
-        with_returns(bars).select("ticker", "bar_date", "daily_return").dropna(),
+        with_steps(bars, daily_return()).select("ticker", "bar_date", "daily_return").dropna(),
         phased.selectExpr("ticker", "bar_date", "cycle_phase", "daily_return AS benchmark_return").dropna(),
         assets,
     )

@@ -1,95 +1,116 @@
-"""Technical indicators and cycle phases of traded bars.
+"""Technical indicators and cycle phases of traded bars, which have one row per ``ticker`` and ``bar_date``.
 
-Each function adds columns to a frame with one row per ``ticker`` and ``bar_date``. A row depends only on its
-own ticker's bars up to its date, and any combination of indicators costs one shuffle.
+Pass any choice of indicators to ``with_steps``, as in ``with_steps(bars, rsi(), bands())``. Together they cost
+one shuffle. A row depends only on its own ticker's bars up to its date.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.rolling import over_full_frame, rolling_std, so_far, with_rolling_means
-from ledgerloom.operators.smoothing import MACD_COLUMNS, with_exponential_averages
+from ledgerloom.operators.rolling import (
+    Steps,
+    over_full_frame,
+    rolling_mean,
+    rolling_std,
+    side_by_side,
+    so_far,
+    with_steps,
+)
+from ledgerloom.operators.smoothing import MACD_COLUMNS, convergence_divergence, exponential_mean
 
-TREND_AVERAGES = {"sma_50": 50, "sma_200": 200}
 BAND_COLUMNS = ["bb_upper", "bb_mid", "bb_lower", "bb_width", "bb_pct"]
 VOLUME_COLUMNS = ["obv", "vol_sma20", "vol_ratio"]
 
 
-def timeline():
+def timeline() -> WindowSpec:
     """One ticker's bars in date order."""
     return Window.partitionBy("ticker").orderBy("bar_date")
 
 
-def with_returns(bars: DataFrame) -> DataFrame:
-    """Add ``daily_return``: the percentage change from the previous bar, however long ago that was."""
-    return bars.withColumn("daily_return", (F.col("close") / F.lag("close").over(timeline()) - 1) * 100)
+def daily_return() -> Steps:
+    """The percentage change from the previous bar, however long ago that was."""
+    return [{"daily_return": (F.col("close") / F.lag("close").over(timeline()) - 1) * 100}]
 
 
-def with_drawdown(bars: DataFrame) -> DataFrame:
-    """Add ``drawdown``: the percentage by which the close lies below the highest close so far."""
-    return bars.withColumn("drawdown", (F.col("close") / F.max("close").over(so_far(timeline())) - 1) * 100)
+def forward_return(n_bars: int) -> Steps:
+    """The percentage change over the next ``n_bars``. This is an outcome to study, not known on the day."""
+    return [{"forward_return": (F.lead("close", n_bars).over(timeline()) / F.col("close") - 1) * 100}]
 
 
-def with_trend_averages(bars: DataFrame) -> DataFrame:
-    """Add the means of the last 50 and 200 closes."""
-    return with_rolling_means(bars, timeline(), "close", TREND_AVERAGES)
+def drawdown() -> Steps:
+    """The percentage by which the close lies below the highest close so far."""
+    return [{"drawdown": (F.col("close") / F.max("close").over(so_far(timeline())) - 1) * 100}]
 
 
-def with_bands(bars: DataFrame, size: int = 20, deviations: float = 2.0) -> DataFrame:
-    """Add Bollinger bands, their width as a fraction of the mean, and where the close lies between them."""
-    middle = over_full_frame(F.avg("close"), "close", timeline(), size)
-    banded = bars.withColumns({"bb_mid": middle, "_reach": deviations * rolling_std("close", timeline(), size)})
-    return banded.selectExpr(
-        "* EXCEPT (_reach)",
-        "bb_mid + _reach AS bb_upper",
-        "bb_mid - _reach AS bb_lower",
-        "2 * _reach / bb_mid AS bb_width",
-        "try_divide(close - bb_lower, 2 * _reach) AS bb_pct",
-    )
+def sma(size: int) -> Steps:
+    """``sma_<size>``: the mean of the last ``size`` closes."""
+    return rolling_mean("close", timeline(), size, f"sma_{size}")
+
+
+def ema(span: int = 21) -> Steps:
+    """``ema_<span>``: the exponential average of the close."""
+    return exponential_mean("close", "ticker", "bar_date", span, f"ema_{span}")
+
+
+def macd(fast: int = 12, slow: int = 26, signal: int = 9) -> Steps:
+    """The three convergence-divergence lines of the close."""
+    return convergence_divergence("close", "ticker", "bar_date", fast, slow, signal)
+
+
+def bands(size: int = 20, deviations: float = 2.0) -> Steps:
+    """Bollinger bands, their width as a fraction of the mean, and where the close lies between them."""
+    return [
+        {
+            "bb_mid": over_full_frame(F.avg("close"), "close", timeline(), size),
+            "_reach": deviations * rolling_std("close", timeline(), size),
+        },
+        {
+            "bb_upper": F.expr("bb_mid + _reach"),
+            "bb_lower": F.expr("bb_mid - _reach"),
+            "bb_width": F.expr("2 * _reach / bb_mid"),
+            "bb_pct": F.expr("try_divide(close - (bb_mid - _reach), 2 * _reach)"),
+        },
+    ]
 
 
-def with_rsi(bars: DataFrame, period: int = 14) -> DataFrame:
-    """Add ``rsi``: the gains' percentage of all movement over the last ``period`` changes, without smoothing.
+def rsi(period: int = 14) -> Steps:
+    """The gains' percentage of all movement over the last ``period`` changes, without smoothing.
 
     It is null while there has been no loss. Gains equal losses exactly when the close is back where it was,
     which is tested directly because the two sums may differ by rounding.
     """
     frame = timeline().rowsBetween(1 - period, 0)
-    changed = bars.withColumns(
-        {"_change": F.col("close") - F.lag("close").over(timeline()), "_start": F.lag("close", period).over(timeline())}
-    )
-    moved = changed.withColumns(
+    strength = """
+        CASE WHEN _start IS NULL OR _losses = 0 THEN NULL
+             WHEN close = _start THEN 50
+             ELSE 100 * (_gains / (_gains + _losses)) END"""
+    return [
+        {"_previous": F.lag("close").over(timeline()), "_start": F.lag("close", period).over(timeline())},
         {
-            "_gains": F.sum(F.expr("greatest(_change, 0)")).over(frame),
-            "_losses": F.sum(F.expr("greatest(-_change, 0)")).over(frame),
-        }
-    )
-    return moved.selectExpr(
-        "* EXCEPT (_change, _start, _gains, _losses)",
-        """CASE WHEN _start IS NULL OR _losses = 0 THEN NULL
-                WHEN close = _start THEN 50
-                ELSE 100 * (_gains / (_gains + _losses)) END AS rsi""",
-    )
+            "_gains": F.expr("sum(greatest(close - _previous, 0))").over(frame),
+            "_losses": F.expr("sum(greatest(_previous - close, 0))").over(frame),
+        },
+        {"rsi": F.expr(strength)},
+    ]
 
 
-def with_volume_indicators(bars: DataFrame, size: int = 20) -> DataFrame:
-    """Add on-balance volume, the mean volume of the last ``size`` bars, and the volume relative to that mean."""
-    direction = F.coalesce(F.signum(F.col("close") - F.lag("close").over(timeline())), F.lit(0.0))
-    mean = over_full_frame(F.avg("volume"), "volume", timeline(), size)
-    directed = bars.withColumns({"_direction": direction, f"vol_sma{size}": mean})
-    balance = F.sum(F.expr("if(_direction = 0, 0, _direction * volume)")).over(so_far(timeline()))
-    return directed.withColumns(
-        {"obv": F.when(F.isnotnull("volume"), balance), "vol_ratio": F.try_divide("volume", f"vol_sma{size}")}
-    ).drop("_direction")
+def on_balance_volume() -> Steps:
+    """``obv``: the running total of volume, added on rising days and subtracted on falling ones."""
+    balance = F.expr("sum(CASE WHEN close > _previous THEN volume WHEN close < _previous THEN -volume ELSE 0 END)")
+    return [
+        {"_previous": F.lag("close").over(timeline())},
+        {"obv": F.when(F.isnotnull("volume"), balance.over(so_far(timeline())))},
+    ]
 
 
-def with_ema_and_macd(bars: DataFrame, span: int = 21, macd_spans: tuple[int, int, int] = (12, 26, 9)) -> DataFrame:
-    """Add the exponential average of the close and the three convergence-divergence columns."""
-    return with_exponential_averages(bars, "ticker", "bar_date", "close", {f"ema_{span}": span}, macd_spans)
+def volume_ratio(size: int = 20) -> Steps:
+    """The mean volume of the last ``size`` bars, and the bar's volume relative to it."""
+    mean = over_full_frame(F.avg("volume"), "volume", timeline(), size)
+    return [{f"vol_sma{size}": mean}, {"vol_ratio": F.try_divide("volume", f"vol_sma{size}")}]
 
 
-def cycle_phase() -> Column:
-    """The market phase from ``close``, the trend averages and ``rsi``.
+def phase_label() -> Column:
+    """The market phase from ``close``, ``sma_50``, ``sma_200`` and ``rsi``.
 
     A bar is not above a long average that does not exist yet, so young tickers can already be in decline.
     """
@@ -104,33 +125,38 @@ def cycle_phase() -> Column:
         END""")
 
 
-def with_cycle_phase(bars: DataFrame) -> DataFrame:
-    """Add ``cycle_phase`` and the indicators it rests on."""
-    return bars.transform(with_trend_averages).transform(with_rsi).withColumn("cycle_phase", cycle_phase())
+def cycle_phase() -> Steps:
+    """The market phase and the three indicators it rests on."""
+    return [*side_by_side(sma(50), sma(200), rsi()), {"cycle_phase": phase_label()}]
 
 
 def with_all_indicators(bars: DataFrame) -> DataFrame:
     """Add every indicator. Bars without a ``volume`` column get all but the three that need it."""
-    has_volume = "volume" in bars.columns
-    enriched = bars.transform(with_returns).transform(with_drawdown).transform(with_bands).transform(with_cycle_phase)
-    if has_volume:
-        enriched = with_volume_indicators(enriched)
-    return with_ema_and_macd(enriched).select(
+    by_volume = [on_balance_volume(), volume_ratio()] if "volume" in bars.columns else []
+    enriched = with_steps(bars, cycle_phase(), ema(), macd(), bands(), drawdown(), daily_return(), *by_volume)
+    return enriched.select(
         *bars.columns,
-        *TREND_AVERAGES,
-        "ema_21",
-        "rsi",
+        *["sma_50", "sma_200", "ema_21", "rsi"],
         *MACD_COLUMNS,
         *BAND_COLUMNS,
-        *(VOLUME_COLUMNS if has_volume else []),
-        "drawdown",
-        "daily_return",
-        "cycle_phase",
+        *(VOLUME_COLUMNS if by_volume else []),
+        *["drawdown", "daily_return", "cycle_phase"],
     )
 
 
-def last_bars(bars: DataFrame, **over_history: Column) -> DataFrame:
-    """Each ticker's last row, with the named aggregates of all its rows."""
-    totals = {name: aggregate.over(so_far(timeline())) for name, aggregate in over_history.items()}
-    marked = bars.withColumns(totals | {"_next": F.lead("bar_date").over(timeline())})
-    return marked.where("_next IS NULL").drop("_next")
+def latest_indicators(bars: DataFrame) -> DataFrame:
+    """Each ticker's last row of ``with_all_indicators``, with its ``n_bars`` and its ``max_drawdown`` ever.
+
+    Only running figures look at the whole history. The costly sliding frames run over the bars that the last
+    row's longest frame covers.
+    """
+    whole = timeline().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    history = [
+        {"n_bars": F.count("*").over(whole), "position": F.row_number().over(timeline())},
+        {"max_drawdown": F.min("drawdown").over(whole)},
+    ]
+    has_volume = "volume" in bars.columns
+    running = with_steps(bars, history, ema(), macd(), drawdown(), on_balance_volume() if has_volume else [])
+    covered = running.where("position > n_bars - 200")
+    framed = with_steps(covered, cycle_phase(), bands(), daily_return(), volume_ratio() if has_volume else [])
+    return framed.where("position = n_bars").drop("position")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators.cleaning import nan_to_null
 from ledgerloom.operators.merging import upsert
-from ledgerloom.plans.market.bars import BAR_KEY, BAR_VALUES, between, current_bars, merge_deliveries, traded
+from ledgerloom.plans.market.bars import BAR_KEY, BAR_VALUES, between, by_ticker, current_bars, merge_deliveries, traded
 from ledgerloom.plans.market.studies import returns_by_phase
 from ledgerloom.plans.results import JobResult, finished
 from ledgerloom.sources.batches import cut_by_arrival
@@ -66,7 +66,7 @@ def study_phases(
     """Ingest the period's bars, or reuse the stored ones, and store each asset's returns by cycle phase."""
     ingested = ingest_bars(spark, data_dir, output_dir, start, end)
     study = StoredTable(spark, f"{output_dir}/phase_returns/{start}_{end}")
-    study.replace(returns_by_phase(traded(ingested.rows)))
+    study.replace(returns_by_phase(by_ticker(traded(ingested.rows), ingested.rows)))
     return finished("study phases", study.read(), **ingested.report)
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.operators.rolling import runs
+from ledgerloom.operators.rolling import runs, with_steps
 from ledgerloom.operators.summaries import box_statistics
 from ledgerloom.plans.market import comparisons, indicators, jobs, studies
 from ledgerloom.plans.market.bars import BAR_KEY, BAR_VALUES, read_series
@@ -36,34 +36,35 @@ def indicator_suite(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def moving_averages_and_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Simple moving averages and Bollinger bands of the close."""
-    bars = read_series(spark, data_dir).transform(indicators.with_bands).transform(indicators.with_trend_averages)
-    return bars.select(*BAR_KEY, "close", *indicators.TREND_AVERAGES, *indicators.BAND_COLUMNS)
+    bars = with_steps(read_series(spark, data_dir), indicators.sma(50), indicators.sma(200), indicators.bands())
+    return bars.select(*BAR_KEY, "close", "sma_50", "sma_200", *indicators.BAND_COLUMNS)
 
 
 def ema_macd(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exponential average of the close and its convergence-divergence lines."""
-    return indicators.with_ema_and_macd(read_series(spark, data_dir)).drop("close")
+    return with_steps(read_series(spark, data_dir), indicators.ema(), indicators.macd()).drop("close")
 
 
 def relative_strength(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 14-bar relative strength index."""
-    return indicators.with_rsi(read_series(spark, data_dir)).drop("close")
+    return with_steps(read_series(spark, data_dir), indicators.rsi()).drop("close")
 
 
 def volume_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """On-balance volume and volume relative to its 20-bar mean."""
-    bars = indicators.with_volume_indicators(read_series(spark, data_dir, "close", "volume"))
-    return bars.select(*BAR_KEY, *indicators.VOLUME_COLUMNS)
+    bars = read_series(spark, data_dir, "close", "volume")
+    enriched = with_steps(bars, indicators.on_balance_volume(), indicators.volume_ratio())
+    return enriched.select(*BAR_KEY, *indicators.VOLUME_COLUMNS)
 
 
 def returns_and_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bar's return and its fall from the highest close so far."""
-    return indicators.with_drawdown(indicators.with_returns(read_series(spark, data_dir)))
+    return with_steps(read_series(spark, data_dir), indicators.daily_return(), indicators.drawdown())
 
 
 def cycle_phases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bar's market cycle phase."""
-    return indicators.with_cycle_phase(read_series(spark, data_dir)).select(*BAR_KEY, "cycle_phase")
+    return with_steps(read_series(spark, data_dir), indicators.cycle_phase()).select(*BAR_KEY, "cycle_phase")
 
 
 def phase_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +74,7 @@ def phase_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def phase_return_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot figures of daily returns by ticker and cycle phase."""
-    bars = indicators.with_cycle_phase(indicators.with_returns(read_series(spark, data_dir)))
+    bars = with_steps(read_series(spark, data_dir), indicators.cycle_phase(), indicators.daily_return())
     return box_statistics(bars, ["ticker", "cycle_phase"], "daily_return")
 
 
@@ -89,7 +90,8 @@ def monthly_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each ticker stands on its last day, and its worst drawdown."""
-    return studies.snapshot(read_series(spark, data_dir))
+    latest = indicators.latest_indicators(read_series(spark, data_dir))
+    return latest.select(*BAR_KEY, "close", "cycle_phase", "rsi", "bb_pct", "drawdown", "max_drawdown")
 
 
 def post_event_returns(spark: SparkSession, data_dir: str) -> DataFrame:

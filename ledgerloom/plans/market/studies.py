@@ -6,21 +6,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.joins import fan_out, join_as_of
-from ledgerloom.plans.market.indicators import (
-    last_bars,
-    timeline,
-    with_bands,
-    with_cycle_phase,
-    with_drawdown,
-    with_returns,
-    with_rsi,
-)
+from ledgerloom.operators.rolling import with_steps
+from ledgerloom.plans.market.indicators import cycle_phase, daily_return, forward_return, rsi, timeline
 
 
 def returns_by_phase(bars: DataFrame) -> DataFrame:
     """The time each named asset spent in each phase, and the mean and spread of its daily returns there."""
     phases = (
-        with_cycle_phase(with_returns(bars))
+        with_steps(bars, cycle_phase(), daily_return())
         .groupBy("ticker", "asset", "cycle_phase")
         .agg(
             F.count("*").alias("n_days"),
@@ -41,17 +34,15 @@ def risk_adjusted_by_phase(bars: DataFrame, periods_per_year: int = 252) -> Data
     A phase is known at the close, so it is paired with the next bar's return. Pairing it with its own would
     credit it with the very move that produced the label.
     """
-    following = (F.lead("close").over(timeline()) / F.col("close") - 1) * 100
-    days = with_cycle_phase(bars.withColumn("following", following)).where("following IS NOT NULL")
-    always = Window.partitionBy("ticker")
-    holding = F.try_divide(F.avg("following").over(always), F.stddev_samp("following").over(always))
+    days = with_steps(bars, cycle_phase(), forward_return(1)).where("forward_return IS NOT NULL")
+    mean, risk, always = F.avg("forward_return"), F.stddev_samp("forward_return"), Window.partitionBy("ticker")
     return (
-        days.withColumn("holding", holding)
+        days.withColumn("holding", F.try_divide(mean.over(always), risk.over(always)))
         .groupBy("ticker", "cycle_phase")
         .agg(
             F.count("*").alias("n"),
-            F.avg("following").alias("mean_next_return"),
-            (F.try_divide(F.avg("following"), F.stddev_samp("following")) * sqrt(periods_per_year)).alias("sharpe"),
+            mean.alias("mean_next_return"),
+            (F.try_divide(mean, risk) * sqrt(periods_per_year)).alias("sharpe"),
             (F.max("holding") * sqrt(periods_per_year)).alias("holding_sharpe"),
         )
     )
@@ -63,18 +54,10 @@ def return_calendar(bars: DataFrame) -> DataFrame:
         F.expr(f"sum(coalesce(daily_return, 0)) FILTER (WHERE month = {month}) AS m{month:02d}")
         for month in range(1, 13)
     ]
-    dated = with_returns(bars).withColumns({"year": F.year("bar_date"), "month": F.month("bar_date")})
+    dated = with_steps(bars, daily_return()).withColumns({"year": F.year("bar_date"), "month": F.month("bar_date")})
     return dated.groupBy("ticker", "year").agg(*months)
 
 
-def snapshot(bars: DataFrame) -> DataFrame:
-    """Where each ticker stands on its own last day, and the worst drawdown it ever had."""
-    enriched = bars.transform(with_drawdown).transform(with_bands).transform(with_cycle_phase)
-    return last_bars(enriched, max_drawdown=F.min("drawdown")).select(
-        "ticker", "bar_date", "close", "cycle_phase", "rsi", "bb_pct", "drawdown", "max_drawdown"
-    )
-
-
 def returns_after_events(bars: DataFrame, events: DataFrame, months: int = 12, min_bars: int = 11) -> DataFrame:
     """The return from the first to the last bar within ``months`` of each event, both ends included.
 
@@ -104,11 +87,11 @@ def returns_after_extremes(
 ) -> DataFrame:
     """How prices moved over the ``horizon`` bars that followed an extreme relative strength reading."""
     zone = F.when(F.col("rsi") > overbought, "overbought").when(F.col("rsi") < oversold, "oversold")
-    later = (F.lead("close", horizon).over(timeline()) / F.col("close") - 1) * 100
-    extremes = with_rsi(bars.withColumn("later", later)).withColumn("zone", zone).dropna(subset=["zone", "later"])
+    zoned = with_steps(bars, rsi(), forward_return(horizon)).withColumn("zone", zone)
+    extremes = zoned.dropna(subset=["zone", "forward_return"])
     return extremes.groupBy("ticker", "zone").agg(
         F.expr("count(1) AS n"),
-        F.expr("median(later) AS median_return"),
-        F.expr("count_if(later < 0) / count(1) AS share_negative"),
-        F.expr("count_if(later > 0) / count(1) AS share_positive"),
+        F.expr("median(forward_return) AS median_return"),
+        F.expr("count_if(forward_return < 0) / count(1) AS share_negative"),
+        F.expr("count_if(forward_return > 0) / count(1) AS share_positive"),
     )

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.numeric import label_beyond
 from ledgerloom.operators.joins import fan_out, join_lookup
 from ledgerloom.operators.ordered import SlicedOrder
+from ledgerloom.operators.rolling import with_steps
 from ledgerloom.plans.market.comparisons import price_panel
-from ledgerloom.plans.market.indicators import timeline, with_returns
+from ledgerloom.plans.market.indicators import daily_return, timeline
 from ledgerloom.sources.workspace import checkpoint
 
 WINDOW = 3
@@ -69,7 +70,7 @@ def with_realised_volatility(statements: DataFrame, bars: DataFrame, assets: Dat
     A ticker needs a bar on or before the statement's date, and ``n_bars`` after it.
     """
     ahead = timeline().rowsBetween(1, n_bars)
-    outcomes = with_returns(bars).withColumns(
+    outcomes = with_steps(bars, daily_return()).withColumns(
         {
             "next_day": F.lead("bar_date").over(timeline()),
             "n_ahead": F.count("daily_return").over(ahead),

@@ -25,7 +25,8 @@ def clean_statements(statements: DataFrame) -> DataFrame:
 
 def with_mentions(cleaned: DataFrame) -> DataFrame:
     """Add a 0/1 flag for each kind of policy announcement."""
-    return cleaned.withColumns({name: mentions("cleaned_text", pattern) for name, pattern in MENTIONS.items()})
+    flags = {name: mentions("_lowered", patterns) for name, patterns in MENTIONS.items()}
+    return cleaned.withColumn("_lowered", F.lower("cleaned_text")).withColumns(flags).drop("_lowered")
 
 
 def with_keyword_signals(cleaned: DataFrame, keywords: Keywords, stance_threshold: float = 0.5) -> DataFrame:
@@ -41,10 +42,10 @@ def with_keyword_signals(cleaned: DataFrame, keywords: Keywords, stance_threshol
     return (
         cleaned.withColumns({"_lowered": F.lower("cleaned_text"), "word_count": word_count("cleaned_text")})
         .withColumns(counts)
+        .drop("_lowered")
         .withColumns({name: rounded_percent(F.expr(count), words, 4) for name, count in rated.items()})
         .transform(with_mentions)
         .withColumn("stance", stance)
-        .drop("_lowered")
     )
 
 

@@ -12,7 +12,7 @@ from ledgerloom.plans.policy.events import HORIZONS
 from ledgerloom.plans.policy.signals import KEYWORD_SIGNALS
 from ledgerloom.sources.workspace import checkpoint
 
-SIGNALS = [*KEYWORD_SIGNALS, "sentiment_mean"]
+SIGNALS = (*KEYWORD_SIGNALS, "sentiment_mean")
 MIN_PAIRS = 5
 
 
@@ -60,26 +60,29 @@ def response_against_benchmark(events: DataFrame, assets: DataFrame) -> DataFram
     )
 
 
-def correlation_screen(events: DataFrame, signals: Sequence[str] = tuple(SIGNALS)) -> DataFrame:
-    """Test every signal against every ticker's returns over every horizon, with no multiple-test correction."""
-    stored = checkpoint(events.selectExpr("market", "ticker", *HORIZONS, *(f"double({name}) AS {name}" for name in signals)))
+def correlation_screen(events: DataFrame, signals: Sequence[str] = SIGNALS) -> DataFrame:
+    """Test every signal against every ticker's returns over every horizon, with no multiple-test correction.
+
+    Statements that lack one of the signals are left out.
+    """
+    stored = checkpoint(events.select("market", "ticker", *signals, *HORIZONS))
     returns = stored.unpivot(["market", "ticker", *signals], HORIZONS, "horizon", "ret")
-    pairs = returns.unpivot(["market", "ticker", "horizon", "ret"], list(signals), "signal", "value")
-    tested = correlation_tests(pairs, ["market", "ticker", "signal", "horizon"], "value", "ret")
-    return _verdicts(tested.where(F.col("n") >= MIN_PAIRS))
+    tested = correlation_tests(returns, ["market", "ticker", "horizon"], signals, "ret", "signal")
+    return _verdicts(tested.where(F.col("n") >= MIN_PAIRS), "market", "ticker", "signal", "horizon")
 
 
 def lagged_correlation(events: DataFrame) -> DataFrame:
     """Test whether the previous statement's score foretells each ticker's return on the next statement's day."""
     pairs = checkpoint(events.select("market", "ticker", "previous_score", "day0_ret"))
-    return _verdicts(correlation_tests(pairs, ["market", "ticker"], "previous_score", "day0_ret"))
+    tested = correlation_tests(pairs, ["market", "ticker"], ["previous_score"], "day0_ret", "signal")
+    return _verdicts(tested, "market", "ticker")
 
 
-def _verdicts(tested: DataFrame) -> DataFrame:
-    """Judge significance on the exact p-values, then round all four figures for reading."""
-    judged = tested.selectExpr("*", "(least(pearson_p, spearman_p) < 0.05) IS TRUE AS significant_5pct")
-    figures = ["pearson_r", "pearson_p", "spearman_r", "spearman_p"]
-    return judged.withColumns({name: F.round(name, 4) for name in figures})
+def _verdicts(tested: DataFrame, *keys: str) -> DataFrame:
+    """Judge significance on the exact p-values, and round all four figures for reading."""
+    rounded = [f"round({name}, 4) AS {name}" for name in ("pearson_r", "pearson_p", "spearman_r", "spearman_p")]
+    judged = tested.withColumn("significant_5pct", F.expr("(least(pearson_p, spearman_p) < 0.05) IS TRUE"))
+    return judged.selectExpr(*keys, "n", *rounded, "significant_5pct")
 
 
 def strongest_links(screen: DataFrame, k: int = 15) -> DataFrame:

@@ -19,13 +19,13 @@ BOILERPLATE = [
     r"\p{Nd}{4}/monetary\p{Nd}+[a-z]*\.htm",
 ]
 
-# How statements announce a rate rise, a cut, a hold, asset purchases and a shrinking balance sheet.
+# How lower-cased statements announce a rate rise, a cut, a hold, asset purchases and a shrinking balance sheet.
 MENTIONS = {
-    "mentions_rate_increase": "(?:raise|increase|hike).{0,30}(?:rate|federal funds)",
-    "mentions_rate_cut": "(?:cut|lower|reduce|decrease).{0,30}(?:rate|federal funds)",
-    "mentions_hold": "(?:maintain|hold|keep).{0,30}(?:rate|federal funds|target)",
-    "mentions_qe": "asset purchase|quantitative eas|purchase program",
-    "mentions_qt": "balance sheet.{0,20}reduc|quantitative tight|runoff",
+    "mentions_rate_increase": [verb + ".{0,30}(?:rate|federal funds)" for verb in ("raise", "increase", "hike")],
+    "mentions_rate_cut": [verb + ".{0,30}(?:rate|federal funds)" for verb in ("cut", "lower", "reduce", "decrease")],
+    "mentions_hold": [verb + ".{0,30}(?:rate|federal funds|target)" for verb in ("maintain", "hold", "keep")],
+    "mentions_qe": ["asset purchase", "quantitative eas", "purchase program"],
+    "mentions_qt": ["balance sheet.{0,20}reduc", "quantitative tight", "runoff"],
 }
 
 # Keyword lists are a hand-kept setting that travels inside the query plan. This guards against a wrong table.

@@ -42,6 +42,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def task_count(scan: DataFrame) -> int:
+    """How many tasks should share costly work on a file scan's rows: one per split, and at least one per core."""
+    return max(scan.rdd.getNumPartitions(), scan.sparkSession.sparkContext.defaultParallelism)
+
+
 def spread(scan: DataFrame, at_least: int = 1) -> DataFrame:
     """Prepare a file scan for costly per-row work.
 

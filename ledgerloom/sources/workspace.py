@@ -13,6 +13,10 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 BYTES_PER_FIELD = 16
 
 
+def on_cluster(spark: SparkSession) -> bool:
+    return not spark.sparkContext.master.startswith("local")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
 
@@ -25,7 +29,7 @@ def shared_folder(spark: SparkSession) -> str:
         if current is None or not current.startswith(Folder(spark, configured).uri + "/"):
             context.setCheckpointDir(configured)
     elif current is None:
-        if not context.master.startswith("local"):
+        if on_cluster(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
         context.setCheckpointDir(_local_folder().name)
     return context.getCheckpointDir()

@@ -6,12 +6,11 @@ that a batch touches are worked out again by the same code as in batch.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.operators.cleaning import latest_versions
-from ledgerloom.plans.market.bars import BAR_KEY, current_bars, traded
-from ledgerloom.plans.market.indicators import last_bars, with_all_indicators
+from ledgerloom.plans.market.bars import BAR_KEY, by_ticker, current_bars, traded
+from ledgerloom.plans.market.indicators import latest_indicators
 from ledgerloom.plans.market.jobs import ticker_buckets
 from ledgerloom.sources.store import StoredTable
 from ledgerloom.sources.workspace import checkpoint
@@ -39,8 +38,9 @@ def absorb_deliveries(batch: DataFrame, output_dir: str) -> None:
     deliveries.append(arrived)
 
     touched = arrived.select("ticker").distinct()
-    bars = traded(current_bars(deliveries.read_parts_of(arrived).join(touched, "ticker", "left_semi")))
-    fresh = last_bars(with_all_indicators(bars), n_bars=F.count("*")).select(*COLUMNS)
+    recorded = deliveries.read_parts_of(arrived)
+    bars = traded(current_bars(recorded.join(touched, "ticker", "left_semi")))
+    fresh = latest_indicators(by_ticker(bars, recorded)).select(*COLUMNS)
     snapshots = indicator_snapshots(spark, output_dir)
     if snapshots.exists():
         fresh = fresh.unionByName(snapshots.read().join(touched, "ticker", "left_anti"))

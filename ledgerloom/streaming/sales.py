@@ -13,12 +13,12 @@ from ledgerloom.operators.merging import upsert
 from ledgerloom.plans.sales.export import parse_export
 from ledgerloom.plans.sales.repair import is_named_item
 from ledgerloom.sources.store import StoredTable
-from ledgerloom.sources.workspace import checkpoint
+from ledgerloom.sources.workspace import checkpoint, on_cluster
 from ledgerloom.streaming.arrivals import Arrivals
 
 KEY = ["txn_date", "item"]
 
-# No row is too late, so the rows seen are remembered for good: on the executors' disks, not in their heaps.
+# No row is too late, so the rows seen are remembered for good. A cluster keeps them on disk, not in the heap.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -67,7 +67,7 @@ def start_daily_revenue(spark: SparkSession, arrivals: Arrivals, output_dir: str
         upsert(_totals(changed.sparkSession, output_dir), stamped, lambda rows: latest_versions(rows, KEY, "batch_id"))
 
     totals = daily_revenue(arrivals.read(spark, "cafe_transactions"))
-    with _settings(spark, STATE_SETTINGS):
+    with _settings(spark, STATE_SETTINGS if on_cluster(spark) else {}):
         writer = totals.writeStream.outputMode("update").foreachBatch(publish)
         return arrivals.start(writer, f"{output_dir}/progress/daily_revenue")
 

@@ -1,7 +1,10 @@
-from math import nan
+from math import nan, sin
 
+import numpy as np
+import pandas as pd
 import pytest
 
+from ledgerloom.operators.rolling import with_steps
 from ledgerloom.plans.market import comparisons, indicators, jobs
 from tests.building import column, day, delivery, frame, land, tuples
 
@@ -12,37 +15,63 @@ def bars(spark, closes, volumes=None):
 
 
 def test_exponential_average_starts_at_the_first_close(spark):
-    assert column(indicators.with_ema_and_macd(bars(spark, [1, 2, 3]), span=3), "ema_3", "bar_date") == [1, 1.5, 2.25]
+    assert column(with_steps(bars(spark, [1, 2, 3]), indicators.ema(3)), "ema_3", "bar_date") == [1, 1.5, 2.25]
+
+
+def test_exponential_averages_follow_the_recurrence_over_many_blocks(spark):
+    closes = pd.Series(np.exp(np.random.default_rng(0).normal(0, 0.05, 40_000).cumsum()))
+    closes[1023] *= 1e9
+    wanted = [indicators.macd(), *map(indicators.ema, (2, 21, 200))]
+    found = with_steps(bars(spark, closes), *wanted).toPandas().sort_values("bar_date", ignore_index=True)
+
+    def smooth(values, span):
+        return values.ewm(span=span, adjust=False).mean()
+
+    for span in (2, 21, 200):
+        np.testing.assert_allclose(found[f"ema_{span}"], smooth(closes, span), rtol=1e-11)
+    spread, scale = smooth(closes, 12) - smooth(closes, 26), smooth(closes, 26)
+    np.testing.assert_allclose(found.macd / scale, spread / scale, atol=1e-13)
+    np.testing.assert_allclose(found.macd_signal / scale, smooth(spread, 9) / scale, atol=1e-13)
 
 
 def test_rsi_is_null_without_a_loss_and_zero_without_a_gain(spark):
-    rsi = column(indicators.with_rsi(bars(spark, [10, 11, 13, 12, 11]), period=2), "rsi", "bar_date")
+    rsi = column(with_steps(bars(spark, [10, 11, 13, 12, 11]), indicators.rsi(period=2)), "rsi", "bar_date")
     assert rsi == pytest.approx([None, None, None, 200 / 3, 0])
 
 
 def test_rsi_is_exactly_fifty_when_the_close_returns(spark):
-    assert column(indicators.with_rsi(bars(spark, [0.1, 0.7, 123.456, 0.3, 0.1]), 4), "rsi", "bar_date")[-1] == 50
+    round_trip = with_steps(bars(spark, [0.1, 0.7, 123.456, 0.3, 0.1]), indicators.rsi(period=4))
+    assert column(round_trip, "rsi", "bar_date")[-1] == 50
 
 
 def test_bands_use_the_sample_deviation(spark):
-    last = indicators.with_bands(bars(spark, [1, 2, 3]), size=3).where("bb_mid IS NOT NULL")
+    last = with_steps(bars(spark, [1, 2, 3]), indicators.bands(size=3)).where("bb_mid IS NOT NULL")
     assert tuples(last.select(*indicators.BAND_COLUMNS)) == [(4, 2, 0, 2, 0.75)]
 
 
 def test_balance_volume_skips_a_bar_without_volume(spark):
-    enriched = indicators.with_volume_indicators(bars(spark, [10, 11, 11, 12, 9], [5, 7, 3, None, 4]))
+    enriched = with_steps(bars(spark, [10, 11, 11, 12, 9], [5, 7, 3, None, 4]), indicators.on_balance_volume())
     assert column(enriched, "obv", "bar_date") == [0, 7, 7, None, 3]
 
 
 def test_drawdown_is_zero_at_a_peak(spark):
-    assert column(indicators.with_drawdown(bars(spark, [100, 120, 90, 130])), "drawdown", "bar_date") == [0, 0, -25, 0]
+    enriched = with_steps(bars(spark, [100, 120, 90, 130]), indicators.drawdown())
+    assert column(enriched, "drawdown", "bar_date") == [0, 0, -25, 0]
 
 
 def test_a_flat_price_equals_its_averages_exactly(spark):
-    last = indicators.last_bars(indicators.with_all_indicators(bars(spark, [0.1] * 200))).first()
+    last = max(indicators.with_all_indicators(bars(spark, [0.1] * 200)).collect())
     assert (last.sma_50, last.sma_200, last.bb_width, last.bb_pct, last.macd) == (0.1, 0.1, 0, None, 0)
 
 
+@pytest.mark.parametrize("n_bars", [1, 200, 12_000])
+def test_the_latest_indicators_are_the_last_row_of_all(spark, n_bars):
+    history = bars(spark, [100 + 30 * sin(n / 40) + n % 7 for n in range(n_bars)], range(1, n_bars + 1))
+    expected = max(indicators.with_all_indicators(history).collect()).asDict()
+    (latest,) = indicators.latest_indicators(history).select(*expected, "n_bars").collect()
+    assert latest.asDict() == pytest.approx(expected | {"n_bars": n_bars}, abs=1e-10)
+
+
 def test_phase_boundaries(spark):
     cases = [
         (1, 2, 2, 39.9, "Markdown"),
@@ -56,7 +85,7 @@ def test_phase_boundaries(spark):
         (3, 3, 2, None, "Transition"),
     ]
     rows = frame(spark, "close double, sma_50 double, sma_200 double, rsi double, expected string", cases)
-    assert column(rows.withColumn("phase", indicators.cycle_phase()), "phase") == column(rows, "expected")
+    assert column(rows.withColumn("phase", indicators.phase_label()), "phase") == column(rows, "expected")
 
 
 def test_bars_without_volume_get_the_other_indicators(spark):

@@ -102,7 +102,9 @@ def test_rolling_means_match_pandas_for_any_size(spark):
     values = [None if number == 60 else 1e15 if number == 3 else draw.random() for number in range(420)]
     sizes = {f"mean_{size}": size for size in (1, 2, 29, 30, 50, 200)}
     rows = frame(spark, "key int, id int, x double", [(0, *row) for row in enumerate(values)])
-    means = rolling.with_rolling_means(rows, Window.partitionBy("key").orderBy("id"), "x", sizes).toPandas()
+    timeline = Window.partitionBy("key").orderBy("id")
+    wanted = [rolling.rolling_mean("x", timeline, size, name) for name, size in sizes.items()]
+    means = rolling.with_steps(rows, *wanted).toPandas()
     for name, size in sizes.items():
         expected = pd.Series(values, dtype="float64").rolling(size).apply(np.mean, raw=True)
         np.testing.assert_allclose(means.sort_values("id")[name], expected, rtol=1e-13)
@@ -126,7 +128,8 @@ def test_the_latest_version_wins_even_with_nulls(spark):
 
 def test_correlation_tests_match_pandas(spark, huge, skewed):
     constant = [(1000 + number, "constant", 0.1, number) for number in range(7)]
-    tests = {row.key: row for row in correlation_tests(frame(spark, SCHEMA, skewed + constant), ["key"], "x", "y").collect()}
+    tested = correlation_tests(frame(spark, SCHEMA, skewed + constant), ["key"], ["x"], "y", "name").drop("name")
+    tests = {row.key: row for row in tested.collect()}
     for key in ("hot", "a", "b", None):
         pairs = pd.DataFrame([row[2:] for row in groups(skewed)[key]]).dropna()
         assert tests[key].n == len(pairs)

@@ -14,7 +14,7 @@ from tests.building import column, day, frame, tuples
 
 def test_csv_round_trip_keeps_every_character(spark, tmp_path):
     texts = [None, "a,b", '"', '""', 'say "hi"', " x ", "\t", "a\nb", "a\r\nb", "a\r", "\n", "\\", '\\"', "#c", "null"]
-    texts += ["﻿mark", "nul\x00", "\x00", "茶\U0001f4c8", "long " * 20_000]
+    texts += ["\ufeffmark", "nul\x00", "\x00", "茶\U0001f4c8", "long " * 20_000]
     rows = frame(spark, "a string, b string", [(text, text) for text in texts])
     write_csv(rows, str(tmp_path / "csv"))
     assert tuples(read_csv(spark, str(tmp_path / "csv"), rows.schema)) == tuples(rows)
