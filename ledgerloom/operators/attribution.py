@@ -57,7 +57,8 @@ class Tree(NamedTuple):
         conditions = {(0, -inf, inf): 0}
         paths = np.zeros((len(leaves), depth), dtype=np.intp)
         for path, (_, box) in zip(paths, leaves):
-            path[: len(box)] = [conditions.setdefault((feature, *ends), len(conditions)) for feature, ends in box.items()]
+            for slot, (feature, ends) in enumerate(box.items()):
+                path[slot] = conditions.setdefault((feature, *ends), len(conditions))
         return cls(np.array([value for value, _ in leaves]), paths, *map(np.array, zip(*conditions)))
 
     @property
@@ -140,7 +141,7 @@ def _pattern_shares(background: DataFrame, features: str, trees: Sequence[Tree])
     partial = background.select(features).mapInArrow(count, "tree bigint, counts array<double>")
     total = vector_to_array(Summarizer.sum(array_to_vector("counts"))).alias("counts")
     summed = partial.groupBy("tree").agg(total).toArrow().sort_by("tree")["counts"]
-    tables = [counts.values.to_numpy().reshape(len(tree.values), -1) for tree, counts in zip(trees, summed, strict=True)]
+    tables = [counts.values.to_numpy().reshape(len(tree.values), -1) for tree, counts in zip(trees, summed)]
     return [table / table[0].sum() for table in tables]
 
 

@@ -132,8 +132,8 @@ def classification_report(scored: DataFrame, positive: str, negative: str, thres
         "f1": ("2 * tp, 2 * tp + fp + fn", "2 * tn, 2 * tn + fp + fn"),
     }
     figures = [
-        f"share * coalesce(try_divide({of_positive}), 0) + (1 - share) * coalesce(try_divide({of_negative}), 0) AS {name}"
-        for name, (of_positive, of_negative) in fractions.items()
+        f"share * coalesce(try_divide({yes}), 0) + (1 - share) * coalesce(try_divide({no}), 0) AS {name}"
+        for name, (yes, no) in fractions.items()
     ]
     counts = confusion_matrix(scored, threshold).selectExpr("*", "tp + fp + fn + tn AS n")
     return counts.select("*", F.inline(F.array(*mixes))).selectExpr(

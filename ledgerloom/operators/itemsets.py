@@ -23,9 +23,9 @@ def frequent_itemsets(baskets: DataFrame, min_support: Fraction, min_baskets: in
     needed = max(min_baskets, ceil(min_support * n_baskets))
     # The miner rounds its fraction times the basket count up; aiming half a basket low makes that exact.
     miner = FPGrowth(minSupport=min((needed - 0.5) / n_baskets, 1.0))
-    itemsets = miner.fit(baskets).freqItemsets.where(F.col("freq") >= needed)
+    itemsets = checkpoint(miner.fit(baskets).freqItemsets.where(F.col("freq") >= needed))
 
-    members = checkpoint(itemsets).selectExpr("sort_array(items) AS items", "freq AS n_baskets", "explode(items) AS item")
+    members = itemsets.selectExpr("sort_array(items) AS items", "freq AS n_baskets", "explode(items) AS item")
     singles = members.where("size(items) = 1").selectExpr("item", f"n_baskets / {n_baskets} AS own_support")
     return (
         join_lookup(members, singles, ["item"], size_in_bytes(singles))

@@ -21,8 +21,8 @@ def monthly_trend(rows: DataFrame, key: str, date: str, value: str) -> DataFrame
     All keys share the months from the first to the last date, numbered from 0. Months without rows add
     nothing to the sums that the line needs, so they are never materialised.
     """
-    dated = rows.dropna(subset=[key, date]).withColumn("month", F.year(date) * 12 + F.month(date))
-    monthly = checkpoint(dated.groupBy(key, "month").agg(sum_or_zero(value).alias("y")))
+    groups = rows.groupBy(key, (F.year(date) * 12 + F.month(date)).alias("month"))
+    monthly = checkpoint(groups.agg(sum_or_zero(value).alias("y"))).dropna()
     first, last = monthly.selectExpr("coalesce(min(month), 0)", "coalesce(max(month), 0)").first()
     n = last - first + 1
     middle = (n - 1) / 2

@@ -26,10 +26,11 @@ def stratified_split(rows: DataFrame, label: str, id_column: str, test_share: fl
     """
     draw = F.xxhash64(F.lit(seed), id_column)
     held_out = f"bigint(round(n_overall * {test_share}D))"
+    first_kept = F.expr(value_at("draw", held_out))
     classes = (
         cumulative_counts(rows.select(label, draw.alias("draw")), [label], "draw")
         .groupBy(label)
-        .agg(F.sum("n").alias("n"), F.expr(f"max({held_out}) AS n_test"), F.expr(f"{value_at('draw', held_out)} AS cut"))
+        .agg(F.sum("n").alias("n"), F.expr(f"max({held_out}) AS n_test"), first_kept.alias("cut"))
         .collect()
     )
     first_train_draw = _per_label(label, {row[label]: row.cut for row in classes}, "bigint")

@@ -112,12 +112,13 @@ def chunks(documents: DataFrame, id_column: str, text: str, size: int = 400, min
     ``chunk`` is null for a run shorter than ``min_length`` code points, so every document keeps a row.
     """
     worded = documents.select(id_column, F.split(text, " ").alias("words"))
-    return worded.selectExpr("*", f"posexplode(sequence(1, size(words), {size})) AS (index, start)").selectExpr(
+    runs = worded.selectExpr("*", f"posexplode(sequence(1, size(words), {size})) AS (index, start)").selectExpr(
         f"`{id_column}`",
         "index + 1 AS chunk_no",
         f"least({size}, size(words) - start + 1) AS n_words",
         f"array_join(slice(words, start, {size}), ' ') AS chunk",
-    ).withColumn("chunk", F.expr(f"if(length(chunk) >= {min_length}, chunk, NULL)"))
+    )
+    return runs.withColumn("chunk", F.expr(f"if(length(chunk) >= {min_length}, chunk, NULL)"))
 
 
 def document_tones(documents: DataFrame, model: ToneModel, id_column: str, text: str) -> DataFrame:

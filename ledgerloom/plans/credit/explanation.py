@@ -2,32 +2,32 @@
 
 from collections import defaultdict
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.attribution import Tree, with_contributions, with_staged_margins
 from ledgerloom.operators.evaluation import ranking_metrics
 from ledgerloom.operators.ordered import top_per_group
 from ledgerloom.operators.scaling import Scaler, one_row_per_feature
-from ledgerloom.operators.splitting import Split
 from ledgerloom.sources.store import Output
 from ledgerloom.sources.tables import spread
 
 
 class BoostedExplainer:
-    """The trees of the model saved in ``output``, beside the ``split`` it was trained on.
+    """The trees of the model saved in ``output``, beside the split it was trained on.
 
     Margins and contributions are in log-odds of default. The background is every train row.
     """
 
-    def __init__(self, output: Output, split: Split):
+    def __init__(self, output: Output):
         saved = output.current()
         if saved["kind"] != "boosted":
             raise ValueError(f"{output.path} holds a {saved['kind']} model, not a boosted one")
         scaler = Scaler(**saved["scaler"])
-        accounts = spread(split.rows).withColumn("scaled", scaler.scaled())
+        folder = f"{output.path}/{saved['folder']}"
+        accounts = spread(output.spark.read.parquet(f"{folder}/split")).withColumn("scaled", scaler.scaled())
         self._features = scaler.features
-        self._trees = _read_trees(output, saved["folder"])
+        self._trees = _read_trees(output.spark, f"{folder}/classifier")
         self._train, self._test = accounts.where("split = 'train'"), accounts.where("split = 'test'")
 
     def staged_auc(self, every: int = 50) -> DataFrame:
@@ -62,10 +62,9 @@ def importance(attributions: DataFrame, k: int = 20) -> DataFrame:
     return top_per_group(means, [], [F.desc("importance"), "feature"], k, "place").select("place", *means.columns)
 
 
-def _read_trees(output: Output, folder: str) -> list[Tree]:
+def _read_trees(spark: SparkSession, folder: str) -> list[Tree]:
     """Read the node table of a saved model. Its size is set by the number and depth of the trees."""
-    read = output.spark.read.parquet
-    nodes = read(f"{output.path}/{folder}/data").selectExpr(
+    nodes = spark.read.parquet(f"{folder}/data").selectExpr(
         "treeID AS tree",
         "nodeData.id",
         "nodeData.prediction AS value",
@@ -77,6 +76,6 @@ def _read_trees(output: Output, folder: str) -> list[Tree]:
     trees = defaultdict(dict)
     for node in nodes.toArrow().to_pylist():
         trees[node["tree"]][node["id"]] = node
-    weights = read(f"{output.path}/{folder}/treesMetadata").toDF("tree", "metadata", "weight").select("tree", "weight")
+    weights = spark.read.parquet(f"{folder}/treesMetadata").toDF("tree", "metadata", "weight").drop("metadata")
     # MLlib's boosted trees add up to half the log-odds.
     return [Tree.from_nodes(trees[tree], 2 * weight) for tree, weight in sorted(weights.collect())]

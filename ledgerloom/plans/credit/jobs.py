@@ -81,9 +81,9 @@ def train_model(
     spark: SparkSession, data_dir: str, output_dir: str, kind: str = "boosted", settings: Settings = Settings()
 ) -> JobResult:
     """Train one default model, save it with its scaling and give its predictions for all labelled accounts."""
-    split = split_accounts(model_inputs(read_accounts(spark, data_dir)))
+    split = split_accounts(model_inputs(read_accounts(spark, data_dir)), settings.seed)
     model = TrainingSet.of(split).fit(kind, settings)
-    model.save(saved_model(spark, output_dir, kind))
+    model.save(saved_model(spark, output_dir, kind), split)
     return finished("train model", predictions(model, split), **_balance(split))
 
 
@@ -104,16 +104,15 @@ def score_accounts(
     return finished("score accounts", review_list.read(), **counts)
 
 
-def explainer(spark: SparkSession, data_dir: str, output_dir: str) -> BoostedExplainer:
-    """The saved boosted model, ready to be explained on the accounts it was trained from."""
-    split = split_accounts(model_inputs(read_accounts(spark, data_dir)))
-    return BoostedExplainer(saved_model(spark, output_dir, "boosted"), split)
+def explainer(spark: SparkSession, output_dir: str) -> BoostedExplainer:
+    """The saved boosted model, ready to be explained."""
+    return BoostedExplainer(saved_model(spark, output_dir, "boosted"))
 
 
-def explain_model(spark: SparkSession, data_dir: str, output_dir: str) -> JobResult:
+def explain_model(spark: SparkSession, output_dir: str) -> JobResult:
     """Store the feature contributions of the saved boosted model's held-out predictions, and rank the features."""
     attributions = StoredTable(spark, f"{output_dir}/attributions")
-    attributions.replace(explainer(spark, data_dir, output_dir).attributions())
+    attributions.replace(explainer(spark, output_dir).attributions())
     return finished("explain model", importance(attributions.read()), table=attributions.path)
 
 
@@ -125,7 +124,7 @@ def study_models(
     settings: Settings = Settings(),
 ) -> JobResult:
     """Train the models on one split, store their held-out scores and compare them on those scores."""
-    split = split_accounts(model_inputs(read_accounts(spark, data_dir)))
+    split = split_accounts(model_inputs(read_accounts(spark, data_dir)), settings.seed)
     training, held_out = TrainingSet.of(split), split.rows.where("split = 'test'")
 
     def fit_and_score(kind: str) -> DataFrame:

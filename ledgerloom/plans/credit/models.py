@@ -32,7 +32,7 @@ MODEL_TYPES = {
 
 # Training makes hundreds of passes, and every task adds overhead to each. So a task gets at least the first
 # number of rows even if cores stay idle, and at most the second.
-ROWS_PER_TASK = (6_000, 500_000)
+ROWS_PER_TASK = (3_000, 500_000)
 
 
 @dataclass(frozen=True)
@@ -65,15 +65,17 @@ class DefaultModel:
         scored = self.classifier.transform(accounts.withColumn("features", array_to_vector(self.scaler.scaled())))
         return scored.select(*accounts.columns, vector_to_array("probability")[1].alias("probability"))
 
-    def save(self, output: Output) -> None:
+    def save(self, output: Output, split: Split) -> None:
+        """Publish the model with the split it was trained on, so it can be explained after the accounts change."""
         before, name = output.last_commit(), output.new_name()
-        self.classifier.save(f"{output.path}/{name}")
+        self.classifier.save(f"{output.path}/{name}/classifier")
+        split.rows.write.parquet(f"{output.path}/{name}/split")
         output.commit(before, kind=self.kind, scaler=asdict(self.scaler), folder=name)
 
     @classmethod
     def load(cls, output: Output) -> "DefaultModel":
         saved = output.current()
-        classifier = MODEL_TYPES[saved["kind"]].load(f"{output.path}/{saved['folder']}")
+        classifier = MODEL_TYPES[saved["kind"]].load(f"{output.path}/{saved['folder']}/classifier")
         return cls(saved["kind"], Scaler(**saved["scaler"]), classifier)
 
 
@@ -133,6 +135,7 @@ class TrainingSet:
             minInstancesPerNode=settings.forest_leaf_rows,
             featureSubsetStrategy="sqrt",
             seed=settings.seed,
+            cacheNodeIds=True,
         )
         return forest.fit(self._weighted(balanced_weight))
 

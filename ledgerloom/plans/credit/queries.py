@@ -146,12 +146,12 @@ def boosted_default_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def boosted_staged_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The boosted model's held-out ROC area as its trees are added."""
-    return jobs.explainer(spark, data_dir, _trained_folder(spark, data_dir)).staged_auc()
+    return jobs.explainer(spark, _trained_folder(spark, data_dir)).staged_auc()
 
 
 def feature_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every held-out prediction of the boosted model as a sum of feature contributions."""
-    return jobs.explainer(spark, data_dir, _trained_folder(spark, data_dir)).attributions()
+    return jobs.explainer(spark, _trained_folder(spark, data_dir)).attributions()
 
 
 def global_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,7 +161,7 @@ def global_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explain_top_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why the boosted model finds its riskiest held-out account risky."""
-    return jobs.explainer(spark, data_dir, _trained_folder(spark, data_dir)).riskiest_account()
+    return jobs.explainer(spark, _trained_folder(spark, data_dir)).riskiest_account()
 
 
 def rescore_accounts(spark: SparkSession, data_dir: str) -> DataFrame:

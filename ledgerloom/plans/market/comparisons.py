@@ -6,7 +6,7 @@ have a bar, and its calendar is every day on which one of them has.
 
 from math import sqrt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.statistics import excess_kurtosis, pearson, quartiles
@@ -33,18 +33,26 @@ def price_matrix(bars: DataFrame, tickers: list[str], value: str = "close") -> D
     return chosen.groupBy("bar_date").pivot("ticker", tickers).max(value)
 
 
+def _complete_days(panel: DataFrame, value: str) -> DataFrame:
+    """The rows of those days on which no member of the market lacks the value."""
+    incomplete = panel.where(F.isnull(value)).select("market", "bar_date").distinct()
+    return panel.where(F.isnotnull(value)).join(incomplete, ["market", "bar_date"], "left_anti")
+
+
+def _simple_return() -> Column:
+    return F.col("close") / F.lag("close").over(timeline()) - 1
+
+
 def rebased_prices(bars: DataFrame, assets: DataFrame) -> DataFrame:
     """Closes on the days when all members of a market traded, as a percentage of the first such day's."""
-    panel = price_panel(bars, assets)
-    incomplete = panel.where("close IS NULL").select("market", "bar_date").distinct()
-    complete = panel.where("close IS NOT NULL").join(incomplete, ["market", "bar_date"], "left_anti")
+    complete = _complete_days(price_panel(bars, assets), "close")
     rebased = F.col("close") / F.first("close").over(so_far(timeline())) * 100
     return complete.select("market", "ticker", "bar_date", rebased.alias("rebased"))
 
 
 def _return_histories(bars: DataFrame, assets: DataFrame) -> DataFrame:
     """A close carried over a closed day returns 0 and leaves the next bar's own return as it is."""
-    return _aligned(bars.withColumn("ret", F.col("close") / F.lag("close").over(timeline()) - 1), assets, "ret")
+    return _aligned(bars.withColumn("ret", _simple_return()), assets, "ret")
 
 
 def aligned_returns(bars: DataFrame, assets: DataFrame) -> DataFrame:
@@ -53,6 +61,11 @@ def aligned_returns(bars: DataFrame, assets: DataFrame) -> DataFrame:
     return days.where("bar_date > last_listing").selectExpr("market", "ticker", "bar_date", "coalesce(ret, 0) AS ret")
 
 
+def common_day_returns(bars: DataFrame, assets: DataFrame) -> DataFrame:
+    """Like ``aligned_returns``, but nothing is carried: only days that all members traded, like the day before."""
+    return _complete_days(price_panel(bars, assets).withColumn("ret", _simple_return()), "ret").drop("close")
+
+
 def return_correlations(bars: DataFrame, assets: DataFrame) -> DataFrame:
     """The correlation matrix of each market's aligned returns."""
     shared_days = "sort_array(filter(history, day -> day.bar_date > last_listing))"

@@ -69,7 +69,8 @@ def cycle_phases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def phase_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unbroken stretches of one cycle phase."""
-    return runs(cycle_phases(spark, data_dir), "ticker", "bar_date", "cycle_phase").withColumnRenamed("n_rows", "n_bars")
+    stretches = runs(cycle_phases(spark, data_dir), "ticker", "bar_date", "cycle_phase")
+    return stretches.withColumnRenamed("n_rows", "n_bars")
 
 
 def phase_return_boxes(spark: SparkSession, data_dir: str) -> DataFrame:

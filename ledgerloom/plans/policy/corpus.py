@@ -33,7 +33,8 @@ def index_pages(pages: DataFrame, first_year: int = FIRST_YEAR, last_year: int =
 
 def statement_links(indexes: DataFrame) -> DataFrame:
     """Every link from an index page to a statement, made absolute. A repeated link gives a row each time."""
-    anchors = indexes.where("html IS NOT NULL").select("url", "index_year", "market", F.inline_outer(markup.links("html")))
+    fetched = indexes.where("html IS NOT NULL")
+    anchors = fetched.select("url", "index_year", "market", F.inline_outer(markup.links("html")))
     wording = F.lower("text")
     return anchors.where(F.col("href").contains(RELEASE_PATH) & wording.rlike(LINK_WORDING)).select(
         F.col("url").alias("index_url"),
@@ -75,6 +76,6 @@ def follow_links(pages: DataFrame, first_year: int = FIRST_YEAR, last_year: int
              WHEN digits != '' AND stmt_date IS NULL THEN 'impossible_date' END""")
     followed = dated.withColumn("stmt_date", parse_compact_date("digits")).withColumn("problem", problem)
 
-    failed_indexes = indexes.where("html IS NULL").selectExpr("url", "index_year", "market", "'index_failed' AS problem")
+    failed_indexes = indexes.where("html IS NULL").withColumn("problem", F.lit("index_failed"))
     outcomes = followed.unionByName(failed_indexes, allowMissingColumns=True)
     return outcomes.withColumnRenamed("index_year", "stmt_year").select(*CORPUS_COLUMNS, "problem")

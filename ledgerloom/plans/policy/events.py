@@ -26,7 +26,8 @@ def _in_markets(bars: DataFrame, assets: DataFrame) -> DataFrame:
 
 def _attach(statements: DataFrame, outcomes: DataFrame, first_day: str, last_day: str, *columns: str) -> DataFrame:
     """Give each statement, for every ticker of its market, the outcome whose span of days holds its date."""
-    daily = outcomes.selectExpr("market", "ticker", *columns, f"explode(sequence({first_day}, {last_day})) AS stmt_date")
+    each_day = f"explode(sequence({first_day}, {last_day})) AS stmt_date"
+    daily = outcomes.selectExpr("market", "ticker", *columns, each_day)
     return fan_out(statements, daily, ["market", "stmt_date"], "doc_id")
 
 

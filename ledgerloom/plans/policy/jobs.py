@@ -74,7 +74,8 @@ def train_tone_model(spark: SparkSession, data_dir: str, output_dir: str) -> Job
     About a fifth of the texts is held out; a text that was labelled twice falls on one side.
     """
     passages = spread(read_table(spark, data_dir, "tone_passages"))
-    usable = passages.where(F.col("tone").isin(TONES) & (F.col("text") != "")).withColumn("split", split_by_hash("text"))
+    labelled = passages.where(F.col("tone").isin(TONES) & (F.col("text") != ""))
+    usable = labelled.withColumn("split", split_by_hash("text"))
     model = TrainedToneModel.fit(usable.where("split = 'train'"), "text", "tone")
     model.save(_tone_output(spark, output_dir))
     predicted = label_of_largest(dict(zip(TONES, PROBABILITIES))).alias("predicted")

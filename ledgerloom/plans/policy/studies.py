@@ -88,4 +88,5 @@ def _verdicts(tested: DataFrame, *keys: str) -> DataFrame:
 def strongest_links(screen: DataFrame, k: int = 15) -> DataFrame:
     """Each market's ``k`` tests with the largest absolute Pearson correlation."""
     order = [F.abs("pearson_r").desc_nulls_last(), "ticker", "signal", "horizon"]
-    return top_per_group(screen, ["market"], order, k, "place").select("market", "place", *screen.drop("market").columns)
+    strongest = top_per_group(screen, ["market"], order, k, "place")
+    return strongest.select("market", "place", *screen.drop("market").columns)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerloom.operators.monthly import monthly_trend
 from ledgerloom.plans.sales import export, jobs, repair, reports
 from ledgerloom.sources.csv_files import write_csv
-from ledgerloom.sources.tables import read_table, spread
+from ledgerloom.sources.tables import read_table, rows_per_file
 from ledgerloom.sources.workspace import new_folder
 
 
@@ -23,8 +23,8 @@ def _repaired(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _as_csv(spark: SparkSession, data_dir: str) -> str:
     """Write the till rows, unchanged, in the format in which the till delivers them."""
-    folder = new_folder(spark, "till-export")
-    write_csv(spread(_raw(spark, data_dir)), folder)
+    raw, folder = _raw(spark, data_dir), new_folder(spark, "till-export")
+    write_csv(raw, folder, rows_per_file(raw))
     return folder
 
 

@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A job's generated classes outnumber the default cache, and an evicted class is compiled and warmed up again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Spark drops a checkpoint's files once no DataFrame refers to them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every expression dominates the planning of wide selects.

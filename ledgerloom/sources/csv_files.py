@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 # A file with quoted line breaks cannot be split, so its size decides the size of a reading task.
-ROWS_PER_FILE = 1_000_000
+MAX_ROWS_PER_FILE = 1_000_000
 
 _DIALECT = {
     "header": True,
@@ -14,9 +14,9 @@ _DIALECT = {
 }
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
+def write_csv(rows: DataFrame, path: str, rows_per_file: int = MAX_ROWS_PER_FILE) -> None:
     """Write ``rows`` to a new folder. Null becomes an empty field."""
-    rows.write.options(**_DIALECT, lineSep="\n", maxRecordsPerFile=ROWS_PER_FILE).csv(path)
+    rows.write.options(**_DIALECT, lineSep="\n", maxRecordsPerFile=min(rows_per_file, MAX_ROWS_PER_FILE)).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str, line_end: str = "\n") -> DataFrame:

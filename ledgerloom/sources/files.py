@@ -19,10 +19,10 @@ class Folder:
         """The absolute path, with its scheme."""
         return self._fs.makeQualified(self._path).toString()
 
+    def has(self, name: str) -> bool:
+        return self._fs.exists(self._to_path(self._path, name))
+
     def names(self) -> list[str]:
-        """The entries' names in order; none if the folder does not exist."""
-        if not self._fs.exists(self._path):
-            return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
 
     def stamp(self) -> list[int]:

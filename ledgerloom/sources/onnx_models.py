@@ -5,12 +5,13 @@ Needs the optional packages ``onnxruntime`` and ``tokenizers`` on the executors.
 
 import json
 from collections.abc import Callable, Sequence
-from pathlib import Path, PurePosixPath
 
 import numpy as np
-from pyspark import SparkFiles, TaskContext
+from pyspark import TaskContext
 from pyspark.sql import SparkSession
 
+MODEL_FILES = ["model.onnx", "tokenizer.json", "config.json"]
+
 
 def text_classifier_loader(
     spark: SparkSession, model_dir: str, labels: Sequence[str], max_tokens: int = 512
@@ -21,23 +22,23 @@ def text_classifier_loader(
     ``config.json`` with ``id2label``. The opened model maps texts to the probabilities of ``labels``. A text of
     more than ``max_tokens`` is scored in several windows, weighted by their length, so none of it is lost.
     """
-    spark.sparkContext.addFile(model_dir, recursive=True)
-    name = PurePosixPath(model_dir).name
+    # An ONNX file cannot exceed 2 GB, and neither can a file that Spark reads this way.
+    files = spark.read.format("binaryFile").load([f"{model_dir}/{name}" for name in MODEL_FILES])
+    shared = spark.sparkContext.broadcast(dict(files.select("_metadata.file_name", "content").collect()))
 
     def load() -> Callable[[Sequence[str]], np.ndarray]:
         import onnxruntime
         from tokenizers import Tokenizer
 
-        folder = Path(SparkFiles.get(name))
-        classes = json.loads((folder / "config.json").read_text())["id2label"]
-        positions = {label.lower(): int(index) for index, label in classes.items()}
+        graph, vocabulary, config = (bytes(shared.value[name]) for name in MODEL_FILES)
+        positions = {label.lower(): int(index) for index, label in json.loads(config)["id2label"].items()}
         wanted = [positions[label] for label in labels]
-        tokenizer = Tokenizer.from_file(str(folder / "tokenizer.json"))
+        tokenizer = Tokenizer.from_buffer(vocabulary)
         tokenizer.enable_truncation(max_tokens)
         tokenizer.enable_padding()
         options = onnxruntime.SessionOptions()
         options.intra_op_num_threads = TaskContext.get().cpus()
-        session = onnxruntime.InferenceSession(folder / "model.onnx", options)
+        session = onnxruntime.InferenceSession(graph, options)
 
         def predict(texts: Sequence[str]) -> np.ndarray:
             per_text = [[first, *first.overflowing] for first in tokenizer.encode_batch(list(texts))]

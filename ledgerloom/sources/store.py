@@ -2,8 +2,8 @@
 
 Spark writes every change to a new folder, and a numbered commit file then names the folders that make up
 the current content. A job that stops half way leaves the previous content readable, and no job deletes
-anything: folders that the last commit does not name are left to the storage's retention rules. An output
-has one writer at a time.
+anything: data folders that the last commit does not name are left to the storage's retention rules. An
+output has one writer at a time.
 """
 
 import json
@@ -20,6 +20,11 @@ from ledgerloom.sources.files import Folder
 
 PART = "part"
 WHOLE = "all"
+MAX_FOLDERS_PER_PART = 32
+
+
+def _commit_file(version: int) -> str:
+    return f"{version:010d}.json"
 
 
 class Output:
@@ -34,12 +39,18 @@ class Output:
         return Folder(self.spark, f"{self.path}/_commits")
 
     def last_commit(self) -> dict | None:
-        names = [name for name in self._commits.names() if name.endswith(".json")]
-        return json.loads(self._commits.read(names[-1])) if names else None
+        """Found by probing in doubling steps, since a long-running stream makes too many commits to list."""
+        version, step = 0, 1
+        while step:
+            if self._commits.has(_commit_file(version + step)):
+                version, step = version + step, step * 2
+            else:
+                step //= 2
+        return json.loads(self._commits.read(_commit_file(version))) if version else None
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
-        return self.last_commit() is not None
+        return self._commits.has(_commit_file(1))
 
     def current(self) -> dict:
         """The last commit, which must exist."""
@@ -51,7 +62,7 @@ class Output:
     def commit(self, after: dict | None, **content) -> None:
         """Publish ``content`` as the successor of ``after``; fails if another job got there first."""
         version = after["version"] + 1 if after else 1
-        self._commits.add(f"{version:010d}.json", json.dumps({"version": version, **content}).encode())
+        self._commits.add(_commit_file(version), json.dumps({"version": version, **content}).encode())
 
     @staticmethod
     def new_name() -> str:
@@ -88,7 +99,7 @@ class StoredTable(Output):
         self._initial_part = part
         self._sort_by = sort_by
 
-    def read(self, parts: Iterable[int] | None = None) -> DataFrame:
+    def read(self, parts: Iterable[int | str] | None = None) -> DataFrame:
         """The current rows of all parts, or of the given ones."""
         commit = self.current()
         wanted = commit["parts"] if parts is None else map(str, parts)
@@ -115,7 +126,11 @@ class StoredTable(Output):
         self._write(rows, lambda old, new: old | new)
 
     def append(self, rows: DataFrame) -> None:
+        """Add ``rows``. A part that many appends have scattered over small files is then rewritten in one."""
         self._write(rows, lambda old, new: {part: old.get(part, []) + new.get(part, []) for part in old | new})
+        scattered = [part for part, folders in self.current()["parts"].items() if len(folders) > MAX_FOLDERS_PER_PART]
+        if scattered:
+            self.replace_parts(self.read(scattered))
 
     def _write(self, rows: DataFrame, combine: Callable[[dict, dict], dict]) -> None:
         before, name = self.last_commit(), self.new_name()

@@ -1,5 +1,7 @@
 """The landed Parquet tables and their declared schemas."""
 
+from math import ceil
+
 from pyspark.sql import DataFrame, SparkSession
 
 SCHEMAS = {
@@ -47,10 +49,16 @@ def task_count(scan: DataFrame) -> int:
     return max(scan.rdd.getNumPartitions(), scan.sparkSession.sparkContext.defaultParallelism)
 
 
-def spread(scan: DataFrame, at_least: int = 1) -> DataFrame:
+def spread(scan: DataFrame) -> DataFrame:
     """Prepare a file scan for costly per-row work.
 
-    One with fewer splits than the cluster has cores is dealt out to all cores. A larger one is not shuffled.
+    With under two splits per core, a few large row groups would leave cores idle, so the rows are dealt out
+    evenly. A larger scan is not shuffled.
     """
-    tasks = max(scan.sparkSession.sparkContext.defaultParallelism, at_least)
-    return scan if scan.rdd.getNumPartitions() >= tasks else scan.repartition(tasks)
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan if scan.rdd.getNumPartitions() >= 2 * cores else scan.repartition(cores)
+
+
+def rows_per_file(scan: DataFrame, files_per_core: int = 1) -> int:
+    """A file size at which a copy of a scan gives every core that many files to read, without a shuffle."""
+    return max(ceil(scan.count() / (files_per_core * scan.sparkSession.sparkContext.defaultParallelism)), 1)

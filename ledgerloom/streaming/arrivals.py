@@ -1,11 +1,12 @@
 """Streams over folders into which Parquet files keep arriving."""
 
 from dataclasses import dataclass
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from ledgerloom.sources.tables import SCHEMAS, read_table, spread
+from ledgerloom.sources.tables import SCHEMAS, read_table, rows_per_file
 
 
 @dataclass(frozen=True)
@@ -32,6 +33,7 @@ class Arrivals:
 
 def replay(spark: SparkSession, data_dir: str, table: str, folder: str, n_batches: int = 3) -> Arrivals:
     """Copy a landed table, unchanged, into a new folder from which it is read in about ``n_batches``."""
-    spread(read_table(spark, data_dir, table), at_least=n_batches).write.parquet(folder)
-    n_files = len(spark.read.schema(SCHEMAS[table]).parquet(folder).inputFiles())
-    return Arrivals(folder, files_per_batch=-(-n_files // n_batches))
+    rows = read_table(spark, data_dir, table)
+    rows.write.option("maxRecordsPerFile", rows_per_file(rows, n_batches)).parquet(folder)
+    n_files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
+    return Arrivals(folder, files_per_batch=ceil(n_files / n_batches))

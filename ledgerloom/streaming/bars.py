@@ -33,7 +33,7 @@ def absorb_deliveries(batch: DataFrame, output_dir: str) -> None:
     A batch that runs again only repeats deliveries, which count once when they are read.
     """
     spark = batch.sparkSession
-    arrived = checkpoint(latest_versions(batch.select(*BAR_KEY, "close", "volume", "fetched_at"), BAR_KEY, "fetched_at"))
+    arrived = checkpoint(latest_versions(batch.drop("open", "high", "low"), BAR_KEY, "fetched_at"))
     deliveries = StoredTable(spark, f"{output_dir}/deliveries", part=ticker_buckets(spark), sort_by=BAR_KEY)
     deliveries.append(arrived)
 

@@ -46,7 +46,11 @@ def daily_revenue(raw: DataFrame) -> DataFrame:
         sales.where("txn_date IS NOT NULL")
         .dropDuplicates(["digest"])
         .groupBy(*KEY)
-        .agg(F.count("*").alias("n_rows"), sum_or_zero("quantity").alias("quantity"), money_sum("total").alias("revenue"))
+        .agg(
+            F.count("*").alias("n_rows"),
+            sum_or_zero("quantity").alias("quantity"),
+            money_sum("total").alias("revenue"),
+        )
     )
 
 

@@ -46,7 +46,8 @@ def layoff_reports(draw: Random) -> list[tuple]:
 
 
 def cafe_transactions(draw: Random) -> list[tuple]:
-    menu = {"Tea": 1.5, "tea ": 2.0, 'Soup, "Daily"': 3.0, "Two\r\nlines\n": 3.0, "茶\\": 4.25, "#Water": 0.0, "Pie": 5.0}
+    menu = {"Tea": 1.5, "tea ": 2.0, 'Soup, "Daily"': 3.0, "Two\r\nlines\n": 3.0, "茶\\": 4.25, "#Ice": 0.0, "Pie": 5.0}
+    dates = ["2024-01-15", "2024-01-31", " 2024-03-02 ", "2023-12-01"] * 3 + ["2023-02-29", "2024-1-5", None]
     unreadable = [None, "", "ERROR", "UNKNOWN", "NaN", "3,50", "1e2", "2\n", "1" + "0" * 15, "٢"]
 
     def spoil(text: str) -> str | None:
@@ -66,7 +67,7 @@ def cafe_transactions(draw: Random) -> list[tuple]:
                 spoil(f"{price * quantity + (number % 37 == 0)}"),
                 draw.choice([None, "", "Cash", "cash", "Credit Card", "ERROR"]),
                 draw.choice([None, "In-store", "Takeaway", " Takeaway"]),
-                draw.choice(["2024-01-15", "2024-01-31", " 2024-03-02 ", "2023-12-01"] * 3 + ["2023-02-29", "2024-1-5", None]),
+                draw.choice(dates),
                 draw.choice([None, 1, 1, 1, *range(2, 12)]),
             )
         )

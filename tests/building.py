@@ -19,7 +19,8 @@ from ledgerloom.sources.tables import SCHEMAS
 def arrow_table(schema: str, rows: Iterable[tuple | dict]) -> pa.Table:
     """Rows are tuples, or dictionaries that leave out their null columns."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields)
+    records = [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows]
+    return pa.Table.from_pylist(records, fields)
 
 
 def frame(spark: SparkSession, schema: str, rows: Iterable[tuple | dict]) -> DataFrame:

@@ -8,7 +8,12 @@ from tests.building import as_if_huge
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g", "spark.log.level": "ERROR"}
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.log.level": "ERROR",
+        "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    }
     return build_session("local[*]", settings)
 
 

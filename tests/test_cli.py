@@ -16,7 +16,8 @@ def test_list_names_every_query(capsys):
 def test_a_job_takes_typed_options_and_prints_its_report(spark, tmp_path, capsys):
     land(tmp_path, "assets", [("A", "Alpha", "m")])
     data_dir = land(tmp_path, "price_bars", [delivery("A", 1, 1.25), delivery("A", 2, 7.75)])
-    main(["ingest-bars", "--data-dir", data_dir, "--output-dir", f"{tmp_path}/out", "--start", "2024-01-02", "--show", "5"])
+    folders = ["--data-dir", data_dir, "--output-dir", f"{tmp_path}/out"]
+    main(["ingest-bars", *folders, "--start", "2024-01-02", "--show", "5"])
     printed = capsys.readouterr().out
     assert "7.75" in printed and "1.25" not in printed
     assert json.loads(printed.splitlines()[-1]) == {"reused": False, "extended": True}

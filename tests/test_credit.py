@@ -1,6 +1,6 @@
 """Models are checked on made-up accounts with a planted signal, and with ensembles small enough for a test."""
 
-from math import exp, log
+from math import exp
 
 import numpy as np
 import pytest
@@ -24,7 +24,8 @@ def made_up_accounts(n):
         label = int(draw.random() < 1 / (1 + exp(4.5 - 0.7 * statuses[0] - 5 * used)))
         bills, payments = (1000 * used * draw.uniform(0.9, 1.1, 6)).tolist(), draw.uniform(0, 300, 6).tolist()
         age = None if number % 17 == 0 else int(draw.integers(20, 70))
-        yield (number, 1000.0, 1, number % 7, number % 4, age, *statuses, *bills, *payments, label if number % 30 else None)
+        outcome = label if number % 30 else None
+        yield (number, 1000.0, 1, number % 7, number % 4, age, *statuses, *bills, *payments, outcome)
     yield {"id": n, "default_next_month": 0}
 
 
@@ -52,7 +53,8 @@ def test_loading_reads_its_stored_copy_once_that_is_complete(spark, tmp_path):
     land(tmp_path / "in", "card_accounts", [{"id": n, "age": n, "default_next_month": label} for n, label in labels])
     first = jobs.load_accounts(spark, str(tmp_path / "in"), str(tmp_path / "out"))
     assert first.report == {"n_accounts": 4, "share_default": 0.25, "share_no_default": 0.5, "share_unlabelled": 0.25}
-    assert column(jobs.load_accounts(spark, str(tmp_path / "gone"), str(tmp_path / "out")).rows, "id", "id") == [0, 1, 2, 3]
+    later = jobs.load_accounts(spark, str(tmp_path / "gone"), str(tmp_path / "out"))
+    assert column(later.rows, "id", "id") == [0, 1, 2, 3]
 
 
 def test_the_split_is_exact_repeatable_and_unrelated_to_ids(spark, huge):
@@ -67,7 +69,8 @@ def test_the_split_is_exact_repeatable_and_unrelated_to_ids(spark, huge):
 
 def test_class_weights(spark):
     counts = {0: 6, 1: 2}
-    weights = frame(spark, "label int", [(0,), (1,)]).select("label", balanced_weight("label", counts), positive_weight("label", counts))
+    labels = frame(spark, "label int", [(0,), (1,)])
+    weights = labels.select("label", balanced_weight("label", counts), positive_weight("label", counts))
     assert tuples(weights) == [(0, 2 / 3, 1.0), (1, 2.0, 3.0)]
 
 
@@ -146,10 +149,10 @@ def test_rescoring_uses_the_saved_model_and_replaces_rows_by_id(spark, data_dir,
     assert again.set_index("id").probability.to_dict() == book.probability.to_dict() | {safest: book.probability.max()}
 
 
-def test_explanations_agree_with_the_models_own_predictions(spark, data_dir, trained):
+def test_explanations_agree_with_the_models_own_predictions(spark, trained):
     output_dir, predicted = trained
     held_out = predicted[predicted.split == "test"].sort_index()
-    explainer = jobs.explainer(spark, data_dir, output_dir)
+    explainer = jobs.explainer(spark, output_dir)
 
     stages = tuples(explainer.staged_auc(every=4))
     assert [stage[0] for stage in stages] == [1, 5, 7]
@@ -162,11 +165,12 @@ def test_explanations_agree_with_the_models_own_predictions(spark, data_dir, tra
 
     top = explainer.riskiest_account().toPandas()
     assert top.feature.tolist() == MODEL_FEATURES and set(top.id) == {held_out.probability.idxmax()}
-    assert top.contribution.sum() + top.base_value[0] == pytest.approx(log(top.probability[0] / (1 - top.probability[0])))
+    assert top.probability[0] == pytest.approx(held_out.probability.max())
+    assert top.contribution.sum() + top.base_value[0] == pytest.approx(log_odds.max())
 
 
-def test_the_planted_features_matter_most(spark, data_dir, trained):
-    ranking = sorted(jobs.explain_model(spark, data_dir, trained[0]).rows.collect())
+def test_the_planted_features_matter_most(spark, trained):
+    ranking = sorted(jobs.explain_model(spark, trained[0]).rows.collect())
     assert [row.place for row in ranking] == list(range(1, 21))
     assert "pay_sep" in {row.feature for row in ranking[:3]}
     assert all(row.importance == 0 for row in ranking if row.feature == "sex")

@@ -1,4 +1,4 @@
-from itertools import product
+from math import nextafter
 
 import numpy as np
 import pytest
@@ -11,7 +11,8 @@ EXAMPLE = [("m", 0, 0.1), ("m", 0, 0.4), ("m", 1, 0.35), ("m", 1, 0.8)]
 
 
 def test_ranking_metrics_of_a_worked_example(spark):
-    metrics = tuples(evaluation.ranking_metrics(frame(spark, SCHEMA, [*EXAMPLE, ("negative", 0, 0.3), ("positive", 1, 0.3)])))
+    scored = frame(spark, SCHEMA, [*EXAMPLE, ("negative", 0, 0.3), ("positive", 1, 0.3)])
+    metrics = tuples(evaluation.ranking_metrics(scored))
     assert metrics[0] == pytest.approx(("m", 4, 2, 0.75, 5 / 6, 0.5))
     assert metrics[1:] == [("negative", 1, 0, None, None, None), ("positive", 1, 1, None, 1.0, None)]
 
@@ -22,9 +23,11 @@ def test_costs_of_a_worked_example(spark):
 
 
 def test_a_score_on_a_threshold_is_flagged_and_one_just_below_is_not(spark):
-    rows = [("m", label, pct / 100 if label else float(np.nextafter(pct / 100, 0))) for pct, label in product(range(1, 101), (0, 1))]
+    grid = [pct / 100 for pct in range(1, 101)]
+    rows = [("m", 1, score) for score in grid] + [("m", 0, nextafter(score, 0)) for score in grid]
     sweep = evaluation.cost_sweep(frame(spark, SCHEMA, rows), evaluation.Costs()).collect()
-    assert {row.threshold_pct: (row.tp, row.fp) for row in sweep} == {pct: (101 - pct, 100 - pct) for pct in range(10, 91)}
+    flagged = {row.threshold_pct: (row.tp, row.fp) for row in sweep}
+    assert flagged == {pct: (101 - pct, 100 - pct) for pct in range(10, 91)}
 
 
 def test_the_estimated_area_is_close_however_scores_are_spread(spark):
@@ -32,7 +35,7 @@ def test_the_estimated_area_is_close_however_scores_are_spread(spark):
     labels = (draw.random(20_000) < 0.2).astype(int)
     smooth = (draw.random(20_000) + 0.4 * labels) / 1.4
     spreads = {"smooth": smooth, "tied": smooth.round(1), "narrow": 0.5 + smooth * 1e-9, "hot": np.maximum(smooth, 0.5)}
-    rows = [(name, int(label), float(score)) for name, scores in spreads.items() for label, score in zip(labels, scores)]
+    rows = [(name, *pair) for name, scores in spreads.items() for pair in zip(labels.tolist(), scores.tolist())]
     scored = frame(spark, SCHEMA, [*rows, ("one_class", 1, 0.2)]).repartition(5)
     exact = {row.model: (row.n, row.n_positive, row.roc_auc) for row in evaluation.ranking_metrics(scored).collect()}
     for model, *estimate, _ in evaluation.estimate_auc(scored).collect():

@@ -21,7 +21,8 @@ def test_cleaning_reports_repeats_and_a_rerun_does_not_double(spark, tmp_path):
 
 def test_merging_adds_only_reports_that_differ_after_cleaning(spark, tmp_path):
     added = date(2024, 1, 1)
-    first = land(tmp_path / "first", "layoff_reports", [report("Acme", added, country="UAE"), report(None), report(None)])
+    early = [report("Acme", added, country="UAE"), report(None), report(None)]
+    first = land(tmp_path / "first", "layoff_reports", early)
     later = [report("Acme", added, country="United Arab Emirates"), report(None), report("Zed", added)]
     second = land(tmp_path / "second", "layoff_reports", later)
     merged = [tuples(jobs.merge_layoffs(spark, batch, str(tmp_path / "out")).rows) for batch in (first, second, first)]

@@ -96,11 +96,18 @@ def test_bars_without_volume_get_the_other_indicators(spark):
 
 
 def test_price_matrix_lays_chosen_tickers_side_by_side(spark):
-    rows = [delivery("A", 1, 1.0), delivery("A", 2, 2.0), delivery("B", 2, 5.0), delivery("B", 3, None), delivery("C", 4, 1.0)]
+    rows = [delivery(*bar) for bar in [("A", 1, 1.0), ("A", 2, 2.0), ("B", 2, 5.0), ("B", 3, None), ("C", 4, 1.0)]]
     matrix = comparisons.price_matrix(frame(spark, "price_bars", rows), ["A", "B"])
     assert tuples(matrix) == [(day(1), 1.0, None), (day(2), 2.0, 5.0)]
 
 
+def test_closed_days_are_either_carried_or_left_out(spark):
+    rows = [*(delivery("DAILY", n, 2.0**n) for n in range(1, 6)), *(delivery("RESTS", n, n) for n in (1, 2, 4, 5))]
+    inputs = frame(spark, "price_bars", rows), frame(spark, "assets", [("DAILY", "D", "m"), ("RESTS", "R", "m")])
+    assert column(comparisons.aligned_returns(*inputs).where("ticker = 'RESTS'"), "ret", "bar_date") == [1, 0, 1, 0.25]
+    assert column(comparisons.common_day_returns(*inputs), "ret", "ticker", "bar_date") == [1, 1, 1, 0.25]
+
+
 def test_ingestion_builds_only_missing_assets_of_the_same_period(spark, tmp_path):
     def ingest(tickers, close, end):
         land(tmp_path / "in", "assets", [(ticker, ticker, "m") for ticker in tickers])
@@ -126,4 +133,5 @@ def test_upserts_keep_the_newest_delivery_whatever_the_order(spark, tmp_path):
     assert tuples(history.read()) == before
     assert len(files & set(history.read().inputFiles())) == 1
     assert column(history.read(), "close", "bar_date") == [9.0, None, 2.0, 3.0]
-    assert [(row.first_fetched_at.day, row.fetched_at.day) for row in history.read().where("close IS NULL").collect()] == [(2, 7)]
+    withdrawn = history.read().where("close IS NULL").first()
+    assert (withdrawn.first_fetched_at.day, withdrawn.fetched_at.day) == (2, 7)

@@ -19,7 +19,7 @@ from ledgerloom.plans.policy.corpus import LAYOUTS
         ("<div id=article>a<div>b</div>c</div>d", "article", "a b c"),
         ("<div id=article><p>a<p>b</span></br>c</div>d", "article", "a b c"),
         ("<section><div id=article>a</section>b", "article", "a"),
-        ("<div id=article>a<!-- </div> -->b<script>'</div><p>x'</script>c<style>p {}</style></div>", "article", "a b c"),
+        ("<div id=article>a<!-- </div> -->b<script>'</div><p>x'</script>c<style>p {}</style>", "article", "a b c"),
         ("<script>'<div id=article>x</div>'</script><title>T</title>", "page", "T"),
         ("<div id=article>&nbsp;a  &amp;\nb < c&#8217;&eacute; </div>", "article", "a  &\nb < c’é"),
         ("<div id=article></div>a", "article", ""),

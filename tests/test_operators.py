@@ -24,7 +24,8 @@ SCHEMA = "id int, key string, x double, y double"
 def skewed():
     draw = Random(1)
     keys = ["hot"] * 6 + [None, "a", "b"]
-    rows = [(draw.choice(keys), draw.choice([None, 5.0, 5.0, draw.gauss(0, 9)]), draw.randrange(40)) for _ in range(300)]
+    xs = [draw.choice([None, 5.0, 5.0, draw.gauss(0, 9)]) for _ in range(300)]
+    rows = [(draw.choice(keys), x, draw.randrange(40)) for x in xs]
     return [(number, *row) for number, row in enumerate([*rows, ("single", 1.0, 1)])]
 
 
@@ -84,7 +85,8 @@ def test_a_large_lookup_gives_the_same_rows_without_a_hot_task(spark, huge):
 
 def test_fanning_out_one_key_uses_all_tasks(spark, huge):
     rows = spark.range(2000).selectExpr("id", "string(id div 1990) AS key")
-    fanned = joins.fan_out(rows, frame(spark, "key string, n int", [("0", 1), ("0", 2), ("0", 3)]), ["key"], "id", "left")
+    details = frame(spark, "key string, n int", [("0", 1), ("0", 2), ("0", 3)])
+    fanned = joins.fan_out(rows, details, ["key"], "id", "left")
     assert fanned.count() == fanned.distinct().count() == 1990 * 3 + 10
     assert largest_task_share(fanned) < 0.2
 
@@ -92,7 +94,8 @@ def test_fanning_out_one_key_uses_all_tasks(spark, huge):
 @pytest.mark.parametrize("forward, expected", [(True, {1: 2, 2: 2, 3: 5, 5: 5}), (False, {2: 2, 3: 2, 5: 5, 6: 5})])
 def test_as_of_join_includes_the_day_itself(spark, forward, expected):
     series = frame(spark, "key string, seen date", [("a", day(2)), ("a", day(5)), ("b", day(3))])
-    days = frame(spark, "key string, asked date", [*(("a", day(n)) for n in (1, 2, 3, 5, 6)), ("a", None), ("c", day(3))])
+    asked = [*(("a", day(n)) for n in (1, 2, 3, 5, 6)), ("a", None), ("c", day(3))]
+    days = frame(spark, "key string, asked date", asked)
     matched = joins.join_as_of(days, series, ["key"], "asked", "seen", forward)
     assert {row.asked.day: row.seen.day for row in matched.collect()} == expected
 
@@ -112,7 +115,8 @@ def test_rolling_means_match_pandas_for_any_size(spark):
 
 def test_runs_end_where_the_next_starts(spark):
     rows = frame(spark, "key int, day date, label string", [(0, day(n), label) for n, label in enumerate("aaba", 1)])
-    found = [(run.label, run.start_date.day, run.end_date.day, run.n_rows) for run in rolling.runs(rows, *rows.columns).collect()]
+    runs = rolling.runs(rows, *rows.columns).collect()
+    found = [(run.label, run.start_date.day, run.end_date.day, run.n_rows) for run in runs]
     assert sorted(found) == [("a", 1, 3, 2), ("a", 4, 4, 1), ("b", 3, 4, 1)]
 
 

@@ -33,7 +33,8 @@ def release_page(name, html):
 
 def test_keyword_signals_of_a_worked_example(spark):
     cleaned = signals.clean_statements(statements(spark, "We increase rates amid uncertainty.", None))
-    scored, empty = (tuple(row)[6:] for row in sorted(signals.with_keyword_signals(cleaned, CENTRAL_BANK_KEYWORDS).collect()))
+    added = signals.with_keyword_signals(cleaned, CENTRAL_BANK_KEYWORDS).drop(*cleaned.columns)
+    empty, scored = tuples(added)
     assert scored == (5, 1, 2, 2, 20.0, 40.0, -20.0, 1, 0, 0, 0, 0, "Dovish")
     assert empty == (*[0] * 12, "Neutral")
 
@@ -80,7 +81,8 @@ def test_event_windows_of_a_worked_example(spark):
 def test_a_surprise_must_exceed_sigma_not_just_equal_it(spark):
     scores = {"clear": [0, 0, 3, 3, 0], "on_the_edge": [0.1, 0.4, 0.1, 0.1]}
     rows = [(n, market, day(1), score) for market, history in scores.items() for n, score in enumerate(history)]
-    surprises = events.with_surprises(frame(spark, "doc_id int, market string, stmt_date date, net_hawk_score double", rows))
+    schema = "doc_id int, market string, stmt_date date, net_hawk_score double"
+    surprises = events.with_surprises(frame(spark, schema, rows))
     found = tuples(surprises.where("surprise_type != 'No Change'").select("market", "doc_id", "surprise_type"))
     assert found == [("clear", 2, "Hawkish Surprise"), ("clear", 4, "Dovish Surprise")]
 
@@ -119,11 +121,13 @@ def test_ingestion_accounts_for_every_link_and_reuses_its_store(spark, tmp_path)
 def test_the_whole_study_is_the_top_of_the_screen_of_its_corpus(spark, tmp_path):
     data_dir, output_dir = awkward.land_all(tmp_path / "in"), str(tmp_path / "out")
     draw = Random(4)
-    releases = [(day(n // 2), f"{day(n // 2):%Y%m%d}-{n}", " ".join(draw.sample(awkward.SENTENCES[:5], 3))) for n in range(-30, 20)]
+    texts = {n: " ".join(draw.sample(awkward.SENTENCES[:5], 3)) for n in range(-30, 20)}
+    releases = [(day(n // 2), f"{day(n // 2):%Y%m%d}-{n}", text) for n, text in texts.items()]
     linked = [*releases, *releases[:5]]
     index = index_page(2024, "big", *(name for _, name, _ in linked))
     land(tmp_path / "in", "crawled_pages", [index, *(release_page(name, text) for _, name, text in releases)])
-    land(tmp_path / "in", "statements", [(n, "big", when, 2024, name, text) for n, (when, name, text) in enumerate(linked)])
+    same_corpus = [(n, "big", when, 2024, name, text) for n, (when, name, text) in enumerate(linked)]
+    land(tmp_path / "in", "statements", same_corpus)
 
     study = jobs.study_statements(spark, data_dir, output_dir)
     top = f"""
@@ -139,7 +143,8 @@ def test_the_tone_classifier_learns_and_scores_statements(spark, tmp_path):
     words = {"positive": ["gain", "boom", "hope"], "negative": ["loss", "slump", "fear"], "neutral": ["table", "desk"]}
     filler = [a + b for a in "abcdefgh" for b in "aeiou"]
     passages = [(" ".join(draw.choices(words[tone], k=2) + draw.choices(filler, k=4)), tone) for tone in [*words] * 150]
-    odd = [*passages[:60], (None, "positive"), ("", "neutral"), ("gain", None), ("gain", "Positive"), ("123", "neutral")]
+    unusable = [(None, "positive"), ("", "neutral"), ("gain", None), ("gain", "Positive")]
+    odd = [*passages[:60], *unusable, ("123", "neutral")]
     land(tmp_path / "in", "tone_passages", [(n, *passage) for n, passage in enumerate(passages + odd)])
     texts = ["gain boom " * 500, "slump " * 20, "table " * 401, "too short", None]
     data_dir = land(tmp_path / "in", "statements", [{"doc_id": n, "text": text} for n, text in enumerate(texts)])

@@ -23,15 +23,15 @@ def test_an_item_is_restored_only_from_a_price_that_no_other_has(spark):
 
 
 def test_the_menu_price_beats_the_implied_one_unless_the_item_had_two(spark):
-    rows = repaired(
-        spark, ("A", "1", "2", "2"), ("A", "2", None, "9"), ("B", "1", "3", "3"), ("B", "1", "4", "4"), ("B", "2", "", "9")
-    )
+    one_price = [("A", "1", "2", "2"), ("A", "2", None, "9")]
+    rows = repaired(spark, *one_price, ("B", "1", "3", "3"), ("B", "1", "4", "4"), ("B", "2", "", "9"))
     assert [(rows[index].unit_price, rows[index].mismatch) for index in (1, 4)] == [(2.0, True), (4.5, False)]
 
 
 def test_quantities_round_half_to_even_and_never_overflow(spark):
     tiny = "0." + "0" * 20 + "1"
-    rows = repaired(spark, *((None, None, price, total) for price, total in [("2", "5"), ("2", "7"), ("0", "5"), (tiny, "5")]))
+    amounts = [("2", "5"), ("2", "7"), ("0", "5"), (tiny, "5")]
+    rows = repaired(spark, *((None, None, price, total) for price, total in amounts))
     assert [row.quantity for row in rows] == [2, 4, None, None]
 
 

@@ -51,6 +51,15 @@ def test_replacing_parts_leaves_other_files_alone(spark, tmp_path):
     assert table.read_parts_of(frame(spark, "id int", [])).count() == 0
 
 
+def test_many_appends_are_compacted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("ledgerloom.sources.store.MAX_FOLDERS_PER_PART", 2)
+    table = StoredTable(spark, str(tmp_path), part="id div 10")
+    for number in range(5):
+        table.append(spark.range(number, number + 1))
+    assert column(table.read(), "id", "id") == [0, 1, 2, 3, 4]
+    assert (len(table.read().inputFiles()), table.current()["version"]) == (1, 7)
+
+
 def test_a_second_writer_cannot_overwrite_a_commit(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path))
     table.replace(spark.range(1))
@@ -68,7 +77,7 @@ def test_batches_hold_every_row_once(spark, arrivals):
 
 def test_only_narrow_scans_are_spread(spark):
     cores = spark.sparkContext.defaultParallelism
-    wide = spark.range(100, numPartitions=cores + 1)
+    wide = spark.range(100, numPartitions=2 * cores)
     assert spread(wide) is wide
     assert spread(spark.range(100, numPartitions=1)).rdd.getNumPartitions() == cores
 

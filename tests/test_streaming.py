@@ -35,7 +35,8 @@ def test_late_restated_and_withdrawn_bars_change_the_snapshot(spark, tmp_path):
     first = follow("first", delivery("A", 5, 75.0, late=1), delivery("GONE", 1, 1.0), delivery("QUIET", 1, 2.0))
     assert first == [("A", 1, 75.0, 0.0), ("GONE", 1, 1.0, 0.0), ("QUIET", 1, 2.0, 0.0)]
     forget_last_commit(tmp_path / "out")
-    second = follow("second", delivery("A", 1, 100.0, late=90), delivery("A", 5, 9.0), delivery("GONE", 1, None, late=3))
+    late, outdated, withdrawn = delivery("A", 1, 100.0, late=90), delivery("A", 5, 9.0), delivery("GONE", 1, 0, late=3)
+    second = follow("second", late, outdated, withdrawn)
     assert second == [("A", 2, 75.0, -25.0), ("QUIET", 1, 2.0, 0.0)]
 
 
