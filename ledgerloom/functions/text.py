@@ -24,9 +24,11 @@ def strip_patterns(text: Column, patterns: Sequence[str]) -> Column:
 def squeeze_spaces(text: Column) -> Column:
     """Turn each run of white space into one space, and trim.
 
-    The lookahead passes over printable ASCII and the lone spaces in front of it, which is five times faster.
+    Printable ASCII and lone spaces are passed over without a look at the long character class, which is several
+    times faster than one pattern for all runs.
     """
-    return F.trim(F.regexp_replace(text, f"(?! ?[!-~])[ {ODD_SPACES}]+", " "))
+    plain = F.regexp_replace(text, f"[^ -~](?<=[{ODD_SPACES}])", " ")
+    return F.trim(F.regexp_replace(plain, "  +", " "))
 
 
 def word_count(squeezed: str) -> Column:

@@ -1,8 +1,11 @@
--- uses: threshold_cost_sweep
+-- uses: scored_accounts
 WITH matrix AS (
-    SELECT model, tp, fp, fn, tn, (tp + tn) / (tp + fp + fn + tn) AS accuracy
-    FROM threshold_cost_sweep
-    WHERE threshold_pct = 50
+    SELECT model,
+           count(*) FILTER (score >= 0.5 AND label = 1) AS tp, count(*) FILTER (score >= 0.5 AND label = 0) AS fp,
+           count(*) FILTER (score < 0.5 AND label = 1) AS fn, count(*) FILTER (score < 0.5 AND label = 0) AS tn,
+           (tp + tn) / count(*) AS accuracy
+    FROM scored_accounts
+    GROUP BY model
 ), classes AS (
     SELECT model, line, coalesce(hits / nullif(predicted, 0), 0) AS p, coalesce(hits / nullif(support, 0), 0) AS r,
            coalesce(2 * p * r / nullif(p + r, 0), 0) AS f1, support
