@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.joins import join_lookup
+from ledgerloom.sources.tables import task_count
 from ledgerloom.sources.workspace import checkpoint, size_in_bytes
 
 
@@ -22,7 +23,7 @@ def frequent_itemsets(baskets: DataFrame, min_support: Fraction, min_baskets: in
     n_baskets = max(baskets.count(), 1)
     needed = max(min_baskets, ceil(min_support * n_baskets))
     # The miner rounds its fraction times the basket count up; aiming half a basket low makes that exact.
-    miner = FPGrowth(minSupport=min((needed - 0.5) / n_baskets, 1.0))
+    miner = FPGrowth(minSupport=min((needed - 0.5) / n_baskets, 1.0), numPartitions=task_count(baskets))
     itemsets = checkpoint(miner.fit(baskets).freqItemsets.where(F.col("freq") >= needed))
 
     members = itemsets.selectExpr("sort_array(items) AS items", "freq AS n_baskets", "explode(items) AS item")

@@ -4,10 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.joins import salt
+from ledgerloom.sources.tables import task_count
 from ledgerloom.sources.workspace import checkpoint
 
 
-def aligned_histories(series: DataFrame, members: DataFrame, group: str, key: str, date: str, value: str) -> DataFrame:
+def aligned_histories(
+    series: DataFrame, members: DataFrame, group: str, key: str, date: str, value: str, by_key: bool = False
+) -> DataFrame:
     """One row per member that has a series, with a ``history`` that covers its group's whole calendar.
 
     ``series`` has one row per key and date; ``members`` puts each key in one group. ``history`` is an array of
@@ -15,7 +18,8 @@ def aligned_histories(series: DataFrame, members: DataFrame, group: str, key: st
     the group, and ``last_listing`` the day on which its youngest series starts.
 
     Every array is bounded by the number of days, whatever the number of series. Series travel as one row each,
-    and the members of a large group meet their calendar in many tasks.
+    and the members of a large group meet their calendar in many tasks. Set ``by_key`` if work per series follows:
+    it is cheaper to shuffle histories now than their days later.
     """
     histories = series.groupBy(key).agg(F.collect_list(F.struct(date, value)).alias("history"))
     listed = checkpoint(histories.join(members.select(key, group), key)).withColumn("_salt", salt(key))
@@ -33,6 +37,7 @@ def aligned_histories(series: DataFrame, members: DataFrame, group: str, key: st
         .withColumn("_salt", F.explode("_salt"))
     )
     gaps = f"transform(array_except(calendar, {own_days}), day -> struct(day AS `{date}`, NULL AS `{value}`))"
-    return listed.join(calendars, [group, "_salt"]).selectExpr(
+    aligned = listed.join(calendars, [group, "_salt"]).selectExpr(
         f"`{group}`", f"`{key}`", "n_members", "last_listing", f"concat(history, {gaps}) AS history"
     )
+    return aligned.repartition(task_count(listed), key) if by_key else aligned

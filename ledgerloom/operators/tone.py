@@ -6,7 +6,7 @@ from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -32,23 +32,23 @@ def _probability_columns(probabilities: Column) -> list[Column]:
 
 @dataclass(frozen=True)
 class TrainedToneModel:
-    """Multinomial logistic regression on hashed word counts.
+    """Naive Bayes on hashed word counts, which trains in one pass.
 
     Hashing fixes the model's size whatever the vocabulary. Counts are scaled to unit length, so that a long
     chunk is judged on the same scale as the short passages that the model learnt from.
     """
 
-    classifier: LogisticRegressionModel
+    classifier: NaiveBayesModel
 
     @classmethod
     def fit(
-        cls, passages: DataFrame, text: str, tone: str, n_features: int = 2**14, penalty: float = 0.1
+        cls, passages: DataFrame, text: str, tone: str, n_features: int = 2**14, smoothing: float = 0.01
     ) -> "TrainedToneModel":
-        labelled = passages.withColumn("label", F.array_position(F.lit(TONES), F.col(tone)) - 1)
-        # Declaring the classes keeps all three in the model even if the passages lack one.
-        labelled = labelled.withMetadata("label", {"ml_attr": {"type": "nominal", "vals": TONES}})
-        estimator = LogisticRegression(family="multinomial", regParam=penalty, tol=1e-4)
-        return cls(estimator.fit(_word_vectors(labelled, text, n_features)))
+        # One empty passage per tone keeps all three in the model even if the real ones lack a tone.
+        blanks = passages.sparkSession.range(1, numPartitions=1).select(F.lit(""), F.explode(F.lit(TONES)))
+        label = F.array_position(F.lit(TONES), F.col(tone)) - 1
+        labelled = passages.select(text, tone).union(blanks).withColumn("label", label)
+        return cls(NaiveBayes(smoothing=smoothing).fit(_word_vectors(labelled, text, n_features)))
 
     def score(self, rows: DataFrame, text: str) -> DataFrame:
         scored = self.classifier.transform(_word_vectors(rows, text, self.classifier.numFeatures))
@@ -62,7 +62,7 @@ class TrainedToneModel:
 
     @classmethod
     def load(cls, output: Output) -> "TrainedToneModel":
-        return cls(LogisticRegressionModel.load(f"{output.path}/{output.current()['folder']}"))
+        return cls(NaiveBayesModel.load(f"{output.path}/{output.current()['folder']}"))
 
 
 def _word_vectors(rows: DataFrame, text: str, n_features: int) -> DataFrame:

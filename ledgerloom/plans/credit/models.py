@@ -1,6 +1,5 @@
 """Train, apply, save and load the three default models."""
 
-from collections.abc import Callable
 from dataclasses import asdict, dataclass
 from math import ceil
 
@@ -14,7 +13,7 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.scaling import Scaler
@@ -30,9 +29,10 @@ MODEL_TYPES = {
     "boosted": GBTClassificationModel,
 }
 
-# Training makes hundreds of passes, and every task adds overhead to each. So a task gets at least the first
-# number of rows even if cores stay idle, and at most the second.
-ROWS_PER_TASK = (3_000, 500_000)
+# Training makes many passes, and every task adds overhead to each. So cores stay idle rather than get fewer
+# rows than is worth a task, which depends on how much a model does per row and pass.
+MIN_ROWS_PER_TASK = {"logistic": 15_000, "forest": 1_000, "boosted": 8_000}
+MAX_ROWS_PER_TASK = 500_000
 
 
 @dataclass(frozen=True)
@@ -80,19 +80,14 @@ class DefaultModel:
 
 
 class TrainingSet:
-    """Labelled accounts, scaled once for any number of fits. ``counts`` are their numbers per label.
-
-    The rows are laid out by id, so that a seed picks the same rows and grows the same trees on every run.
-    """
+    """Checkpointed, labelled accounts and their scaling, for any number of fits. ``counts`` are per label."""
 
     def __init__(self, accounts: DataFrame, counts: dict[int, int]):
+        if not any(counts.values()):
+            raise ValueError("there are no labelled accounts to train on")
         self.counts = counts
         self.scaler = Scaler.fit(accounts, MODEL_FEATURES)
-        n_rows, cores = sum(counts.values()), accounts.sparkSession.sparkContext.defaultParallelism
-        fewest_rows, most_rows = ROWS_PER_TASK
-        tasks = max(min(ceil(n_rows / fewest_rows), cores), ceil(n_rows / most_rows), 1)
-        vectors = accounts.select("id", "label", array_to_vector(self.scaler.scaled()).alias("features"))
-        self.vectors = checkpoint(vectors.repartition(tasks, "id").sortWithinPartitions("id"))
+        self.vectors = accounts.select("id", "label", array_to_vector(self.scaler.scaled()).alias("features"))
 
     @classmethod
     def of(cls, split: Split) -> "TrainingSet":
@@ -103,19 +98,27 @@ class TrainingSet:
         fits = {"logistic": self._fit_logistic, "forest": self._fit_forest, "boosted": self._fit_boosted}
         if kind not in fits:
             raise ValueError(f"unknown model {kind!r}; choose from {list(fits)}")
-        return DefaultModel(kind, self.scaler, fits[kind](settings))
+        return DefaultModel(kind, self.scaler, fits[kind](self._laid_out(kind), settings))
+
+    def _laid_out(self, kind: str) -> DataFrame:
+        """Weighted rows in a layout fixed by their ids, so that a seed samples the same rows on every run."""
+        n_rows, cores = sum(self.counts.values()), self.vectors.sparkSession.sparkContext.defaultParallelism
+        tasks = max(min(ceil(n_rows / MIN_ROWS_PER_TASK[kind]), cores), ceil(n_rows / MAX_ROWS_PER_TASK))
+        weight = positive_weight if kind == "boosted" else balanced_weight
+        weighted = self.vectors.withColumn("weight", weight("label", self.counts))
+        return checkpoint(weighted.repartition(tasks, "id").sortWithinPartitions("id"))
 
-    def _fit_logistic(self, settings: Settings) -> PipelineModel:
+    def _fit_logistic(self, rows: DataFrame, settings: Settings) -> PipelineModel:
         """Fit on the principal axes of the features.
 
         A rotation changes neither the loss nor the L2 penalty, so the optimum is the same. But the features
         overlap heavily, and on uncorrelated axes the solver needs a fifth of the passes over the data.
         """
         rotation = PCA(k=len(MODEL_FEATURES), inputCol="features", outputCol="axes")
-        axes = rotation.fit(self.vectors)
+        axes = rotation.fit(rows)
         n_varying = max(int((axes.explainedVariance.toArray() > 1e-12).sum()), 1)
         if n_varying < len(MODEL_FEATURES):
-            axes = rotation.setK(n_varying).fit(self.vectors)
+            axes = rotation.setK(n_varying).fit(rows)
         regression = LogisticRegression(
             featuresCol="axes",
             weightCol="weight",
@@ -125,9 +128,9 @@ class TrainingSet:
             maxIter=settings.logistic_iterations,
             tol=1e-9,
         )
-        return PipelineModel([axes, regression.fit(axes.transform(self._weighted(balanced_weight)))])
+        return PipelineModel([axes, regression.fit(axes.transform(rows))])
 
-    def _fit_forest(self, settings: Settings) -> RandomForestClassificationModel:
+    def _fit_forest(self, rows: DataFrame, settings: Settings) -> RandomForestClassificationModel:
         forest = RandomForestClassifier(
             weightCol="weight",
             numTrees=settings.forest_trees,
@@ -137,9 +140,9 @@ class TrainingSet:
             seed=settings.seed,
             cacheNodeIds=True,
         )
-        return forest.fit(self._weighted(balanced_weight))
+        return forest.fit(rows)
 
-    def _fit_boosted(self, settings: Settings) -> GBTClassificationModel:
+    def _fit_boosted(self, rows: DataFrame, settings: Settings) -> GBTClassificationModel:
         booster = GBTClassifier(
             weightCol="weight",
             maxIter=settings.boosted_trees,
@@ -150,10 +153,7 @@ class TrainingSet:
             seed=settings.seed,
             checkpointInterval=4,
         )
-        return booster.fit(self._weighted(positive_weight))
-
-    def _weighted(self, weight: Callable[[str, dict[int, int]], Column]) -> DataFrame:
-        return self.vectors.withColumn("weight", weight("label", self.counts))
+        return booster.fit(rows)
 
 
 def model_inputs(accounts: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """Compare the assets of a market, whose trading calendars differ, with each other and with their benchmarks.
 
 ``bars`` are traded bars and ``assets`` puts each ticker in a market. A market's members are its tickers that
-have a bar, and its calendar is every day on which one of them has.
+have a bar, and its calendar is every day on which one of them has. ``by_ticker`` asks for a result that is
+already partitioned for further work per ticker.
 """
 
 from math import sqrt
@@ -18,13 +19,13 @@ from ledgerloom.plans.market.indicators import cycle_phase, daily_return, timeli
 from ledgerloom.sources.workspace import checkpoint
 
 
-def _aligned(bars: DataFrame, assets: DataFrame, value: str) -> DataFrame:
-    return aligned_histories(bars, assets, "market", "ticker", "bar_date", value)
+def _aligned(bars: DataFrame, assets: DataFrame, value: str, by_ticker: bool) -> DataFrame:
+    return aligned_histories(bars, assets, "market", "ticker", "bar_date", value, by_ticker)
 
 
-def price_panel(bars: DataFrame, assets: DataFrame) -> DataFrame:
+def price_panel(bars: DataFrame, assets: DataFrame, by_ticker: bool = False) -> DataFrame:
     """Every member's close on every day of its market's calendar; null where it has no bar."""
-    return _aligned(bars, assets, "close").select("market", "ticker", F.inline_outer("history"))
+    return _aligned(bars, assets, "close", by_ticker).select("market", "ticker", F.inline_outer("history"))
 
 
 def price_matrix(bars: DataFrame, tickers: list[str], value: str = "close") -> DataFrame:
@@ -50,14 +51,15 @@ def rebased_prices(bars: DataFrame, assets: DataFrame) -> DataFrame:
     return complete.select("market", "ticker", "bar_date", rebased.alias("rebased"))
 
 
-def _return_histories(bars: DataFrame, assets: DataFrame) -> DataFrame:
+def _return_histories(bars: DataFrame, assets: DataFrame, by_ticker: bool = False) -> DataFrame:
     """A close carried over a closed day returns 0 and leaves the next bar's own return as it is."""
-    return _aligned(bars.withColumn("ret", _simple_return()), assets, "ret")
+    return _aligned(bars.withColumn("ret", _simple_return()), assets, "ret", by_ticker)
 
 
-def aligned_returns(bars: DataFrame, assets: DataFrame) -> DataFrame:
+def aligned_returns(bars: DataFrame, assets: DataFrame, by_ticker: bool = False) -> DataFrame:
     """Simple returns, as fractions, on every calendar day after a market's youngest member was listed."""
-    days = _return_histories(bars, assets).select("market", "ticker", "last_listing", F.inline_outer("history"))
+    histories = _return_histories(bars, assets, by_ticker)
+    days = histories.select("market", "ticker", "last_listing", F.inline_outer("history"))
     return days.where("bar_date > last_listing").selectExpr("market", "ticker", "bar_date", "coalesce(ret, 0) AS ret")
 
 

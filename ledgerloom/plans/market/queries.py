@@ -14,6 +14,10 @@ def _assets(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "assets")
 
 
+def _returns_by_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
+    return comparisons.aligned_returns(read_series(spark, data_dir), _assets(spark, data_dir), by_ticker=True)
+
+
 def bars_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored history of every listed asset over the study period."""
     return jobs.ingest_bars(spark, data_dir, new_folder(spark, "market")).rows
@@ -122,12 +126,12 @@ def rebased_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each asset's annualised 30-day volatility and its mean."""
-    return comparisons.rolling_volatility(aligned_returns(spark, data_dir))
+    return comparisons.rolling_volatility(_returns_by_ticker(spark, data_dir))
 
 
 def return_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, spread, quartiles and excess kurtosis of each asset's daily returns."""
-    return comparisons.return_statistics(aligned_returns(spark, data_dir))
+    return comparisons.return_statistics(_returns_by_ticker(spark, data_dir))
 
 
 def return_histogram(spark: SparkSession, data_dir: str) -> DataFrame:

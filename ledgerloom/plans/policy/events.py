@@ -43,7 +43,7 @@ def with_event_returns(
     Days are those of the market's shared calendar, so a return is null where the ticker did not trade on one of
     its ends. With ``own_calendars``, each ticker steps through its own trading days instead.
     """
-    panel = _in_markets(bars, assets) if own_calendars else price_panel(bars, assets)
+    panel = _in_markets(bars, assets) if own_calendars else price_panel(bars, assets, by_ticker=True)
     around = panel.withColumns(
         {
             "position": F.row_number().over(timeline()),
