@@ -185,6 +185,12 @@ def surprise_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return studies.returns_by_surprise(events.with_event_returns(surprises, *_prices(spark, data_dir)))
 
 
+def surprise_return_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box-plot figures of each asset's statement-day returns by kind of surprise."""
+    returns = events.with_event_returns(statement_surprises(spark, data_dir), *_prices(spark, data_dir))
+    return box_statistics(returns, ["market", "ticker", "surprise_type"], "day0_ret")
+
+
 def uncertainty_and_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether uncertain language is followed by higher volatility in the market's assets."""
     scored = _scored(spark, data_dir, "uncertainty_count")
