@@ -5,8 +5,9 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import is_dataclass
 from datetime import date
-from typing import get_args
+from typing import get_args, get_origin
 
 from pyspark.sql import SparkSession
 
@@ -52,6 +53,35 @@ def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0].replace("``", "")
 
 
+def _add_options(command: argparse.ArgumentParser, function: Callable) -> None:
+    """One option per parameter. A dataclass of settings gives one per field."""
+    for name, parameter in inspect.signature(function).parameters.items():
+        kind = (get_args(parameter.annotation) or [parameter.annotation])[0]
+        if is_dataclass(kind):
+            _add_options(command, kind)
+        elif kind in _READERS:
+            required = parameter.default is parameter.empty
+            command.add_argument(
+                f"--{name.replace('_', '-')}",
+                type=_READERS[kind],
+                nargs="+" if get_origin(parameter.annotation) is Sequence else None,
+                required=required,
+                default=argparse.SUPPRESS,
+                help=None if required else f"default: {parameter.default}",
+            )
+
+
+def _call(function: Callable, options: dict):
+    """Call a function with the options that are its parameters, building its settings from the others."""
+    arguments = {}
+    for name, parameter in inspect.signature(function).parameters.items():
+        if is_dataclass(parameter.annotation):
+            arguments[name] = _call(parameter.annotation, options)
+        elif name in options:
+            arguments[name] = options[name]
+    return function(**arguments)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ledgerloom", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -59,33 +89,21 @@ def _parser() -> argparse.ArgumentParser:
     for job in JOBS:
         command = commands.add_parser(job.__name__.replace("_", "-"), help=_summary(job), description=job.__doc__)
         command.set_defaults(job=job)
-        for name, parameter in inspect.signature(job).parameters.items():
-            kind = (get_args(parameter.annotation) or [parameter.annotation])[0]
-            if kind in _READERS and not isinstance(parameter.default, tuple):
-                required = parameter.default is parameter.empty
-                command.add_argument(
-                    f"--{name.replace('_', '-')}",
-                    type=_READERS[kind],
-                    required=required,
-                    default=argparse.SUPPRESS,
-                    help=None if required else f"default: {parameter.default}",
-                )
+        _add_options(command, job)
         command.add_argument("--show", type=int, default=0, metavar="N", help="print the first N rows")
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(_parser().parse_args(arguments))
-    job = options.pop("job")
-    if job is None:
+    options = _parser().parse_args(arguments)
+    if options.job is None:
         for name, function in QUERIES.items():
             print(f"{name:34}{_summary(function)}")
         return
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("ledgerloom").setLevel(logging.INFO)
-    n_rows = options.pop("show")
-    result = job(build_session(), **options)
-    if n_rows:
-        result.rows.show(n_rows, truncate=40)
+    result = _call(options.job, vars(options) | {"spark": build_session()})
+    if options.show:
+        result.rows.show(options.show, truncate=40)
     print(json.dumps(result.report))

@@ -119,6 +119,11 @@ def aligned_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparisons.aligned_returns(read_series(spark, data_dir), _assets(spark, data_dir))
 
 
+def common_day_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily returns of each market's assets on the days when all of them traded, with nothing carried forward."""
+    return comparisons.common_day_returns(read_series(spark, data_dir), _assets(spark, data_dir))
+
+
 def rebased_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each market's assets rebased to 100 on their first common day."""
     return comparisons.rebased_prices(read_series(spark, data_dir), _assets(spark, data_dir))

@@ -4,6 +4,8 @@ import pytest
 
 from ledgerloom.catalog import QUERIES
 from ledgerloom.cli import main
+from ledgerloom.plans.credit.jobs import saved_model
+from ledgerloom.plans.credit.models import DefaultModel
 from ledgerloom.sources.store import StoredTable
 from tests.building import column, delivery, land
 
@@ -23,6 +25,15 @@ def test_a_job_takes_typed_options_and_prints_its_report(spark, tmp_path, capsys
     assert json.loads(printed.splitlines()[-1]) == {"reused": False, "extended": True}
 
 
+def test_model_settings_are_options_and_the_saved_model_scores(spark, data_root, tmp_path, capsys):
+    options = ["--data-dir", f"{data_root}/sf0.001", "--output-dir", str(tmp_path), "--kind", "forest"]
+    main(["train-model", *options, "--forest-trees", "3"])
+    assert DefaultModel.load(saved_model(spark, str(tmp_path), "forest")).classifier.getNumTrees == 3
+    main(["score-accounts", *options, "--threshold", "0"])
+    report = json.loads(capsys.readouterr().out.splitlines()[-1])
+    assert report["n_flagged"] == report["n_accounts"] > 0
+
+
 def test_a_query_can_be_stored(spark, tmp_path, capsys):
     data_dir = land(tmp_path, "layoff_reports", [{"total_laid_off": 12}])
     main(["query", "--name", "layoffs_extremes", "--data-dir", data_dir, "--output-dir", f"{tmp_path}/out"])

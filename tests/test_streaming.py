@@ -2,7 +2,10 @@
 
 from pathlib import Path
 
+from ledgerloom.plans.policy.wording import CENTRAL_BANK_KEYWORDS
 from ledgerloom.streaming import jobs
+from ledgerloom.streaming.arrivals import Arrivals
+from ledgerloom.streaming.statements import start_statement_signals, stored_statement_signals
 from tests.building import column, day, delivery, land, tuples
 
 
@@ -26,6 +29,22 @@ def test_statements_are_stored_exactly_once(spark, tmp_path):
     assert resumed.report == {"last_batch": 1}
 
 
+def test_a_polling_stream_takes_up_files_while_it_runs(spark, tmp_path):
+    landing = land(tmp_path / "landing", "statements", [{"doc_id": 1}], "first")
+    arrivals = Arrivals(landing, poll_every="100 milliseconds")
+    stream = start_statement_signals(spark, arrivals, CENTRAL_BANK_KEYWORDS, str(tmp_path / "out"))
+    try:
+        stream.processAllAvailable()
+        land(tmp_path, "statements", [{"doc_id": 2}], "second")
+        (tmp_path / "second.parquet").rename(tmp_path / "landing/second.parquet")
+        # The first wait may be answered by a listing that began before the file was there.
+        stream.processAllAvailable()
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+    assert column(stored_statement_signals(spark, str(tmp_path / "out")), "doc_id", "doc_id") == [1, 2]
+
+
 def test_late_restated_and_withdrawn_bars_change_the_snapshot(spark, tmp_path):
     def follow(file, *rows):
         landing = land(tmp_path / "landing", "price_bars", rows, file)
