@@ -140,7 +140,7 @@ def forest_default_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def boosted_default_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every labelled account scored by newly trained boosted trees, which are saved for the queries below."""
+    """Every labelled account scored by newly trained boosted trees, which are saved for their explanations."""
     return jobs.train_model(spark, data_dir, _model_folder(spark, data_dir)).rows
 
 

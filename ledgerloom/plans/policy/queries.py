@@ -161,7 +161,7 @@ def correlation_screen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tone_correlation_screen(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same tests for the tone classifier's positive and negative probabilities."""
+    """Pearson and Spearman tests of the tone classifier's probabilities against every asset's event returns."""
     dates = read_table(spark, data_dir, "statements").select("doc_id", "market", "stmt_date")
     scored = checkpoint(statement_tone_scores(spark, data_dir).join(dates, "doc_id"))
     returns = events.with_event_returns(scored, *_prices(spark, data_dir))

@@ -1,4 +1,6 @@
 import json
+import re
+from pathlib import Path
 
 import pytest
 
@@ -15,6 +17,11 @@ def test_list_names_every_query(capsys):
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)
 
 
+def test_the_documentation_names_every_query():
+    listing = (Path(__file__).parent.parent / "docs/queries.md").read_text()
+    assert re.findall(r"^\| \[?`(\w+)`", listing, re.MULTILINE) == list(QUERIES)
+
+
 def test_a_job_takes_typed_options_and_prints_its_report(spark, tmp_path, capsys):
     land(tmp_path, "assets", [("A", "Alpha", "m")])
     data_dir = land(tmp_path, "price_bars", [delivery("A", 1, 1.25), delivery("A", 2, 7.75)])
