@@ -1,4 +1,4 @@
-"""Judge scoring models exactly, from rows of ``model``, a 0/1 ``label`` and a ``score`` between 0 and 1.
+"""Evaluate scoring models exactly, from rows of ``model``, a 0/1 ``label`` and a ``score`` between 0 and 1.
 
 Scores are counted per distinct value before anything is sorted, and the sort runs in slices, so neither a
 model nor a frequent score has to fit in one task.

@@ -35,7 +35,7 @@ class TrainedToneModel:
     """Naive Bayes on hashed word counts, which trains in one pass.
 
     Hashing fixes the model's size whatever the vocabulary. Counts are scaled to unit length, so that a long
-    chunk is judged on the same scale as the short passages that the model learnt from.
+    chunk is scored on the same scale as the short passages that the model learnt from.
     """
 
     classifier: NaiveBayesModel

@@ -2,6 +2,7 @@
 
 from dataclasses import asdict, dataclass
 from math import ceil
+from threading import Lock
 
 from pyspark.ml import Model, PipelineModel
 from pyspark.ml.classification import (
@@ -11,7 +12,7 @@ from pyspark.ml.classification import (
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
-from pyspark.ml.feature import PCA
+from pyspark.ml.feature import PCA, PCAModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +35,9 @@ MODEL_TYPES = {
 MIN_ROWS_PER_TASK = {"logistic": 15_000, "forest": 1_000, "boosted": 8_000}
 MAX_ROWS_PER_TASK = 500_000
 
+# The matrix decomposition that ships with Spark can fail to converge when two threads enter it at once.
+_DECOMPOSING = Lock()
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -114,11 +118,7 @@ class TrainingSet:
         A rotation changes neither the loss nor the L2 penalty, so the optimum is the same. But the features
         overlap heavily, and on uncorrelated axes the solver needs a fifth of the passes over the data.
         """
-        rotation = PCA(k=len(MODEL_FEATURES), inputCol="features", outputCol="axes")
-        axes = rotation.fit(rows)
-        n_varying = max(int((axes.explainedVariance.toArray() > 1e-12).sum()), 1)
-        if n_varying < len(MODEL_FEATURES):
-            axes = rotation.setK(n_varying).fit(rows)
+        axes = _principal_axes(rows)
         regression = LogisticRegression(
             featuresCol="axes",
             weightCol="weight",
@@ -156,6 +156,15 @@ class TrainingSet:
         return booster.fit(rows)
 
 
+def _principal_axes(rows: DataFrame) -> PCAModel:
+    """The rotation onto all axes along which the features vary."""
+    rotation = PCA(k=len(MODEL_FEATURES), inputCol="features", outputCol="axes")
+    with _DECOMPOSING:
+        axes = rotation.fit(rows)
+        n_varying = max(int((axes.explainedVariance.toArray() > 1e-12).sum()), 1)
+        return axes if n_varying == len(MODEL_FEATURES) else rotation.setK(n_varying).fit(rows)
+
+
 def model_inputs(accounts: DataFrame) -> DataFrame:
     """The id, label and model features of cleaned accounts."""
     return with_features(accounts).select("id", "label", *MODEL_FEATURES)

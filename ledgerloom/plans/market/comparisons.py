@@ -37,7 +37,8 @@ def price_matrix(bars: DataFrame, tickers: list[str], value: str = "close") -> D
 def _complete_days(panel: DataFrame, value: str) -> DataFrame:
     """The rows of those days on which no member of the market lacks the value."""
     incomplete = panel.where(F.isnull(value)).select("market", "bar_date").distinct()
-    return panel.where(F.isnotnull(value)).join(incomplete, ["market", "bar_date"], "left_anti")
+    complete = panel.where(F.isnotnull(value)).join(incomplete, ["market", "bar_date"], "left_anti")
+    return complete.select(*panel.columns)
 
 
 def _simple_return() -> Column:

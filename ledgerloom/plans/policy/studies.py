@@ -79,10 +79,10 @@ def lagged_correlation(events: DataFrame) -> DataFrame:
 
 
 def _verdicts(tested: DataFrame, *keys: str) -> DataFrame:
-    """Judge significance on the exact p-values, and round all four figures for reading."""
+    """Decide significance on the exact p-values, and round all four figures for reading."""
     rounded = [f"round({name}, 4) AS {name}" for name in ("pearson_r", "pearson_p", "spearman_r", "spearman_p")]
-    judged = tested.withColumn("significant_5pct", F.expr("(least(pearson_p, spearman_p) < 0.05) IS TRUE"))
-    return judged.selectExpr(*keys, "n", *rounded, "significant_5pct")
+    decided = tested.withColumn("significant_5pct", F.expr("(least(pearson_p, spearman_p) < 0.05) IS TRUE"))
+    return decided.selectExpr(*keys, "n", *rounded, "significant_5pct")
 
 
 def strongest_links(screen: DataFrame, k: int = 15) -> DataFrame:
