@@ -7,8 +7,13 @@ from pyspark.sql import functions as F
 
 
 def clip(value: str, low: float, high: float) -> Column:
-    """Clamp a column or SQL expression. Null stays null, which ``least(greatest(…))`` would not give."""
-    return F.expr(f"CASE WHEN {value} <= {low} THEN {low} WHEN {value} > {high} THEN {high} ELSE {value} END")
+    """Clamp a column or SQL expression. Null stays null."""
+    return F.expr(f"if({value} <= {low}, {low}, if({value} > {high}, {high}, {value}))")
+
+
+def clip_or_low(value: str, low: float, high: float) -> Column:
+    """Clamp a column or SQL expression. Null becomes ``low``."""
+    return F.expr(f"least({high}, greatest({low}, {value}))")
 
 
 def ratio_or_zero(numerator: Column | str, denominator: Column | str) -> Column:
@@ -38,7 +43,7 @@ def row_sum(columns: Sequence[str]) -> Column:
 
 def row_mean(columns: Sequence[str]) -> Column:
     """The mean of a row's non-null values; null without any."""
-    return F.try_divide(row_sum(columns), F.expr(" + ".join(f"int(`{name}` IS NOT NULL)" for name in columns)))
+    return F.try_divide(row_sum(columns), F.expr(" + ".join(f"double(`{name}` IS NOT NULL)" for name in columns)))
 
 
 def in_bin(column: str, above: float, up_to: float) -> Column:

@@ -17,6 +17,11 @@ def _cast_matching(text: Column, pattern: str, kind: str) -> Column:
     return F.when(text.rlike(pattern), text.try_cast(kind))
 
 
+def blank_to_null(text: Column | str) -> Column:
+    """Empty text gives null; text of spaces does not."""
+    return F.nullif(text, F.lit(""))
+
+
 def parse_amount(text: Column | str) -> Column:
     """``' 2.5 '`` gives 2.5; ``'3,50'``, ``'NaN'`` and ``'$12'`` give null."""
     return _cast_matching(F.trim(text), _AMOUNT, "double")

@@ -1,7 +1,6 @@
 """Correlation matrices and significance tests."""
 
 from collections.abc import Sequence
-from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
@@ -21,18 +20,19 @@ def column_correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     One scan computes half of the symmetric matrix; only its partial sums are shuffled.
     """
-    pairs = list(combinations_with_replacement(columns, 2))
-    cells = [f"struct({index} AS pair, double(`{a}`) AS x, double(`{b}`) AS y)" for index, (a, b) in enumerate(pairs)]
     # A row of nulls counts for nothing, but gives every pair its group even if the table is empty.
-    padded = rows.select(*columns).unionByName(rows.sparkSession.range(1).select(), allowMissingColumns=True)
+    blank = rows.sparkSession.range(1, numPartitions=1).selectExpr("NULL")
+    values = rows.select(as_doubles(columns).alias("values")).union(blank)
     half = (
-        padded.selectExpr(f"inline(array({', '.join(cells)}))")
-        .groupBy("pair")
+        values.selectExpr("values", f"explode(sequence(0, {len(columns) - 1})) AS a")
+        .selectExpr("values", "a", f"explode(sequence(a, {len(columns) - 1})) AS b")
+        .selectExpr("a", "b", "values[a] AS x", "values[b] AS y")
+        .groupBy("a", "b")
         .agg(F.regr_count("x", "y").alias("n"), pearson("x", "y").alias("r"))
-        .withColumn("names", F.lit([list(pair) for pair in pairs])[F.col("pair")])
     )
-    mirrored = half.withColumn("names", F.expr("explode(array_distinct(array(names, reverse(names))))"))
-    return mirrored.selectExpr("names[0] AS column_a", "names[1] AS column_b", "n", "r")
+    named = half.withColumn("names", F.lit(list(columns)))
+    mirrored = named.selectExpr("*", "explode(array_distinct(array(a, b))) AS i")
+    return mirrored.selectExpr("names[i] AS column_a", "names[a + b - i] AS column_b", "n", "r")
 
 
 def series_correlations(vectors: DataFrame, group: str, key: str, values: str, group_size: str) -> DataFrame:

@@ -15,21 +15,27 @@ from ledgerloom.sources.workspace import checkpoint, size_in_bytes
 def frequent_itemsets(baskets: DataFrame, min_support: Fraction, min_baskets: int) -> DataFrame:
     """Every set of items that enough baskets contain, with ``n_baskets``, ``support`` and ``lift``.
 
-    ``baskets`` has an ``items`` array without repeats. Parallel FP-growth (Li et al., 2008) mines all set
-    sizes in one shuffle without listing any basket's subsets, so large baskets need no cap. Lift is a set's
-    support over the product of its members' supports.
+    ``baskets`` has an ``items`` array without repeats. Single items are simply counted. Parallel FP-growth
+    (Li et al., 2008) mines all larger sets in one shuffle without listing any basket's subsets, so large baskets
+    need no cap. Lift is a set's support over the product of its members' supports.
     """
     baskets = checkpoint(baskets.select("items"))
-    n_baskets = max(baskets.count(), 1)
+    n_baskets, n_mixed = baskets.selectExpr("greatest(count(1), 1)", "count_if(size(items) > 1)").first()
     needed = max(min_baskets, ceil(min_support * n_baskets))
-    # The miner rounds its fraction times the basket count up; aiming half a basket low makes that exact.
-    miner = FPGrowth(minSupport=min((needed - 0.5) / n_baskets, 1.0), numPartitions=task_count(baskets))
-    itemsets = checkpoint(miner.fit(baskets).freqItemsets.where(F.col("freq") >= needed))
 
-    members = itemsets.selectExpr("sort_array(items) AS items", "freq AS n_baskets", "explode(items) AS item")
-    singles = members.where("size(items) = 1").selectExpr("item", f"n_baskets / {n_baskets} AS own_support")
+    counts = baskets.select(F.explode("items").alias("item")).groupBy("item").agg(F.count("*").alias("n_baskets"))
+    singles = checkpoint(counts.where(F.col("n_baskets") >= needed))
+    itemsets = singles.selectExpr("array(item) AS items", "n_baskets")
+    if n_mixed >= needed:
+        # The miner rounds its fraction times the basket count up; aiming half a basket low makes that exact.
+        miner = FPGrowth(minSupport=(needed - 0.5) / n_mixed, numPartitions=task_count(baskets))
+        mined = miner.fit(baskets.where("size(items) > 1")).freqItemsets
+        itemsets = itemsets.union(mined.where("size(items) > 1"))
+
+    members = itemsets.selectExpr("sort_array(items) AS items", "n_baskets", "explode(items) AS item")
+    supports = singles.selectExpr("item", f"n_baskets / {n_baskets} AS own_support")
     return (
-        join_lookup(members, singles, ["item"], size_in_bytes(singles))
+        join_lookup(members, supports, ["item"], size_in_bytes(singles))
         .groupBy("items", "n_baskets")
         .agg(F.product("own_support").alias("by_chance"))
         .selectExpr("items", "n_baskets", f"n_baskets / {n_baskets} AS support", "support / by_chance AS lift")

@@ -26,7 +26,10 @@ class SlicedOrder:
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]):
         self._keys = list(keys)
         self._slices = checkpoint(rows.repartitionByRange(*keys, *order).withColumn(SLICE, F.spark_partition_id()))
-        self._is_cut = self._slices.rdd.getNumPartitions() > 1
+        n_slices = max(self._slices.rdd.getNumPartitions(), 1)
+        self._is_cut = n_slices > 1
+        # A window would hash the slice numbers, which puts several slices in one task and none in others.
+        self._one_per_task = self._slices.repartitionById(n_slices, SLICE)
         self._within = Window.partitionBy(SLICE, *keys).orderBy(*order)
         self._across = Window.partitionBy(*keys).orderBy(SLICE)
 
@@ -37,7 +40,7 @@ class SlicedOrder:
         """For each non-null column ``c``, add ``c_so_far``, this row included, and the group's ``c_overall``."""
         so_far = self._within.rowsBetween(Window.unboundedPreceding, 0)
         whole = self._within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        local = self._slices.withColumns(
+        local = self._one_per_task.withColumns(
             {f"{name}_so_far": F.sum(name).over(so_far) for name in columns}
             | {f"{name}_overall": F.sum(name).over(whole) for name in columns}
         )
@@ -48,7 +51,7 @@ class SlicedOrder:
         every = self._across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         return self._carry(
             local,
-            summaries=[F.sum(name).alias(name) for name in columns],
+            summaries=self._slices.groupBy(SLICE, *self._keys).agg(*(F.sum(name).alias(name) for name in columns)),
             carries={f"_{name}_before": F.sum(name).over(earlier) for name in columns}
             | {f"_{name}_all": F.sum(name).over(every) for name in columns},
             results={f"{name}_so_far": F.expr(f"`{name}_so_far` + coalesce(`_{name}_before`, 0)") for name in columns}
@@ -57,24 +60,24 @@ class SlicedOrder:
 
     def previous(self, column: str, name: str) -> DataFrame:
         """Add ``name``: the value of ``column`` on the group's row before, null on its first."""
-        local = self._slices.withColumn("_previous", F.lag(F.struct(column)).over(self._within))
+        local = self._one_per_task.withColumn("_previous", F.lag(F.struct(column)).over(self._within))
         if self._is_cut:
             is_last = F.lead(F.lit(True)).over(self._within).isNull()
             local = self._carry(
-                local.withColumn("_last", F.when(is_last, F.struct(column))),
-                summaries=[F.max("_last").alias("_last")],
+                local,
+                summaries=local.withColumn("_last", F.when(is_last, F.struct(column))).where("_last IS NOT NULL"),
                 carries={"_carried": F.lag("_last").over(self._across)},
                 results={"_previous": F.coalesce("_previous", "_carried")},
             )
-        return local.withColumn(name, F.col("_previous")[column]).drop(SLICE, "_previous", "_last")
+        return local.withColumn(name, F.col("_previous")[column]).drop(SLICE, "_previous")
 
     def _carry(
-        self, local: DataFrame, summaries: list[Column], carries: dict[str, Column], results: dict[str, Column]
+        self, local: DataFrame, summaries: DataFrame, carries: dict[str, Column], results: dict[str, Column]
     ) -> DataFrame:
-        """Summarise each slice of a group, derive ``carries`` across its slices and correct the rows."""
+        """From one summary row per slice and group, derive ``carries`` across slices and correct the rows."""
         on = [SLICE, *self._keys]
         n_slices = F.count("*").over(Window.partitionBy(*self._keys))
-        carried = local.groupBy(*on).agg(*summaries).withColumns(carries | {"_n_slices": n_slices})
+        carried = summaries.withColumns(carries | {"_n_slices": n_slices})
         # Only a slice's first and last group can reach into another slice: at most two rows per slice.
         straddling = F.broadcast(carried.where("_n_slices > 1").select(*on, *carries))
         return join_null_safe(local, straddling, on, "left").withColumns(results).drop(SLICE, *carries)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.numeric import clip, in_bin, row_mean, row_sum
+from ledgerloom.functions.numeric import clip, clip_or_low, in_bin, row_mean, row_sum
 from ledgerloom.plans.credit.accounts import BILLS, MONTHS, PAYMENTS, STATUSES, late_months
 
 UTILISATIONS = [f"util_{month}" for month in MONTHS]
@@ -41,15 +41,16 @@ def with_repayment_features(accounts: DataFrame) -> DataFrame:
 
 def with_utilisation_features(accounts: DataFrame) -> DataFrame:
     """How much of the limit each bill used; unknown where there is no limit."""
-    used = {name: clip(f"try_divide({bill}, credit_limit)", *RATIO_RANGE) for name, bill in zip(UTILISATIONS, BILLS)}
+    used = {name: F.try_divide(bill, "credit_limit") for name, bill in zip(UTILISATIONS, BILLS)}
+    capped = {name: clip(name, *RATIO_RANGE) for name in UTILISATIONS}
     summary = {"avg_utilisation": row_mean(UTILISATIONS), "max_utilisation": F.greatest(*UTILISATIONS)}
-    return accounts.withColumns(used).withColumns(summary)
+    return accounts.withColumns(used).withColumns(capped).withColumns(summary)
 
 
 def with_pay_ratio_features(accounts: DataFrame) -> DataFrame:
     """How much of each bill was paid; 0 where there was no bill."""
     ratios = {
-        name: F.coalesce(clip(f"try_divide({paid}, {bill})", *RATIO_RANGE), F.lit(0.0))
+        name: clip_or_low(f"try_divide({paid}, {bill})", *RATIO_RANGE)
         for name, paid, bill in zip(PAY_RATIOS, PAYMENTS, BILLS)
     }
     return accounts.withColumns(ratios).withColumn("avg_pay_ratio", row_mean(PAY_RATIOS))

@@ -26,7 +26,7 @@ from ledgerloom.plans.credit.models import (
 )
 from ledgerloom.plans.results import JobResult, figures, finished
 from ledgerloom.sources.store import Output, StoredTable
-from ledgerloom.sources.tables import read_table
+from ledgerloom.sources.tables import read_table, spread
 from ledgerloom.sources.workspace import checkpoint
 
 # The business case that thresholds are chosen for, and the score from which an account is reviewed.
@@ -92,9 +92,9 @@ def score_accounts(
 ) -> JobResult:
     """Score the landed accounts with the saved model and replace their rows in the stored review list."""
     model = DefaultModel.load(saved_model(spark, output_dir, kind))
-    accounts = read_accounts(spark, data_dir)
+    accounts = checkpoint(read_accounts(spark, data_dir))
     flagged = (F.col("probability") >= threshold).alias("flagged")
-    scores = model.score(model_inputs(accounts)).select("id", "label", "probability", flagged)
+    scores = model.score(model_inputs(spread(accounts))).select("id", "label", "probability", flagged)
 
     review_list = StoredTable(spark, f"{output_dir}/account_scores")
     if review_list.exists():

@@ -22,6 +22,7 @@ from ledgerloom.operators.splitting import Split, balanced_weight, positive_weig
 from ledgerloom.plans.credit.accounts import labelled
 from ledgerloom.plans.credit.features import MODEL_FEATURES, with_features
 from ledgerloom.sources.store import Output
+from ledgerloom.sources.tables import spread
 from ledgerloom.sources.workspace import checkpoint
 
 MODEL_TYPES = {
@@ -178,7 +179,7 @@ def split_accounts(accounts: DataFrame, seed: int = Settings.seed) -> Split:
 def predictions(model: DefaultModel, split: Split, threshold: float = 0.5) -> DataFrame:
     """Every account of a split with its probability of default and its predicted class."""
     predicted = (F.col("probability") >= threshold).cast("int").alias("predicted")
-    return model.score(split.rows).select("id", "label", "split", "probability", predicted)
+    return model.score(spread(split.rows)).select("id", "label", "split", "probability", predicted)
 
 
 def logistic_coefficients(accounts: DataFrame, settings: Settings = Settings()) -> DataFrame:

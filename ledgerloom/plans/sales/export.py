@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.parsing import parse_amount, parse_date, parse_prefixed_id, parse_whole_amount
+from ledgerloom.functions.parsing import blank_to_null, parse_amount, parse_date, parse_prefixed_id, parse_whole_amount
 from ledgerloom.operators.profiling import describe_text
 from ledgerloom.sources.csv_files import read_csv
+from ledgerloom.sources.workspace import checkpoint
 
 # What the till writes in place of a value it could not record.
 PLACEHOLDERS = ["ERROR", "UNKNOWN"]
@@ -14,23 +15,40 @@ TEXT_FIELDS = ["txn_id", "item", "quantity", "unit_price", "total", "payment_met
 FIELDS = [*TEXT_FIELDS, "customer_id"]
 
 
-def read_export(spark: SparkSession, path: str, line_end: str = "\n") -> DataFrame:
-    """Read headed CSV files with every field as text, so that no value can stop the scan."""
-    return read_csv(spark, path, ", ".join(f"{name} string" for name in FIELDS), line_end)
+def read_export(spark: SparkSession, path: str) -> DataFrame:
+    """Read headed CSV files with every field as text, so that no value can stop the scan.
+
+    Fields are taken by position. Exports from a till without loyalty cards may leave out the last.
+    """
+    return read_csv(spark, path, ", ".join(f"{name} string" for name in FIELDS))
 
 
 def parse_export(raw: DataFrame) -> DataFrame:
-    """Type the id, numbers and date. Empty and unreadable values become null; placeholders in text stay."""
-    return raw.replace("", None, ["item", "payment_method", "location"]).withColumns(
-        {
-            "txn_id": parse_prefixed_id("txn_id"),
-            "quantity": parse_whole_amount("quantity"),
-            "unit_price": parse_amount("unit_price"),
-            "total": parse_amount("total"),
-            "txn_date": parse_date("txn_date"),
-            "customer_id": F.col("customer_id").try_cast("bigint"),
-        }
-    )
+    """Type the fields that are present. Empty and unreadable values become null; placeholders in text stay."""
+    parsers = {
+        "txn_id": parse_prefixed_id,
+        "item": blank_to_null,
+        "quantity": parse_whole_amount,
+        "unit_price": parse_amount,
+        "total": parse_amount,
+        "payment_method": blank_to_null,
+        "location": blank_to_null,
+        "txn_date": parse_date,
+        "customer_id": lambda name: F.col(name).try_cast("bigint"),
+    }
+    return raw.withColumns({name: parse(name) for name, parse in parsers.items() if name in raw.columns})
+
+
+def tally_export(raw: DataFrame, by_month: bool = False) -> DataFrame:
+    """Each distinct combination of item and amounts, typed, with the ``n_copies`` of it in the export.
+
+    A repair looks at nothing else, and a till repeats the same few thousand combinations endlessly. So a report
+    that needs no other field can scan the export once and parse and repair only this tally. With ``by_month``,
+    combinations are also told apart by the first day of their ``month``.
+    """
+    month = [F.trunc(parse_date("txn_date"), "month").alias("month")] if by_month else []
+    combinations = raw.groupBy("item", "quantity", "unit_price", "total", *month).agg(F.count("*").alias("n_copies"))
+    return parse_export(checkpoint(combinations))
 
 
 def profile_export(raw: DataFrame) -> DataFrame:

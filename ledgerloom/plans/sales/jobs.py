@@ -29,7 +29,7 @@ def build_dashboard(spark: SparkSession, export_dir: str, output_dir: str) -> Jo
 
 def _audit(sales: DataFrame) -> dict:
     """The open issues and the repeated ids, from one scan."""
-    per_id = sales.groupBy("txn_id").agg(*open_issues())
+    per_id = sales.groupBy("txn_id").agg(*open_issues(sales))
     totals = {name: f"coalesce(sum({name}), 0)" for name in per_id.drop("txn_id").columns}
     repeated = "count_if(txn_id IS NOT NULL AND n_rows > 1)"
     return figures(per_id, **totals, repeated_ids=repeated, ids_unique=f"{repeated} = 0")

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.operators.monthly import monthly_trend
 from ledgerloom.plans.sales import export, jobs, repair, reports
 from ledgerloom.sources.csv_files import write_csv
 from ledgerloom.sources.tables import read_table, rows_per_file
@@ -60,12 +59,12 @@ def sales_item_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_cleaning_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the repair leaves open, and which prices identify an item."""
-    return repair.repair_summary(_typed(spark, data_dir))
+    return repair.repair_summary(export.tally_export(_raw(spark, data_dir)))
 
 
 def sales_by_item(spark: SparkSession, data_dir: str) -> DataFrame:
     """All items ranked by quantity and by revenue."""
-    return reports.item_ranking(_repaired(spark, data_dir))
+    return reports.item_ranking(repair.repair_sales(export.tally_export(_raw(spark, data_dir))))
 
 
 def sales_avg_transaction_value(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,4 +84,5 @@ def sales_rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_trend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item's linear trend in monthly revenue, and its forecast for the next month."""
-    return monthly_trend(_repaired(spark, data_dir), "item", "txn_date", "total")
+    tally = export.tally_export(_raw(spark, data_dir), by_month=True)
+    return reports.revenue_trend(repair.repair_sales(tally), "month")

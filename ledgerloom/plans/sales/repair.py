@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators.cleaning import sole_values
 from ledgerloom.operators.joins import join_lookup
-from ledgerloom.plans.sales.export import FIELDS, PLACEHOLDERS
+from ledgerloom.plans.sales.export import PLACEHOLDERS
 from ledgerloom.sources.workspace import checkpoint, size_in_bytes
 
 
@@ -49,7 +49,7 @@ class Menu:
             }
         )
         mismatch = "(rint(total * 100) != rint(quantity * unit_price * 100)) IS TRUE AS mismatch"
-        return filled.selectExpr(*FIELDS, "ambiguous", mismatch)
+        return filled.selectExpr(*sales.columns, "ambiguous", mismatch)
 
 
 def _with_implied_price(sales: DataFrame) -> DataFrame:
@@ -61,16 +61,22 @@ def repair_sales(sales: DataFrame) -> DataFrame:
     return Menu(sales).repair(sales)
 
 
-def open_issues() -> list[Column]:
-    """Aggregates over repaired sales: the values still missing and the rows flagged."""
-    return [
-        F.expr("count(1) AS n_rows"),
-        F.expr("count_if(unit_price IS NULL) AS missing_prices"),
-        F.expr("count_if(total IS NULL) AS missing_totals"),
-        F.expr("count_if(quantity IS NULL) AS missing_quantities"),
-        F.expr("count_if(ambiguous) AS ambiguous_rows"),
-        F.expr("count_if(mismatch) AS mismatched_rows"),
-    ]
+def copies(sales: DataFrame) -> str:
+    """SQL for the number of till rows that each row stands for, which is more than one in a tally."""
+    return "n_copies" if "n_copies" in sales.columns else "1"
+
+
+def open_issues(sales: DataFrame) -> list[Column]:
+    """Aggregates over repaired ``sales``: the values still missing and the rows flagged."""
+    conditions = {
+        "n_rows": "true",
+        "missing_prices": "unit_price IS NULL",
+        "missing_totals": "total IS NULL",
+        "missing_quantities": "quantity IS NULL",
+        "ambiguous_rows": "ambiguous",
+        "mismatched_rows": "mismatch",
+    }
+    return [F.expr(f"coalesce(sum(if({met}, {copies(sales)}, 0)), 0) AS {name}") for name, met in conditions.items()]
 
 
 def repair_summary(sales: DataFrame) -> DataFrame:
@@ -79,7 +85,7 @@ def repair_summary(sales: DataFrame) -> DataFrame:
     prices = menu.item_by_price.selectExpr("""
         struct(sort_array(collect_list(unit_price) FILTER (WHERE many_item)) AS shared_prices,
                sort_array(collect_list(unit_price) FILTER (WHERE NOT many_item)) AS unique_prices)""")
-    issues = menu.repair(sales).agg(*open_issues())
+    issues = menu.repair(sales).agg(*open_issues(sales))
     return issues.withColumn("prices", prices.scalar()).select(*issues.columns, "prices.*")
 
 

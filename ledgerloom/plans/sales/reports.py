@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.numeric import money_sum, sum_or_zero
 from ledgerloom.operators.itemsets import frequent_itemsets
-from ledgerloom.operators.monthly import resample_monthly
+from ledgerloom.operators.monthly import monthly_trend, resample_monthly
 from ledgerloom.operators.ordered import with_rank
 from ledgerloom.operators.quantiles import with_tiles
+from ledgerloom.plans.sales.repair import copies
 from ledgerloom.sources.workspace import checkpoint
 
 # The valid ways to pay and places to order. Anything else in those fields is till noise.
@@ -19,12 +20,18 @@ LOCATIONS = ["In-store", "Takeaway"]
 
 
 def item_ranking(sales: DataFrame) -> DataFrame:
-    """Every item's quantity and revenue, and its rank by each."""
-    totals = sales.groupBy("item").agg(sum_or_zero("quantity").alias("quantity"), money_sum("total").alias("revenue"))
+    """Every item's quantity and revenue, and its rank by each. ``sales`` may be a tally."""
+    summed = sales.withColumns({name: F.expr(f"{name} * {copies(sales)}") for name in ("quantity", "total")})
+    totals = summed.groupBy("item").agg(sum_or_zero("quantity").alias("quantity"), money_sum("total").alias("revenue"))
     by_quantity = with_rank(checkpoint(totals).dropna(subset=["item"]), "quantity", "quantity_rank")
     return with_rank(by_quantity, "revenue", "revenue_rank")
 
 
+def revenue_trend(sales: DataFrame, date: str = "txn_date") -> DataFrame:
+    """Each item's linear trend in monthly revenue and its forecast for the next month. ``sales`` may be a tally."""
+    return monthly_trend(sales.withColumn("revenue", F.expr(f"total * {copies(sales)}")), "item", date, "revenue")
+
+
 def average_transaction(sales: DataFrame) -> DataFrame:
     """The mean over transactions of their summed totals; one without any total counts as 0."""
     transactions = sales.groupBy("txn_id").agg(F.count("*").alias("n"), sum_or_zero("total").alias("value"))

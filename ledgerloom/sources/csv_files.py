@@ -19,6 +19,6 @@ def write_csv(rows: DataFrame, path: str, rows_per_file: int = MAX_ROWS_PER_FILE
     rows.write.options(**_DIALECT, lineSep="\n", maxRecordsPerFile=min(rows_per_file, MAX_ROWS_PER_FILE)).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str, line_end: str = "\n") -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read files by column position, whatever their header calls the columns. Empty fields become null."""
-    return spark.read.schema(schema).options(**_DIALECT, lineSep=line_end, multiLine=True).csv(path)
+    return spark.read.schema(schema).options(**_DIALECT, multiLine=True).csv(path)

@@ -2,8 +2,7 @@
 
 Spark writes every change to a new folder, and a numbered commit file then names the folders that make up
 the current content. A job that stops half way leaves the previous content readable, and no job deletes
-anything: data folders that the last commit does not name are left to the storage's retention rules. An
-output has one writer at a time.
+anything: ``superseded`` names what housekeeping may remove. An output has one writer at a time.
 """
 
 import json
@@ -64,6 +63,14 @@ class Output:
         version = after["version"] + 1 if after else 1
         self._commits.add(_commit_file(version), json.dumps({"version": version, **content}).encode())
 
+    def superseded(self) -> list[str]:
+        """The data folders that the current content does not use. They may be deleted while no job is running."""
+        commit = self.current()
+        named = [commit.get("folder", ""), *(name for names in commit.get("parts", {}).values() for name in names)]
+        in_use = {name.split("/")[0] for name in named}
+        unused = set(Folder(self.spark, self.path).names()) - in_use
+        return sorted(f"{self.path}/{name}" for name in unused if name.startswith("data-"))
+
     @staticmethod
     def new_name() -> str:
         return f"data-{uuid4().hex}"
@@ -140,9 +147,10 @@ class StoredTable(Output):
             rows.write.parquet(folder)
             written = {WHOLE: [name]}
         else:
-            # Rebalancing gives a small part one file and splits a large part over many tasks.
-            laid_out = rows.withColumn(PART, F.expr(part)).hint("rebalance", PART)
-            laid_out.sortWithinPartitions(PART, *self._sort_by).write.partitionBy(PART).parquet(folder)
+            # Ranges give a small part one file and split a large one evenly, by a hash if nothing else differs.
+            order = [PART, *self._sort_by]
+            laid_out = rows.withColumn(PART, F.expr(part)).repartitionByRange(*order, F.xxhash64(*rows.columns))
+            laid_out.sortWithinPartitions(*order).write.partitionBy(PART).parquet(folder)
             entries = [entry for entry in Folder(self.spark, folder).names() if entry.startswith(f"{PART}=")]
             written = {entry.removeprefix(f"{PART}="): [f"{name}/{entry}"] for entry in entries}
         self.commit(before, schema=rows.schema.jsonValue(), part=part, parts=combine(stored, written))

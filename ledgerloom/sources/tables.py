@@ -50,7 +50,7 @@ def task_count(scan: DataFrame) -> int:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Prepare a file scan for costly per-row work.
+    """Prepare a scan of files or of a checkpoint for costly per-row work.
 
     With under two splits per core, a few large row groups would leave cores idle, so the rows are dealt out
     evenly. A larger scan is not shuffled.

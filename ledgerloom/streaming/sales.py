@@ -71,7 +71,9 @@ def start_daily_revenue(spark: SparkSession, arrivals: Arrivals, output_dir: str
         upsert(_totals(changed.sparkSession, output_dir), stamped, lambda rows: latest_versions(rows, KEY, "batch_id"))
 
     totals = daily_revenue(arrivals.read(spark, "cafe_transactions"))
-    with _settings(spark, STATE_SETTINGS if on_cluster(spark) else {}):
+    # State is divided once and for all, and adaptive execution cannot make up for an unsuitable default.
+    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    with _settings(spark, partitions | (STATE_SETTINGS if on_cluster(spark) else {})):
         writer = totals.writeStream.outputMode("update").foreachBatch(publish)
         return arrivals.start(writer, f"{output_dir}/progress/daily_revenue")
 

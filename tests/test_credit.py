@@ -1,6 +1,8 @@
 """Models are checked on made-up accounts with a planted signal, and with ensembles small enough for a test."""
 
+from functools import partial
 from math import exp
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -8,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators.scaling import Scaler
 from ledgerloom.operators.splitting import balanced_weight, positive_weight, stratified_split
-from ledgerloom.plans.credit import jobs, models
+from ledgerloom.plans.credit import jobs, models, queries
 from ledgerloom.plans.credit.features import MODEL_FEATURES
 from ledgerloom.sources.store import StoredTable
 from tests.building import column, frame, land, tuples
@@ -174,3 +176,16 @@ def test_the_planted_features_matter_most(spark, trained):
     assert [row.place for row in ranking] == list(range(1, 21))
     assert "pay_sep" in {row.feature for row in ranking[:3]}
     assert all(row.importance == 0 for row in ranking if row.feature == "sex")
+
+
+def test_explaining_queries_share_one_model_until_the_accounts_change(spark, tmp_path, monkeypatch):
+    train = Mock(side_effect=partial(jobs.train_model, settings=models.Settings(boosted_trees=2, boosted_depth=2)))
+    monkeypatch.setattr(jobs, "train_model", train)
+    data_dir = land(tmp_path, "card_accounts", made_up_accounts(100))
+    scores = queries.boosted_default_scores(spark, data_dir).toPandas().query("split == 'test'")
+    assert queries.explain_top_risk(spark, data_dir).first().probability == pytest.approx(scores.probability.max())
+    assert train.call_count == 1
+
+    land(tmp_path, "card_accounts", made_up_accounts(120))
+    assert queries.rescore_accounts(spark, data_dir).count() == 121
+    assert train.call_count == 2

@@ -48,6 +48,12 @@ def test_running_totals_and_lags_carry_across_slices(spark, huge, skewed):
         assert [lags[number] for number in ids] == [None, *xs[:-1]]
 
 
+def test_one_large_group_is_ordered_by_all_tasks(spark, huge):
+    numbered = ordered.with_row_number(spark.range(8000).withColumn("key", F.lit("hot")), ["key"], ["id"], "n")
+    assert numbered.where("n != id + 1").isEmpty()
+    assert largest_task_share(numbered.where("n > 0")) < 0.2
+
+
 def test_ties_and_nulls_share_a_rank(spark, huge, skewed):
     ranked = ordered.with_rank(frame(spark, SCHEMA, skewed), "x", "rank")
     expected = pd.Series([row[2] for row in skewed]).rank(method="min", ascending=False, na_option="top")

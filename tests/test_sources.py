@@ -22,8 +22,8 @@ def test_csv_round_trip_keeps_every_character(spark, tmp_path):
 
 def test_csv_from_other_tools_is_read_by_position(spark, tmp_path):
     (tmp_path / "till.csv").write_bytes(b"Item Name,Total Spent\r\nTea,1.5\r\nPie,\r\n")
-    rows = read_csv(spark, str(tmp_path), "item string, total string", line_end="\r\n")
-    assert tuples(rows) == [("Pie", None), ("Tea", "1.5")]
+    rows = read_csv(spark, str(tmp_path), "item string, total string, card string")
+    assert tuples(rows) == [("Pie", None, None), ("Tea", "1.5", None)]
 
 
 @pytest.mark.parametrize("kind", [StoredTable, CsvExport])
@@ -37,6 +37,8 @@ def test_a_failed_write_leaves_the_last_content(spark, tmp_path, kind):
     assert tuples(output.read()) == [(0,), (1,)]
     output.replace(spark.range(5, 6))
     assert tuples(output.read()) == [(5,)]
+    (live,) = {str(folder) for folder in tmp_path.glob("data-*")} - set(output.superseded())
+    assert all(live in file for file in output.read().inputFiles())
 
 
 def test_replacing_parts_leaves_other_files_alone(spark, tmp_path):
@@ -46,7 +48,7 @@ def test_replacing_parts_leaves_other_files_alone(spark, tmp_path):
     table.replace_parts(frame(spark, "id int", [(13,), (25,)]))
     table.append(frame(spark, "id int", [(14,)]))
     assert column(table.read(), "id", "id") == [1, 13, 14, 25]
-    assert table.read([0]).inputFiles() == untouched
+    assert table.read([0]).inputFiles() == untouched and not table.superseded()
     assert column(table.read_parts_of(frame(spark, "id int", [(19,), (99,)])), "id", "id") == [13, 14]
     assert table.read_parts_of(frame(spark, "id int", [])).count() == 0
 
