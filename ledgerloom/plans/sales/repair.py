@@ -36,7 +36,7 @@ class Menu:
 
         A price comes from the item, if it only ever had one, or else from total and quantity. An item comes
         from the price if only one item has it; ``ambiguous`` marks rows where several do. ``mismatch`` marks
-        rows whose three amounts disagree by a cent or more. No row is dropped.
+        rows whose three amounts disagree when rounded to cents. No row is dropped.
         """
         priced = self._fill_prices(_with_implied_price(sales))
         named = is_named_item()
