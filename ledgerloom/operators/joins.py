@@ -24,7 +24,8 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], max_bytes
 
     ``max_bytes`` is a known bound on the lookup's size; without one the lookup is measured. A small lookup is
     broadcast, so ``rows`` are not shuffled. Of a large one, only the entries of the most frequent keys are
-    broadcast, and the remaining rows, among which no key is hot, are joined by a shuffle.
+    broadcast, and the remaining rows, among which no key is hot, are joined by a shuffle. Either way ``rows`` are
+    computed once.
     """
     if max_bytes is None:
         lookup = checkpoint(lookup)
@@ -32,12 +33,21 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], max_bytes
     if max_bytes <= BROADCAST_BYTES:
         return join_null_safe(rows, F.broadcast(lookup), on, "left")
 
+    rows = checkpoint(rows)
     frequent = rows.groupBy(*on).agg(F.count("*").alias("_n")).orderBy(F.desc("_n")).limit(HOT_KEYS)
     hot = F.broadcast(checkpoint(join_null_safe(frequent.drop("_n"), lookup, on, "left")))
     cold_rows = join_null_safe(rows, hot, on, "left_anti")
     return join_null_safe(rows, hot, on, "inner").unionByName(join_null_safe(cold_rows, lookup, on, "left"))
 
 
+def join_splitting(rows: DataFrame, totals: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join an aggregate with one row per key, in the shape in which adaptive execution splits a hot key's rows.
+
+    It does that only between two plain shuffles, so the aggregate is finished into a checkpoint first.
+    """
+    return rows.join(checkpoint(totals), list(on), how)
+
+
 def salt(column: str) -> Column:
     """A repeatable number that deals the rows of one hot key out to many tasks.
 
