@@ -7,7 +7,7 @@ executors over whole texts, with a broadcast model of fixed size.
 
 import math
 import string
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from itertools import cycle, islice
 
@@ -29,6 +29,7 @@ STEM_LENGTHS = (3, 4, 5, 6, 7, 8)
 EDGE_MARKS = string.punctuation + "¡¿«»‘’“”„…"
 
 CUE_PURITY = 0.75
+MIN_EXPLAINED = 3
 SKETCH_SIZE = 8
 STEP_BYTES = 2**18
 MIN_STEPS = 60
@@ -51,9 +52,10 @@ class Tokens:
             stems = pc.utf8_slice_codeunits(bare.dictionary.filter(lengths > length), 0, length)
             row[lengths > length] = 1 + hash_strings(stems) % (N_FEATURES - 1)
 
-    def feature_sets(self) -> list[np.ndarray]:
-        """The distinct features of each text."""
-        return [pd.unique(self.features[:, codes].ravel()) for codes in np.split(self.codes, self.words.offsets[1:-1])]
+    def feature_counts(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Each text's features, and how many of its distinct words have them."""
+        for codes in np.split(self.codes, self.words.offsets[1:-1]):
+            yield np.unique(self.features[:, pd.unique(codes)], return_counts=True)
 
 
 @dataclass
@@ -129,28 +131,30 @@ def fit_tagger(examples: Sequence[tuple[Tokens, np.ndarray]]) -> ToxicityModel:
 def _cues(parts: Sequence[tuple[Tokens, np.ndarray]]) -> np.ndarray:
     """Which features mark toxic words.
 
-    A cue is found mostly in toxic documents. It is either found in too many of them for chance, or is the best
-    explanation of at least two toxic documents that have no other cue.
+    A cue occurs in several toxic documents, and few of the words that have it lie in clean ones. It either does
+    so too often for chance, or is the best explanation of several toxic documents that have no other cue.
     """
-    in_clean, in_toxic, toxic_sets = np.zeros(N_FEATURES, np.int32), np.zeros(N_FEATURES, np.int32), []
+    in_clean, in_toxic, support = np.zeros((3, N_FEATURES), np.int32)
+    toxic_sets = []
     for tokens, labels in parts:
-        for features, is_toxic in zip(tokens.feature_sets(), labels):
-            (in_toxic if is_toxic else in_clean)[features] += 1
+        for (features, counts), is_toxic in zip(tokens.feature_counts(), labels):
+            (in_toxic if is_toxic else in_clean)[features] += counts
             if is_toxic:
+                support[features] += 1
                 toxic_sets.append(features)
-    in_toxic[NO_FEATURE] = 0
-    rate = (len(toxic_sets) + 1) / (sum(len(labels) for _, labels in parts) + 2)
-    candidates = np.flatnonzero((in_toxic >= 2) & (in_toxic >= CUE_PURITY * (in_toxic + in_clean)))
+    support[NO_FEATURE] = 0
+    rate = (in_toxic.sum() + 1) / (in_toxic.sum() + in_clean.sum() + 2)
+    candidates = np.flatnonzero((support >= 2) & (in_toxic >= CUE_PURITY * (in_toxic + in_clean)))
     hits, misses = in_toxic[candidates], in_clean[candidates]
     purity = (hits + 1e-9) / (hits + misses + 2e-9)
     surprise = hits * np.log(purity / rate) + misses * np.log((1 - purity) / (1 - rate))
-    chosen = (purity > rate) & (surprise > math.log(1 + np.count_nonzero(in_toxic)))
+    chosen = (purity > rate) & (surprise > math.log(1 + np.count_nonzero(support)))
 
     numbering = pd.Index(candidates)
     unexplained = [places[places >= 0] for places in map(numbering.get_indexer, toxic_sets)]
     while unexplained := [places for places in unexplained if len(places) and not chosen[places].any()]:
         gain = np.bincount(np.concatenate(unexplained), minlength=len(candidates)) - misses
-        if gain.max() < 2:
+        if gain.max() < MIN_EXPLAINED:
             break
         chosen |= gain == gain.max()
     is_cue = np.zeros(N_FEATURES, bool)
