@@ -97,13 +97,17 @@ class _Page(HTMLParser):
             self._open_tags[element.tag] -= 1
 
 
-def find_links(html: str) -> list[dict]:
-    """Every anchor's ``href`` and ``text``, the latter's pieces joined with nothing."""
+def find_links(html: str, href_part: str = "") -> list[dict]:
+    """The ``href`` and ``text`` of every anchor whose address contains ``href_part``.
+
+    A text's pieces are joined with nothing. No text is built for the other anchors, each of which may be unclosed
+    and hold the whole rest of the page.
+    """
     page = _Page(html)
     return [
-        {"href": element.attributes["href"], "text": "".join(page.text_of(element))}
+        {"href": href, "text": "".join(page.text_of(element))}
         for element in page.elements
-        if element.tag == "a" and element.attributes.get("href")
+        if element.tag == "a" and (href := element.attributes.get("href")) and href_part in href
     ]
 
 
@@ -117,13 +121,13 @@ def find_body(html: str, containers: Sequence[Container]) -> dict:
     return {"container": WHOLE_PAGE, "text": " ".join(page.pieces)}
 
 
-def links(html: Column | str) -> Column:
+def links(html: Column | str, href_part: str = "") -> Column:
     """``find_links`` of a column, as an array of structs. A null page counts as empty."""
     kind = pa.list_(pa.struct({"href": pa.string(), "text": pa.string()}))
 
     @F.arrow_udf("array<struct<href: string, text: string>>")
     def page_links(pages: pa.Array) -> pa.Array:
-        return pa.array([find_links(page.as_py() or "") for page in pages], kind)
+        return pa.array([find_links(page.as_py() or "", href_part) for page in pages], kind)
 
     return page_links(html)
 

@@ -8,17 +8,32 @@ from ledgerloom.functions.numeric import clip
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 
+def varies(column: str, beside: str | None = None) -> Column:
+    """Whether a column has two different values, among the rows that also have a value in ``beside``.
+
+    A variance cannot tell: merging partial aggregates leaves rounding noise even where all values are equal.
+    """
+    value = f"if(`{beside}` IS NULL, NULL, `{column}`)" if beside else f"`{column}`"
+    return F.expr(f"min({value}) < max({value})")
+
+
 def pearson(x: str, y: str) -> Column:
     """Correlation over the rows that have both values; null if either side is constant."""
     r = f"try_divide(regr_sxy(`{y}`, `{x}`), sqrt(regr_sxx(`{y}`, `{x}`) * regr_syy(`{y}`, `{x}`)))"
-    return clip(r, -1, 1)
+    return F.when(varies(x, y) & varies(y, x), clip(r, -1, 1))
+
+
+def least_squares(x: str, y: str, slope: str = "slope", intercept: str = "intercept") -> list[Column]:
+    """The line of ``y`` on ``x`` over the rows that have both values; null if ``x`` is constant."""
+    defined = varies(x, y)
+    return [F.when(defined, F.regr_slope(y, x)).alias(slope), F.when(defined, F.regr_intercept(y, x)).alias(intercept)]
 
 
 def excess_kurtosis(column: str) -> Column:
     """Bias-corrected excess kurtosis: null below four values and 0 if all are equal."""
     n = f"double(count(`{column}`))"
     corrected = f"(({n} + 1) * kurtosis(`{column}`) + 6) * try_divide({n} - 1, ({n} - 2) * ({n} - 3))"
-    return F.expr(f"CASE WHEN {n} >= 4 THEN coalesce({corrected}, 0D) END")
+    return F.when(F.count(column) >= 4, F.when(varies(column), F.expr(corrected)).otherwise(0.0))
 
 
 def quartiles(column: str) -> list[Column]:

@@ -37,7 +37,7 @@ def word_count(squeezed: str) -> Column:
     return F.expr(f"if(`{squeezed}` = '', 0L, {spaces} + 1L)")
 
 
-def count_terms(text: str, terms: Sequence[str], whole_words: bool = False) -> Column:
+def count_terms(text: Column | str, terms: Sequence[str], whole_words: bool = False) -> Column:
     """Sum each non-empty term's non-overlapping occurrences in a column; case matters.
 
     Terms are literal text and are counted one by one, so a passage can count for several. Unless
@@ -69,7 +69,7 @@ def mentions(text: str, patterns: Sequence[str]) -> Column:
     Patterns are searched one by one. One that starts with a plain word lets the search skip through the text,
     which an alternation would not.
     """
-    return reduce(or_, map(F.col(text).rlike, patterns)).cast("int")
+    return reduce(or_, map(F.col(text).rlike, patterns), F.lit(False)).cast("int")
 
 
 def sentences(squeezed: str, min_length: int = 21) -> Column:

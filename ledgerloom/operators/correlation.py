@@ -4,12 +4,12 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.numeric import as_doubles, clip
 from ledgerloom.functions.statistics import correlation_p_value, pearson
-from ledgerloom.operators.joins import join_lookup
+from ledgerloom.operators.joins import fan_out
 from ledgerloom.operators.ordered import SlicedOrder
 
 SERIES_PER_TILE = 256
@@ -74,35 +74,44 @@ def series_correlations(vectors: DataFrame, group: str, key: str, values: str, g
     return tiled.groupBy(group, "low", "high").applyInArrow(multiply, schema)
 
 
-def correlation_tests(rows: DataFrame, keys: Sequence[str], xs: Sequence[str], y: str, name: str) -> DataFrame:
-    """Test each of the columns ``xs`` against ``y`` in each group, over the ``n`` rows that have them all.
+def correlation_tests(
+    observations: DataFrame, outcomes: DataFrame, on: Sequence[str], keys: Sequence[str], xs: Sequence[str], y: str
+) -> DataFrame:
+    """Pair rows by the columns ``on``, and test each column ``xs`` of the observations against ``y`` of the outcomes.
 
-    Gives the tested column as ``name``, and the Pearson and Spearman correlations with their two-sided p-values.
-    These are null below three rows or if either side is constant. Tied values share their mean rank. Only
-    distinct values are ranked, in slices, so a group may be of any size. ``rows`` are read twice.
+    Gives per group of ``keys`` and tested ``signal`` the number ``n`` of pairs that have both values, and the Pearson
+    and Spearman correlations with their two-sided p-values. These are null below three pairs or if either side
+    is constant. Tied values share their mean rank.
+
+    A group's outcomes must be few, such as one per day. They are ranked before any pair is formed, weighted by
+    their number of observations. Of those there may be any number: their distinct values are ranked in slices.
+    ``observations`` are read several times.
     """
-    complete = rows.dropna(subset=[*xs, y]).select(*keys, as_doubles(xs).alias("xs"), F.expr(f"double(`{y}`) AS y"))
-    y_values = SlicedOrder(complete.groupBy(*keys, "y").agg(*_count_and_mass("y")), keys, ["y"])
-    y_scores = _with_centred_scores(y_values, "y").select(*keys, "y", "y_dev", "y_rank")
+    values = observations.select(*on, as_doubles(xs).alias("xs"), F.xxhash64(*observations.columns).alias("row"))
+    weights = observations.groupBy(*on).agg(F.array(*map(F.count, xs)).alias("weights"))
+    weighted = outcomes.select(*dict.fromkeys([*on, *keys]), F.expr(f"double(`{y}`) AS y")).dropna(subset=["y"])
     by_x = (
-        join_lookup(complete, y_scores, [*keys, "y"], y_values.size_in_bytes())
-        .selectExpr("*", "posexplode(xs) AS (position, x)")
-        .groupBy(*keys, "position", "x")
+        fan_out(values, _with_weighted_scores(weighted.join(weights, list(on)), keys, len(xs)), on, "row")
+        .select(*keys, F.posexplode(F.arrays_zip("xs", "y_devs", "y_ranks")).alias("position", "pair"))
+        .where("pair.xs IS NOT NULL")
+        .groupBy(*keys, "position", F.col("pair.xs").alias("x"))
         .agg(
-            *_count_and_mass("x"),
-            F.expr("sum(y_dev) AS y_dev"),
-            F.expr("sum(y_dev * y_dev) AS y_dev_squares"),
-            F.expr("sum(y_rank) AS y_rank"),
-            F.expr("sum(y_rank * y_rank) AS y_rank_squares"),
+            F.expr("count(1) AS n"),
+            F.expr("sum(pair.y_devs) AS y_dev"),
+            F.expr("sum(pair.y_devs * pair.y_devs) AS y_dev_squares"),
+            F.expr("sum(pair.y_ranks) AS y_rank"),
+            F.expr("sum(pair.y_ranks * pair.y_ranks) AS y_rank_squares"),
         )
+        .withColumn("mass", F.expr("n * x"))
     )
-    scored = _with_centred_scores(SlicedOrder(by_x, [*keys, "position"], ["x"]), "x")
+    scored = SlicedOrder(by_x, [*keys, "position"], ["x"]).running_totals("n", "mass")
+    scored = scored.selectExpr("*", "x - mass_overall / n_overall AS x_dev", "n_so_far - (n + n_overall) / 2 AS x_rank")
     correlated = scored.groupBy(*keys, "position").agg(
         F.sum("n").alias("n"), _correlation_of("dev").alias("pearson_r"), _correlation_of("rank").alias("spearman_r")
     )
     return correlated.select(
         *keys,
-        F.lit(list(xs))[F.col("position")].alias(name),
+        F.lit(list(xs))[F.col("position")].alias("signal"),
         "n",
         "pearson_r",
         correlation_p_value("pearson_r", "n").alias("pearson_p"),
@@ -111,15 +120,17 @@ def correlation_tests(rows: DataFrame, keys: Sequence[str], xs: Sequence[str], y
     )
 
 
-def _count_and_mass(column: str) -> list[Column]:
-    return [F.count("*").alias("n"), F.sum(column).alias("mass")]
-
-
-def _with_centred_scores(values: SlicedOrder, column: str) -> DataFrame:
-    """Add each distinct value's distance from its group's mean, and its mean rank's from the mean of all ranks."""
-    return values.running_totals("n", "mass").selectExpr(
-        "*", f"{column} - mass_overall / n_overall AS {column}_dev", f"n_so_far - (n + n_overall) / 2 AS {column}_rank"
-    )
+def _with_weighted_scores(outcomes: DataFrame, keys: Sequence[str], n_weights: int) -> DataFrame:
+    """Under each of the ``weights``: the distance of ``y`` from its group's mean, and that of its mean rank."""
+    ordered = Window.partitionBy(*keys).orderBy("y")
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    tied = ordered.rangeBetween(Window.currentRow, Window.currentRow)
+    deviations, ranks = [], []
+    for index in range(n_weights):
+        n, mass = F.expr(f"sum(weights[{index}])"), F.expr(f"sum(weights[{index}] * y)")
+        deviations.append(F.col("y") - F.try_divide(mass.over(whole), n.over(whole)))
+        ranks.append(n.over(ordered) - (n.over(tied) + n.over(whole)) / 2)
+    return outcomes.withColumns({"y_devs": F.array(*deviations), "y_ranks": F.array(*ranks)})
 
 
 def _correlation_of(score: str) -> Column:

@@ -40,6 +40,12 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], max_bytes
     return join_null_safe(rows, hot, on, "inner").unionByName(join_null_safe(cold_rows, lookup, on, "left"))
 
 
+def keep_listed(rows: DataFrame, listed: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` occurs in ``listed``. If the distinct keys prove small, ``rows`` are not shuffled."""
+    keys = checkpoint(listed.select(key).distinct())
+    return rows.join(F.broadcast(keys) if size_in_bytes(keys) <= BROADCAST_BYTES else keys, key, "left_semi")
+
+
 def join_splitting(rows: DataFrame, totals: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join an aggregate with one row per key, in the shape in which adaptive execution splits a hot key's rows.
 

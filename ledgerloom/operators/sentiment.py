@@ -32,9 +32,10 @@ def sentence_polarities(documents: DataFrame, lexicon: DataFrame, id_column: str
     sentence's array, so no window is needed, and only tokens that score are shuffled.
     """
     carried = [name for name in documents.columns if name != text]
-    split = documents.select("*", F.posexplode_outer(sentences(text)).alias("_index", "_piece")).select(
-        *carried, F.expr("coalesce(_index, 0) + 1 AS sentence_no"), F.coalesce("_piece", text).alias("sentence")
-    )
+    # The fallback comes before the explode, which would otherwise copy the whole text to each of its sentences.
+    pieces = F.transform(F.array(sentences(text)), lambda found: F.when(F.size(found) > 0, found))[0]
+    split = documents.select(*carried, F.posexplode(F.coalesce(pieces, F.array(text))).alias("_index", "sentence"))
+    split = split.select(*carried, F.expr("_index + 1 AS sentence_no"), "sentence")
     before = [F.expr(f"get(_tokens, _position - {back})") for back in range(1, NEGATION_REACH + 1)]
     tokens = (
         split.withColumn("_tokens", letter_tokens("sentence"))
@@ -64,15 +65,18 @@ def sentence_polarities(documents: DataFrame, lexicon: DataFrame, id_column: str
 def document_sentiment(documents: DataFrame, lexicon: DataFrame, id_column: str, text: str) -> DataFrame:
     """Summarise each document's sentence polarities, within the one shuffle that scoring them takes.
 
-    The mean is formed from whole units, so polarities that cancel give exactly 0 and equal means are equal.
+    Mean and deviation are formed from whole units, so polarities that cancel give exactly 0, and equal texts get
+    equal figures.
     """
+    units = f"rint(polarity * {POLARITY_UNITS})"
+    scatter = f"sqrt(abs(count(1) * sum({units} * {units}) - sum({units}) * sum({units})))"
     return (
         sentence_polarities(documents, lexicon, id_column, text)
         .groupBy(*(name for name in documents.columns if name != text))
         .agg(
             F.expr("count(1) AS n_sentences"),
-            F.expr(f"sum(rint(polarity * {POLARITY_UNITS})) / (count(1) * {POLARITY_UNITS}) AS sentiment_mean"),
-            F.expr("stddev_pop(polarity) AS sentiment_std"),
+            F.expr(f"sum({units}) / (count(1) * {POLARITY_UNITS}) AS sentiment_mean"),
+            F.expr(f"{scatter} / (count(1) * {POLARITY_UNITS}) AS sentiment_std"),
             F.expr("min(polarity) AS sentiment_min"),
             F.expr("max(polarity) AS sentiment_max"),
             F.expr(f"avg(int(polarity > {NEUTRAL_BAND}D)) AS share_positive"),

@@ -1,5 +1,6 @@
 """Classify the tone of text, with a model trained here or a pretrained one."""
 
+import logging
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import Protocol
@@ -89,8 +90,11 @@ class PretrainedToneModel:
         def attempt(predict: Predict, texts: list[str]) -> list[np.ndarray | None]:
             try:
                 scores = np.asarray(predict(texts), dtype="float64").reshape(len(texts), n_tones)
-            except Exception:
-                return [None] if len(texts) == 1 else [attempt(predict, [one])[0] for one in texts]
+            except Exception as error:
+                if len(texts) > 1:
+                    return [attempt(predict, [one])[0] for one in texts]
+                logging.getLogger("ledgerloom").warning("the tone model failed on a text: %r", error)
+                return [None]
             return [row if np.isfinite(row).all() else None for row in scores]
 
         @F.arrow_udf("array<double>")
@@ -122,8 +126,10 @@ def chunks(documents: DataFrame, id_column: str, text: str, size: int = 400, min
 
 
 def document_tones(documents: DataFrame, model: ToneModel, id_column: str, text: str) -> DataFrame:
-    """Each document's ``n_chunks`` and the mean probabilities of its scored chunks, to four decimals."""
+    """Per document: ``n_chunks``, the scored ones' mean probabilities to four decimals, and ``n_failed_chunks``."""
     scored = model.score(chunks(documents, id_column, text), "chunk")
     return scored.groupBy(id_column).agg(
-        F.count("chunk").alias("n_chunks"), *(F.expr(f"round(avg({name}), 4) AS {name}") for name in PROBABILITIES)
+        F.count("chunk").alias("n_chunks"),
+        *(F.expr(f"round(avg({name}), 4) AS {name}") for name in PROBABILITIES),
+        (F.count("chunk") - F.count(PROBABILITIES[0])).alias("n_failed_chunks"),
     )

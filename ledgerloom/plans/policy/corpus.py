@@ -1,11 +1,17 @@
 """From crawled pages to a corpus: yearly index pages link to release pages, which hold the statements."""
 
+from collections.abc import Sequence
+from dataclasses import astuple, dataclass
+from hashlib import sha256
+from json import dumps
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import markup
 from ledgerloom.functions.parsing import parse_compact_date
-from ledgerloom.operators.joins import fan_out
+from ledgerloom.functions.text import string_array
+from ledgerloom.operators.joins import fan_out, keep_listed
 from ledgerloom.sources.workspace import checkpoint
 
 # The archive years collected unless others are given, both included.
@@ -13,30 +19,56 @@ FIRST_YEAR, LAST_YEAR = 2015, 2024
 
 # How the authorities' sites link to a statement, and where its address carries the date.
 RELEASE_PATH = "/newsevents/pressreleases/monetary"
-LINK_WORDING = "press release|statement"
+LINK_PHRASES = ("press release", "statement")
 DATE_IN_URL = "monetary([0-9]{8})"
 
-# The known page layouts, in order of preference, and how much of a page in no known layout counts as its body.
-LAYOUTS = [
+# The known page layouts, in order of preference.
+LAYOUTS = (
     markup.Container("column", "div", "class", r"(?s)col-xs-12.*col-sm-8"),
     markup.Container("article", "div", "id", r"\Aarticle\Z"),
     markup.Container("release_info", "div", "class", r"(?<!\S)release-info(?!\S)"),
-]
-UNKNOWN_LAYOUT_LENGTH = 5_000
+)
 
 CORPUS_COLUMNS = ["market", "stmt_date", "stmt_year", "url", "text"]
 
 
+@dataclass(frozen=True)
+class SiteRules:
+    """How a site presents its statements.
+
+    A link to one has ``link_path`` in its address and one of the ``link_phrases`` in its text, in any case. The
+    first group of ``date_pattern`` finds ``yyyyMMdd`` in the address, and the first of the ``containers`` that a page
+    has holds the text. Texts are whole, unless ``unknown_layout_length`` limits those of pages without a container.
+    """
+
+    link_path: str = RELEASE_PATH
+    link_phrases: Sequence[str] = LINK_PHRASES
+    date_pattern: str = DATE_IN_URL
+    containers: Sequence[markup.Container] = LAYOUTS
+    unknown_layout_length: int | None = None
+
+    def label(self) -> str:
+        """A folder name, so that what was stored under some rules is never reused under others."""
+        length = "whole" if self.unknown_layout_length is None else f"cut{self.unknown_layout_length}"
+        return f"{length}_{sha256(dumps(astuple(self)).encode()).hexdigest()[:12]}"
+
+
 def index_pages(pages: DataFrame, first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR) -> DataFrame:
     return pages.where(F.col("index_year").between(first_year, last_year))
 
 
-def statement_links(indexes: DataFrame) -> DataFrame:
+def release_pages(pages: DataFrame, site: SiteRules) -> DataFrame:
+    """The pages that a statement link could lead to."""
+    return pages.where(F.col("url").contains(site.link_path))
+
+
+def statement_links(indexes: DataFrame, site: SiteRules = SiteRules()) -> DataFrame:
     """Every link from an index page to a statement, made absolute. A repeated link gives a row each time."""
     fetched = indexes.where("html IS NOT NULL")
-    anchors = fetched.select("url", "index_year", "market", F.inline_outer(markup.links("html")))
+    anchors = fetched.select("url", "index_year", "market", F.inline_outer(markup.links("html", site.link_path)))
     wording = F.lower("text")
-    return anchors.where(F.col("href").contains(RELEASE_PATH) & wording.rlike(LINK_WORDING)).select(
+    is_worded = F.exists(string_array(site.link_phrases), lambda phrase: wording.contains(F.lower(phrase)))
+    return anchors.where(is_worded).select(
         F.col("url").alias("index_url"),
         "index_year",
         "market",
@@ -45,37 +77,43 @@ def statement_links(indexes: DataFrame) -> DataFrame:
     )
 
 
-def page_bodies(pages: DataFrame, unknown_layout_length: int | None = UNKNOWN_LAYOUT_LENGTH) -> DataFrame:
-    """Each fetched page's main ``text`` and the ``container`` it was found in.
+def page_bodies(pages: DataFrame, site: SiteRules = SiteRules()) -> DataFrame:
+    """Each fetched page's main ``text``, the ``container`` it was found in, and whether the text ``was_cut``."""
+    parsed = pages.where("html IS NOT NULL").select("url", markup.body("html", site.containers).alias("body"))
+    limit = F.lit(site.unknown_layout_length).cast("int")
+    was_cut = (F.col("container") == markup.WHOLE_PAGE) & F.coalesce(F.length("text") > limit, F.lit(False))
+    text = F.when(was_cut, F.left("text", limit)).otherwise(F.col("text"))
+    return parsed.select("url", "body.*").withColumns({"text": text, "was_cut": was_cut})
 
-    A known layout's text is always whole. A page in no known layout is mostly navigation, so its text ends
-    after ``unknown_layout_length`` code points unless that is ``None``.
-    """
-    parsed = pages.where("html IS NOT NULL").select("url", markup.body("html", LAYOUTS).alias("body"))
-    bodies = parsed.select("url", "body.*")
-    if unknown_layout_length is None:
-        return bodies
-    shortened = f"if(container = '{markup.WHOLE_PAGE}', left(text, {unknown_layout_length}), text)"
-    return bodies.withColumn("text", F.expr(shortened))
+
+def fetch_outcomes(pages: DataFrame, site: SiteRules) -> DataFrame:
+    """``page_bodies``, and a row without text for each page whose fetch ``failed``."""
+    fetched = page_bodies(pages, site).withColumn("failed", F.lit(False))
+    return fetched.unionByName(pages.where("html IS NULL").selectExpr("url", "true AS failed"), allowMissingColumns=True)
 
 
-def follow_links(pages: DataFrame, first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR) -> DataFrame:
+def with_url_date(rows: DataFrame, site: SiteRules) -> DataFrame:
+    """Add the ``stmt_date`` in ``url``, and ``bad_date``: whether there are digits for one that make no real date."""
+    dated = rows.withColumn("_digits", F.regexp_extract("url", site.date_pattern, 1))
+    dated = dated.withColumn("stmt_date", parse_compact_date("_digits"))
+    return dated.withColumn("bad_date", F.expr("_digits != '' AND stmt_date IS NULL")).drop("_digits")
+
+
+def follow_links(
+    pages: DataFrame, first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR, site: SiteRules = SiteRules()
+) -> DataFrame:
     """One row per statement link and per failed index page, with the ``problem`` that keeps it out of the corpus.
 
-    Each release page is parsed once, however often it is linked, and only its text is shuffled.
+    Only linked pages are parsed, and each of them once however often it is linked.
     """
     indexes = index_pages(pages, first_year, last_year)
-    releases = pages.where(F.col("url").contains(RELEASE_PATH))
-    failed_releases = releases.where("html IS NULL").selectExpr("url", "'page_failed' AS problem")
-    targets = page_bodies(releases).drop("container").unionByName(failed_releases, allowMissingColumns=True)
-
-    linked = fan_out(checkpoint(statement_links(indexes)), targets, ["url"], "index_url", "left")
-    dated = linked.withColumn("digits", F.regexp_extract("url", DATE_IN_URL, 1))
+    links = checkpoint(statement_links(indexes, site))
+    targets = fetch_outcomes(keep_listed(release_pages(pages, site), links, "url"), site)
     problem = F.expr("""
-        CASE WHEN text IS NULL THEN coalesce(problem, 'dead_link')
-             WHEN digits != '' AND stmt_date IS NULL THEN 'impossible_date' END""")
-    followed = dated.withColumn("stmt_date", parse_compact_date("digits")).withColumn("problem", problem)
+        CASE WHEN failed IS NULL THEN 'dead_link' WHEN failed THEN 'page_failed'
+             WHEN bad_date THEN 'impossible_date' END""")
+    followed = with_url_date(fan_out(links, targets, ["url"], "index_url", "left"), site).withColumn("problem", problem)
 
     failed_indexes = indexes.where("html IS NULL").withColumn("problem", F.lit("index_failed"))
     outcomes = followed.unionByName(failed_indexes, allowMissingColumns=True)
-    return outcomes.withColumnRenamed("index_year", "stmt_year").select(*CORPUS_COLUMNS, "problem")
+    return outcomes.withColumnRenamed("index_year", "stmt_year").select(*CORPUS_COLUMNS, "was_cut", "problem")

@@ -18,27 +18,37 @@ from ledgerloom.sources.workspace import checkpoint
 
 WINDOW = 3
 HORIZONS = ["day0_ret", "fwd_ret", "pre_ret"]
+MARKET_DAY = ["market", "stmt_date"]
 
 
 def _in_markets(bars: DataFrame, assets: DataFrame) -> DataFrame:
     return bars.join(assets.select("ticker", "market"), "ticker")
 
 
-def _attach(statements: DataFrame, outcomes: DataFrame, first_day: str, last_day: str, *columns: str) -> DataFrame:
-    """Give each statement, for every ticker of its market, the outcome whose span of days holds its date."""
+def _by_day(outcomes: DataFrame, first_day: str, last_day: str, *columns: str) -> DataFrame:
+    """Repeat each ticker's outcome for every ``stmt_date`` in its span of days."""
     each_day = f"explode(sequence({first_day}, {last_day})) AS stmt_date"
-    daily = outcomes.selectExpr("market", "ticker", *columns, each_day)
-    return fan_out(statements, daily, ["market", "stmt_date"], "doc_id")
+    return outcomes.selectExpr("market", "ticker", *columns, each_day)
+
+
+def attach(statements: DataFrame, daily: DataFrame) -> DataFrame:
+    """Give each statement the rows of ``daily`` for its market and date."""
+    return fan_out(statements, daily, MARKET_DAY, "doc_id")
 
 
 def with_event_returns(
     statements: DataFrame, bars: DataFrame, assets: DataFrame, window: int = WINDOW, own_calendars: bool = False
 ) -> DataFrame:
-    """One row per statement and ticker of its market, with percentage returns around the ``anchor_date``.
+    """One row per statement and ticker of its market, with the ``event_outcomes`` of the statement's date."""
+    return attach(statements, event_outcomes(bars, assets, window, own_calendars))
+
+
+def event_outcomes(bars: DataFrame, assets: DataFrame, window: int = WINDOW, own_calendars: bool = False) -> DataFrame:
+    """Per ticker and possible ``stmt_date``, the percentage returns around the ``anchor_date``.
 
-    The anchor is the first calendar day on or after the statement; a statement without one, or with fewer than
-    ``window`` days before it, is dropped. ``day0_ret`` and ``pre_ret`` end on the anchor and start one and
-    ``window`` days before. ``fwd_ret`` ends ``window`` days after it, or with the calendar.
+    The anchor is the first calendar day on or after the date; a date without one, or with fewer than ``window``
+    days before it, has no row. ``day0_ret`` and ``pre_ret`` end on the anchor and start one and ``window`` days
+    before. ``fwd_ret`` ends ``window`` days after it, or with the calendar.
 
     Days are those of the market's shared calendar, so a return is null where the ticker did not trade on one of
     its ends. With ``own_calendars``, each ticker steps through its own trading days instead.
@@ -53,8 +63,7 @@ def with_event_returns(
             "after": F.last("close").over(timeline().rowsBetween(0, window)),
         }
     )
-    return _attach(
-        statements,
+    return _by_day(
         around.where(F.col("position") > window),
         "day_before + 1",
         "bar_date",
@@ -79,7 +88,7 @@ def with_realised_volatility(statements: DataFrame, bars: DataFrame, assets: Dat
         }
     )
     complete = _in_markets(outcomes.where(F.col("n_ahead") == n_bars), assets)
-    return _attach(statements, complete, "bar_date", "next_day - 1", "volatility")
+    return attach(statements, _by_day(complete, "bar_date", "next_day - 1", "volatility"))
 
 
 def with_market_data(statements: DataFrame, bars: DataFrame, assets: DataFrame, window: int = WINDOW) -> DataFrame:

@@ -2,53 +2,79 @@
 
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.numeric import label_of_largest
+from ledgerloom.operators.sentiment import document_sentiment
 from ledgerloom.operators.splitting import split_by_hash
 from ledgerloom.operators.tone import PROBABILITIES, TONES, PretrainedToneModel, ToneModel, TrainedToneModel
 from ledgerloom.plans.market.bars import between, read_series
-from ledgerloom.plans.policy.corpus import CORPUS_COLUMNS, FIRST_YEAR, LAST_YEAR, follow_links
-from ledgerloom.plans.policy.events import with_event_returns, with_market_data
-from ledgerloom.plans.policy.signals import all_signals, tone_scores
-from ledgerloom.plans.policy.studies import correlation_screen, strongest_links
-from ledgerloom.plans.policy.wording import Keywords
-from ledgerloom.plans.results import JobResult, finished
+from ledgerloom.plans.policy.corpus import CORPUS_COLUMNS, FIRST_YEAR, LAST_YEAR, SiteRules, follow_links
+from ledgerloom.plans.policy.events import event_outcomes, with_market_data
+from ledgerloom.plans.policy.signals import (
+    TONE_SIGNALS,
+    all_signals,
+    clean_statements,
+    tone_scores,
+    with_keyword_signals,
+)
+from ledgerloom.plans.policy.studies import SIGNALS, correlation_screen, strongest_links, with_places
+from ledgerloom.plans.policy.wording import Keywords, TextRules
+from ledgerloom.plans.results import JobResult, figures, finished
 from ledgerloom.sources.onnx_models import text_classifier_loader
 from ledgerloom.sources.store import Output, StoredTable
 from ledgerloom.sources.tables import read_table, spread
 from ledgerloom.sources.workspace import checkpoint
 
+DATE_ORDER = ("stmt_date", "doc_id")
 
-def collected_links(spark: SparkSession, output_dir: str, first_year: int, last_year: int) -> StoredTable:
+
+def collected_links(
+    spark: SparkSession, output_dir: str, first_year: int, last_year: int, site: SiteRules = SiteRules()
+) -> StoredTable:
     """The corpus of some years, together with the addresses that were left out and their ``problem``."""
-    return StoredTable(spark, f"{output_dir}/corpus/{first_year}_{last_year}")
+    return StoredTable(spark, f"{output_dir}/corpus/{first_year}_{last_year}_{site.label()}")
 
 
 def ingest_corpus(
-    spark: SparkSession, data_dir: str, output_dir: str, first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str,
+    first_year: int = FIRST_YEAR,
+    last_year: int = LAST_YEAR,
+    site: SiteRules = SiteRules(),
 ) -> JobResult:
-    """Store the statements that the years' index pages link to, unless a finished run for these years did.
+    """Store the statements that the years' index pages link to, unless a run for these years and rules did.
 
-    The report counts the statements, and the failed index pages and dropped links by their reason.
+    The report counts the statements, the pages whose text was cut, and the failed index pages and dropped links by
+    their reason.
     """
-    collected = collected_links(spark, output_dir, first_year, last_year).read_or_build(
-        lambda: follow_links(spread(read_table(spark, data_dir, "crawled_pages")), first_year, last_year)
+    collected = collected_links(spark, output_dir, first_year, last_year, site).read_or_build(
+        lambda: follow_links(spread(read_table(spark, data_dir, "crawled_pages")), first_year, last_year, site)
     )
-    problems = dict(collected.groupBy("problem").count().collect())
+    counts = collected.groupBy("problem").agg(F.count("*"), F.expr("count(DISTINCT if(was_cut, url, NULL))")).collect()
+    problems = {problem: n for problem, n, _ in counts}
+    cut_pages = sum(n_cut for problem, _, n_cut in counts if problem is None)
     corpus = collected.where("problem IS NULL").select(*CORPUS_COLUMNS)
-    return finished("ingest corpus", corpus, statements=problems.pop(None, 0), problems=problems)
+    report = {"statements": problems.pop(None, 0), "cut_pages": cut_pages, "problems": problems}
+    return finished("ingest corpus", corpus, ("stmt_date", "url"), **report)
 
 
 def study_statements(
-    spark: SparkSession, data_dir: str, output_dir: str, first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str,
+    first_year: int = FIRST_YEAR,
+    last_year: int = LAST_YEAR,
+    site: SiteRules = SiteRules(),
+    rules: TextRules = TextRules(),
 ) -> JobResult:
     """Find each market's strongest links between its statements' language and its assets' returns.
 
     The corpus and the closing prices are stored as they are finished, and a later run goes on from them.
     """
-    corpus = ingest_corpus(spark, data_dir, output_dir, first_year, last_year)
+    corpus = ingest_corpus(spark, data_dir, output_dir, first_year, last_year, site)
     closes = StoredTable(spark, f"{output_dir}/closes/{first_year}_{last_year}").read_or_build(
         lambda: between(read_series(spark, data_dir), date(first_year, 1, 1), date(last_year + 1, 1, 1))
     )
@@ -57,9 +83,9 @@ def study_statements(
 
     # Ids are given out by position in the stored files, so a task that runs again gives the same ones.
     statements = spread(corpus.rows.withColumn("doc_id", F.monotonically_increasing_id()))
-    signals = checkpoint(all_signals(statements, keywords, read_table(spark, data_dir, "word_valence")))
+    signals = checkpoint(all_signals(statements, keywords, read_table(spark, data_dir, "word_valence"), rules))
     study = StoredTable(spark, f"{output_dir}/statement_study/{first_year}_{last_year}")
-    study.replace(strongest_links(correlation_screen(with_event_returns(signals, closes, assets))))
+    study.replace(strongest_links(correlation_screen(signals, event_outcomes(closes, assets))))
     covered = with_market_data(signals, closes, assets).count()
     return finished("study statements", study.read(), **corpus.report, with_market_data=covered)
 
@@ -90,9 +116,78 @@ def tone_model(spark: SparkSession, output_dir: str, pretrained_dir: str | None
     return TrainedToneModel.load(_tone_output(spark, output_dir))
 
 
-def score_tones(spark: SparkSession, data_dir: str, output_dir: str, pretrained_dir: str | None = None) -> JobResult:
-    """Store every statement's tone, by the trained classifier or by the ONNX model in ``pretrained_dir``."""
-    model = tone_model(spark, output_dir, pretrained_dir)
+def _checked_tones(cleaned: DataFrame, model: ToneModel) -> tuple[DataFrame, dict]:
+    """Tone scores and their chunk counts. Single chunks may fail, but a model that scores none is broken."""
+    tones = checkpoint(tone_scores(cleaned, model))
+    counts = figures(tones, chunks="coalesce(sum(n_chunks), 0)", failed_chunks="coalesce(sum(n_failed_chunks), 0)")
+    if 0 < counts["chunks"] == counts["failed_chunks"]:
+        raise RuntimeError(f"the tone model scored none of {counts['chunks']} chunks; the executors' logs say why")
+    return tones, counts
+
+
+def score_tones(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str,
+    pretrained_dir: str | None = None,
+    rules: TextRules = TextRules(),
+) -> JobResult:
+    """Store every statement's tone, by the trained classifier or by the ONNX model in ``pretrained_dir``.
+
+    The report counts the chunks that could not be scored. If that is all of them, the job fails and stores nothing.
+    """
+    cleaned = clean_statements(spread(read_table(spark, data_dir, "statements")), rules)
+    scored, counts = _checked_tones(cleaned, tone_model(spark, output_dir, pretrained_dir))
     tones = StoredTable(spark, f"{output_dir}/statement_tones")
-    tones.replace(tone_scores(spread(read_table(spark, data_dir, "statements")), model))
-    return finished("score tones", tones.read(), table=tones.path)
+    tones.replace(scored)
+    return finished("score tones", tones.read(), **counts, table=tones.path)
+
+
+def _scorecard(spark: SparkSession, output_dir: str) -> StoredTable:
+    return StoredTable(spark, f"{output_dir}/statement_scorecard")
+
+
+def build_scorecard(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str,
+    tone: bool = True,
+    pretrained_dir: str | None = None,
+    rules: TextRules = TextRules(),
+    keywords: Keywords | None = None,
+    lexicon: DataFrame | None = None,
+) -> JobResult:
+    """Store one row per statement with its keyword signals, sentence sentiment and, if wanted, tone.
+
+    Each text is cleaned once for all scores. Keywords and lexicon are the landed ones unless others are given. Tone
+    comes from the model in ``pretrained_dir``, else from the saved classifier, which is trained if there is none.
+    """
+    keywords = keywords or Keywords.from_table(read_table(spark, data_dir, "policy_terms"))
+    lexicon = read_table(spark, data_dir, "word_valence") if lexicon is None else lexicon
+    cleaned = checkpoint(clean_statements(spread(read_table(spark, data_dir, "statements")), rules))
+    texts = cleaned.select("doc_id", "cleaned_text")
+    scores, counts = document_sentiment(texts, lexicon, "doc_id", "cleaned_text"), {}
+    if tone:
+        if not pretrained_dir and not _tone_output(spark, output_dir).exists():
+            train_tone_model(spark, data_dir, output_dir)
+        tones, counts = _checked_tones(texts, tone_model(spark, output_dir, pretrained_dir))
+        scores = scores.join(tones.drop("n_failed_chunks"), "doc_id")
+    scorecard = _scorecard(spark, output_dir)
+    scorecard.replace(with_keyword_signals(cleaned, keywords, rules).join(scores, "doc_id"))
+    return finished("build scorecard", scorecard.read(), DATE_ORDER, **counts, table=scorecard.path)
+
+
+def screen_signals(spark: SparkSession, data_dir: str, output_dir: str) -> JobResult:
+    """Test and rank every signal of the scorecard against every asset's event returns.
+
+    A stored scorecard is reused, with or without tone. If there is none, one with tone is built first.
+    """
+    if not _scorecard(spark, output_dir).exists():
+        build_scorecard(spark, data_dir, output_dir)
+    scorecard = _scorecard(spark, output_dir).read()
+    signals = [name for name in (*SIGNALS, *TONE_SIGNALS) if name in scorecard.columns]
+    bars, assets = read_series(spark, data_dir), read_table(spark, data_dir, "assets")
+    screen = StoredTable(spark, f"{output_dir}/signal_screen")
+    screen.replace(with_places(correlation_screen(scorecard, event_outcomes(bars, assets), signals)))
+    covered = with_market_data(scorecard.select("market", "stmt_date"), bars, assets).count()
+    return finished("screen signals", screen.read(), ("market", "place"), signals=signals, with_market_data=covered)

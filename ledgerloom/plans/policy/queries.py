@@ -11,6 +11,9 @@ from ledgerloom.plans.policy.wording import MENTIONS, Keywords
 from ledgerloom.sources.tables import read_table, spread
 from ledgerloom.sources.workspace import checkpoint, new_folder
 
+# A page in no known layout is mostly navigation, so the three reports on pages show only its beginning.
+_BRIEF = corpus.SiteRules(unknown_layout_length=5_000)
+
 
 def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "crawled_pages")
@@ -32,6 +35,10 @@ def _prices(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_series(spark, data_dir), read_table(spark, data_dir, "assets")
 
 
+def _outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return events.event_outcomes(*_prices(spark, data_dir))
+
+
 def _all_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     return signals.all_signals(_statements(spark, data_dir), _keywords(spark, data_dir), _lexicon(spark, data_dir))
 
@@ -57,13 +64,13 @@ def statement_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main text of every crawled page."""
-    return corpus.page_bodies(spread(_pages(spark, data_dir)))
+    """The main text of every crawled page; 5,000 characters of a page in no known layout."""
+    return corpus.page_bodies(spread(_pages(spark, data_dir)), _BRIEF).drop("was_cut")
 
 
 def corpus_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored corpus of dated statement texts that the index pages lead to."""
-    return jobs.ingest_corpus(spark, data_dir, new_folder(spark, "policy")).rows
+    return jobs.ingest_corpus(spark, data_dir, new_folder(spark, "policy"), site=_BRIEF).rows
 
 
 def statement_clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,6 +84,11 @@ def statement_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     return signals.with_keyword_signals(cleaned, _keywords(spark, data_dir))
 
 
+def statement_signal_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sentences that drive each statement's hawkish or dovish score, and by how much."""
+    return signals.signal_drivers(statement_signals(spark, data_dir), _keywords(spark, data_dir))
+
+
 def statement_mention_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each statement mentions a rate rise, a cut, a hold, asset purchases or their unwinding."""
     return signals.with_mentions(statement_clean_text(spark, data_dir)).select("doc_id", *MENTIONS)
@@ -108,7 +120,13 @@ def statement_tone_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each statement's tone probabilities and stance under a newly trained classifier."""
     folder = new_folder(spark, "policy")
     jobs.train_tone_model(spark, data_dir, folder)
-    return signals.tone_scores(_statements(spark, data_dir), jobs.tone_model(spark, folder))
+    tones = signals.tone_scores(statement_clean_text(spark, data_dir), jobs.tone_model(spark, folder))
+    return tones.drop("n_failed_chunks")
+
+
+def statement_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored table of every statement's keyword signals, sentence sentiment and tone."""
+    return jobs.build_scorecard(spark, data_dir, new_folder(spark, "policy")).rows
 
 
 def corpus_overview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,28 +168,31 @@ def stance_return_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def statement_day_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each asset's statement-day volatility, beta and correlation relative to its benchmark."""
-    assets = read_table(spark, data_dir, "assets")
-    return studies.response_against_benchmark(event_window_returns(spark, data_dir), assets)
+    statements, assets = read_table(spark, data_dir, "statements"), read_table(spark, data_dir, "assets")
+    return studies.response_against_benchmark(statements, _outcomes(spark, data_dir), assets)
 
 
 def correlation_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson and Spearman tests of every signal against every asset's event returns."""
-    scored = checkpoint(_all_signals(spark, data_dir))
-    return studies.correlation_screen(events.with_event_returns(scored, *_prices(spark, data_dir)))
+    return studies.correlation_screen(checkpoint(_all_signals(spark, data_dir)), _outcomes(spark, data_dir))
 
 
 def tone_correlation_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson and Spearman tests of the tone classifier's probabilities against every asset's event returns."""
     dates = read_table(spark, data_dir, "statements").select("doc_id", "market", "stmt_date")
     scored = checkpoint(statement_tone_scores(spark, data_dir).join(dates, "doc_id"))
-    returns = events.with_event_returns(scored, *_prices(spark, data_dir))
-    return studies.correlation_screen(returns, ["p_positive", "p_negative"])
+    return studies.correlation_screen(scored, _outcomes(spark, data_dir), signals.TONE_SIGNALS)
+
+
+def all_signal_correlation_screen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All seven signals of the scorecard tested against every asset's event returns, ranked within each market."""
+    return jobs.screen_signals(spark, data_dir, new_folder(spark, "policy")).rows
 
 
 def lagged_signal_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the previous statement's hawkishness predicts an asset's return on the next statement day."""
     lagged = checkpoint(events.with_previous_score(_scores_with_market_data(spark, data_dir)))
-    return studies.lagged_correlation(events.with_event_returns(lagged, *_prices(spark, data_dir)))
+    return studies.lagged_correlation(lagged, _outcomes(spark, data_dir))
 
 
 def statement_surprises(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -199,4 +220,4 @@ def uncertainty_and_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def statement_market_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """From crawled pages and prices to each market's fifteen strongest links between language and returns."""
-    return jobs.study_statements(spark, data_dir, new_folder(spark, "policy")).rows
+    return jobs.study_statements(spark, data_dir, new_folder(spark, "policy"), site=_BRIEF).rows

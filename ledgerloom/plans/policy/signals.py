@@ -2,34 +2,37 @@
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.numeric import label_beyond, label_of_largest, rounded_percent
-from ledgerloom.functions.text import count_terms, mentions, squeeze_spaces, strip_patterns, word_count
+from ledgerloom.functions.text import count_terms, mentions, sentences, squeeze_spaces, strip_patterns, word_count
 from ledgerloom.operators.sentiment import document_sentiment
 from ledgerloom.operators.tone import ToneModel, document_tones
-from ledgerloom.plans.policy.wording import BOILERPLATE, MENTIONS, Keywords
+from ledgerloom.plans.policy.wording import Keywords, TextRules
 
 KEYWORD_SIGNALS = ["net_hawk_score", "hawk_norm", "dove_norm", "uncertainty_count"]
+TONE_SIGNALS = ["p_positive", "p_negative"]
 
 # Upbeat language goes with tighter policy, and distress with looser.
 STANCE_OF_TONE = {"Hawkish": "p_positive", "Dovish": "p_negative", "Neutral": "p_neutral"}
 
 
-def clean_statements(statements: DataFrame) -> DataFrame:
+def clean_statements(statements: DataFrame, rules: TextRules = TextRules()) -> DataFrame:
     """Replace ``text`` by ``cleaned_text``: without boilerplate, with single spaces, and empty instead of null."""
-    cleaned = squeeze_spaces(strip_patterns(F.coalesce("text", F.lit("")), BOILERPLATE))
+    cleaned = squeeze_spaces(strip_patterns(F.coalesce("text", F.lit("")), rules.boilerplate))
     return statements.withColumn("cleaned_text", cleaned).drop("text")
 
 
-def with_mentions(cleaned: DataFrame) -> DataFrame:
+def with_mentions(cleaned: DataFrame, rules: TextRules = TextRules()) -> DataFrame:
     """Add a 0/1 flag for each kind of policy announcement."""
-    flags = {name: mentions("_lowered", patterns) for name, patterns in MENTIONS.items()}
+    flags = {name: mentions("_lowered", patterns) for name, patterns in rules.mentions.items()}
     return cleaned.withColumn("_lowered", F.lower("cleaned_text")).withColumns(flags).drop("_lowered")
 
 
-def with_keyword_signals(cleaned: DataFrame, keywords: Keywords, stance_threshold: float = 0.5) -> DataFrame:
+def with_keyword_signals(
+    cleaned: DataFrame, keywords: Keywords, rules: TextRules = TextRules(), stance_threshold: float = 0.5
+) -> DataFrame:
     """Add keyword counts, their rates per hundred words, the policy mentions and the ``stance``.
 
     Nothing is shuffled and no state is kept, so this serves batches and streams alike.
@@ -44,21 +47,51 @@ def with_keyword_signals(cleaned: DataFrame, keywords: Keywords, stance_threshol
         .withColumns(counts)
         .drop("_lowered")
         .withColumns({name: rounded_percent(F.expr(count), words, 4) for name, count in rated.items()})
-        .transform(with_mentions)
+        .transform(with_mentions, rules)
         .withColumn("stance", stance)
     )
 
 
-def all_signals(statements: DataFrame, keywords: Keywords, lexicon: DataFrame) -> DataFrame:
+def signal_drivers(signals: DataFrame, keywords: Keywords) -> DataFrame:
+    """The sentences that hold hawkish or dovish terms, each with its share of the statement's net score.
+
+    ``place`` ranks a statement's sentences by the size of that ``contribution``, the earlier first on ties. They
+    are counted and sorted inside the statement's row, so nothing is shuffled.
+    """
+
+    def counted(lowered: Column, index: Column) -> Column:
+        hawkish, dovish = (count_terms(lowered, own, keywords.whole_words) for own in (keywords.hawkish, keywords.dovish))
+        return F.struct(index.alias("index"), hawkish.alias("hawk"), dovish.alias("dove"))
+
+    counts = F.filter(F.transform(F.transform("pieces", F.lower), counted), lambda found: found.hawk + found.dove > 0)
+    ranked = F.sort_array(F.transform(counts, lambda found: F.struct(-F.abs(found.hawk - found.dove), found)))
+    drivers = F.transform(
+        ranked.cast("array<struct<weight: long, found: struct<index: int, hawk: long, dove: long>>>").found,
+        lambda found, rank: F.struct(
+            (found["index"] + 1).alias("position"),
+            F.get("pieces", found["index"]).alias("sentence"),
+            found.hawk.alias("hawk_count"),
+            found.dove.alias("dove_count"),
+            (100 * (found.hawk - found.dove) / F.col("word_count")).alias("contribution"),
+            (rank + 1).alias("place"),
+        ),
+    )
+    split = signals.withColumn("pieces", sentences("cleaned_text", min_length=1))
+    return split.select("doc_id", F.inline(drivers), "stance")
+
+
+def all_signals(
+    statements: DataFrame, keywords: Keywords, lexicon: DataFrame, rules: TextRules = TextRules()
+) -> DataFrame:
     """Each statement's market, dates, keyword signals and sentiment, from one cleaning of its text."""
-    scored = with_keyword_signals(clean_statements(statements), keywords)
+    scored = with_keyword_signals(clean_statements(statements, rules), keywords, rules)
     carried = scored.select("doc_id", "market", "stmt_date", "stmt_year", *KEYWORD_SIGNALS, "cleaned_text")
     return document_sentiment(carried, lexicon, "doc_id", "cleaned_text")
 
 
-def tone_scores(statements: DataFrame, model: ToneModel) -> DataFrame:
+def tone_scores(cleaned: DataFrame, model: ToneModel) -> DataFrame:
     """Each statement's mean tone probabilities over its chunks, and the stance that the largest stands for."""
-    tones = document_tones(clean_statements(statements), model, "doc_id", "cleaned_text")
+    tones = document_tones(cleaned, model, "doc_id", "cleaned_text")
     return tones.withColumn("tone_stance", label_of_largest(STANCE_OF_TONE))
 
 

@@ -1,14 +1,17 @@
-"""Test statements' language against what their markets did. ``events`` have one row per statement and ticker."""
+"""Test statements' language against what their markets did.
+
+``events`` have one row per statement and ticker. ``outcomes`` have one per ticker and day, as ``event_outcomes`` gives.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.statistics import pearson, quartiles
+from ledgerloom.functions.statistics import least_squares, pearson, quartiles, varies
 from ledgerloom.operators.correlation import correlation_tests
-from ledgerloom.operators.ordered import top_per_group
-from ledgerloom.plans.policy.events import HORIZONS
+from ledgerloom.operators.ordered import top_per_group, with_row_number
+from ledgerloom.plans.policy.events import HORIZONS, MARKET_DAY, attach
 from ledgerloom.plans.policy.signals import KEYWORD_SIGNALS
 from ledgerloom.sources.workspace import checkpoint
 
@@ -22,8 +25,7 @@ def returns_by_stance(events: DataFrame) -> DataFrame:
         F.expr("count(day0_ret) AS n"),
         F.expr("avg(day0_ret) AS mean_return"),
         F.expr("stddev_samp(day0_ret) AS std_return"),
-        F.expr("regr_slope(day0_ret, net_hawk_score) AS slope"),
-        F.expr("regr_intercept(day0_ret, net_hawk_score) AS intercept"),
+        *least_squares("net_hawk_score", "day0_ret"),
     )
 
 
@@ -43,38 +45,43 @@ def volatility_by_uncertainty(events: DataFrame) -> DataFrame:
     )
 
 
-def response_against_benchmark(events: DataFrame, assets: DataFrame) -> DataFrame:
-    """How much more each asset moves on statement days than its benchmark in the same market, and how closely."""
-    moves = checkpoint(events.where("day0_ret IS NOT NULL").select("doc_id", "market", "ticker", "day0_ret"))
-    benchmarks = moves.selectExpr("doc_id", "ticker AS benchmark_ticker", "day0_ret AS benchmark_ret")
+def response_against_benchmark(statements: DataFrame, outcomes: DataFrame, assets: DataFrame) -> DataFrame:
+    """How much more each asset moves on statement days than its benchmark in the same market, and how closely.
+
+    Assets meet their benchmarks day by day, before the statements are attached, so no ticker is a hot key.
+    """
+    days = statements.select(*MARKET_DAY).distinct()
+    moves = checkpoint(outcomes.select(*MARKET_DAY, "ticker", "day0_ret").dropna().join(days, MARKET_DAY))
+    benchmarks = moves.selectExpr(*MARKET_DAY, "ticker AS benchmark_ticker", "day0_ret AS benchmark_ret")
     assigned = moves.join(assets.select("ticker", "benchmark_ticker"), "ticker")
+    ratio = F.try_divide(F.stddev_samp("day0_ret"), F.stddev_samp("benchmark_ret"))
+    beta, _ = least_squares("benchmark_ret", "day0_ret", slope="beta")
     return (
-        assigned.join(benchmarks, ["doc_id", "benchmark_ticker"])
+        attach(statements, assigned.join(benchmarks, [*MARKET_DAY, "benchmark_ticker"]))
         .groupBy("market", "ticker", "benchmark_ticker")
         .agg(
-            F.expr("count(1) AS n"),
-            F.expr("try_divide(stddev_samp(day0_ret), stddev_samp(benchmark_ret)) AS volatility_ratio"),
-            F.expr("regr_slope(day0_ret, benchmark_ret) AS beta"),
+            F.count("*").alias("n"),
+            F.when(varies("benchmark_ret"), ratio * varies("day0_ret").cast("int")).alias("volatility_ratio"),
+            beta,
             pearson("benchmark_ret", "day0_ret").alias("r"),
         )
     )
 
 
-def correlation_screen(events: DataFrame, signals: Sequence[str] = SIGNALS) -> DataFrame:
+def correlation_screen(statements: DataFrame, outcomes: DataFrame, signals: Sequence[str] = SIGNALS) -> DataFrame:
     """Test every signal against every ticker's returns over every horizon, with no multiple-test correction.
 
-    Statements that lack one of the signals are left out.
+    A statement that lacks one signal still counts for the others.
     """
-    stored = checkpoint(events.select("market", "ticker", *signals, *HORIZONS))
-    returns = stored.unpivot(["market", "ticker", *signals], HORIZONS, "horizon", "ret")
-    tested = correlation_tests(returns, ["market", "ticker", "horizon"], signals, "ret", "signal")
+    returns = outcomes.unpivot([*MARKET_DAY, "ticker"], HORIZONS, "horizon", "ret")
+    scores = statements.select("doc_id", *MARKET_DAY, *signals)
+    tested = correlation_tests(scores, returns, MARKET_DAY, ["market", "ticker", "horizon"], signals, "ret")
     return _verdicts(tested.where(F.col("n") >= MIN_PAIRS), "market", "ticker", "signal", "horizon")
 
 
-def lagged_correlation(events: DataFrame) -> DataFrame:
-    """Test whether the previous statement's score foretells each ticker's return on the next statement's day."""
-    pairs = checkpoint(events.select("market", "ticker", "previous_score", "day0_ret"))
-    tested = correlation_tests(pairs, ["market", "ticker"], ["previous_score"], "day0_ret", "signal")
+def lagged_correlation(statements: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Test whether the ``previous_score`` foretells each ticker's return on the next statement's day."""
+    tested = correlation_tests(statements, outcomes, MARKET_DAY, ["market", "ticker"], ["previous_score"], "day0_ret")
     return _verdicts(tested, "market", "ticker")
 
 
@@ -85,8 +92,16 @@ def _verdicts(tested: DataFrame, *keys: str) -> DataFrame:
     return decided.selectExpr(*keys, "n", *rounded, "significant_5pct")
 
 
+def _by_strength() -> list[Column | str]:
+    return [F.abs("pearson_r").desc_nulls_last(), "ticker", "signal", "horizon"]
+
+
+def with_places(screen: DataFrame) -> DataFrame:
+    """Number all of a market's tests by the size of their Pearson correlation."""
+    return with_row_number(screen, ["market"], _by_strength(), "place").withColumn("place", F.expr("int(place)"))
+
+
 def strongest_links(screen: DataFrame, k: int = 15) -> DataFrame:
     """Each market's ``k`` tests with the largest absolute Pearson correlation."""
-    order = [F.abs("pearson_r").desc_nulls_last(), "ticker", "signal", "horizon"]
-    strongest = top_per_group(screen, ["market"], order, k, "place")
+    strongest = top_per_group(screen, ["market"], _by_strength(), k, "place")
     return strongest.select("market", "place", *screen.drop("market").columns)

@@ -1,6 +1,7 @@
 """The wording of monetary policy statements: their boilerplate, their announcements and their keywords."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
@@ -19,7 +20,7 @@ BOILERPLATE = [
 ]
 
 # How lower-cased statements announce a rate rise, a cut, a hold, asset purchases and a shrinking balance sheet.
-# There is one pattern per opening word, because Java finds those four times faster than an alternation.
+# There is one pattern per opening word, because Java finds those more than twice as fast as an alternation.
 MENTIONS = {
     "mentions_rate_increase": [verb + ".{0,30}(?:rate|federal funds)" for verb in ("raise", "increase", "hike")],
     "mentions_rate_cut": [verb + ".{0,30}(?:rate|federal funds)" for verb in ("cut", "lower", "reduce", "decrease")],
@@ -32,6 +33,14 @@ MENTIONS = {
 MAX_TERMS = 100_000
 
 
+@dataclass(frozen=True)
+class TextRules:
+    """Java patterns: the ``boilerplate`` to remove, in order, and by flag name the ``mentions`` to look for."""
+
+    boilerplate: Sequence[str] = tuple(BOILERPLATE)
+    mentions: Mapping[str, Sequence[str]] = field(default_factory=MENTIONS.copy)
+
+
 @dataclass(frozen=True)
 class Keywords:
     """Lower-case terms that signal tighter policy, looser policy and uncertainty.
@@ -55,22 +64,3 @@ class Keywords:
         for category, term in entries:
             lists[category].append(term)
         return cls(**lists, whole_words=whole_words)
-
-
-# Keywords for English-language central bank statements, for callers without lists of their own.
-CENTRAL_BANK_KEYWORDS = Keywords(
-    hawkish=[
-        "above target", "balance sheet reduction", "elevated", "energy prices", "increase rates", "inflation",
-        "overheating", "overshoot", "persistent", "price pressure", "quantitative tightening", "raise rates",
-        "rate hike", "restrictive", "robust", "strong", "supply chain", "tighten", "upside risk", "wage growth",
-    ],
-    dovish=[
-        "accommodative", "ample", "asset purchases", "below target", "cut rates", "downside risk", "ease",
-        "forward guidance", "fragile", "labor market weakness", "lower rates", "near zero", "quantitative easing",
-        "slack", "stimulus", "support", "transitory", "uncertainty", "unemployment", "zero lower bound",
-    ],
-    uncertainty=[
-        "as appropriate", "assess", "data-dependent", "depend", "evolve", "flexible", "gradual", "monitor",
-        "outlook", "patient", "risks", "uncertain", "uncertainty",
-    ],
-)

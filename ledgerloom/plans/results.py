@@ -1,6 +1,7 @@
 """What a job hands back."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -10,16 +11,28 @@ log = logging.getLogger("ledgerloom")
 
 @dataclass(frozen=True)
 class JobResult:
-    """A job's main table, and the figures that tell an operator how the run went."""
+    """A job's main table, the figures that tell an operator how the run went, and the table's natural ``order``."""
 
     rows: DataFrame
     report: dict
+    order: Sequence[str] = ()
 
+    def head(self, n: int, order: Sequence[str] = ()) -> DataFrame:
+        """The first ``n`` rows in the given order, else in the natural one, else by all columns. Null is first."""
+        return self.rows.orderBy(*self._columns(order)).limit(n)
 
-def finished(job: str, rows: DataFrame, **report) -> JobResult:
+    def tail(self, n: int, order: Sequence[str] = ()) -> DataFrame:
+        """The last ``n`` rows in the order of ``head``. Neither sorts the table: each task keeps ``n`` rows."""
+        return self.rows.orderBy(*self._columns(order), ascending=False).limit(n).orderBy(*self._columns(order))
+
+    def _columns(self, order: Sequence[str]) -> Sequence[str]:
+        return order or self.order or self.rows.columns
+
+
+def finished(job: str, rows: DataFrame, order: Sequence[str] = (), **report) -> JobResult:
     """Log a job's report and return it with the rows."""
     log.info("%s: %s", job, report)
-    return JobResult(rows, report)
+    return JobResult(rows, report, order)
 
 
 def figures(rows: DataFrame, **aggregates: str) -> dict:

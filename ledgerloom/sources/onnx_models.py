@@ -11,19 +11,23 @@ from pyspark import TaskContext
 from pyspark.sql import SparkSession
 
 MODEL_FILES = ["model.onnx", "tokenizer.json", "config.json"]
+MAX_MODEL_BYTES = 2**30
 
 
 def text_classifier_loader(
-    spark: SparkSession, model_dir: str, labels: Sequence[str], max_tokens: int = 512
+    spark: SparkSession, model_dir: str, labels: Sequence[str], max_tokens: int = 512, max_bytes: int = MAX_MODEL_BYTES
 ) -> Callable[[], Callable[[Sequence[str]], np.ndarray]]:
     """Send a model to every executor once, and return a function that opens it there.
 
     ``model_dir`` holds ``model.onnx``, whose first output is the logits, ``tokenizer.json``, and a
     ``config.json`` with ``id2label``. The opened model maps texts to the probabilities of ``labels``. A text of
     more than ``max_tokens`` is scored in several windows, weighted by their length, so none of it is lost.
+    The files are broadcast, so they are refused if together they exceed ``max_bytes``.
     """
-    # An ONNX file cannot exceed 2 GB, and neither can a file that Spark reads this way.
     files = spark.read.format("binaryFile").load([f"{model_dir}/{name}" for name in MODEL_FILES])
+    n_bytes = files.selectExpr("sum(length)").first()[0]
+    if n_bytes > max_bytes:
+        raise ValueError(f"the model in {model_dir} takes {n_bytes} bytes; at most {max_bytes} are broadcast")
     shared = spark.sparkContext.broadcast(dict(files.select("_metadata.file_name", "content").collect()))
 
     def load() -> Callable[[Sequence[str]], np.ndarray]:

@@ -4,26 +4,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.plans.policy.signals import clean_statements, with_keyword_signals
-from ledgerloom.plans.policy.wording import MENTIONS, Keywords
+from ledgerloom.plans.policy.wording import Keywords, TextRules
 from ledgerloom.streaming.arrivals import Arrivals
 
 COLUMNS = [
     *["doc_id", "market", "stmt_date"],
     *["word_count", "hawk_count", "dove_count", "uncertainty_count", "net_hawk_score"],
-    *MENTIONS,
-    "stance",
 ]
 
 
 def start_statement_signals(
-    spark: SparkSession, arrivals: Arrivals, keywords: Keywords, output_dir: str
+    spark: SparkSession, arrivals: Arrivals, keywords: Keywords, output_dir: str, rules: TextRules = TextRules()
 ) -> StreamingQuery:
     """Append each statement's signals to a Parquet table.
 
     Scoring keeps no state, so no statement is ever too late, and the file sink's log keeps a batch that runs
     again from being added twice.
     """
-    signals = with_keyword_signals(clean_statements(arrivals.read(spark, "statements")), keywords).select(*COLUMNS)
+    cleaned = clean_statements(arrivals.read(spark, "statements"), rules)
+    signals = with_keyword_signals(cleaned, keywords, rules).select(*COLUMNS, *rules.mentions, "stance")
     writer = signals.writeStream.format("parquet").option("path", f"{output_dir}/statement_signals")
     return arrivals.start(writer, f"{output_dir}/progress/statement_signals")
 

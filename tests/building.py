@@ -13,8 +13,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ledgerloom.operators import cleaning, correlation, joins
+from ledgerloom.plans.policy.wording import Keywords
 from ledgerloom.sources.tables import SCHEMAS
 
+# Made up for the tests. Some terms lie inside other words or terms, and one is in two lists.
+KEYWORDS = Keywords(hawkish=["hike rates", "boom"], dovish=["ate", "doubts"], uncertainty=["doubt", "doubts"])
+
 
 def arrow_table(schema: str, rows: Iterable[tuple | dict]) -> pa.Table:
     """Rows are tuples, or dictionaries that leave out their null columns."""

@@ -1,6 +1,6 @@
-"""A small ONNX text classifier that stands in for a user's pretrained model, since none is installed.
+"""A small ONNX text classifier that stands in for a user's pretrained model.
 
-It is made from the word_valence table: every token has three logits, and a text's logits are their sum. The
+It is made up for the tests: every token has three logits, and a text's logits are their sum. The
 library opens it exactly as it would an exported transformer, with onnxruntime and tokenizers. The onnx package
 is absent, so the few protobuf messages of the graph are encoded by hand.
 """
@@ -8,26 +8,13 @@ is absent, so the few protobuf messages of the graph are encoded by hand.
 import json
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from ledgerloom.operators.tone import TONES, PretrainedToneModel
-from ledgerloom.plans.policy.signals import tone_scores
 from ledgerloom.sources.files import Folder
-from ledgerloom.sources.onnx_models import text_classifier_loader
-from ledgerloom.sources.tables import read_table, spread
-from ledgerloom.sources.workspace import new_folder
 
 FLOAT, INT64 = 1, 7
 
 
-def pretrained_tone_inference(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every statement's chunks scored by ONNX batch inference and averaged per statement."""
-    folder = new_folder(spark, "stand-in-model")
-    write_model(spark, folder, dict(read_table(spark, sf_dir, "word_valence").collect()))
-    model = PretrainedToneModel(text_classifier_loader(spark, folder, TONES))
-    return tone_scores(spread(read_table(spark, sf_dir, "statements")), model)
-
-
 def token_logits(valence: float) -> list[float]:
     """Neutral, positive and negative, deliberately not in the library's order."""
     return [0.002, 0.05 * valence, -0.05 * valence]

@@ -4,6 +4,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from ledgerloom.functions import markup
 from ledgerloom.functions.markup import find_body, find_links
 from ledgerloom.plans.policy.corpus import LAYOUTS
 
@@ -43,6 +44,15 @@ def test_links_in_every_spelling():
     assert found == [("/a", "One"), ("/b?x=1&y=2", "PressRelease"), ("/c", "unclosed")]
 
 
+def test_no_text_is_built_for_anchors_that_lead_elsewhere(monkeypatch):
+    built = []
+    monkeypatch.setattr(markup._Page, "text_of", lambda page, element: built.append(element) or [])
+    assert find_links('<a href="/other">unclosed' * 5000 + '<a href="/wanted/1">', "/wanted") == [
+        {"href": "/wanted/1", "text": ""}
+    ]
+    assert len(built) == 1
+
+
 def test_deep_nesting_needs_no_recursion():
     assert find_body("<div id=article>" + "<b>" * 20_000 + "x" + "</i>" * 20_000 + "</div>y", LAYOUTS)["text"] == "x"
 

@@ -138,7 +138,8 @@ def test_the_latest_version_wins_even_with_nulls(spark):
 
 def test_correlation_tests_match_pandas(spark, huge, skewed):
     constant = [(1000 + number, "constant", 0.1, number) for number in range(7)]
-    tested = correlation_tests(frame(spark, SCHEMA, skewed + constant), ["key"], ["x"], "y", "name").drop("name")
+    rows = frame(spark, SCHEMA, skewed + constant)
+    tested = correlation_tests(rows.select("id", "x"), rows.drop("x"), ["id"], ["key"], ["x"], "y").drop("signal")
     tests = {row.key: row for row in tested.collect()}
     for key in ("hot", "a", "b", None):
         pairs = pd.DataFrame([row[2:] for row in groups(skewed)[key]]).dropna()

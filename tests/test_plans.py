@@ -7,11 +7,12 @@ import pytest
 
 from ledgerloom.catalog import QUERIES
 from ledgerloom.plans.market.bars import between, read_series
+from ledgerloom.plans.policy.corpus import follow_links
 from ledgerloom.plans.policy.signals import clean_statements, with_keyword_signals
-from ledgerloom.plans.policy.wording import CENTRAL_BANK_KEYWORDS
 from ledgerloom.plans.sales.export import parse_export
 from ledgerloom.plans.sales.repair import repair_sales
 from ledgerloom.sources.tables import read_table
+from tests.building import KEYWORDS
 
 
 @pytest.fixture
@@ -52,7 +53,7 @@ def test_repairing_sales_does_not_shuffle_them(spark, data_dir, plan_of):
 
 def test_a_statement_is_cleaned_once_and_scored_where_it_lies(spark, data_dir, plan_of):
     cleaned = clean_statements(read_table(spark, data_dir, "statements"))
-    plan = plan_of(with_keyword_signals(cleaned, CENTRAL_BANK_KEYWORDS))
+    plan = plan_of(with_keyword_signals(cleaned, KEYWORDS))
     assert plan.count("For immediate release") == 1
     assert set(operators(plan)) <= {"Scan", "ColumnarToRow", "Project"}
 
@@ -71,3 +72,34 @@ def test_a_page_is_parsed_once(spark, data_dir, plan_of, name):
 def test_dates_and_grids_are_matched_without_forming_pairs(spark, data_dir, plan_of, name):
     found = operators(plan_of(QUERIES[name](spark, data_dir)))
     assert not {"CartesianProduct", "BroadcastNestedLoopJoin"} & set(found)
+
+
+@pytest.mark.parametrize("name", ["sentence_polarity", "statement_sentiment", "statement_signal_drivers"])
+def test_no_sentence_row_carries_its_whole_text(spark, data_dir, plan_of, name):
+    plan = plan_of(QUERIES[name](spark, data_dir))
+    carried = re.findall(r"\) Generate.*\nInput .*\nArguments: .*, \[([^\]]*)\], (?:true|false), \[", plan)
+    assert len(carried) == operators(plan).count("Generate") > 0
+    assert not [columns for columns in carried if re.search("text|pieces", columns)]
+    assert plan.count("For immediate release") == 1
+
+
+def test_only_linked_pages_are_parsed(spark, data_dir, plan_of):
+    tree = plan_of(follow_links(read_table(spark, data_dir, "crawled_pages"))).split("\n\n")[0]
+    assert re.search(r"ArrowEvalPython.*\n(.*Project.*\n)?.*Join LeftSemi", tree)
+
+
+@pytest.mark.parametrize(
+    "name, table, n_scans",
+    [
+        ("correlation_screen", "statements", 1),
+        ("correlation_screen", "price_bars", 1),
+        ("statement_day_sensitivity", "price_bars", 1),
+        ("sales_avg_transaction_value", "cafe_transactions", 2),
+    ],
+)
+def test_scans_of_a_large_table_without_broadcasts(spark, data_dir, plan_of, huge, monkeypatch, name, table, n_scans):
+    plans, frame_type = [], type(spark.range(0))
+    checkpoint = frame_type.checkpoint
+    monkeypatch.setattr(frame_type, "checkpoint", lambda rows: plans.append(plan_of(rows)) or checkpoint(rows))
+    plans.append(plan_of(QUERIES[name](spark, data_dir)))
+    assert len(re.findall(rf"Location: .*/{table}\.parquet", "".join(plans))) == n_scans

@@ -7,12 +7,13 @@ from random import Random
 import pytest
 
 from ledgerloom.definitions import sql_definition
+from ledgerloom.functions.markup import Container
 from ledgerloom.operators.sentiment import sentence_polarities
 from ledgerloom.operators.tone import PretrainedToneModel
 from ledgerloom.plans.policy import corpus, events, jobs, signals
-from ledgerloom.plans.policy.wording import CENTRAL_BANK_KEYWORDS
+from ledgerloom.plans.policy.wording import TextRules
 from tests import awkward
-from tests.building import column, day, delivery, frame, land, tuples
+from tests.building import KEYWORDS, column, day, delivery, frame, land, tuples
 from tests.comparing import assert_same_table, connect, run_sql
 
 SITE = "https://bank.example"
@@ -32,16 +33,16 @@ def release_page(name, html):
 
 
 def test_keyword_signals_of_a_worked_example(spark):
-    cleaned = signals.clean_statements(statements(spark, "We increase rates amid uncertainty.", None))
-    added = signals.with_keyword_signals(cleaned, CENTRAL_BANK_KEYWORDS).drop(*cleaned.columns)
+    cleaned = signals.clean_statements(statements(spark, "We hike rates amid doubts.", None))
+    added = signals.with_keyword_signals(cleaned, KEYWORDS).drop(*cleaned.columns)
     empty, scored = tuples(added)
     assert scored == (5, 1, 2, 2, 20.0, 40.0, -20.0, 1, 0, 0, 0, 0, "Dovish")
     assert empty == (*[0] * 12, "Neutral")
 
 
 def test_the_audit_shows_stances_that_rest_on_parts_of_words(spark):
-    texts = statements(spark, "A press release.", "We ease.", "Inflation increased, then decreased.")
-    assert tuples(signals.stance_by_matching(texts, CENTRAL_BANK_KEYWORDS)) == [
+    texts = statements(spark, "A late note.", "We ate.", "The boom abated, then deflated.")
+    assert tuples(signals.stance_by_matching(texts, KEYWORDS)) == [
         (None, "Dovish", "Dovish", 1),
         (None, "Dovish", "Hawkish", 1),
         (None, "Dovish", "Neutral", 1),
@@ -49,8 +50,8 @@ def test_the_audit_shows_stances_that_rest_on_parts_of_words(spark):
 
 
 def test_a_very_long_text_is_read_to_its_end(spark):
-    text = "Voting against " + "x " * 200_000 + "\n\n" + "word " * 300_000 + "inflation runoff"
-    row = signals.with_keyword_signals(signals.clean_statements(statements(spark, text)), CENTRAL_BANK_KEYWORDS).first()
+    text = "Voting against " + "x " * 200_000 + "\n\n" + "word " * 300_000 + "boom runoff"
+    row = signals.with_keyword_signals(signals.clean_statements(statements(spark, text)), KEYWORDS).first()
     assert (row.word_count, row.hawk_count, row.mentions_qt) == (300_002, 1, 1)
 
 
@@ -96,11 +97,28 @@ def test_only_worded_links_to_releases_count(spark):
     assert tuples(found) == [(f"http://other.example{path}2", "a statement"), (f"{SITE}:8443{path}1", "press release")]
 
 
-def test_only_pages_in_no_known_layout_are_shortened(spark):
+def test_only_pages_in_no_known_layout_are_shortened_and_only_on_request(spark):
     text = "\U0001f4c8" * 6000
     pages = frame(spark, "crawled_pages", [("a", f"<div id=article>{text}"), ("b", text), ("c", None)])
-    assert column(corpus.page_bodies(pages), "text", "url") == [text, text[:5000]]
-    assert column(corpus.page_bodies(pages, None), "text", "url") == [text, text]
+    brief = corpus.SiteRules(unknown_layout_length=5000)
+    assert column(corpus.page_bodies(pages, brief), "text", "url") == [text, text[:5000]]
+    assert column(corpus.page_bodies(pages), "text", "url") == [text, text]
+
+
+def test_ingestion_keeps_texts_whole_and_stores_a_cut_corpus_apart(spark, tmp_path):
+    pages = [index_page(2020, "m", "long", "long"), release_page("long", "x" * 20_000)]
+    folders = land(tmp_path / "in", "crawled_pages", pages), str(tmp_path / "out")
+    cut = jobs.ingest_corpus(spark, *folders, site=corpus.SiteRules(unknown_layout_length=7))
+    whole = jobs.ingest_corpus(spark, *folders)
+    assert (column(cut.rows, "text"), cut.report["cut_pages"]) == (["x" * 7] * 2, 1)
+    assert (column(whole.rows, "text"), whole.report["cut_pages"]) == (["x" * 20_000] * 2, 0)
+
+
+def test_another_site_needs_only_other_rules(spark):
+    site = corpus.SiteRules("/beschluss/", ["Zins (neu)"], r"/(\d{8})$", [Container("main", "main", "lang", "de")])
+    index = (f"{SITE}/", '<a href="/beschluss/20240102">ZINS (NEU)</a><a href="/beschluss/x">Statement</a>', 2024, "m")
+    pages = frame(spark, "crawled_pages", [index, (f"{SITE}/beschluss/20240102", "Menu<main lang=de>Text</main>")])
+    assert tuples(corpus.follow_links(pages, site=site).select("stmt_date", "text", "problem")) == [(day(2), "Text", None)]
 
 
 def test_ingestion_accounts_for_every_link_and_reuses_its_store(spark, tmp_path):
@@ -113,7 +131,7 @@ def test_ingestion_accounts_for_every_link_and_reuses_its_store(spark, tmp_path)
     first = jobs.ingest_corpus(spark, data_dir, output_dir)
     assert tuples(first.rows.drop("url")) == [("m", None, 2020, ""), *[("m", date(2019, 12, 31), 2020, "Held.")] * 2]
     problems = dict.fromkeys(["impossible_date", "page_failed", "dead_link", "index_failed"], 1)
-    assert first.report == {"statements": 3, "problems": problems}
+    assert first.report == {"statements": 3, "cut_pages": 0, "problems": problems}
     assert tuples(jobs.ingest_corpus(spark, str(tmp_path / "gone"), output_dir).rows) == tuples(first.rows)
     assert jobs.ingest_corpus(spark, data_dir, output_dir, 2021, 2022).rows.count() == 0
 
@@ -135,7 +153,7 @@ def test_the_whole_study_is_the_top_of_the_screen_of_its_corpus(spark, tmp_path)
                * EXCLUDE (market)
         FROM ({sql_definition("correlation_screen")}) QUALIFY place <= 15"""
     assert_same_table(study.rows.toArrow(), run_sql(connect(data_dir), top))
-    assert study.report == {"statements": 55, "problems": {}, "with_market_data": 55}
+    assert study.report == {"statements": 55, "cut_pages": 0, "problems": {}, "with_market_data": 55}
 
 
 def test_the_tone_classifier_learns_and_scores_statements(spark, tmp_path):
@@ -167,8 +185,59 @@ def test_chunks_that_a_model_fails_on_are_skipped(spark):
         return lambda texts: [scores[text.split()[0]] for text in texts]
 
     texts = statements(spark, "up " * 400 + "unknown " * 400 + "down " * 30, "unknown " * 30, "void " * 30).coalesce(1)
-    assert tuples(signals.tone_scores(texts, PretrainedToneModel(load))) == [
-        (0, 3, 0.4, 0.4, 0.2, "Hawkish"),
-        (1, 1, None, None, None, None),
-        (2, 1, None, None, None, None),
+    assert tuples(signals.tone_scores(signals.clean_statements(texts), PretrainedToneModel(load))) == [
+        (0, 3, 0.4, 0.4, 0.2, 1, "Hawkish"),
+        (1, 1, None, None, None, 1, None),
+        (2, 1, None, None, None, 1, None),
+    ]
+
+
+def test_failed_chunks_are_reported_and_a_model_that_scores_nothing_fails_the_job(spark, tmp_path, monkeypatch):
+    def score(*texts):
+        data_dir = land(tmp_path, "statements", [{"doc_id": n, "text": text} for n, text in enumerate(texts)])
+        return jobs.score_tones(spark, data_dir, str(tmp_path / "out")).report
+
+    model = PretrainedToneModel(lambda: lambda texts: [{"up": [1, 0, 0]}[text[:2]] for text in texts])
+    monkeypatch.setattr(jobs, "tone_model", lambda *_: model)
+    with pytest.raises(RuntimeError, match="none of 2 chunks"):
+        score("no " * 500)
+    assert not (tmp_path / "out").exists()
+    assert {"chunks": 3, "failed_chunks": 2}.items() <= score("no " * 500, "up " * 30).items()
+    assert score(None)["chunks"] == 0
+
+
+def test_drivers_are_ranked_by_the_size_of_their_contribution(spark):
+    text = "Boom! Nothing here. We ate and ate? BOOM. A boom, we ate"
+    scored = signals.with_keyword_signals(signals.clean_statements(statements(spark, text, None, "Quiet.")), KEYWORDS)
+    assert tuples(signals.signal_drivers(scored, KEYWORDS)) == [
+        (0, 1, "Boom!", 1, 0, 100 / 12, 2, "Neutral"),
+        (0, 3, "We ate and ate?", 0, 2, -200 / 12, 1, "Neutral"),
+        (0, 4, "BOOM.", 1, 0, 100 / 12, 3, "Neutral"),
+        (0, 5, "A boom, we ate", 1, 1, 0.0, 4, "Neutral"),
     ]
+
+
+def test_a_scorecard_without_tone_under_the_callers_own_rules(spark, tmp_path):
+    rows = [(1, "m", day(9), 2024, "u", "DRAFT A good boom."), (2, None, day(3), None, "u", None)]
+    rules = TextRules(boilerplate=["draft"], mentions={"mentions_boom": ["bo+m"]})
+    lexicon = frame(spark, "word_valence", [("good", 1.0)])
+    folders = land(tmp_path, "statements", rows), str(tmp_path / "out")
+    scorecard = jobs.build_scorecard(spark, *folders, tone=False, rules=rules, keywords=KEYWORDS, lexicon=lexicon)
+    assert [row[5:] for row in tuples(scorecard.rows)] == [
+        ("A good boom.", 3, 1, 0, 0, 33.3333, 0, 33.3333, 1, "Hawkish", 1, 0.25, 0, 0.25, 0.25, 1, 0),
+        ("", *[0] * 8, "Neutral", 1, *[0] * 6),
+    ]
+    assert (column(scorecard.head(1), "doc_id"), column(scorecard.tail(1), "doc_id")) == ([2], [1])
+
+
+def test_the_screen_of_a_stored_scorecard_without_tone_tests_five_signals(spark, tmp_path):
+    data_dir, output_dir = awkward.land_all(tmp_path / "in"), str(tmp_path / "out")
+    jobs.build_scorecard(spark, data_dir, output_dir, tone=False)
+    screen = jobs.screen_signals(spark, data_dir, output_dir)
+    placed = f"""
+        SELECT *, (row_number() OVER (PARTITION BY market ORDER BY abs(pearson_r) DESC, ticker, signal, horizon))::INT
+            AS place
+        FROM ({sql_definition("correlation_screen")})"""
+    assert_same_table(screen.rows.toArrow(), run_sql(connect(data_dir), placed))
+    covered = f"SELECT DISTINCT doc_id FROM ({sql_definition('event_window_returns')})"
+    assert screen.report["with_market_data"] == len(run_sql(connect(data_dir), covered))

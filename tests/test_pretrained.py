@@ -5,10 +5,11 @@ import re
 import numpy as np
 import pytest
 
-from _checks.policy.stand_in_model import pretrained_tone_inference, token_logits, write_model
 from ledgerloom.operators.tone import PROBABILITIES, TONES, PretrainedToneModel
+from ledgerloom.plans.policy.jobs import score_tones
 from ledgerloom.sources.onnx_models import text_classifier_loader
 from tests.building import frame, land, tuples
+from tests.onnx_stand_in import token_logits, write_model
 
 VALENCES = {"good": 2.0, "bad": -3.0}
 
@@ -30,10 +31,16 @@ def test_texts_longer_than_the_model_allows_are_scored_whole(spark, tmp_path):
 
 
 def test_statements_get_the_mean_of_their_chunks(spark, tmp_path):
-    land(tmp_path, "word_valence", VALENCES.items())
+    write_model(spark, f"{tmp_path}/model", VALENCES)
     texts = ["good " * 5 + "x " * 395 + "bad " * 20, "short", None]
     data_dir = land(tmp_path, "statements", [{"doc_id": n, "text": text} for n, text in enumerate(texts)])
-    scored, *unscored = tuples(pretrained_tone_inference(spark, data_dir))
+    scored, *unscored = tuples(score_tones(spark, data_dir, f"{tmp_path}/out", f"{tmp_path}/model").rows)
     expected = np.mean([by_hand("good " * 5 + "x " * 395, 512), by_hand("bad " * 20, 512)], axis=0)
-    assert scored[2:5] == pytest.approx(expected, abs=1e-4) and (scored[1], scored[5]) == (2, "Dovish")
-    assert unscored == [(1, 0, None, None, None, None), (2, 0, None, None, None, None)]
+    assert scored[2:5] == pytest.approx(expected, abs=1e-4) and (scored[1], *scored[5:]) == (2, 0, "Dovish")
+    assert unscored == [(1, 0, None, None, None, 0, None), (2, 0, None, None, None, 0, None)]
+
+
+def test_a_model_too_large_to_broadcast_is_refused(spark, tmp_path):
+    write_model(spark, str(tmp_path), VALENCES)
+    with pytest.raises(ValueError, match="at most 100"):
+        text_classifier_loader(spark, str(tmp_path), TONES, max_bytes=100)
