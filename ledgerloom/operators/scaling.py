@@ -23,10 +23,12 @@ class Scaler:
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str]) -> "Scaler":
         values = rows.select(F.posexplode(as_doubles(features)).alias("position", "value"))
-        moments = values.groupBy("position").agg(F.avg("value"), F.stddev_pop("value")).collect()
+        moments = values.groupBy("position").agg(F.avg("value"), F.stddev_pop("value"), F.min("value"), F.max("value"))
         means, deviations = [None] * len(features), [None] * len(features)
-        for position, mean, deviation in moments:
-            means[position], deviations[position] = mean, deviation
+        for position, mean, deviation, lowest, highest in moments.collect():
+            # Equal values leave rounding noise in both moments, and dividing by it would blow up later values.
+            is_constant = lowest is not None and lowest == highest
+            means[position], deviations[position] = (lowest, 0.0) if is_constant else (mean, deviation)
         return cls(list(features), means, deviations)
 
     def scaled(self) -> Column:

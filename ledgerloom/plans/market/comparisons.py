@@ -10,7 +10,7 @@ from math import sqrt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.statistics import excess_kurtosis, pearson, quartiles
+from ledgerloom.functions.statistics import excess_kurtosis, least_squares, pearson, quartiles
 from ledgerloom.operators.correlation import series_correlations
 from ledgerloom.operators.panel import aligned_histories
 from ledgerloom.operators.quantiles import histogram
@@ -126,9 +126,7 @@ def beta_by_phase(bars: DataFrame, assets: DataFrame) -> DataFrame:
         assets,
     )
     return paired.groupBy("ticker", "benchmark_ticker", "cycle_phase").agg(
-        F.count("*").alias("n"),
-        F.regr_slope("daily_return", "benchmark_return").alias("beta"),
-        F.regr_intercept("daily_return", "benchmark_return").alias("alpha"),
+        F.count("*").alias("n"), *least_squares("benchmark_return", "daily_return", "beta", "alpha")
     )
 
 
