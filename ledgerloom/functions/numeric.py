@@ -68,6 +68,11 @@ def sum_or_zero(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
+def wide_sum(column: str, times: str = "1") -> Column:
+    """Aggregate: the exact sum of whole numbers, as a decimal that 64-bit values cannot overflow; 0 without any."""
+    return F.expr(f"coalesce(sum(cast(`{column}` AS decimal(38, 0)) * {times}), 0)")
+
+
 def money_sum(column: str) -> Column:
     """Aggregate: the sum rounded to cents; 0 without values.
 

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.numeric import money_sum, sum_or_zero
+from ledgerloom.functions.numeric import money_sum, sum_or_zero, wide_sum
 from ledgerloom.operators.itemsets import frequent_itemsets
 from ledgerloom.operators.monthly import monthly_trend, resample_monthly
 from ledgerloom.operators.ordered import with_rank
@@ -20,11 +20,14 @@ LOCATIONS = ["In-store", "Takeaway"]
 
 
 def item_ranking(sales: DataFrame) -> DataFrame:
-    """Every item's quantity and revenue, and its rank by each. ``sales`` may be a tally."""
-    summed = sales.withColumns({name: F.expr(f"{name} * {copies(sales)}") for name in ("quantity", "total")})
-    totals = summed.groupBy("item").agg(sum_or_zero("quantity").alias("quantity"), money_sum("total").alias("revenue"))
+    """Every item's quantity and revenue, and its rank by each. ``sales`` may be a tally.
+
+    A quantity beyond 64 bits, which only dirty rows can imply, is ranked by its true size and shown as null.
+    """
+    items = sales.withColumn("total", F.expr(f"total * {copies(sales)}")).groupBy("item")
+    totals = items.agg(wide_sum("quantity", copies(sales)).alias("quantity"), money_sum("total").alias("revenue"))
     by_quantity = with_rank(checkpoint(totals).dropna(subset=["item"]), "quantity", "quantity_rank")
-    return with_rank(by_quantity, "revenue", "revenue_rank")
+    return with_rank(by_quantity, "revenue", "revenue_rank").withColumn("quantity", F.col("quantity").try_cast("long"))
 
 
 def revenue_trend(sales: DataFrame, date: str = "txn_date") -> DataFrame:
@@ -55,7 +58,9 @@ def dashboard(sales: DataFrame, top_items: int = 5) -> DataFrame:
     )
     subtotals = checkpoint(
         keyed.groupingSets([[name] for name in dimensions], *dimensions).agg(
-            sum_or_zero("quantity").alias("quantity"), sum_or_zero("total").alias("revenue"), F.count("*").alias("n")
+            sum_or_zero(F.col("quantity").cast("double")).alias("quantity"),
+            sum_or_zero("total").alias("revenue"),
+            F.count("*").alias("n"),
         )
     )
     best_sellers = subtotals.dropna(subset=["item"]).orderBy(F.desc("quantity"), "item").limit(top_items)

@@ -2,10 +2,10 @@ from pathlib import Path
 
 import pytest
 
-from ledgerloom.plans.sales import jobs
+from ledgerloom.plans.sales import jobs, queries
 from ledgerloom.plans.sales.export import estimate_distinct_counts, parse_export
 from ledgerloom.plans.sales.repair import repair_sales
-from tests.building import column, frame, tuples
+from tests.building import column, frame, land, tuples
 
 HEADER = "Transaction ID,Item,Quantity,Price Per Unit,Total Spent,Payment Method,Location,Transaction Date,Card\n"
 
@@ -70,3 +70,10 @@ def test_distinct_estimates_are_close_and_ignore_repeats(spark):
     assert [row[:2] for row in once] == [("Tea", 40_000), (None, 20_000)]
     assert [row[2:] for row in once] == [pytest.approx((40_000, 901), 0.05), pytest.approx((20_000, 0), 0.05)]
     assert [row[2:] for row in twice] == [row[2:] for row in once]
+
+
+def test_implied_quantities_beyond_64_bits_abort_no_report(spark, tmp_path):
+    dirty = ("TXN_1", "Dust", None, "0.0001", "900000000000000")
+    data_dir = land(tmp_path, "cafe_transactions", [dirty, dirty, ("TXN_2", "Tea", "2", "1.5", "3")])
+    assert tuples(queries.sales_by_item(spark, data_dir)) == [("Dust", None, 1.8e15, 1, 1), ("Tea", 2, 3.0, 2, 2)]
+    assert tuples(queries.sales_dashboard(spark, data_dir)) == [("top_items", "Dust", 1.8e19), ("top_items", "Tea", 2.0)]
