@@ -4,19 +4,20 @@ An average starts at the series' first value and then moves ``2 / (span + 1)`` o
 rule is recursive, but it has a closed form: the average trails the series by all past changes, each faded by a
 constant factor per row. Scaling every change up by its position turns this into a running sum.
 
-To keep the scale from overflowing, the sum restarts in blocks, and each block takes over the trail at the end
-of the one before. A block is so long that anything older has faded to less than ``FADED`` of its size, far
-below what a double can resolve. Series have non-null values and one row per ``key`` and ``date``.
+To keep the scale from overflowing, the sum restarts in blocks, and a row adds the sums of all earlier blocks of its
+series, each faded by its age. Series have non-null values and one row per ``key`` and ``date``.
 """
 
+from collections.abc import Callable
 from math import ceil, log
 
-from pyspark.sql import Window
+from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.rolling import Steps, side_by_side
 
-FADED = 1e-30
+# A block is at least as long as its scale takes to grow by this factor, and less than four times as long.
+BLOCK_SCALE = 1e30
 MACD_COLUMNS = ["macd", "macd_signal", "macd_histogram"]
 
 
@@ -27,20 +28,27 @@ def exponential_mean(column: str, key: str, date: str, span: int, name: str) ->
 
 def convergence_divergence(column: str, key: str, date: str, fast: int, slow: int, signal: int) -> Steps:
     """The fast average less the slow one, the exponential average of that spread, and their difference."""
+    lines = lines_from_trails(lambda span: f"`_{column}_trail_{span}`", fast, slow, signal)
+    return [*side_by_side(*(_trail(column, key, date, span) for span in (fast, slow, signal))), lines]
+
+
+def lines_from_trails(trail: Callable[[int], str], fast: int, slow: int, signal: int) -> dict[str, Column]:
+    """The ``MACD_COLUMNS``, given SQL for how far the average of each span lies below the series."""
     if signal in (fast, slow):
         raise ValueError("the signal span must differ from the fast and the slow span")
 
-    def trail(span: int) -> str:
-        return f"`_{column}_trail_{span}`"
-
     def averaged_trail(span: int) -> str:
         """Fading twice is a geometric series, whose sum is a difference of the two plain trails."""
         weight = (1 - _fade(signal)) * _fade(span) / (_fade(span) - _fade(signal))
         return f"{weight}D * ({trail(span)} - {trail(signal)})"
 
     spread, trigger = f"{trail(slow)} - {trail(fast)}", f"{averaged_trail(slow)} - {averaged_trail(fast)}"
-    lines = dict(zip(MACD_COLUMNS, map(F.expr, [spread, trigger, f"({spread}) - ({trigger})"])))
-    return [*side_by_side(*(_trail(column, key, date, span) for span in (fast, slow, signal))), lines]
+    return dict(zip(MACD_COLUMNS, map(F.expr, [spread, trigger, f"({spread}) - ({trigger})"])))
+
+
+def next_trail(trail: str, change: str, span: int) -> str:
+    """SQL for an average's trail after one more ``change`` of the series."""
+    return f"({trail} + {change}) * {_fade(span)}D"
 
 
 def _fade(span: int) -> float:
@@ -53,14 +61,15 @@ def _trail(column: str, key: str, date: str, span: int) -> Steps:
     """How far the average lies below the series."""
     fade = _fade(span)
     # Rounding up to a power of four lets similar spans share their blocks, and so one sort.
-    block = 4 ** ceil(log(log(FADED, fade), 4))
+    block = 4 ** ceil(log(log(1 / BLOCK_SCALE, fade), 4))
     position, before, own = f"_{column}_position", f"_{column}_before", f"_{column}_own_{span}"
     age = f"((`{position}` - 1) % {block} + 1)"
 
     timeline = Window.partitionBy(key).orderBy(date)
     in_block = f"PARTITION BY `{key}`, `_{column}_block_{block}` ORDER BY `{date}` ROWS UNBOUNDED PRECEDING"
     earlier = f"PARTITION BY `{key}` ORDER BY `{date}` ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    handed_on = f"last(if({age} = {block}, `{own}`, NULL), true) OVER ({earlier}) * {fade**block}D"
+    block_sums = f"_{column}_block_sums_{span}"
+    handed_on = f"aggregate(`{block_sums}`, 0D, (carried, total) -> (carried + total) * {fade**block}D)"
     return [
         {
             position: F.row_number().over(timeline),
@@ -68,5 +77,6 @@ def _trail(column: str, key: str, date: str, span: int) -> Steps:
             f"_{column}_block_{block}": F.ceil(F.row_number().over(timeline) / block),
         },
         {own: F.expr(f"sum(coalesce(`{column}` - `{before}`, 0) * pow({fade}D, 1 - {age})) OVER ({in_block})")},
-        {f"_{column}_trail_{span}": F.expr(f"(`{own}` + coalesce({handed_on}, 0)) * pow({fade}D, {age})")},
+        {block_sums: F.expr(f"collect_list(if({age} = {block}, `{own}`, NULL)) OVER ({earlier})")},
+        {f"_{column}_trail_{span}": F.expr(f"(`{own}` + {handed_on}) * pow({fade}D, {age})")},
     ]

@@ -10,6 +10,7 @@ from ledgerloom.sources.tables import read_table, task_count
 
 BAR_KEY = ["ticker", "bar_date"]
 BAR_VALUES = ["open", "high", "low", "close", "volume"]
+IS_TRADED = "{close} > 0 AND {close} < double('Infinity')"
 
 
 def current_bars(deliveries: DataFrame) -> DataFrame:
@@ -33,7 +34,7 @@ def merge_deliveries(deliveries: DataFrame) -> DataFrame:
 
 def traded(bars: DataFrame) -> DataFrame:
     """The bars with a finite, positive close. Only these enter indicators and returns."""
-    return bars.where("close > 0 AND close < double('Infinity')")
+    return bars.where(IS_TRADED.format(close="close"))
 
 
 def between(bars: DataFrame, start: date, end: date) -> DataFrame:

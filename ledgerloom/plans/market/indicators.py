@@ -20,6 +20,9 @@ from ledgerloom.operators.smoothing import MACD_COLUMNS, convergence_divergence,
 
 BAND_COLUMNS = ["bb_upper", "bb_mid", "bb_lower", "bb_width", "bb_pct"]
 VOLUME_COLUMNS = ["obv", "vol_sma20", "vol_ratio"]
+EMA_SPAN = 21
+MACD_FAST, MACD_SLOW, MACD_SIGNAL = 12, 26, 9
+LONGEST_FRAME = 200
 
 
 def timeline() -> WindowSpec:
@@ -47,12 +50,12 @@ def sma(size: int) -> Steps:
     return rolling_mean("close", timeline(), size, f"sma_{size}")
 
 
-def ema(span: int = 21) -> Steps:
+def ema(span: int = EMA_SPAN) -> Steps:
     """``ema_<span>``: the exponential average of the close."""
     return exponential_mean("close", "ticker", "bar_date", span, f"ema_{span}")
 
 
-def macd(fast: int = 12, slow: int = 26, signal: int = 9) -> Steps:
+def macd(fast: int = MACD_FAST, slow: int = MACD_SLOW, signal: int = MACD_SIGNAL) -> Steps:
     """The three convergence-divergence lines of the close."""
     return convergence_divergence("close", "ticker", "bar_date", fast, slow, signal)
 
@@ -157,6 +160,6 @@ def latest_indicators(bars: DataFrame) -> DataFrame:
     ]
     has_volume = "volume" in bars.columns
     running = with_steps(bars, history, ema(), macd(), drawdown(), on_balance_volume() if has_volume else [])
-    covered = running.where("position > n_bars - 200")
+    covered = running.where(f"position > n_bars - {LONGEST_FRAME}")
     framed = with_steps(covered, cycle_phase(), bands(), daily_return(), volume_ratio() if has_volume else [])
     return framed.where("position = n_bars").drop("position")

@@ -7,11 +7,21 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators.cleaning import nan_to_null
 from ledgerloom.operators.merging import upsert
-from ledgerloom.plans.market.bars import BAR_KEY, BAR_VALUES, between, by_ticker, current_bars, merge_deliveries, traded
+from ledgerloom.plans.market.bars import (
+    BAR_KEY,
+    BAR_VALUES,
+    between,
+    by_ticker,
+    current_bars,
+    merge_deliveries,
+    read_series,
+    traded,
+)
+from ledgerloom.plans.market.portfolio import phase_portfolios
 from ledgerloom.plans.market.studies import returns_by_phase
 from ledgerloom.plans.results import JobResult, finished
 from ledgerloom.sources.batches import cut_by_arrival
-from ledgerloom.sources.store import StoredTable
+from ledgerloom.sources.store import StoredTable, by_months
 from ledgerloom.sources.tables import read_table
 from ledgerloom.sources.workspace import checkpoint
 
@@ -19,15 +29,13 @@ from ledgerloom.sources.workspace import checkpoint
 STUDY_START = date(2018, 1, 1)
 STUDY_END = date(2024, 12, 31)
 
-
-def ticker_buckets(spark: SparkSession) -> str:
-    """A table layout with one part per core, in which all rows of a ticker share a part."""
-    return f"pmod(xxhash64(ticker), {spark.sparkContext.defaultParallelism})"
+# All bars of a ticker share a part. A large part is split into files by ranges of tickers, so few parts are enough.
+TICKER_PARTS = "pmod(xxhash64(ticker), 8)"
 
 
 def _history(spark: SparkSession, output_dir: str, start: date, end: date) -> StoredTable:
     """Each period has a table of its own, so bars stored for one period never answer for another."""
-    return StoredTable(spark, f"{output_dir}/bars/{start}_{end}", part=ticker_buckets(spark), sort_by=BAR_KEY)
+    return StoredTable(spark, f"{output_dir}/bars/{start}_{end}", part=TICKER_PARTS, sort_by=BAR_KEY)
 
 
 def ingest_bars(
@@ -70,9 +78,16 @@ def study_phases(
     return finished("study phases", study.read(), **ingested.report)
 
 
-def price_history(spark: SparkSession, output_dir: str, months_per_part: int = 12) -> StoredTable:
+def backtest_phases(spark: SparkSession, data_dir: str, output_dir: str) -> JobResult:
+    """Store the daily course of a portfolio per benchmark that is allocated by the benchmark's cycle phase."""
+    portfolios = StoredTable(spark, f"{output_dir}/phase_portfolios")
+    portfolios.replace(phase_portfolios(read_series(spark, data_dir), read_table(spark, data_dir, "assets")))
+    return finished("backtest phases", portfolios.read(), BAR_KEY, table=portfolios.path)
+
+
+def price_history(spark: SparkSession, output_dir: str, months_per_part: int = 1) -> StoredTable:
     """The table that ``upsert_bars`` keeps current. Most deliveries touch only its newest part."""
-    part = f"(year(bar_date) * 12 + month(bar_date) - 1) div {months_per_part}"
+    part = by_months("bar_date", months_per_part)
     return StoredTable(spark, f"{output_dir}/price_history", part=part, sort_by=BAR_KEY)
 
 
@@ -82,7 +97,7 @@ def merge_bars(history: StoredTable, deliveries: DataFrame) -> None:
 
 
 def upsert_bars(
-    spark: SparkSession, data_dir: str, output_dir: str, n_batches: int = 1, months_per_part: int = 12
+    spark: SparkSession, data_dir: str, output_dir: str, n_batches: int = 1, months_per_part: int = 1
 ) -> JobResult:
     """Merge newly landed deliveries into the stored price history.
 

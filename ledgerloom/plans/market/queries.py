@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.operators.rolling import runs, with_steps
 from ledgerloom.operators.summaries import box_statistics
-from ledgerloom.plans.market import comparisons, indicators, jobs, studies
+from ledgerloom.plans.market import comparisons, indicators, jobs, portfolio, studies
 from ledgerloom.plans.market.bars import BAR_KEY, BAR_VALUES, read_series
 from ledgerloom.sources.tables import read_table
 from ledgerloom.sources.workspace import new_folder
@@ -88,6 +88,11 @@ def phase_risk_adjusted_returns(spark: SparkSession, data_dir: str) -> DataFrame
     return studies.risk_adjusted_by_phase(read_series(spark, data_dir))
 
 
+def phase_portfolio_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily weights, returns and value of a portfolio allocated by its benchmark's phase, beside holding that."""
+    return portfolio.phase_portfolios(read_series(spark, data_dir), _assets(spark, data_dir))
+
+
 def monthly_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's summed daily returns as a year-by-month calendar."""
     return studies.return_calendar(read_series(spark, data_dir))

@@ -22,6 +22,11 @@ WHOLE = "all"
 MAX_FOLDERS_PER_PART = 32
 
 
+def by_months(date: str, months_per_part: int = 1) -> str:
+    """A ``part`` for a table whose batches mostly bring recent dates."""
+    return f"(year(`{date}`) * 12 + month(`{date}`) - 1) div {months_per_part}"
+
+
 def _commit_file(version: int) -> str:
     return f"{version:010d}.json"
 

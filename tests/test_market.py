@@ -6,6 +6,7 @@ import pytest
 
 from ledgerloom.operators.rolling import with_steps
 from ledgerloom.plans.market import comparisons, indicators, jobs
+from ledgerloom.plans.market.portfolio import phase_portfolios
 from tests.building import column, day, delivery, frame, land, tuples
 
 
@@ -135,3 +136,30 @@ def test_upserts_keep_the_newest_delivery_whatever_the_order(spark, tmp_path):
     assert column(history.read(), "close", "bar_date") == [9.0, None, 2.0, 3.0]
     withdrawn = history.read().where("close IS NULL").first()
     assert (withdrawn.first_fetched_at.day, withdrawn.fetched_at.day) == (2, 7)
+
+
+def test_the_upsert_of_one_day_rewrites_one_month(spark, tmp_path):
+    history = jobs.price_history(spark, str(tmp_path))
+    jobs.merge_bars(history, frame(spark, "price_bars", [delivery("A", n, 1.0) for n in range(1, 100)]))
+    before = set(history.read().inputFiles())
+    jobs.merge_bars(history, frame(spark, "price_bars", [delivery("A", 100, 2.0)]))
+    rewritten = spark.read.parquet(*(set(history.read().inputFiles()) - before))
+    assert column(rewritten, "bar_date", "bar_date") == [day(n) for n in range(92, 101)]
+
+
+def test_an_exponential_average_forgets_no_block(spark):
+    closes = pd.Series([1e200] + [1.0] * 300)
+    found = column(with_steps(bars(spark, closes), indicators.ema(2)), "ema_2", "bar_date")
+    np.testing.assert_allclose(found, closes.ewm(span=2, adjust=False).mean(), rtol=1e-11)
+
+
+def test_a_portfolio_earns_by_the_weights_of_the_bar_before(spark):
+    lead = [delivery("LEAD", 2 * n, close) for n, close in enumerate([*range(114, 99, -1), 200, 100])]
+    others = [delivery("A", 1, 10.0), delivery("A", 29, 11.0), delivery("B", 30, 4.0), delivery("B", 31, 6.0)]
+    assets = frame(spark, "assets", [(ticker, ticker, "m", None, "LEAD") for ticker in ("LEAD", "A", "B", "UNTRADED")])
+    course = phase_portfolios(frame(spark, "price_bars", lead + others), assets, {"Markdown": (0.5, 0.2)})
+    rows = [row[2:] for row in sorted(course.collect())]
+    assert len(rows) == 17 and rows[0] == ("Transition", 0, 0, 0, 0, 0, 100, 100)
+    assert rows[14] == pytest.approx(("Markdown", 0.5, 0.2, -100 / 101, 0, 0, 100, 1e4 / 114))
+    assert rows[15] == pytest.approx(("Transition", 0.5, 0.2, 100, 10, 52, 152, 2e4 / 114))
+    assert rows[16] == pytest.approx(("Accumulation", 0.5, 0.2, -50, 25, -20, 121.6, 1e4 / 114))
