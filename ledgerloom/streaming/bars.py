@@ -1,18 +1,22 @@
 """Keep each ticker's current indicators up to date from a stream of deliveries.
 
-A late, restated or withdrawn bar can lie anywhere in the past, and it changes every exponential average and
-running total after it. No fixed-size state could absorb that, so deliveries are kept in a table, and the tickers
-that a batch touches are worked out again by the same code as in batch.
+A ticker's state has a fixed size. Its deliveries of the last ``OPEN_DAYS`` are kept as they are, so that new, late,
+restated and withdrawn bars among them can simply be merged in. Older bars are *settled*: folded into running values
+and the closes that the longest sliding frame needs. Only a delivery for a settled day makes its ticker start over
+from the recorded history.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerloom.operators.cleaning import latest_versions
-from ledgerloom.plans.market.bars import BAR_KEY, by_ticker, current_bars, traded
-from ledgerloom.plans.market.indicators import latest_indicators
-from ledgerloom.plans.market.jobs import ticker_buckets
-from ledgerloom.sources.store import StoredTable
+from ledgerloom.operators.cleaning import latest_versions, nan_to_null
+from ledgerloom.operators.joins import keep_listed
+from ledgerloom.operators.rolling import with_steps
+from ledgerloom.operators.smoothing import lines_from_trails, next_trail
+from ledgerloom.plans.market import indicators
+from ledgerloom.plans.market.bars import BAR_KEY, IS_TRADED
+from ledgerloom.sources.store import StoredTable, by_months
 from ledgerloom.sources.workspace import checkpoint
 from ledgerloom.streaming.arrivals import Arrivals
 
@@ -20,6 +24,22 @@ COLUMNS = [
     *["ticker", "bar_date", "n_bars", "close"],
     *["sma_50", "sma_200", "ema_21", "rsi", "macd", "macd_signal", "bb_pct", "obv", "drawdown", "cycle_phase"],
 ]
+OPEN_DAYS = 60
+DELIVERY = ["bar_date", "close", "volume", "fetched_at"]
+MACD_SPANS = (indicators.MACD_FAST, indicators.MACD_SLOW, indicators.MACD_SIGNAL)
+
+# Each running value before the first bar, and after a ``bar`` that follows the values ``so_far``.
+RUNNING = {
+    "n_bars": ("0L", "so_far.n_bars + 1"),
+    "last_date": ("date(NULL)", "bar.bar_date"),
+    "last_close": ("double(NULL)", "bar.close"),
+    "last_volume": ("double(NULL)", "bar.volume"),
+    "peak": ("double(NULL)", "greatest(so_far.peak, bar.close)"),
+    "balance": ("0D", "so_far.balance + coalesce(nullif(signum(bar.close - so_far.last_close), 0) * bar.volume, 0)"),
+} | {
+    f"trail_{span}": ("0D", next_trail(f"so_far.trail_{span}", "coalesce(bar.close - so_far.last_close, 0)", span))
+    for span in (indicators.EMA_SPAN, *MACD_SPANS)
+}
 
 
 def indicator_snapshots(spark: SparkSession, output_dir: str) -> StoredTable:
@@ -27,24 +47,72 @@ def indicator_snapshots(spark: SparkSession, output_dir: str) -> StoredTable:
     return StoredTable(spark, f"{output_dir}/indicator_snapshots")
 
 
+def _advanced(condition: str) -> dict[str, Column]:
+    """``running`` and ``closes`` after the traded bars among the ``open`` deliveries that meet a condition."""
+    bars = f"filter(open, bar -> {condition} AND {IS_TRADED.format(close='bar.close')})"
+    start, step = (", ".join(f"{values[side]} AS {name}" for name, values in RUNNING.items()) for side in (0, 1))
+    return {
+        "running": F.expr(f"aggregate({bars}, coalesce(running, struct({start})), (so_far, bar) -> struct({step}))"),
+        # Newest first.
+        "closes": F.expr(f"slice(reverse({bars}.close) || coalesce(closes, array()), 1, {indicators.LONGEST_FRAME})"),
+    }
+
+
+def _next_states(deliveries: DataFrame, states: DataFrame) -> DataFrame:
+    """Merge deliveries for open days into their tickers' states, or start new ones, and settle what has aged."""
+    merged = latest_versions(deliveries.unionByName(states.select("ticker", F.inline("open"))), BAR_KEY, "fetched_at")
+    opened = merged.groupBy("ticker").agg(
+        F.sort_array(F.collect_list(F.struct(*DELIVERY))).alias("open"),
+        F.date_sub(F.max("bar_date"), OPEN_DAYS).alias("settled_until"),
+    )
+    still_open = F.expr("filter(open, bar -> bar.bar_date > settled_until)")
+    carried = opened.join(states.select("ticker", "running", "closes"), "ticker", "left")
+    return carried.withColumns(_advanced("bar.bar_date <= settled_until") | {"open": still_open})
+
+
+def _snapshots(states: DataFrame) -> DataFrame:
+    """The indicators of each ticker's last traded bar, if it has one."""
+    current = states.withColumns(_advanced("true"))
+    current = current.select("ticker", "running", F.posexplode_outer("closes").alias("age", "close"))
+    # Frames count bars, so any dates in the right order serve for the closes before the last.
+    recent = current.withColumn("bar_date", F.date_sub("running.last_date", "age"))
+    last = with_steps(recent, indicators.cycle_phase(), indicators.bands()).where("age = 0").select("*", "running.*")
+    derived = lines_from_trails("trail_{}".format, *MACD_SPANS) | {
+        "ema_21": F.col("close") - F.col(f"trail_{indicators.EMA_SPAN}"),
+        "obv": F.expr("if(last_volume IS NULL, NULL, balance)"),
+        "drawdown": F.expr("(close / peak - 1) * 100"),
+    }
+    return last.withColumns(derived).select(*COLUMNS)
+
+
+def _replace_tickers(table: StoredTable, rows: DataFrame, touched: DataFrame) -> None:
+    table.replace(rows.unionByName(table.read().join(touched, "ticker", "left_anti")) if table.exists() else rows)
+
+
 def absorb_deliveries(batch: DataFrame, output_dir: str) -> None:
     """Record a batch and refresh the tickers it touches; one left without a traded bar loses its row.
 
-    A batch that runs again only repeats deliveries, which count once when they are read.
+    A batch that runs again only repeats deliveries, which count once when they are merged.
     """
     spark = batch.sparkSession
-    arrived = checkpoint(latest_versions(batch.drop("open", "high", "low"), BAR_KEY, "fetched_at"))
-    deliveries = StoredTable(spark, f"{output_dir}/deliveries", part=ticker_buckets(spark), sort_by=BAR_KEY)
-    deliveries.append(arrived)
-
-    touched = arrived.select("ticker").distinct()
-    recorded = deliveries.read_parts_of(arrived)
-    bars = traded(current_bars(recorded.join(touched, "ticker", "left_semi")))
-    fresh = latest_indicators(by_ticker(bars, recorded)).select(*COLUMNS)
-    snapshots = indicator_snapshots(spark, output_dir)
-    if snapshots.exists():
-        fresh = fresh.unionByName(snapshots.read().join(touched, "ticker", "left_anti"))
-    snapshots.replace(fresh)
+    arrived = checkpoint(nan_to_null(latest_versions(batch.select("ticker", *DELIVERY), BAR_KEY, "fetched_at")))
+    history = StoredTable(spark, f"{output_dir}/deliveries", part=by_months("bar_date", 12), sort_by=BAR_KEY)
+    history.append(arrived)
+
+    stored = StoredTable(spark, f"{output_dir}/indicator_states")
+    touched = checkpoint(arrived.groupBy("ticker").agg(F.min("bar_date").alias("first_day")))
+    if stored.exists():
+        states = stored.read().join(touched, "ticker")
+        outdated, states = states.where("first_day <= settled_until"), states.where("first_day > settled_until")
+        if not outdated.isEmpty():
+            arrived = arrived.unionByName(keep_listed(history.read(), outdated, "ticker"))
+    else:
+        no_state = ["ticker", f"array(struct({', '.join(DELIVERY)})) AS open", "NULL AS running", "NULL AS closes"]
+        arrived, states = history.read(), arrived.selectExpr(*no_state).limit(0)
+
+    fresh = checkpoint(_next_states(arrived, states))
+    _replace_tickers(stored, fresh, touched)
+    _replace_tickers(indicator_snapshots(spark, output_dir), _snapshots(fresh), fresh.select("ticker"))
 
 
 def start_indicator_snapshots(spark: SparkSession, arrivals: Arrivals, output_dir: str) -> StreamingQuery:

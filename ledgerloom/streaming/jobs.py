@@ -7,11 +7,13 @@ Each runs until it has caught up or, with ``poll_every``, until it is stopped. S
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerloom.plans.policy.wording import Keywords
+from ledgerloom.plans.policy.corpus import FIRST_YEAR, LAST_YEAR, SiteRules
+from ledgerloom.plans.policy.wording import Keywords, TextRules
 from ledgerloom.plans.results import JobResult, finished
 from ledgerloom.sources.tables import read_table
 from ledgerloom.streaming.arrivals import Arrivals
 from ledgerloom.streaming.bars import indicator_snapshots, start_indicator_snapshots
+from ledgerloom.streaming.corpus import start_corpus_refresh, stored_corpus
 from ledgerloom.streaming.sales import start_daily_revenue, stored_daily_revenue
 from ledgerloom.streaming.statements import start_statement_signals, stored_statement_signals
 
@@ -23,14 +25,35 @@ def follow_statements(
     output_dir: str,
     files_per_batch: int | None = None,
     poll_every: str | None = None,
+    rules: TextRules = TextRules(),
 ) -> JobResult:
     """Score arriving statements with the keywords in ``data_dir`` and append them to a stored table."""
     keywords = Keywords.from_table(read_table(spark, data_dir, "policy_terms"))
     arrivals = Arrivals(landing_dir, files_per_batch, poll_every)
-    progress = _await(start_statement_signals(spark, arrivals, keywords, output_dir))
+    progress = _await(start_statement_signals(spark, arrivals, keywords, output_dir, rules))
     return finished("follow statements", stored_statement_signals(spark, output_dir), **progress)
 
 
+def follow_pages(
+    spark: SparkSession,
+    landing_dir: str,
+    output_dir: str,
+    files_per_batch: int | None = None,
+    poll_every: str | None = None,
+    first_year: int = FIRST_YEAR,
+    last_year: int = LAST_YEAR,
+    site: SiteRules = SiteRules(),
+) -> JobResult:
+    """Keep the stored statements and outstanding links of the years' index pages current as crawled pages arrive.
+
+    Other years or other site rules get a table of their own, which starts from the first landed file.
+    """
+    folder = f"{output_dir}/live_corpus/{first_year}_{last_year}_{site.label()}"
+    arrivals = Arrivals(landing_dir, files_per_batch, poll_every)
+    progress = _await(start_corpus_refresh(spark, arrivals, folder, first_year, last_year, site))
+    return finished("follow pages", stored_corpus(spark, folder), ("stmt_date", "url"), **progress)
+
+
 def follow_bars(
     spark: SparkSession,
     landing_dir: str,
@@ -52,7 +75,7 @@ def follow_sales(
 ) -> JobResult:
     """Keep the stored daily quantity and revenue per item current as till rows arrive."""
     progress = _await(start_daily_revenue(spark, Arrivals(landing_dir, files_per_batch, poll_every), output_dir))
-    return finished("follow sales", stored_daily_revenue(spark, output_dir), **progress)
+    return finished("follow sales", stored_daily_revenue(spark, output_dir).read(), **progress)
 
 
 def _await(stream: StreamingQuery) -> dict:

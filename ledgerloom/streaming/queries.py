@@ -14,6 +14,12 @@ def stream_statement_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.follow_statements(spark, landed.folder, data_dir, output, landed.files_per_batch).rows
 
 
+def stream_corpus_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every linked statement with its whole text, or what it is waiting for, once all pages have arrived."""
+    landed = replay(spark, data_dir, "crawled_pages", new_folder(spark, "landing"))
+    return jobs.follow_pages(spark, landed.folder, new_folder(spark, "stream"), landed.files_per_batch).rows
+
+
 def stream_indicator_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's current indicators and cycle phase once all deliveries have arrived."""
     landed = replay(spark, data_dir, "price_bars", new_folder(spark, "landing"))

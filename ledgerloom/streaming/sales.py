@@ -1,38 +1,27 @@
-"""Keep daily quantity and revenue per item current from a stream of till rows that may be re-sent or late."""
+"""Keep daily quantity and revenue per item current from a stream of till rows that may be re-sent or late.
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+No row is too late, so the rows seen must be remembered for good. They are kept in a table parted by date rather
+than in the stream's state: copies share their date, so a batch looks only at the days that it brings.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerloom.functions.numeric import money_sum, sum_or_zero
-from ledgerloom.operators.cleaning import latest_versions
-from ledgerloom.operators.merging import upsert
+from ledgerloom.functions.numeric import money_sum, wide_sum
 from ledgerloom.plans.sales.export import parse_export
 from ledgerloom.plans.sales.repair import is_named_item
-from ledgerloom.sources.store import StoredTable
-from ledgerloom.sources.workspace import checkpoint, on_cluster
+from ledgerloom.sources.store import StoredTable, by_months
+from ledgerloom.sources.workspace import checkpoint
 from ledgerloom.streaming.arrivals import Arrivals
 
 KEY = ["txn_date", "item"]
 
-# No row is too late, so the rows seen are remembered for good. A cluster keeps them on disk, not in the heap.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
 
+def distinct_sales(raw: DataFrame) -> DataFrame:
+    """Each dated till row once, typed, with a ``digest``, the SHA-256 of all its raw fields.
 
-def daily_revenue(raw: DataFrame) -> DataFrame:
-    """Totals per day and item of raw till rows, each counted once. Works on a batch or a stream.
-
-    A row is recognised by the SHA-256 of all its fields, which is all the state it leaves. Only repairs that
-    need no other row are made, so totals do not depend on what arrived first.
+    Only repairs that need no other row are made, so totals do not depend on what arrived first.
     """
     marked = raw.withColumn("digest", F.unhex(F.sha2(F.to_json(F.struct(*raw.columns)), 256)))
     sales = parse_export(marked).select(
@@ -42,50 +31,47 @@ def daily_revenue(raw: DataFrame) -> DataFrame:
         "quantity",
         F.expr("coalesce(total, quantity * unit_price) AS total"),
     )
-    return (
-        sales.where("txn_date IS NOT NULL")
-        .dropDuplicates(["digest"])
-        .groupBy(*KEY)
-        .agg(
-            F.count("*").alias("n_rows"),
-            sum_or_zero("quantity").alias("quantity"),
-            money_sum("total").alias("revenue"),
-        )
+    return sales.where("txn_date IS NOT NULL").distinct()
+
+
+def daily_revenue(sales: DataFrame) -> DataFrame:
+    """Totals per day and item. A quantity beyond 64 bits is null."""
+    return sales.groupBy(*KEY).agg(
+        F.count("*").alias("n_rows"),
+        wide_sum("quantity").try_cast("long").alias("quantity"),
+        money_sum("total").alias("revenue"),
     )
 
 
-def _totals(spark: SparkSession, output_dir: str) -> StoredTable:
-    return StoredTable(spark, f"{output_dir}/daily_revenue", part="year(txn_date)", sort_by=KEY)
+def _by_date(spark: SparkSession, path: str) -> StoredTable:
+    return StoredTable(spark, path, part=by_months("txn_date"), sort_by=KEY)
 
 
-def stored_daily_revenue(spark: SparkSession, output_dir: str) -> DataFrame:
+def stored_daily_revenue(spark: SparkSession, output_dir: str) -> StoredTable:
     """The totals as of the last finished batch."""
-    return _totals(spark, output_dir).read().drop("batch_id")
+    return _by_date(spark, f"{output_dir}/daily_revenue")
+
+
+def absorb_sales(batch: DataFrame, output_dir: str) -> None:
+    """Record a batch's unseen rows and total its days anew. A batch that runs again changes nothing."""
+    arrived = checkpoint(distinct_sales(batch))
+    days = checkpoint(arrived.select("txn_date").distinct())
+    # The calendar bounds this list, and as a literal it lets the scans skip the other days of a part.
+    on_these_days = f"txn_date IN ({', '.join(f'DATE {str(day)!r}' for (day,) in days.collect()) or 'NULL'})"
+
+    seen = _by_date(batch.sparkSession, f"{output_dir}/till_rows")
+    known = seen.read_parts_of(days).where(on_these_days) if seen.exists() else arrived.limit(0)
+    unseen = checkpoint(arrived.join(known.select("digest"), "digest", "left_anti"))
+    seen.append(unseen)
+
+    totals, stored = daily_revenue(known.unionByName(unseen)), stored_daily_revenue(batch.sparkSession, output_dir)
+    if stored.exists():
+        totals = totals.unionByName(stored.read_parts_of(days).where(f"NOT {on_these_days}"))
+    stored.replace_parts(totals)
 
 
 def start_daily_revenue(spark: SparkSession, arrivals: Arrivals, output_dir: str) -> StreamingQuery:
-    """After each batch, overwrite the totals that it changed. They are whole totals, so a retry does no harm."""
-
-    def publish(changed: DataFrame, batch_id: int) -> None:
-        stamped = checkpoint(changed.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
-        upsert(_totals(changed.sparkSession, output_dir), stamped, lambda rows: latest_versions(rows, KEY, "batch_id"))
-
-    totals = daily_revenue(arrivals.read(spark, "cafe_transactions"))
-    # State is divided once and for all, and adaptive execution cannot make up for an unsuitable default.
-    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    with _settings(spark, partitions | (STATE_SETTINGS if on_cluster(spark) else {})):
-        writer = totals.writeStream.outputMode("update").foreachBatch(publish)
-        return arrivals.start(writer, f"{output_dir}/progress/daily_revenue")
-
-
-@contextmanager
-def _settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Apply those ``defaults`` that the caller has not set. A stream keeps the settings it was started with."""
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+    """Absorb each batch of arriving till rows."""
+    writer = arrivals.read(spark, "cafe_transactions").writeStream
+    writer = writer.foreachBatch(lambda batch, _batch_id: absorb_sales(batch, output_dir))
+    return arrivals.start(writer, f"{output_dir}/progress/daily_revenue")

@@ -45,7 +45,7 @@ def pieces(markup):
     return [piece for text in TAG.split(markup) if (piece := html.unescape(text).strip())]
 
 
-def body_by_counting_divs(page):
+def body_by_counting_divs(page, unknown_layout_length=5000):
     """Enough for the samples, whose divs lie directly in one another or in the body."""
     page = HIDDEN.sub("<br>", page)
     divs = list(re.finditer(r"<(/?)div\b[^>]*>", page, re.IGNORECASE))
@@ -55,7 +55,7 @@ def body_by_counting_divs(page):
             if re.search(opening, div[0]):
                 ends = [later.start() for later, depth in zip(divs[index:], depths[index:]) if depth < depths[index]]
                 return name, " ".join(pieces(page[div.end() : ends[0] if ends else None]))
-    return "page", " ".join(pieces(page))[:5000]
+    return "page", " ".join(pieces(page))[:unknown_layout_length]
 
 
 def links_by_pattern(pages):
@@ -90,6 +90,29 @@ def test_corpus(run, table):
     assert Counter(run("corpus_ingest")) == expected
 
 
+def test_the_streamed_corpus(run, table):
+    pages = dict(zip(table("crawled_pages").url, table("crawled_pages").html))
+    links = sorted(links_by_pattern(table("crawled_pages")), key=lambda link: (link[1], link[0]), reverse=True)
+    first_links, n_links = {url: (market, year) for _, year, market, url, _ in links}, Counter(link[3] for link in links)
+    expected = []
+    for url, first in first_links.items():
+        digits, status = re.search(r"monetary(\d{8})", url), "collected"
+        try:
+            dated = digits and date.fromisoformat(digits[1])
+        except ValueError:
+            dated, status = None, "bad_date"
+        status = "waiting" if url not in pages else "failed" if pages[url] is None else status
+        body = body_by_counting_divs(pages[url], None) if status == "collected" else (None, None)
+        expected.append((url, *first, dated, n_links[url], status, *body))
+    assert sorted(run("stream_corpus_refresh")) == sorted(expected)
+
+
+def test_the_scorecard_repeats_its_three_reports(run):
+    reports = [as_pandas(run(name)) for name in ("statement_signals", "statement_sentiment", "statement_tone_scores")]
+    expected = reports[0].merge(reports[1]).merge(reports[2]).set_index("doc_id").sort_index()
+    pd.testing.assert_frame_equal(as_pandas(run("statement_scorecard")).set_index("doc_id").sort_index(), expected)
+
+
 def test_estimated_distinct_counts(run, table):
     exact = table("cafe_transactions").fillna({"item": "(none)"}).groupby("item")[["txn_id", "customer_id"]].nunique()
     estimates = {"(none)" if row.item is None else row.item: row[2:] for row in run("approx_sales_distinct_counts")}
@@ -134,3 +157,4 @@ def test_the_tone_screen_matches_pandas(run):
         pairs = by_ticker[row.ticker][[row.signal, row.horizon]].dropna()
         expected = len(pairs), pairs.corr().iat[0, 1], pairs.rank().corr().iat[0, 1]
         np.testing.assert_allclose(np.array([row.n, row.pearson_r, row.spearman_r], float), expected, atol=1e-4)
+    assert sorted(row[:-1] for row in run("all_signal_correlation_screen")) == sorted(screen + run("correlation_screen"))

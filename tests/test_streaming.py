@@ -1,12 +1,21 @@
 """Each stream is stopped between batches, made to repeat a batch as after a crash, and resumed."""
 
+from math import sin
 from pathlib import Path
 
-from ledgerloom.plans.policy.wording import CENTRAL_BANK_KEYWORDS
+import pytest
+
+from ledgerloom.plans.market.bars import current_bars, traded
+from ledgerloom.plans.market.indicators import latest_indicators
+from ledgerloom.sources.store import StoredTable
 from ledgerloom.streaming import jobs
 from ledgerloom.streaming.arrivals import Arrivals
+from ledgerloom.streaming.bars import COLUMNS, absorb_deliveries, indicator_snapshots
+from ledgerloom.streaming.sales import absorb_sales, stored_daily_revenue
 from ledgerloom.streaming.statements import start_statement_signals, stored_statement_signals
-from tests.building import column, day, delivery, land, tuples
+from tests.building import KEYWORDS, column, day, delivery, frame, land, tuples
+from tests.comparing import assert_same_table
+from tests.test_policy import index_page, release_page
 
 
 def forget_last_commit(output_dir: Path) -> None:
@@ -32,7 +41,7 @@ def test_statements_are_stored_exactly_once(spark, tmp_path):
 def test_a_polling_stream_takes_up_files_while_it_runs(spark, tmp_path):
     landing = land(tmp_path / "landing", "statements", [{"doc_id": 1}], "first")
     arrivals = Arrivals(landing, poll_every="100 milliseconds")
-    stream = start_statement_signals(spark, arrivals, CENTRAL_BANK_KEYWORDS, str(tmp_path / "out"))
+    stream = start_statement_signals(spark, arrivals, KEYWORDS, str(tmp_path / "out"))
     try:
         stream.processAllAvailable()
         land(tmp_path, "statements", [{"doc_id": 2}], "second")
@@ -70,3 +79,72 @@ def test_resent_sales_count_once_and_late_ones_still_count(spark, tmp_path):
     assert follow("first", tea, tea, (*tea[:7], "UNKNOWN", None)) == [(day(2), "Tea", 1, 2, 3.0)]
     forget_last_commit(tmp_path / "out")
     assert follow("second", tea, lookalike, late) == [(day(-365), None, 1, 0, 4.0), (day(2), "Tea", 2, 4, 6.0)]
+    assert not list((tmp_path / "out").glob("progress/*/state"))
+
+
+@pytest.fixture
+def files_read(monkeypatch):
+    """The files of stored tables that are opened during a test."""
+    files, read = [], StoredTable.read
+
+    def recording(table, parts=None):
+        rows = read(table, parts)
+        files.extend(rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(StoredTable, "read", recording)
+    return files
+
+
+def test_only_a_delivery_for_a_settled_day_reads_the_bar_history(spark, tmp_path, files_read):
+    delivered = []
+
+    def reads_history(*rows):
+        files_read.clear()
+        delivered.extend(rows)
+        absorb_deliveries(frame(spark, "price_bars", rows), str(tmp_path))
+        expected = latest_indicators(traded(current_bars(frame(spark, "price_bars", delivered)))).select(*COLUMNS)
+        assert_same_table(indicator_snapshots(spark, str(tmp_path)).read().toArrow(), expected.toArrow())
+        return any("/deliveries/" in file for file in files_read)
+
+    def days(ticker, numbers):
+        return [delivery(ticker, n, 100 + 30 * sin(n / 40) + n % 7, n % 5 or None) for n in numbers]
+
+    reads_history(*days("A", range(400)), *days("B", range(30)))
+    assert not reads_history(*days("A", [400, 401]), delivery("A", 390, 55.0, late=11), *days("NEW", [401]))
+    assert not reads_history(*days("A", range(402, 700)), *days("B", [699]))
+    assert not reads_history(delivery("B", 699, None, late=1))
+    assert reads_history(delivery("A", 3, 900.0, late=800), *days("NEW", [700]))
+
+
+def test_a_batch_of_sales_opens_and_rewrites_only_its_own_month(spark, tmp_path, files_read):
+    def absorb(*dates):
+        rows = [("TXN_1", "Tea", "2", "1.5", None, None, None, date) for date in dates]
+        absorb_sales(frame(spark, "cafe_transactions", rows), str(tmp_path))
+
+    absorb("2023-05-05", "2024-01-01", "2024-01-02")
+    files_read.clear()
+    absorb("2024-01-02", "2024-01-03")
+    absorb("undated")
+    assert {file.split("/")[-2] for file in files_read} == {f"part={2024 * 12}"}
+    assert column(stored_daily_revenue(spark, str(tmp_path)).read(), "n_rows") == [1, 1, 1, 1]
+
+
+def test_pages_and_their_links_meet_in_any_order(spark, tmp_path):
+    def follow(file, *pages):
+        landing = land(tmp_path / "landing", "crawled_pages", pages, file)
+        rows = jobs.follow_pages(spark, landing, str(tmp_path / "out")).rows.collect()
+        return {row.url.rpartition("monetary")[2]: row[1:] for row in rows}
+
+    long = "x" * 20_000
+    first = follow("first", index_page(2021, "later", "20240101", "20240101"), release_page("-early", long))
+    assert first == {"20240101": ("later", 2021, day(1), 2, "waiting", None, None)}
+    forget_last_commit(tmp_path / "out")
+    indexes = index_page(2020, "m", "20240101", "-early", "20240230", "-failed"), index_page(1999, "old", "-early")
+    releases = map(release_page, ["20240101", "20240230", "-failed", "-unlinked"], ["<div id=article>Held.", "x", None, "x"])
+    assert follow("second", *indexes, *releases) == {
+        "20240101": ("m", 2020, day(1), 3, "collected", "article", "Held."),
+        "-early": ("m", 2020, None, 1, "collected", "page", long),
+        "20240230": ("m", 2020, None, 1, "bad_date", None, None),
+        "-failed": ("m", 2020, None, 1, "failed", None, None),
+    }
