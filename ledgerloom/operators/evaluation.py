@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.numeric import ratio_or_zero
 from ledgerloom.operators.ordered import SlicedOrder, top_per_group
 
+POINTS_PER_BLOCK = 10_000
+
 
 @dataclass(frozen=True)
 class Costs:
@@ -160,16 +162,19 @@ def cost_sweep(scored: DataFrame, costs: Costs, lowest_pct: int = 10, highest_pc
             F.expr("sum(if(reached < threshold_pct, negatives, 0)) AS tn"),
         )
     )
-    tp, fp, fn = F.col("tp"), F.col("fp"), F.col("fn")
-    interventions = (tp + fp) * costs.intervention
-    return swept.withColumns(
-        {
-            "precision": ratio_or_zero(tp, tp + fp),
-            "recall": ratio_or_zero(tp, tp + fn),
-            "total_cost": fn * costs.missed_default + interventions,
-            "net_savings": tp * costs.missed_default - interventions,
-        }
-    )
+    return swept.withColumns(_hit_rates() | _prices(costs))
+
+
+def _hit_rates() -> dict[str, Column]:
+    return {"precision": ratio_or_zero("tp", F.expr("tp + fp")), "recall": ratio_or_zero("tp", F.expr("tp + fn"))}
+
+
+def _prices(costs: Costs) -> dict[str, Column]:
+    interventions = F.expr("tp + fp") * costs.intervention
+    return {
+        "total_cost": F.col("fn") * costs.missed_default + interventions,
+        "net_savings": F.col("tp") * costs.missed_default - interventions,
+    }
 
 
 def best_thresholds(scored: DataFrame, costs: Costs, book_size: int) -> DataFrame:
@@ -186,3 +191,39 @@ def best_thresholds(scored: DataFrame, costs: Costs, book_size: int) -> DataFram
         "net_savings",
         f"net_savings * {book_size} / (tp + fp + fn + tn) AS book_savings",
     )
+
+
+def _curve_points(scored: DataFrame) -> DataFrame:
+    """The confusion counts at each row's score, by its ``point`` from the top. A large tie is written in blocks."""
+    steps = _counts_from_the_top(scored).selectExpr(
+        "model",
+        "score AS threshold",
+        "positives_so_far AS tp",
+        "negatives_so_far AS fp",
+        "positives_overall - tp AS fn",
+        "negatives_overall - fp AS tn",
+        "positives + negatives AS n_tied",
+    )
+    blocks = steps.selectExpr("*", f"explode(sequence(tp + fp - n_tied + 1, tp + fp, {POINTS_PER_BLOCK}L)) AS start")
+    points = f"explode(sequence(start, least(start + {POINTS_PER_BLOCK - 1}, tp + fp))) AS point"
+    return blocks.repartition("model", "start").selectExpr("*", points).drop("n_tied", "start")
+
+
+def diagnostics(scored: DataFrame, costs: Costs, positive: str, negative: str) -> DataFrame:
+    """Each model's curve points, cost sweep and class report in one table, told apart by ``line``.
+
+    ``'curve'`` has a ``point`` per scored row and ``'cost'`` one per whole percent; both describe label 1. The other
+    lines are those of ``classification_report`` at one half. An empty denominator gives 0.
+    """
+    curve = _curve_points(scored).withColumn("line", F.lit("curve"))
+    sweep = cost_sweep(scored, costs).selectExpr(
+        "model", "'cost' AS line", "bigint(threshold_pct) AS point", "point / 100 AS threshold", "tp", "fp", "fn", "tn"
+    )
+    of_positives = {"f1": ratio_or_zero(F.expr("2 * tp"), F.expr("2 * tp + fp + fn")), "support": F.expr("tp + fn")}
+    classes = classification_report(scored, positive, negative).selectExpr("*", "50L AS point", "0.5D AS threshold")
+    lines = curve.unionByName(sweep).withColumns(_hit_rates() | of_positives).unionByName(classes.drop("accuracy"))
+    return lines.selectExpr(
+        *["model", "line", "point", "threshold", "tp + fp + fn + tn AS n_test", "tp + fn AS n_positive"],
+        *["tp", "fp", "fn", "tn", "precision", "recall", "f1", "support"],
+        *["coalesce(try_divide(fp, fp + tn), 0) AS fpr", "(tp + tn) / n_test AS accuracy"],
+    ).withColumns(_prices(costs))

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.quantiles import cumulative_counts, value_at
+DIGIT_BITS = 10
 
 
 @dataclass(frozen=True)
@@ -22,23 +22,43 @@ def stratified_split(rows: DataFrame, label: str, id_column: str, test_share: fl
     """Hold out exactly ``test_share`` of each class, to the nearest row.
 
     The rows of a class with the lowest hashes of their unique id are held out, so the choice depends on
-    neither row order nor partitioning. Only one boundary hash per class is fetched. ``rows`` are read twice.
+    neither row order nor partitioning. Nothing is sorted, but ``rows`` are read a few times.
     """
     draw = F.xxhash64(F.lit(seed), id_column)
-    held_out = f"bigint(round(n_overall * {test_share}D))"
-    first_kept = F.expr(value_at("draw", held_out))
-    classes = (
-        cumulative_counts(rows.select(label, draw.alias("draw")), [label], "draw")
-        .groupBy(label)
-        .agg(F.sum("n").alias("n"), F.expr(f"max({held_out}) AS n_test"), first_kept.alias("cut"))
-        .collect()
-    )
-    first_train_draw = _per_label(label, {row[label]: row.cut for row in classes}, "bigint")
-    return Split(
-        rows.withColumn("split", F.when(draw >= first_train_draw, "train").otherwise("test")),
-        {row[label]: row.n - row.n_test for row in classes},
-        {row[label]: row.n_test for row in classes},
-    )
+    draws = rows.select(label, draw.alias("draw"))
+    shift = 64 - DIGIT_BITS
+    buckets = _buckets(draws, label, shift)
+    sizes = {value: sum(n for n, *_ in own) for value, own in buckets.items()}
+    n_test = {value: int(n * test_share + 0.5) for value, n in sizes.items()}
+
+    # Radix selection: each pass looks only into the bucket that holds a class's first train row.
+    cuts, ranks = {}, {value: rank for value, rank in n_test.items() if rank < sizes[value]}
+    while ranks:
+        undecided = F.lit(False)
+        for value in list(ranks):
+            for n, lowest, highest in buckets[value]:
+                if ranks[value] < n:
+                    break
+                ranks[value] -= n
+            if ranks[value] == 0 or lowest == highest:
+                cuts[value] = lowest
+                del ranks[value]
+            else:
+                undecided |= (F.col(label) == value) & F.col("draw").between(lowest, highest)
+        shift = max(shift - DIGIT_BITS, 0)
+        buckets = _buckets(draws.where(undecided), label, shift) if ranks else {}
+
+    side = F.when(draw >= _per_label(label, cuts, "bigint"), "train").otherwise("test")
+    return Split(rows.withColumn("split", side), {value: n - n_test[value] for value, n in sizes.items()}, n_test)
+
+
+def _buckets(draws: DataFrame, label: str, shift: int) -> dict[int, list[tuple[int, int, int]]]:
+    """Per class, in order: the count, the lowest and the highest of the draws that agree above the bit ``shift``."""
+    counted = draws.dropna().groupBy(label, F.shiftright("draw", shift)).agg(F.count("*"), F.min("draw"), F.max("draw"))
+    buckets: dict[int, list] = {}
+    for value, _, *bucket in sorted(counted.collect()):
+        buckets.setdefault(value, []).append(tuple(bucket))
+    return buckets
 
 
 def split_by_hash(column: str, test_share: float = 0.2, seed: int = 42) -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.operators import evaluation
+from ledgerloom.operators.attribution import MAX_DEPTH
 from ledgerloom.operators.scaling import Scaler, one_row_per_feature
 from ledgerloom.operators.splitting import Split
 from ledgerloom.plans.credit.accounts import OUTCOME_NAMES, clean_accounts, rename_accounts
@@ -78,9 +79,19 @@ def load_scaling(spark: SparkSession, output_dir: str) -> Scaler:
 
 
 def train_model(
-    spark: SparkSession, data_dir: str, output_dir: str, kind: str = "boosted", settings: Settings = Settings()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str,
+    kind: str = "boosted",
+    settings: Settings = Settings(),
+    explainable: bool = True,
 ) -> JobResult:
-    """Train one default model, save it with its scaling and give its predictions for all labelled accounts."""
+    """Train one default model, save it with its scaling and give its predictions for all labelled accounts.
+
+    Unless ``explainable`` is turned off, boosted trees too deep to be explained are refused before any training.
+    """
+    if explainable and kind == "boosted" and settings.boosted_depth > MAX_DEPTH:
+        raise ValueError(f"trees deeper than {MAX_DEPTH} cannot be explained; turn explainable off to train them")
     split = split_accounts(model_inputs(read_accounts(spark, data_dir)), settings.seed)
     model = TrainingSet.of(split).fit(kind, settings)
     model.save(saved_model(spark, output_dir, kind), split)
@@ -154,6 +165,26 @@ def evaluate_models(spark: SparkSession, output_dir: str, threshold: float = 0.5
     return finished("evaluate models", classes.read(), threshold=threshold)
 
 
+def diagnose_models(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str,
+    costs: evaluation.Costs = BOOK_COSTS,
+    settings: Settings = Settings(),
+) -> JobResult:
+    """Store the models' held-out curves, cost sweeps and class reports in one table.
+
+    All are drawn from the held-out scores of the last study in ``output_dir``. Without one, a study is run first.
+    """
+    scores = StoredTable(spark, f"{output_dir}/test_scores")
+    reused = scores.exists()
+    if not reused:
+        study_models(spark, data_dir, output_dir, settings=settings)
+    lines = StoredTable(spark, f"{output_dir}/test_diagnostics")
+    lines.replace(evaluation.diagnostics(scores.read(), costs, *OUTCOME_NAMES))
+    return finished("diagnose models", lines.read(), reused_scores=reused, table=lines.path)
+
+
 def _balance(split: Split) -> dict:
     """The rows and the default rate on each side of a split."""
     report = {}

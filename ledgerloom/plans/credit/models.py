@@ -31,10 +31,9 @@ MODEL_TYPES = {
     "boosted": GBTClassificationModel,
 }
 
-# Training makes many passes, and every task adds overhead to each. So cores stay idle rather than get fewer
-# rows than is worth a task, which depends on how much a model does per row and pass.
+# Training makes many passes, and every task adds overhead to each. So no task gets fewer rows than are worth one,
+# which depends on how much a model does per row and pass.
 MIN_ROWS_PER_TASK = {"logistic": 15_000, "forest": 1_000, "boosted": 8_000}
-MAX_ROWS_PER_TASK = 500_000
 
 # The matrix decomposition that ships with Spark can fail to converge when two threads enter it at once.
 _DECOMPOSING = Lock()
@@ -42,9 +41,15 @@ _DECOMPOSING = Lock()
 
 @dataclass(frozen=True)
 class Settings:
-    """The models' hyperparameters. ``loss_weight`` weighs the summed logistic loss against the L2 penalty."""
+    """The models' hyperparameters. ``loss_weight`` weighs the summed logistic loss against the L2 penalty.
+
+    Trees sample their rows task by task, so the number of tasks is part of a model and never taken from the
+    cluster. It is ``training_tasks``, less for few rows and more if a task would exceed ``max_rows_per_task``.
+    """
 
     seed: int = 42
+    training_tasks: int = 8
+    max_rows_per_task: int = 500_000
     loss_weight: float = 0.1
     logistic_iterations: int = 1000
     forest_trees: int = 300
@@ -56,14 +61,19 @@ class Settings:
     row_share: float = 0.8
     feature_share: float = 0.8
 
+    def n_tasks(self, kind: str, n_rows: int) -> int:
+        worthwhile = min(ceil(n_rows / MIN_ROWS_PER_TASK[kind]), self.training_tasks)
+        return max(worthwhile, ceil(n_rows / self.max_rows_per_task))
+
 
 @dataclass(frozen=True)
 class DefaultModel:
-    """A fitted classifier together with the scaling that its inputs need."""
+    """A fitted classifier together with the scaling that its inputs need and the settings that reproduce it."""
 
     kind: str
     scaler: Scaler
     classifier: Model
+    settings: Settings
 
     def score(self, accounts: DataFrame) -> DataFrame:
         """Add the ``probability`` of default to accounts with features. Nothing is fitted or shuffled."""
@@ -75,13 +85,13 @@ class DefaultModel:
         before, name = output.last_commit(), output.new_name()
         self.classifier.save(f"{output.path}/{name}/classifier")
         split.rows.write.parquet(f"{output.path}/{name}/split")
-        output.commit(before, kind=self.kind, scaler=asdict(self.scaler), folder=name)
+        output.commit(before, kind=self.kind, scaler=asdict(self.scaler), settings=asdict(self.settings), folder=name)
 
     @classmethod
     def load(cls, output: Output) -> "DefaultModel":
         saved = output.current()
         classifier = MODEL_TYPES[saved["kind"]].load(f"{output.path}/{saved['folder']}/classifier")
-        return cls(saved["kind"], Scaler(**saved["scaler"]), classifier)
+        return cls(saved["kind"], Scaler(**saved["scaler"]), classifier, Settings(**saved.get("settings", {})))
 
 
 class TrainingSet:
@@ -103,12 +113,11 @@ class TrainingSet:
         fits = {"logistic": self._fit_logistic, "forest": self._fit_forest, "boosted": self._fit_boosted}
         if kind not in fits:
             raise ValueError(f"unknown model {kind!r}; choose from {list(fits)}")
-        return DefaultModel(kind, self.scaler, fits[kind](self._laid_out(kind), settings))
+        return DefaultModel(kind, self.scaler, fits[kind](self._laid_out(kind, settings), settings), settings)
 
-    def _laid_out(self, kind: str) -> DataFrame:
+    def _laid_out(self, kind: str, settings: Settings) -> DataFrame:
         """Weighted rows in a layout fixed by their ids, so that a seed samples the same rows on every run."""
-        n_rows, cores = sum(self.counts.values()), self.vectors.sparkSession.sparkContext.defaultParallelism
-        tasks = max(min(ceil(n_rows / MIN_ROWS_PER_TASK[kind]), cores), ceil(n_rows / MAX_ROWS_PER_TASK))
+        tasks = settings.n_tasks(kind, sum(self.counts.values()))
         weight = positive_weight if kind == "boosted" else balanced_weight
         weighted = self.vectors.withColumn("weight", weight("label", self.counts))
         return checkpoint(weighted.repartition(tasks, "id").sortWithinPartitions("id"))

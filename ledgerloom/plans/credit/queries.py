@@ -171,4 +171,9 @@ def rescore_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def default_model_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three newly trained models' held-out metrics and most profitable thresholds."""
-    return jobs.study_models(spark, data_dir, new_folder(spark, "credit")).rows
+    return jobs.study_models(spark, data_dir, _model_folder(spark, data_dir)).rows
+
+
+def default_model_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The held-out ROC and precision-recall points, class reports and cost sweeps of the study's three models."""
+    return jobs.diagnose_models(spark, data_dir, _model_folder(spark, data_dir)).rows

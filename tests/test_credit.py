@@ -6,8 +6,10 @@ from unittest.mock import Mock
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
+from ledgerloom.operators.evaluation import Costs
 from ledgerloom.operators.scaling import Scaler
 from ledgerloom.operators.splitting import balanced_weight, positive_weight, stratified_split
 from ledgerloom.plans.credit import jobs, models, queries
@@ -127,6 +129,44 @@ def test_every_model_beats_the_newest_status_alone(spark, data_dir, tmp_path):
         assert row.roc_auc > roc_area(own.label, own.status) + 0.05
     assert jobs.evaluate_models(spark, str(tmp_path)).rows.count() == 12
 
+    diagnosed = jobs.diagnose_models(spark, "not read again", str(tmp_path), Costs(1000, 0.5, 7))
+    lines = diagnosed.rows.collect()
+    assert diagnosed.report["reused_scores"] and len({row[:3] for row in lines}) == len(lines) == len(scores) + 3 * 85
+    by_model = {model: (own.score.to_numpy(), own.label.to_numpy() == 1) for model, own in scores.groupby("model")}
+    for row in lines:
+        assert row[3:] == pytest.approx(counted_line(row.line, row.point, *by_model[row.model]))
+
+
+def counted_line(line, point, scores, defaulted):
+    def class_figures(predicted, actual):
+        hits = (predicted & actual).sum()
+        return np.array([hits / max(predicted.sum(), 1), hits / actual.sum(), 2 * hits / (predicted.sum() + actual.sum())])
+
+    threshold = np.sort(scores)[-point] if line == "curve" else point / 100
+    flagged, n, n_positive = scores >= threshold, len(scores), defaulted.sum()
+    tn, fn, fp, tp = np.bincount(2 * flagged + defaulted, minlength=4)
+    mixes = {"No Default": (0, n - n_positive), "macro avg": (0.5, n), "weighted avg": (n_positive / n, n)}
+    share, support = mixes.get(line, (1, n_positive))
+    figures = share * class_figures(flagged, defaulted) + (1 - share) * class_figures(~flagged, ~defaulted)
+    cost = 500 * fn + 7 * flagged.sum()
+    rates = fp / (fp + tn), (tp + tn) / n
+    return threshold, n, n_positive, tp, fp, fn, tn, *figures, support, *rates, cost, 500 * n_positive - cost
+
+
+def test_one_seed_gives_one_forest_for_any_number_of_cores(spark, data_dir, tmp_path, monkeypatch):
+    def probabilities(cores):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        return column(jobs.train_model(spark, data_dir, str(tmp_path), "forest", settings).rows, "probability", "id")
+
+    settings = models.Settings(forest_trees=4, forest_depth=3)
+    assert probabilities(1) == pytest.approx(probabilities(5), abs=1e-9)
+    assert models.DefaultModel.load(jobs.saved_model(spark, str(tmp_path), "forest")).settings == settings
+
+
+def test_trees_too_deep_to_explain_are_refused_before_anything_is_read(spark):
+    with pytest.raises(ValueError, match="cannot be explained"):
+        jobs.train_model(spark, "no input", "no output", settings=models.Settings(boosted_depth=9))
+
 
 @pytest.mark.parametrize("kind", models.MODEL_TYPES)
 def test_held_out_rows_and_partitioning_never_influence_a_model(spark, data_dir, kind):
