@@ -4,14 +4,15 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
-from dataclasses import is_dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import fields, is_dataclass, replace
 from datetime import date
 from typing import get_args, get_origin
 
 from pyspark.sql import SparkSession
 
 from ledgerloom.catalog import QUERIES
+from ledgerloom.functions.markup import Container
 from ledgerloom.plans.credit import jobs as credit
 from ledgerloom.plans.layoffs import jobs as layoffs
 from ledgerloom.plans.market import jobs as market
@@ -38,45 +39,61 @@ def query(spark: SparkSession, name: str, data_dir: str, output_dir: str | None
 JOBS = [
     *[layoffs.clean_layoffs, layoffs.report_layoffs, layoffs.merge_layoffs],
     *[sales.clean_sales, sales.build_dashboard],
-    *[market.ingest_bars, market.upsert_bars, market.study_phases],
+    *[market.ingest_bars, market.upsert_bars, market.study_phases, market.backtest_phases],
     *[credit.load_accounts, credit.scale_features, credit.train_model, credit.score_accounts],
-    *[credit.explain_model, credit.study_models, credit.evaluate_models],
+    *[credit.explain_model, credit.study_models, credit.evaluate_models, credit.diagnose_models],
     *[policy.ingest_corpus, policy.study_statements, policy.train_tone_model, policy.score_tones],
-    *[streaming.follow_statements, streaming.follow_bars, streaming.follow_sales],
+    *[policy.build_scorecard, policy.screen_signals],
+    *[streaming.follow_statements, streaming.follow_pages, streaming.follow_bars, streaming.follow_sales],
     query,
 ]
 
-_READERS = {str: str, int: int, float: float, date: date.fromisoformat}
+_READERS = {
+    str: str,
+    int: int,
+    float: float,
+    date: date.fromisoformat,
+    Container: lambda text: Container(*text.split(",", 3)),
+}
 
 
 def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0].replace("``", "")
 
 
+def _add_option(command: argparse.ArgumentParser, name: str, annotation: type, default: object) -> None:
+    """A sequence takes several values and a mapping takes JSON. Types that text cannot give get no option."""
+    kind, required = (get_args(annotation) or [annotation])[0], default is inspect.Parameter.empty
+    if kind is bool:
+        reading = {"action": argparse.BooleanOptionalAction}
+    elif get_origin(annotation) is Mapping:
+        reading = {"type": json.loads, "metavar": "JSON"}
+    elif kind in _READERS:
+        reading = {"type": _READERS[kind], "nargs": "*" if get_origin(annotation) is Sequence else None}
+    else:
+        return
+    explanation = None if required else f"default: {default}"
+    flag = f"--{name.replace('_', '-')}"
+    command.add_argument(flag, required=required, default=argparse.SUPPRESS, help=explanation, **reading)
+
+
 def _add_options(command: argparse.ArgumentParser, function: Callable) -> None:
     """One option per parameter. A dataclass of settings gives one per field."""
     for name, parameter in inspect.signature(function).parameters.items():
-        kind = (get_args(parameter.annotation) or [parameter.annotation])[0]
-        if is_dataclass(kind):
-            _add_options(command, kind)
-        elif kind in _READERS:
-            required = parameter.default is parameter.empty
-            command.add_argument(
-                f"--{name.replace('_', '-')}",
-                type=_READERS[kind],
-                nargs="+" if get_origin(parameter.annotation) is Sequence else None,
-                required=required,
-                default=argparse.SUPPRESS,
-                help=None if required else f"default: {parameter.default}",
-            )
+        if is_dataclass(parameter.default):
+            for field in fields(parameter.default):
+                _add_option(command, field.name, field.type, getattr(parameter.default, field.name))
+        else:
+            _add_option(command, name, parameter.annotation, parameter.default)
 
 
 def _call(function: Callable, options: dict):
-    """Call a function with the options that are its parameters, building its settings from the others."""
+    """Call a function with the options that are its parameters, changing its default settings by the others."""
     arguments = {}
     for name, parameter in inspect.signature(function).parameters.items():
-        if is_dataclass(parameter.annotation):
-            arguments[name] = _call(parameter.annotation, options)
+        if is_dataclass(parameter.default):
+            changed = {field.name: options[field.name] for field in fields(parameter.default) if field.name in options}
+            arguments[name] = replace(parameter.default, **changed)
         elif name in options:
             arguments[name] = options[name]
     return function(**arguments)
@@ -91,6 +108,8 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         _add_options(command, job)
         command.add_argument("--show", type=int, default=0, metavar="N", help="print the first N rows")
+        command.add_argument("--tail", type=int, default=0, metavar="N", help="print the last N rows")
+        command.add_argument("--order-by", nargs="+", default=(), metavar="COLUMN", help="the order of those rows")
     return parser
 
 
@@ -105,5 +124,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("ledgerloom").setLevel(logging.INFO)
     result = _call(options.job, vars(options) | {"spark": build_session()})
     if options.show:
-        result.rows.show(options.show, truncate=40)
+        result.head(options.show, options.order_by).show(options.show, truncate=40)
+    if options.tail:
+        result.tail(options.tail, options.order_by).show(options.tail, truncate=40)
     print(json.dumps(result.report))

@@ -41,6 +41,23 @@ def test_model_settings_are_options_and_the_saved_model_scores(spark, data_root,
     assert report["n_flagged"] == report["n_accounts"] > 0
 
 
+def test_the_first_and_last_rows_follow_the_chosen_order(spark, tmp_path, capsys):
+    data_dir = land(tmp_path, "price_bars", [delivery("A", n, close) for n, close in enumerate([3.25, 1.25, 4.25, 2.25])])
+    rows = ["--show", "1", "--tail", "2", "--order-by", "close"]
+    main(["query", "--name", "moving_averages_and_bands", "--data-dir", data_dir, *rows])
+    assert re.findall(r"\d\.25", capsys.readouterr().out) == ["1.25", "3.25", "4.25"]
+
+
+def test_text_rules_are_options(spark, tmp_path, capsys):
+    land(tmp_path, "policy_terms", [])
+    land(tmp_path, "word_valence", [])
+    folders = ["--data-dir", land(tmp_path, "statements", [{"doc_id": 1, "text": "Draft: we pause"}])]
+    rules = ["--no-tone", "--boilerplate", "draft:", "--mentions", '{"pauses": ["paus"]}']
+    main(["build-scorecard", *folders, "--output-dir", f"{tmp_path}/out", *rules])
+    row = StoredTable(spark, json.loads(capsys.readouterr().out)["table"]).read().first()
+    assert (row.cleaned_text, row.pauses) == ("we pause", 1)
+
+
 def test_a_query_can_be_stored(spark, tmp_path, capsys):
     data_dir = land(tmp_path, "layoff_reports", [{"total_laid_off": 12}])
     main(["query", "--name", "layoffs_extremes", "--data-dir", data_dir, "--output-dir", f"{tmp_path}/out"])
