@@ -11,7 +11,8 @@
 4. Each remaining region is joined in one task by the same recursion.
 """
 
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 from fractions import Fraction
 from functools import partial, reduce
 from hashlib import blake2b
@@ -42,10 +43,15 @@ MEMBER_OVERHEAD_BYTES = 512
 
 @dataclass(frozen=True)
 class JoinSettings:
-    """``shingle_words`` and ``threshold`` define a link. The rest divides the work and never changes the components."""
+    """``shingle_words`` and ``threshold`` define a link. The sizes divide the work and never change the components.
+
+    Without ``every_link``, documents that are known to be connected are not compared. With it, the work and the
+    links of a group of near copies grow with the square of its size.
+    """
 
     shingle_words: int = 5
     threshold: Fraction = Fraction(3, 4)
+    every_link: bool = False
     block_bytes: int = BLOCK_BYTES
     region_bytes: int = 8 * 2**20
     pivots: int = 16
@@ -53,9 +59,12 @@ class JoinSettings:
 
 @dataclass(frozen=True)
 class NearDuplicates:
-    """``documents`` has ``doc_id``, ``n_shingles``, ``component_id`` and ``representative_id``, the smallest id with
-    the same shingle set. ``links`` has pairs of representatives, ``doc_id`` and ``other_id``, with their
-    ``similarity``: enough of them to connect each component, not every pair inside it."""
+    """The result of a join.
+
+    ``documents`` has ``doc_id``, ``n_shingles``, ``component_id`` and ``representative_id``, the smallest id with the
+    same shingle set. ``links`` has pairs of representatives, ``doc_id`` and the smaller ``other_id``, with their
+    ``similarity``: every linked pair if the settings ask for it, else enough of them to connect each component.
+    """
 
     documents: DataFrame
     links: DataFrame
@@ -137,12 +146,12 @@ def _sets(members: pa.Table) -> list[np.ndarray]:
 def _join_in_tasks(members: DataFrame, settings: JoinSettings) -> DataFrame:
     schema = arrow_schema(LINKS)
 
-    def join_region(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("doc_id")
+    def join_region(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches).sort_by("doc_id")
         ids, home, groups = (rows[name].to_numpy() for name in ("doc_id", "home", "group"))
-        links = voronoi.join_region(voronoi.SetSpace(_sets(rows), settings.threshold), home, groups)
-        records = [dict(zip(schema.names, (ids[one], ids[other], similarity))) for one, other, similarity in links]
-        return pa.Table.from_pylist(records, schema)
+        space = voronoi.SetSpace(_sets(rows), settings.threshold)
+        for pivot, others, similarities in voronoi.join_region(space, home, groups, settings.every_link):
+            yield pa.record_batch([np.full(len(others), ids[pivot]), ids[others], similarities], schema=schema)
 
     regions = members.select("region", "doc_id", "group", "home", "shingles").groupBy("region")
     return regions.applyInArrow(join_region, LINKS)
@@ -170,7 +179,7 @@ def _assign_cells(settings: JoinSettings, schema: pa.Schema, rows: pa.Table, can
     columns = {
         "region": candidates["cell"].to_numpy()[pivots][cells],
         "doc_id": rows["doc_id"],
-        "group": np.where(alone, rows["group"].to_numpy(), ids[head[places]]),
+        "group": np.where(alone | settings.every_link, rows["group"].to_numpy(), ids[head[places]]),
         "home": rows["home"].to_numpy() & (distances[pivots].argmin(axis=0)[places] == cells),
         "parent_load": rows["load"],
         "shingles": rows["shingles"],
@@ -271,6 +280,16 @@ def find_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings(
     return NearDuplicates(documents, links)
 
 
+def count_links(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
+    """The ``documents`` of a join for every link, each with ``n_links``. Exact copies are counted, never paired."""
+    found = find_near_duplicates(docs, replace(settings, every_link=True))
+    sizes = checkpoint(found.documents.groupBy("representative_id").agg(F.count("*").alias("n")))
+    both_ways = found.links.selectExpr("stack(2, doc_id, other_id, other_id, doc_id) AS (own_id, representative_id)")
+    partners = both_ways.join(sizes, "representative_id").select("own_id", "n")
+    counts = sizes.withColumn("n", F.col("n") - 1).union(partners).groupBy("representative_id")
+    return join_splitting(found.documents, counts.agg(F.sum("n").alias("n_links")), ["representative_id"])
+
+
 def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """Keep, with all its columns, one row per component: the smallest id, with the greatest of that id's texts.
 

@@ -72,8 +72,10 @@ def _cells(members: np.ndarray, home: np.ndarray, distances: np.ndarray, radius:
     return cells
 
 
-def join_region(space: SetSpace, home: np.ndarray, groups: np.ndarray) -> Iterator[tuple[int, int, float]]:
-    """Links ``(one, other, similarity)`` that connect whatever the links of the home sets connect.
+def join_region(
+    space: SetSpace, home: np.ndarray, groups: np.ndarray, every_link: bool = False
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """The links of the home sets, or enough links to connect the same sets: ``(pivot, others, similarities)``.
 
     Sets with equal ``groups`` are known to be connected. Pivots are taken farthest first from outside the largest
     group. Each is compared with the whole region and then leaves it, and the rest is divided into cells, again
@@ -94,8 +96,10 @@ def join_region(space: SetSpace, home: np.ndarray, groups: np.ndarray) -> Iterat
             row, linked = space.compare(pivot, members, elements)
             found = np.flatnonzero(linked & (groups[members] != groups[pivot]))
             reached, first = np.unique(groups[members[found]], return_index=True)
-            yield from ((pivot, members[other], 1 - row[other]) for other in found[first])
-            groups[np.isin(groups, reached)] = groups[pivot]
+            if len(found):
+                yield pivot, members[found[first]], 1 - row[found[first]]
+            if not every_link:
+                groups[np.isin(groups, reached)] = groups[pivot]
             distances.append(row)
             gap = np.minimum(gap, row)
         if len(distances) == PIVOTS_PER_STEP:

@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -7,10 +8,12 @@ import pytest
 
 from ledgerloom.llm import voronoi
 from ledgerloom.llm.components import connected_components
-from ledgerloom.llm.jaccard_join import JoinSettings, drop_near_duplicates, find_near_duplicates
-from tests.building import frame, tuples
+from ledgerloom.llm.jaccard_join import JoinSettings, count_links, drop_near_duplicates, find_near_duplicates
+from tests.building import column, frame, tuples
 from tests.llm.corpora import ODD_TEXTS, ascii_lower, documents, edited, prose, words_of
 
+DIVIDED = JoinSettings(block_bytes=9_000, region_bytes=12_000, pivots=4)
+
 
 def shingles(text):
     words = words_of(ascii_lower(text))
@@ -49,9 +52,7 @@ def families(seed: int) -> list[list[str]]:
     return texts
 
 
-@pytest.mark.parametrize(
-    "settings", [JoinSettings(), JoinSettings(block_bytes=9_000, region_bytes=12_000, pivots=4)], ids=["whole", "divided"]
-)
+@pytest.mark.parametrize("settings", [JoinSettings(), DIVIDED], ids=["whole", "divided"])
 def test_components_and_links_agree_with_all_pairs(spark, settings):
     texts = [*map(" ".join, families(1)), *ODD_TEXTS, *ODD_TEXTS, "la " * 30_000, "LA la la la la"]
     rows = {number * 7 - 100: text for number, text in enumerate(texts)}
@@ -67,15 +68,27 @@ def test_components_and_links_agree_with_all_pairs(spark, settings):
         assert similarity == pytest.approx(float(links[other_id, doc_id]))
 
 
+def test_every_link_is_counted_on_request(spark):
+    texts = [*map(" ".join, families(2)), *ODD_TEXTS, *ODD_TEXTS]
+    expected = Counter(end for link in all_links(dict(enumerate(map(shingles, texts)))) for end in link)
+    counted = count_links(documents(spark, enumerate(texts)), DIVIDED)
+    assert column(counted, "n_links", "doc_id") == [expected[number] for number in range(len(texts))]
+
+
 @pytest.mark.parametrize("seed", range(12))
 def test_the_join_of_a_region_connects_what_its_home_sets_connect(seed):
     sets = dict(enumerate({hash(shingle) for shingle in shingles(" ".join(words))} for words in families(seed)))
     home = np.random.default_rng(seed).random(len(sets)) < 0.7
     space = voronoi.SetSpace([np.array(list(members)) for members in sets.values()], Fraction(3, 4))
-    found = {tuple(sorted(link[:2])) for link in voronoi.join_region(space, home, np.arange(len(sets)))}
-    links, connected = all_links(sets), components(sets, found)
-    assert found <= set(links)
-    assert all(connected[a] == connected[b] for a, b in links if home[a] or home[b])
+
+    def joined(every_link):
+        found = voronoi.join_region(space, home, np.arange(len(sets)), every_link)
+        return {tuple(sorted((pivot, other))) for pivot, others, _ in found for other in others}
+
+    links, spanning = set(all_links(sets)), joined(False)
+    of_home_sets, connected = {(a, b) for a, b in links if home[a] or home[b]}, components(sets, spanning)
+    assert spanning <= links and all(connected[a] == connected[b] for a, b in of_home_sets)
+    assert of_home_sets <= joined(True) <= links
 
 
 def test_one_row_of_each_group_stays_and_the_threshold_is_inclusive(spark):
