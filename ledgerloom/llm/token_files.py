@@ -1,18 +1,20 @@
 """Count the tokens of each document in flat token files that have no index.
 
 Such a file is a row of little-endian ids in which a separator id ends each document. Tasks search blocks of a file
-independently. A document that ends in a block but for the first is whole at once. The first may have begun any
-number of blocks earlier, and a prefix scan over one summary row per block tells where, and how many came before.
+independently. Only the first document that ends in a block can have begun outside it, any number of blocks earlier.
+A prefix scan over one summary row per block tells where, and how many documents came before.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from hashlib import blake2b
+from itertools import chain
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.expressions import positions
@@ -22,7 +24,8 @@ from ledgerloom.llm.words import offsets_of
 from ledgerloom.sources.files import Folder
 from ledgerloom.sources.workspace import checkpoint
 
-BLOCK_TOKENS = 2**19
+BLOCK_TOKENS = 2**21
+FILE_BYTES = 2**28
 FILES = "path string, length long, doc_ids array<long>"
 BLOCKS = "path string, block long, ends array<long>, n_ids long"
 
@@ -39,31 +42,38 @@ class TokenFormat:
         return np.dtype(f"<u{self.id_bytes}")
 
 
+def _flattened(batch: pa.RecordBatch, layout: TokenFormat) -> tuple[list[int], bytes]:
+    ids = batch["token_ids"].flatten().fill_null(-1).to_numpy()
+    if ((ids < 0) | (ids > np.iinfo(layout.dtype).max) | (ids == layout.separator)).any():
+        raise ValueError(f"token ids must fit {layout.id_bytes} bytes and differ from the separator")
+    ends = offsets_of(batch["token_ids"].value_lengths().fill_null(0).to_numpy())[1:]
+    return batch["doc_id"].to_pylist(), np.insert(ids.astype(layout.dtype), ends, layout.separator).tobytes()
+
+
 def _write_files(
-    folder: str, layout: TokenFormat, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
+    prefix: str, layout: TokenFormat, file_bytes: int, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for batch in filter(len, batches):
-        ids = batch["token_ids"].flatten().fill_null(-1).to_numpy()
-        if ((ids < 0) | (ids > np.iinfo(layout.dtype).max) | (ids == layout.separator)).any():
-            raise ValueError(f"token ids must fit {layout.id_bytes} bytes and differ from the separator")
-        ends = offsets_of(batch["token_ids"].value_lengths().fill_null(0).to_numpy())[1:]
-        content = np.insert(ids.astype(layout.dtype), ends, layout.separator).tobytes()
-        doc_ids = batch["doc_id"].to_pylist()
-        path = f"{folder}/{blake2b(repr(doc_ids).encode() + content, digest_size=16).hexdigest()}.bin"
+    parts = (_flattened(batch, layout) for batch in batches if len(batch))
+    for number, first in enumerate(parts):
+        path, doc_ids, length = f"{prefix}-{TaskContext.get().taskAttemptId():08}-{number:04}.bin", [], 0
         with new_file(path) as stream:
-            stream.write(content)
-        yield pa.record_batch([[path], [len(content)], [doc_ids]], schema=schema)
+            for own_ids, content in chain([first], parts):
+                doc_ids += own_ids
+                length += stream.write(content)
+                if length >= file_bytes:
+                    break
+        yield pa.record_batch([[path], [length], [doc_ids]], schema=schema)
 
 
-def write_token_files(docs: DataFrame, folder: str, layout: TokenFormat) -> DataFrame:
-    """Write ``token_ids`` to flat files, one per Arrow batch, and return each one's ``path``, ``length``, ``doc_ids``.
+def write_token_files(docs: DataFrame, folder: str, layout: TokenFormat, file_bytes: int = FILE_BYTES) -> DataFrame:
+    """Write ``token_ids`` to flat files of about ``file_bytes``; return each one's ``path``, ``length``, ``doc_ids``.
 
     Every row is written, a null array as an empty document. The returned rows are the record of what was
     written: a task that is lost and repeated may leave further files in the folder.
     """
     spark = docs.sparkSession
     prepare(spark)
-    write = partial(_write_files, Folder(spark, folder).uri, layout, arrow_schema(FILES))
+    write = partial(_write_files, f"{Folder(spark, folder).uri}/{uuid4().hex}", layout, file_bytes, arrow_schema(FILES))
     return checkpoint(docs.select("doc_id", "token_ids").mapInArrow(write, FILES))
 
 
@@ -107,7 +117,7 @@ def count_tokens(files: DataFrame, layout: TokenFormat, block_tokens: int = BLOC
         F.coalesce(F.max("last").over(earlier), F.lit(-1)).alias("end_before"),
     )
 
-    def document(end, index):
+    def document(end: Column, index: Column) -> Column:
         offset = F.when(index == 0, F.col("end_before")).otherwise(F.get("ends", index - 1)) + 1
         return F.struct(
             (F.col("n_before") + index).alias("number"),

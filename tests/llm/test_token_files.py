@@ -17,7 +17,8 @@ def test_counts_do_not_depend_on_the_blocks(spark, tmp_path, id_bytes, block_tok
     lengths = [rng.choice((0, 0, 1, 6, 7, 13, 200)) for _ in range(40)]
     # Next to each other, these ids hold the separator's bytes at an odd offset.
     rows = [(number, rng.choices((0x0100, 0x0001), k=length)) for number, length in enumerate(lengths)]
-    files = write_token_files(frame(spark, TOKENS, [*rows, (40, None)]).repartition(3), str(tmp_path / "a b"), layout)
+    docs = frame(spark, TOKENS, [*rows, (40, None)]).repartition(3)
+    files = write_token_files(docs, str(tmp_path / "a b"), layout)
     doc_ids = {file.path: file.doc_ids for file in files.collect()}
 
     counts = count_tokens(files, layout, block_tokens).collect()
@@ -26,6 +27,14 @@ def test_counts_do_not_depend_on_the_blocks(spark, tmp_path, id_bytes, block_tok
     assert count_tokens(list_files(spark, str(tmp_path / "a b")), layout).count() == len(counts)
 
 
+def test_a_task_starts_a_new_file_when_one_is_full(spark, tmp_path):
+    docs = spark.range(0, 45_000, 1, 1).selectExpr("id AS doc_id", "array_repeat(5, int(id % 3)) AS token_ids")
+    files = write_token_files(docs, str(tmp_path), TokenFormat(0), file_bytes=60_000)
+    assert [len(file.doc_ids) for file in sorted(files.collect())] == [20_000, 20_000, 5_000]
+    counts = count_tokens(files, TokenFormat(0), block_tokens=999).sort("path", "number").toArrow()
+    assert counts["n_tokens"].to_pylist() == [0, 1, 2] * 15_000
+
+
 def test_unterminated_empty_and_repeated_files(spark, tmp_path):
     (tmp_path / "cut off.bin").write_bytes(np.array([5, 6, 9, 9, 7, 7, 7], "<u2").tobytes() + b"\x09")
     (tmp_path / "empty.bin").touch()
