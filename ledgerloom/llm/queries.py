@@ -28,8 +28,8 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _predictions(scored: DataFrame, held_out: Column, score: Column, threshold: float, *more: str) -> DataFrame:
-    predicted = (score >= threshold).cast("int")
-    return scored.select("doc_id", held_out.alias("held_out"), score.alias("score"), predicted.alias("predicted"), *more)
+    predicted = (score >= threshold).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), score.alias("score"), predicted, *more)
 
 
 def token_digests(tokens: Column) -> list[Column]:

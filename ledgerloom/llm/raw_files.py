@@ -1,4 +1,4 @@
-"""Files in formats that Spark has no reader for. Spark lists them, and tasks stream them through Arrow's file systems."""
+"""Files in formats that Spark has no reader for. Spark lists them, and tasks stream them through Arrow."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager

@@ -57,7 +57,8 @@ def _suffixes(sequences: DataFrame) -> DataFrame:
     repeated = places.groupBy("rank").count().where("count > 1").select("rank")
     stretch = F.col("at") - F.row_number().over(Window.partitionBy("doc").orderBy("at"))
     suffixes = join_splitting(places, repeated, ["rank"]).withColumn("stretch", stretch)
-    return suffixes.select("doc", "at", "rank", (F.max("at").over(Window.partitionBy("doc", "stretch")) + 1).alias("stop"))
+    stop = F.max("at").over(Window.partitionBy("doc", "stretch")) + 1
+    return suffixes.select("doc", "at", "rank", stop.alias("stop"))
 
 
 def _with_prefixes(suffixes: DataFrame, span: int, width: int) -> DataFrame:

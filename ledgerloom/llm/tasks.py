@@ -4,6 +4,7 @@ import io
 import zipfile
 from collections.abc import Callable, Iterator
 from pathlib import Path
+from threading import Lock
 from weakref import WeakSet
 
 import numpy as np
@@ -22,14 +23,20 @@ BATCH_BYTES = 4 * 2**20
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _supplied: WeakSet[SparkContext] = WeakSet()
+_supplying = Lock()
 
 
 def prepare(spark: SparkSession) -> None:
     """Make this library importable on the executors, and bound Arrow batches by bytes unless the user has."""
     if spark.conf.get(BATCH_SETTING, None) is None:
         spark.conf.set(BATCH_SETTING, BATCH_BYTES)
-    if spark.sparkContext in _supplied:
-        return
+    with _supplying:
+        if spark.sparkContext not in _supplied:
+            _supply_package(spark)
+            _supplied.add(spark.sparkContext)
+
+
+def _supply_package(spark: SparkSession) -> None:
     package, content = Path(__file__).parents[1], io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for source in package.rglob("*.py"):
@@ -37,7 +44,6 @@ def prepare(spark: SparkSession) -> None:
     folder, name = Folder(spark, new_folder(spark, "code")), f"{package.name}-tasks.zip"
     folder.add(name, content.getvalue())
     spark.sparkContext.addPyFile(f"{folder.uri}/{name}")
-    _supplied.add(spark.sparkContext)
 
 
 def arrow_schema(columns: str) -> pa.Schema:

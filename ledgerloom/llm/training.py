@@ -30,8 +30,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, limit: Sampl
     sizes = docs.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).alias("size"))
     rows = sizes.join(known, "doc_id").groupBy("doc_id").agg(F.max("size").alias("size"), F.max("label").alias("label"))
     rows = rows.where(F.col("size") <= limit.text_bytes).withColumn("draw", F.xxhash64("doc_id"))
-    drawn = rows.orderBy("draw").limit(limit.rows)
-    drawn = drawn.withColumn("size", F.sum("size").over(Window.orderBy("draw"))).where(F.col("size") <= limit.text_bytes)
+    drawn = rows.orderBy("draw").limit(limit.rows).withColumn("so_far", F.sum("size").over(Window.orderBy("draw")))
+    drawn = drawn.where(F.col("so_far") <= limit.text_bytes)
 
     content = docs.select("doc_id", F.struct(F.coalesce("text", F.lit("")).alias("text"), *more).alias("content"))
     sample = content.join(F.broadcast(drawn), "doc_id").groupBy("doc_id", "draw", "label")

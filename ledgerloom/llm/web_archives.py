@@ -156,11 +156,9 @@ def convert_to_warc(
     A file listed twice is converted once, null paths and other columns are ignored, and a file without captures
     gives just a ``warcinfo`` record. A capture that its file cuts short is kept and marked as truncated.
     """
-    captures = scan_arc(files).where(F.expr("is_http AND NOT truncated") & (F.col("payload_bytes") >= min_revisit_bytes))
-    place = F.struct(precedence, "path", "offset", "url", "date").cast(
-        f"struct<precedence: {captures.select(precedence).dtypes[0][1]}, "
-        "path: string, offset: long, url: string, date: string>"
-    )
+    captures = scan_arc(files).where(f"is_http AND NOT truncated AND payload_bytes >= {min_revisit_bytes}")
+    first_by = F.expr(precedence) if isinstance(precedence, str) else precedence
+    place = F.struct(first_by.alias("precedence"), "path", "offset", "url", "date")
     captures = checkpoint(captures.select("payload_digest", place.alias("place")))
     originals = captures.groupBy("payload_digest").agg(F.min("place").alias("original"), F.count("*").alias("n"))
     revisits = join_splitting(captures, originals.where("n > 1"), ["payload_digest"]).where("place != original")

@@ -55,7 +55,7 @@ def graded(spark):
     spoilers = (" | ".join, lambda words: "!! ".join(words).upper(), lambda words: " ".join(sorted(words[:9] * 5)))
     for number in range(600):
         texts.append((" ".join if number % 4 else rng.choice(spoilers))(prose(rng, rng.randint(25, 200))))
-    return documents(spark, enumerate(texts)), frame(spark, LABELS, [(number, int(number % 4 > 0)) for number in range(400)])
+    return documents(spark, enumerate(texts)), frame(spark, LABELS, [(n, int(n % 4 > 0)) for n in range(400)])
 
 
 def test_learned_rules_judge_held_out_documents(graded):
@@ -84,7 +84,8 @@ def test_the_first_rule_that_holds_decides_and_the_base_limits_come_first(spark)
     docs = documents(spark, [*enumerate(map(" ".join, texts)), (5, None), (5, None)])
     verdicts = [(v.base_failed, v.rule, v.kept) for v in column(with_quality_verdict(docs, rules), "verdict", "doc_id")]
     too_short, too_long = (True, None, False), (False, "n_words > 59.5", False)
-    assert verdicts == [too_short, (False, None, True), (True, "n_words > 52.5", False), *[too_long] * 2, *[too_short] * 2]
+    kept, repetitive = (False, None, True), (True, "n_words > 52.5", False)
+    assert verdicts == [too_short, kept, repetitive, too_long, too_long, too_short, too_short]
 
 
 def test_the_linear_time_score_is_the_sum_over_all_pairs():

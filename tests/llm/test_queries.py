@@ -11,7 +11,8 @@ from tests.comparing import assert_same_table, run_sql
 
 
 @pytest.mark.parametrize(
-    "name", ["near_duplicate_components", "repeated_passage_removal", "benchmark_contamination", "repeated_line_removal"]
+    "name",
+    ["near_duplicate_components", "repeated_passage_removal", "benchmark_contamination", "repeated_line_removal"],
 )
 def test_a_query_agrees_with_its_sql_definition(spark, data_root, name):
     data_dir, connection = f"{data_root}/sf0.01", duckdb.connect()
@@ -21,7 +22,8 @@ def test_a_query_agrees_with_its_sql_definition(spark, data_root, name):
 
 
 @pytest.mark.parametrize(
-    ("query", "label", "folds", "fold"), [(queries.toxicity_scores, "toxic", 4, 2), (queries.quality_scores, "quality", 3, 1)]
+    ("query", "label", "folds", "fold"),
+    [(queries.toxicity_scores, "toxic", 4, 2), (queries.quality_scores, "quality", 3, 1)],
 )
 def test_both_classes_are_recognised_among_held_out_documents(spark, data_root, query, label, folds, fold):
     data_dir = f"{data_root}/sf0.1"

@@ -39,7 +39,7 @@ def test_removal_agrees_with_a_set_of_all_windows(spark, block_bytes):
     rng.shuffle(texts)
     texts = [rng.choice((" ", "\n", " \t")).join(words) for words in texts] + ODD_TEXTS
 
-    rows = remove_repeated_passages(documents(spark, enumerate(texts)), block_bytes=block_bytes).sort("doc_id").collect()
+    rows = sorted(remove_repeated_passages(documents(spark, enumerate(texts)), block_bytes=block_bytes).collect())
     all_words = list(map(words_of, texts))
     for row, words, removed in zip(rows, all_words, removed_places(texts, 20), strict=True):
         assert (row.n_words, row.n_removed) == (len(words), len(removed))

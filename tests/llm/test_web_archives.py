@@ -25,7 +25,8 @@ def description(version: int) -> bytes:
 
 
 def test_both_versions_convert_and_repeated_payloads_are_stored_once(spark, tmp_path):
-    old = [("late", "19990101000000", HEAD + PAGE), ("small 1", "199701021530", HEAD + PAGE[:99]), ("none", "19970230", HEAD)]
+    old = [("late", "19990101000000", HEAD + PAGE), ("small 1", "199701021530", HEAD + PAGE[:99])]
+    old += [("none", "19970230", HEAD)]
     new = [("early", "19980101000000", HEAD + PAGE), ("tied", "19980101000000", HEAD + PAGE)]
     new += [("small2", "20000101000000", HEAD + PAGE[:99]), ("dns:x", "20000101000000", PAGE)]
     new += [("long", "20000101000000", HEAD + bytes(range(256)) * 20_000)]
@@ -58,9 +59,10 @@ def test_no_files_give_no_files(spark, tmp_path):
 
 
 def test_the_reader_follows_version_changes_skips_rubbish_and_marks_a_cut():
-    first = description(1) + record(1, "a", "19990101000000", b"x") + b"rubbish\n" + record(1, "b", "19990101000000", b"")
+    first = description(1) + record(1, "a", "19990101", b"x") + b"rubbish\n" + record(1, "b", "19990101", b"")
     second = description(2) + record(2, "c", "19990101000000", b"short", length=10**15)
-    found = [(r.fields["url"], r.version, r.skipped, r.is_truncated) for r in formats.read_arc(io.BytesIO(first + second))]
+    records = formats.read_arc(io.BytesIO(first + second))
+    found = [(one.fields["url"], one.version, one.skipped, one.is_truncated) for one in records]
     assert found == [("a", 1, 0, False), ("b", 1, 8, False), ("c", 2, 0, True)]
 
 
@@ -72,6 +74,7 @@ def test_other_formats_are_refused(content):
 
 def test_the_layout_of_a_warc_record():
     written = formats.warc_record({"WARC-Type": "resource", "WARC-Target-URI": "a\r\nb", "Unset": None}, b"body")
-    assert written == b"WARC/1.1\r\nWARC-Type: resource\r\nWARC-Target-URI: a%0D%0Ab\r\nContent-Length: 4\r\n\r\nbody\r\n\r\n"
+    lines = ["WARC/1.1", "WARC-Type: resource", "WARC-Target-URI: a%0D%0Ab", "Content-Length: 4", "", "body", "", ""]
+    assert written.decode().split("\r\n") == lines
     with pytest.raises(ValueError, match="cut off"):
         list(formats.read_warc(io.BytesIO(written[:-6])))
