@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.joins import fan_out, join_as_of
@@ -20,7 +20,12 @@ def _follower_returns(bars: DataFrame, followers: DataFrame, leads: DataFrame) -
     days = fan_out(followers, leads.selectExpr("ticker AS lead", "bar_date"), ["lead"], "ticker")
     closes = bars.selectExpr("ticker", "bar_date AS close_date", "close")
     returns = with_steps(join_as_of(days, closes, ["ticker"], "bar_date", "close_date", forward=False), daily_return())
-    return returns.groupBy(F.col("lead").alias("ticker"), "bar_date").agg(F.avg("daily_return").alias("follower_return"))
+    by_lead = returns.groupBy(F.col("lead").alias("ticker"), "bar_date")
+    return by_lead.agg(F.avg("daily_return").alias("follower_return"))
+
+
+def _compounded(percentages: str) -> Column:
+    return 100 * F.product(1 + F.col(percentages) / 100).over(so_far(timeline()))
 
 
 def phase_portfolios(
@@ -33,7 +38,7 @@ def phase_portfolios(
     """
     followers = assets.where("benchmark_ticker != ticker").selectExpr("ticker", "benchmark_ticker AS lead")
     lead_bars = bars.join(followers.selectExpr("lead AS ticker").distinct(), "ticker")
-    leads = checkpoint(with_steps(lead_bars, cycle_phase(), daily_return()).select(*BAR_KEY, "cycle_phase", "daily_return"))
+    leads = checkpoint(with_steps(lead_bars, cycle_phase(), daily_return()).drop("close", "sma_50", "sma_200", "rsi"))
 
     weights = {}
     for side, name in enumerate(("lead_weight", "follower_weight")):
@@ -41,12 +46,11 @@ def phase_portfolios(
         weights[name] = F.coalesce(F.last(F.coalesce(*chosen), True).over(so_far(timeline())), F.lit(0.0))
     lead_held, followers_held = (F.lag(name, 1, 0.0).over(timeline()) for name in weights)
     earned = lead_held * F.col("lead_return") + followers_held * F.col("follower_return")
-    growth = {"portfolio_value": "portfolio_return", "hold_value": "lead_return"}
     return (
         leads.join(_follower_returns(bars, followers, leads), BAR_KEY, "left")
         .withColumns(weights)
         .select(*BAR_KEY, "cycle_phase", *weights, F.col("daily_return").alias("lead_return"), "follower_return")
         .fillna(0.0, ["lead_return", "follower_return"])
         .withColumn("portfolio_return", earned + 0.0)
-        .withColumns({name: 100 * F.product(1 + F.col(own) / 100).over(so_far(timeline())) for name, own in growth.items()})
+        .withColumns({"portfolio_value": _compounded("portfolio_return"), "hold_value": _compounded("lead_return")})
     )

@@ -88,8 +88,8 @@ def page_bodies(pages: DataFrame, site: SiteRules = SiteRules()) -> DataFrame:
 
 def fetch_outcomes(pages: DataFrame, site: SiteRules) -> DataFrame:
     """``page_bodies``, and a row without text for each page whose fetch ``failed``."""
-    fetched = page_bodies(pages, site).withColumn("failed", F.lit(False))
-    return fetched.unionByName(pages.where("html IS NULL").selectExpr("url", "true AS failed"), allowMissingColumns=True)
+    failures = pages.where("html IS NULL").selectExpr("url", "true AS failed")
+    return page_bodies(pages, site).withColumn("failed", F.lit(False)).unionByName(failures, allowMissingColumns=True)
 
 
 def with_url_date(rows: DataFrame, site: SiteRules) -> DataFrame:

@@ -60,8 +60,8 @@ def signal_drivers(signals: DataFrame, keywords: Keywords) -> DataFrame:
     """
 
     def counted(lowered: Column, index: Column) -> Column:
-        hawkish, dovish = (count_terms(lowered, own, keywords.whole_words) for own in (keywords.hawkish, keywords.dovish))
-        return F.struct(index.alias("index"), hawkish.alias("hawk"), dovish.alias("dove"))
+        hawk, dove = (count_terms(lowered, own, keywords.whole_words) for own in (keywords.hawkish, keywords.dovish))
+        return F.struct(index.alias("index"), hawk.alias("hawk"), dove.alias("dove"))
 
     counts = F.filter(F.transform(F.transform("pieces", F.lower), counted), lambda found: found.hawk + found.dove > 0)
     ranked = F.sort_array(F.transform(counts, lambda found: F.struct(-F.abs(found.hawk - found.dove), found)))

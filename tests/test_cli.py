@@ -42,7 +42,7 @@ def test_model_settings_are_options_and_the_saved_model_scores(spark, data_root,
 
 
 def test_the_first_and_last_rows_follow_the_chosen_order(spark, tmp_path, capsys):
-    data_dir = land(tmp_path, "price_bars", [delivery("A", n, close) for n, close in enumerate([3.25, 1.25, 4.25, 2.25])])
+    data_dir = land(tmp_path, "price_bars", [delivery("A", *bar) for bar in enumerate([3.25, 1.25, 4.25, 2.25])])
     rows = ["--show", "1", "--tail", "2", "--order-by", "close"]
     main(["query", "--name", "moving_averages_and_bands", "--data-dir", data_dir, *rows])
     assert re.findall(r"\d\.25", capsys.readouterr().out) == ["1.25", "3.25", "4.25"]

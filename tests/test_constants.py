@@ -1,5 +1,7 @@
 """Equal values must count as constant also when their group is spread over several tasks."""
 
+from itertools import permutations
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -27,7 +29,7 @@ def constant_columns(spark, huge):
     return spark.range(0, 101, 1, 7).selectExpr(*(f"{0.1 + n * 0.37}D AS c{n}" for n in range(N_CONSTANTS)))
 
 
-@pytest.mark.parametrize("constant, varying", [("uncertainty_count", "volatility"), ("volatility", "uncertainty_count")])
+@pytest.mark.parametrize("constant, varying", list(permutations(["uncertainty_count", "volatility"])))
 def test_a_constant_has_no_correlation(events, constant, varying):
     named = events.withColumnsRenamed({"constant": constant, "varying": varying})
     assert column(studies.volatility_by_uncertainty(named), "r") == [None] * N_CONSTANTS

@@ -139,8 +139,8 @@ def test_every_model_beats_the_newest_status_alone(spark, data_dir, tmp_path):
 
 def counted_line(line, point, scores, defaulted):
     def class_figures(predicted, actual):
-        hits = (predicted & actual).sum()
-        return np.array([hits / max(predicted.sum(), 1), hits / actual.sum(), 2 * hits / (predicted.sum() + actual.sum())])
+        hits, n_predicted, n_actual = (predicted & actual).sum(), predicted.sum(), actual.sum()
+        return np.array([hits / max(n_predicted, 1), hits / n_actual, 2 * hits / (n_predicted + n_actual)])
 
     threshold = np.sort(scores)[-point] if line == "curve" else point / 100
     flagged, n, n_positive = scores >= threshold, len(scores), defaulted.sum()

@@ -118,7 +118,8 @@ def test_another_site_needs_only_other_rules(spark):
     site = corpus.SiteRules("/beschluss/", ["Zins (neu)"], r"/(\d{8})$", [Container("main", "main", "lang", "de")])
     index = (f"{SITE}/", '<a href="/beschluss/20240102">ZINS (NEU)</a><a href="/beschluss/x">Statement</a>', 2024, "m")
     pages = frame(spark, "crawled_pages", [index, (f"{SITE}/beschluss/20240102", "Menu<main lang=de>Text</main>")])
-    assert tuples(corpus.follow_links(pages, site=site).select("stmt_date", "text", "problem")) == [(day(2), "Text", None)]
+    followed = corpus.follow_links(pages, site=site)
+    assert tuples(followed.select("stmt_date", "text", "problem")) == [(day(2), "Text", None)]
 
 
 def test_ingestion_accounts_for_every_link_and_reuses_its_store(spark, tmp_path):

@@ -76,4 +76,5 @@ def test_implied_quantities_beyond_64_bits_abort_no_report(spark, tmp_path):
     dirty = ("TXN_1", "Dust", None, "0.0001", "900000000000000")
     data_dir = land(tmp_path, "cafe_transactions", [dirty, dirty, ("TXN_2", "Tea", "2", "1.5", "3")])
     assert tuples(queries.sales_by_item(spark, data_dir)) == [("Dust", None, 1.8e15, 1, 1), ("Tea", 2, 3.0, 2, 2)]
-    assert tuples(queries.sales_dashboard(spark, data_dir)) == [("top_items", "Dust", 1.8e19), ("top_items", "Tea", 2.0)]
+    panels = queries.sales_dashboard(spark, data_dir)
+    assert tuples(panels) == [("top_items", "Dust", 1.8e19), ("top_items", "Tea", 2.0)]

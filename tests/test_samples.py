@@ -93,7 +93,8 @@ def test_corpus(run, table):
 def test_the_streamed_corpus(run, table):
     pages = dict(zip(table("crawled_pages").url, table("crawled_pages").html))
     links = sorted(links_by_pattern(table("crawled_pages")), key=lambda link: (link[1], link[0]), reverse=True)
-    first_links, n_links = {url: (market, year) for _, year, market, url, _ in links}, Counter(link[3] for link in links)
+    first_links = {url: (market, year) for _, year, market, url, _ in links}
+    n_links = Counter(link[3] for link in links)
     expected = []
     for url, first in first_links.items():
         digits, status = re.search(r"monetary(\d{8})", url), "collected"
@@ -157,4 +158,5 @@ def test_the_tone_screen_matches_pandas(run):
         pairs = by_ticker[row.ticker][[row.signal, row.horizon]].dropna()
         expected = len(pairs), pairs.corr().iat[0, 1], pairs.rank().corr().iat[0, 1]
         np.testing.assert_allclose(np.array([row.n, row.pearson_r, row.spearman_r], float), expected, atol=1e-4)
-    assert sorted(row[:-1] for row in run("all_signal_correlation_screen")) == sorted(screen + run("correlation_screen"))
+    all_seven = [row[:-1] for row in run("all_signal_correlation_screen")]
+    assert sorted(all_seven) == sorted(screen + run("correlation_screen"))

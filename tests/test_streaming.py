@@ -141,8 +141,8 @@ def test_pages_and_their_links_meet_in_any_order(spark, tmp_path):
     assert first == {"20240101": ("later", 2021, day(1), 2, "waiting", None, None)}
     forget_last_commit(tmp_path / "out")
     indexes = index_page(2020, "m", "20240101", "-early", "20240230", "-failed"), index_page(1999, "old", "-early")
-    releases = map(release_page, ["20240101", "20240230", "-failed", "-unlinked"], ["<div id=article>Held.", "x", None, "x"])
-    assert follow("second", *indexes, *releases) == {
+    releases = {"20240101": "<div id=article>Held.", "20240230": "x", "-failed": None, "-unlinked": "x"}
+    assert follow("second", *indexes, *map(release_page, releases, releases.values())) == {
         "20240101": ("m", 2020, day(1), 3, "collected", "article", "Held."),
         "-early": ("m", 2020, None, 1, "collected", "page", long),
         "20240230": ("m", 2020, None, 1, "bad_date", None, None),

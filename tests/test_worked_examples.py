@@ -59,7 +59,8 @@ def test_account_correlations(run):
     matrix = {row[:2]: row[2:] for row in run("account_correlations", card_accounts=accounts)}
     assert len(matrix) == 100
     assert [matrix["age", "credit_limit"], matrix["credit_limit", "age"]] == about((3, 0.5), (3, 0.5))
-    assert [matrix["age", "label"], matrix["label", "label"], matrix["age", "pay_sep"]] == about((3, None), (4, 1), (0, None))
+    assert [matrix["age", "label"], matrix["label", "label"]] == about((3, None), (4, 1))
+    assert matrix["age", "pay_sep"] == (0, None)
 
 
 LAYOFFS = [
@@ -135,13 +136,15 @@ def test_phase_risk_adjusted_returns(run):
 
 def test_stance_returns(run):
     tables = spoken("hot", "hot x", "hot x x x", "cold", "cold")
-    assert run("stance_returns", price_bars=with_returns("A", [0, 0, 9, 5, 3, 1, 3]), assets=listed("A"), **tables) == about(
+    bars = with_returns("A", [0, 0, 9, 5, 3, 1, 3])
+    assert run("stance_returns", price_bars=bars, assets=listed("A"), **tables) == about(
         ("m", "A", "Dovish", 2, 2, sqrt(2), None, None), ("m", "A", "Hawkish", 3, 17 / 3, sqrt(28 / 3), 0.08, 1)
     )
 
 
 def test_return_boxes_by_stance_and_by_surprise(run):
-    tables = spoken(*["hot"] * 5, "cold") | {"price_bars": with_returns("A", [0, 0, 1, 2, 3, 4, 20, -7]), "assets": listed("A")}
+    bars = with_returns("A", [0, 0, 1, 2, 3, 4, 20, -7])
+    tables = spoken(*["hot"] * 5, "cold") | {"price_bars": bars, "assets": listed("A")}
     usual, last = (5, 2, 3, 4, 1, 4, 1), (1, *[-7] * 5, 0)
     assert run("stance_return_boxes", **tables) == about(("m", "A", "Dovish", *last), ("m", "A", "Hawkish", *usual))
     assert run("surprise_return_boxes") == about(("m", "A", "Dovish Surprise", *last), ("m", "A", "No Change", *usual))
