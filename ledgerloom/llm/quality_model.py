@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.chain import sigmoid
 from ledgerloom.llm.tasks import batches, text_function
-from ledgerloom.llm.text_statistics import MEASURES, measure_matrix
+from ledgerloom.llm.text_statistics import MEASURES, count_structure, measure_matrix
 from ledgerloom.llm.training import SampleLimit, labelled_sample
 from ledgerloom.llm.words import Words, hash_strings, plain
 
@@ -53,7 +53,7 @@ class Description:
 
     def __init__(self, texts: pa.Array, metadata: pa.Array):
         words = Words(texts)
-        self.measures = np.log1p(measure_matrix(words))
+        self.measures = np.log1p(measure_matrix(count_structure(words)))
         buckets = (hash_strings(pc.utf8_lower(words.vocabulary)) >> (64 - WORD_BITS)).astype(np.int64)
         facts = 2**WORD_BITS + (hash_strings(pc.list_flatten(metadata)) % METADATA_FEATURES).astype(np.int64)
         fact_rows = np.repeat(np.arange(len(metadata)), pc.list_value_length(metadata).to_numpy())

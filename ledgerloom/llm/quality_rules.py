@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.tasks import BATCH_BYTES, batches
-from ledgerloom.llm.text_statistics import COUNTS, MEASURES, measure, measure_matrix, structure_counts
+from ledgerloom.llm.text_statistics import COUNTS, MEASURES, count_structure, measure, measure_matrix, structure_counts
 from ledgerloom.llm.training import SampleLimit, labelled_sample
 from ledgerloom.llm.words import Words, plain
 
@@ -59,6 +59,11 @@ class DecisionList:
         return verdict
 
 
+def _fails_base(counts: Column | dict[str, np.ndarray]) -> Column | np.ndarray:
+    n_words = counts["n_words"]
+    return (n_words < MIN_WORDS) | (100 * counts["n_repeat_words"] > MAX_REPEAT_PERCENT * n_words)
+
+
 def _covers(rule: Rule, measures: np.ndarray) -> np.ndarray:
     return reduce(operator.and_, (part.holds(measures) for part in rule), np.ones(len(measures), bool))
 
@@ -98,9 +103,10 @@ def _net_gain(rule: Rule, measures: np.ndarray, bad: np.ndarray) -> int:
 
 
 def _prune(rule: Rule, measures: np.ndarray, bad: np.ndarray) -> Rule:
-    """The shortest of the rule's beginnings that do best on rows it was not grown on."""
+    """The shortest of the rule's beginnings that do best on rows it was not grown on, less its needless bounds."""
     beginnings = (rule[:length] for length in range(1, len(rule) + 1))
-    return max(beginnings, key=lambda shorter: _net_gain(shorter, measures, bad), default=())
+    best = max(beginnings, key=lambda shorter: _net_gain(shorter, measures, bad), default=())
+    return tuple({(part.measure, part.comparison): part for part in best}.values())
 
 
 def learn_rules(measures: np.ndarray, bad: np.ndarray) -> DecisionList:
@@ -120,11 +126,15 @@ def learn_rules(measures: np.ndarray, bad: np.ndarray) -> DecisionList:
 def fit_quality_rules(
     docs: DataFrame, labels: DataFrame, label: str = "quality", limit: SampleLimit = SampleLimit()
 ) -> DecisionList:
-    """Learn rules that reject label 0 from a sample, within ``limit``. Without both labels the list is empty."""
+    """Learn rules that reject label 0 from a sample, within ``limit``. Without both labels the list is empty.
+
+    The fixed limits come first in every list, so the rows that they cover are set aside before any rule is grown.
+    """
     sample = labelled_sample(docs, labels, label, limit)
     texts = plain(sample["text"])
-    measures = np.concatenate([measure_matrix(Words(texts[rows])) for rows in batches(texts, BATCH_BYTES)])
-    return learn_rules(measures, ~sample["label"].to_numpy())
+    counts = [count_structure(Words(texts[rows])) for rows in batches(texts, BATCH_BYTES)]
+    passed = ~np.concatenate(list(map(_fails_base, counts)))
+    return learn_rules(np.concatenate(list(map(measure_matrix, counts)))[passed], ~sample["label"].to_numpy()[passed])
 
 
 def with_quality_verdict(docs: DataFrame, rules: DecisionList, name: str = "verdict") -> DataFrame:
@@ -134,8 +144,7 @@ def with_quality_verdict(docs: DataFrame, rules: DecisionList, name: str = "verd
     ``MAX_REPEAT_PERCENT`` of them in repeated windows. Every row is kept, and every column but an earlier ``name``.
     """
     counts = F.col(name)
-    failed = (counts.n_words < MIN_WORDS) | (100 * counts.n_repeat_words > MAX_REPEAT_PERCENT * counts.n_words)
-    rule = rules.rejecting_rule(counts)
+    failed, rule = _fails_base(counts), rules.rejecting_rule(counts)
     verdict = F.struct(
         *(counts[count].alias(count) for count in COUNTS),
         failed.alias("base_failed"),

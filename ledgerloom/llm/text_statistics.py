@@ -87,9 +87,8 @@ def count_structure(words: Words) -> dict[str, np.ndarray]:
     return {name: counts[name] for name in COUNTS}
 
 
-def measure_matrix(words: Words) -> np.ndarray:
+def measure_matrix(counts: dict[str, np.ndarray]) -> np.ndarray:
     """A row of ``MEASURES`` per text. A share of nothing is 0."""
-    counts = count_structure(words)
     shares = [counts[part] / np.maximum(counts[whole], 1) for part, whole in SHARES.values()]
     return np.column_stack((counts["n_words"], *shares))
 
