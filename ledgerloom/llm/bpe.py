@@ -9,9 +9,11 @@ import json
 import os
 import re
 from array import array
+from collections.abc import Callable
 from functools import cached_property, lru_cache
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +31,18 @@ MAX_REMEMBERED_LENGTH = 40
 PLACE_BITS = 32
 GONE = -1
 
+# How tokenizer files with word ends usually normalise and cut text.
+WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+WORD_NORMALISER = {
+    "type": "Sequence",
+    "normalizers": [
+        {"type": "NFC"},
+        {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+        {"type": "Lowercase"},
+    ],
+}
+END_OF_LATIN = 0x250
+
 
 def default_tokenizer_path() -> str:
     """``DEFAULT_FILE`` in the local folder that the environment variable ``TOKENIZER_DIR`` names."""
@@ -62,6 +76,32 @@ def merge_symbols(symbols: list[int], ranks: list[dict[int, int]], merged: list[
     return [symbol for symbol in symbols if symbol != GONE]
 
 
+def _latin_cutter(definition: dict, steps: Tokenizer) -> Callable[[str], list[str] | None]:
+    """A shortcut to the pieces of the commonest words, Latin letters and then punctuation; ``None`` for other words.
+
+    Under ``WORD_PATTERN`` each of the two is one piece, and these letters are normalised one by one. So a table
+    of letters does the work of the file's own steps, which cost more per word than the merging.
+    """
+    splits = [step["pattern"] for step in definition["pre_tokenizer"].get("pretokenizers", ()) if "pattern" in step]
+    if splits != [{"Regex": WORD_PATTERN}] or definition["normalizer"] != WORD_NORMALISER:
+        return lambda word: None
+    letters = "".join(filter(str.isalpha, map(chr, range(END_OF_LATIN))))
+    cuts = {letter: steps.pre_tokenizer.pre_tokenize_str(steps.normalizer.normalize_str(letter)) for letter in letters}
+    table = {ord(letter): pieces[0][0] for letter, pieces in cuts.items() if len(pieces) == 1}
+    if table[ord("a")] != "a":
+        return lambda word: None
+    match = re.compile(f"([{''.join(map(chr, table))}]+)([{re.escape(punctuation)}]*)").fullmatch
+
+    def pieces_of(word: str) -> list[str] | None:
+        if found := match(word):
+            head, tail = found.groups()
+            head = head.lower() if head.isascii() else head.translate(table)
+            return [head, tail] if tail else [head]
+        return None
+
+    return pieces_of
+
+
 class WordEncoder:
     """Turns one word at a time into the bytes of its 32-bit token ids."""
 
@@ -77,6 +117,7 @@ class WordEncoder:
         steps = Tokenizer.from_str(json.dumps(definition | {"model": model | {"vocab": {}, "merges": []}}))
         self._normalise = steps.normalizer.normalize_str if steps.normalizer else str
         self._cut = steps.pre_tokenizer.pre_tokenize_str
+        self._latin_pieces = _latin_cutter(definition, steps)
         self._special = {token["content"]: token["id"] for token in definition["added_tokens"] if special_tokens}
         longest_first = sorted(self._special, key=len, reverse=True)
         self._around_special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})").split
@@ -88,8 +129,11 @@ class WordEncoder:
 
     def _encode_word(self, word: str) -> bytes:
         encode_piece = self._recent_piece if len(word) <= MAX_REMEMBERED_LENGTH else self._encode_piece
+        parts = self._around_special(word)
+        if len(parts) == 1 and (pieces := self._latin_pieces(word)):
+            return b"".join(map(encode_piece, pieces))
         encoded = []
-        for part in self._around_special(word):
+        for part in parts:
             if part in self._special:
                 encoded.append(array("i", [self._special[part]]).tobytes())
             else:

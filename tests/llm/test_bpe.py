@@ -30,7 +30,7 @@ def test_ids_and_decoded_texts_are_those_of_the_library(texts):
 
 
 def test_every_latin_character_is_encoded_as_by_the_library():
-    texts = [f"{letter} a{letter}b {letter}{letter}'{letter}1.{letter}" for letter in map(chr, range(0x400))]
+    texts = [" _ a_b A_ a._ _', _'s __'_1._ É_".replace("_", letter) for letter in map(chr, range(0x400))]
     expected = [LIBRARY.encode(text, add_special_tokens=False).ids for text in texts]
     assert CODEC.encode(pa.array(texts)).to_pylist() == expected
 
