@@ -1,6 +1,6 @@
 """Sales jobs: from the till's CSV files in ``export_dir`` to results in ``output_dir``."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Observation, SparkSession
 
 from ledgerloom.plans.results import JobResult, figures, finished
 from ledgerloom.plans.sales.export import parse_export, read_export
@@ -15,9 +15,11 @@ def clean_sales(spark: SparkSession, export_dir: str, output_dir: str) -> JobRes
     The report counts what is still missing or flagged and says whether the transaction ids are unique.
     """
     cleaned = CsvExport(spark, f"{output_dir}/sales_clean")
-    cleaned.replace(repair_sales(parse_export(read_export(spark, export_dir))))
-    rows = cleaned.read()
-    return finished("clean sales", rows, **_audit(rows), folder=cleaned.folder())
+    repaired, issues = repair_sales(parse_export(read_export(spark, export_dir))), Observation()
+    cleaned.replace(repaired.observe(issues, *open_issues(repaired)))
+    rows, repeated = cleaned.read(), "count_if(txn_id IS NOT NULL AND count > 1)"
+    ids = figures(rows.groupBy("txn_id").count(), repeated_ids=repeated, ids_unique=f"{repeated} = 0")
+    return finished("clean sales", rows, **issues.get, **ids, folder=cleaned.folder())
 
 
 def build_dashboard(spark: SparkSession, export_dir: str, output_dir: str) -> JobResult:
@@ -25,11 +27,3 @@ def build_dashboard(spark: SparkSession, export_dir: str, output_dir: str) -> Jo
     panels = StoredTable(spark, f"{output_dir}/sales_dashboard")
     panels.replace(dashboard(repair_sales(parse_export(read_export(spark, export_dir)))))
     return finished("sales dashboard", panels.read(), table=panels.path)
-
-
-def _audit(sales: DataFrame) -> dict:
-    """The open issues and the repeated ids, from one scan."""
-    per_id = sales.groupBy("txn_id").agg(*open_issues(sales))
-    totals = {name: f"coalesce(sum({name}), 0)" for name in per_id.drop("txn_id").columns}
-    repeated = "count_if(txn_id IS NOT NULL AND n_rows > 1)"
-    return figures(per_id, **totals, repeated_ids=repeated, ids_unique=f"{repeated} = 0")

@@ -52,6 +52,12 @@ def test_the_cleaning_job_reports_and_replaces_its_export(spark, tmp_path):
     ]
 
 
+def test_an_export_without_rows_is_reported_as_such(spark, tmp_path):
+    (tmp_path / "till.csv").write_text(HEADER)
+    report = jobs.clean_sales(spark, str(tmp_path / "till.csv"), str(tmp_path / "out")).report
+    assert (report["n_rows"], report["missing_prices"], report["ids_unique"]) == (0, 0, True)
+
+
 def test_the_dashboard_job_stores_four_panels(spark, tmp_path):
     (tmp_path / "till.csv").write_text(HEADER + "TXN_1,Tea,2,1.5,,Cash,Takeaway,2024-02-05,\n")
     assert tuples(jobs.build_dashboard(spark, str(tmp_path / "till.csv"), str(tmp_path / "out")).rows) == [
