@@ -56,6 +56,10 @@ class JoinSettings:
     region_bytes: int = 8 * 2**20
     pivots: int = 16
 
+    def __post_init__(self):
+        if not 0 < self.threshold <= 1:
+            raise ValueError("the threshold must be above 0 and at most 1")
+
 
 @dataclass(frozen=True)
 class NearDuplicates:
@@ -117,15 +121,21 @@ def _top_regions(representatives: DataFrame, threshold: Fraction) -> DataFrame:
     """The places of documents in shared regions.
 
     Linked sets of sizes ``a`` and ``b`` share ``(a + b) * t / (1 + t)`` shingles at threshold ``t``, which neither
-    reach can be below. A document is at home if that allows it to be the smaller of a pair.
+    reach can be below. A document is at home if that allows it to be the smaller of a pair. Regions are also cut
+    into bands of sizes, so wide that the larger of a pair is in the smaller one's band or the next.
     """
     share = threshold / (1 + threshold)
 
     def can_link_with(other_size: str) -> str:
         return f"reach * {share.denominator} >= (size + {other_size}) * {share.numerator}"
 
-    places = representatives.select("block", "doc_id", "size", F.inline("regions"))
-    places = places.withColumn("home", F.expr(can_link_with("size")))
+    band = F.floor(F.log(1.001 / threshold, "size")) - F.col("bands_down")
+    places = (
+        representatives.select("block", "doc_id", "size", F.inline("regions"))
+        .withColumn("bands_down", F.explode(F.lit([0, 1])))
+        .withColumn("region", F.xxhash64("region", band))
+        .withColumn("home", F.expr(f"bands_down = 0 AND {can_link_with('size')}"))
+    )
     regions = places.groupBy("region").agg(F.expr("min(if(home, size, NULL)) AS smallest"), F.count("*").alias("n"))
     places = join_splitting(places, regions.where("n > 1").drop("n"), ["region"]).where(can_link_with("smallest"))
     return places.select("block", "doc_id", "region", "home")

@@ -2,11 +2,12 @@ import random
 from collections import Counter
 from fractions import Fraction
 from itertools import combinations
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
-from ledgerloom.llm import voronoi
+from ledgerloom.llm import jaccard_join, voronoi
 from ledgerloom.llm.components import connected_components
 from ledgerloom.llm.jaccard_join import JoinSettings, count_links, drop_near_duplicates, find_near_duplicates
 from tests.building import column, frame, tuples
@@ -100,6 +101,14 @@ def test_one_row_of_each_group_stays_and_the_threshold_is_inclusive(spark):
     assert tuples(kept.select("doc_id", "text")) == [rows[0], *rows[3:], (5, None), (6, None), (7, "second")]
 
 
+def test_a_long_collection_of_quotes_is_not_copied_into_the_regions_of_its_sources(spark, monkeypatch):
+    rng, join_regions = random.Random(5), Mock(side_effect=jaccard_join._join_regions)
+    monkeypatch.setattr(jaccard_join, "_join_regions", join_regions)
+    quotes = [" ".join(prose(rng, 100)) for _ in range(200)]
+    assert find_near_duplicates(documents(spark, enumerate([*quotes, " ".join(quotes)]))).links.count() == 0
+    assert join_regions.call_args.args[0].count() == 0
+
+
 def test_an_empty_table_has_no_components(spark):
     assert find_near_duplicates(documents(spark, [])).documents.count() == 0
 
