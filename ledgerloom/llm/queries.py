@@ -110,3 +110,12 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
     scored = with_quality_score(spread(docs), fit_quality_model(docs, labels, metadata=[LENGTH_CLASS]))
     return _predictions(scored, held_out, F.col("quality_score"), GOOD_FROM)
+
+
+REPORTS = {
+    report.__name__: report
+    for report in (
+        *(near_duplicate_components, repeated_passage_removal, repeated_line_removal, benchmark_contamination),
+        *(toxicity_scores, quality_rule_verdicts, quality_scores, bpe_round_trip),
+    )
+}
