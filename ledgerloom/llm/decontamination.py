@@ -17,7 +17,7 @@ from ledgerloom.llm.expressions import (
     document_key,
     let,
     merged_spans,
-    positions,
+    sliding,
     span_total,
     with_findings,
 )
@@ -25,7 +25,7 @@ from ledgerloom.operators.joins import fan_out, join_lookup
 from ledgerloom.sources.workspace import checkpoint
 
 # ASCII letters and digits, and everything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+WORD = r"[\p{Alnum}\P{ASCII}]+"
 POSITION_MASK = 2**31 - 1
 
 
@@ -40,27 +40,21 @@ def word_count(text: Column | str) -> Column:
 
 
 def winnow(words: Column, guarantee: int) -> Column:
-    """The fingerprints ``(at, width, fingerprint)`` of a word array, at least one in any ``guarantee`` words.
-
-    ``words`` is read for every gram, so it must be a lambda variable such as ``let`` provides.
-    """
+    """The fingerprints ``(at, width, fingerprint)`` of a word array, at least one in any ``guarantee`` words."""
     width = guarantee * 3 // 5 + 1
 
-    def gram_hash(at: Column) -> Column:
-        return F.xxhash64(F.slice(words, at + 1, width))
-
-    def fingerprint(key: Column) -> Column:
-        at = key.bitwiseAND(POSITION_MASK).cast("int")
-        return F.struct(at.alias("at"), F.lit(width).alias("width"), gram_hash(at).alias("fingerprint"))
+    def selected(grams: Column) -> Column:
+        def fingerprint(key: Column) -> Column:
+            at = key.bitwiseAND(POSITION_MASK).cast("int")
+            return F.struct(at.alias("at"), F.lit(width).alias("width"), grams[at].alias("fingerprint"))
 
-    def minima(keys: Column) -> Column:
-        windows = positions(F.size(words) - guarantee + 1)
-        return F.transform(windows, lambda at: F.array_min(F.slice(keys, at + 1, guarantee - width + 1)))
+        # With the position in a hash's low bits, one minimum gives the smallest hash and its leftmost place.
+        keys = F.transform(grams, lambda gram, at: gram.bitwiseAND(~POSITION_MASK).bitwiseOR(at))
+        n_windows = F.greatest(F.size(grams) - guarantee + 1, F.lit(0))
+        minima = F.slice(sliding(keys, guarantee - width + 1, F.least), 1, n_windows)
+        return F.transform(F.array_distinct(minima), fingerprint)
 
-    # With the position in a hash's low bits, one minimum gives the smallest hash and its leftmost place.
-    grams = positions(F.size(words) - width + 1)
-    keys = F.transform(grams, lambda at: gram_hash(at).bitwiseAND(~POSITION_MASK) + at)
-    return F.transform(F.array_distinct(let(keys, minima)), fingerprint)
+    return let(sliding(F.transform(words, lambda word: F.xxhash64(word)), width, F.xxhash64), selected)
 
 
 def _surroundings(words: Column, grams: Column, window: int) -> Column:

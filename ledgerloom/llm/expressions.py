@@ -18,6 +18,21 @@ def positions(count: Column) -> Column:
     return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array())
 
 
+def sliding(values: Column, width: int, combine: Callable[[Column, Column], Column]) -> Column:
+    """Combine each element with the ``width`` - 1 after it, in a logarithmic number of passes.
+
+    The parts that are combined may overlap, and past the array's end they are null.
+    """
+    if width == 1:
+        return values
+    half = (width + 1) // 2
+
+    def doubled(parts: Column) -> Column:
+        return F.zip_with(parts, F.slice(parts, width - half + 1, F.size(parts)), lambda a, b: combine(a, b))
+
+    return let(sliding(values, half, combine), doubled)
+
+
 def common_prefix(left: Column, right: Column) -> Column:
     """How many leading elements two arrays share; 0 if either is null."""
     same = F.array_append(F.zip_with(left, right, lambda one, other: one.eqNullSafe(other)), False)
