@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm import voronoi
-from ledgerloom.llm.blocks import BLOCK_BYTES, HOLDER_BITS, Block, BlockedCorpus, flat_values
+from ledgerloom.llm.blocks import BLOCK_BYTES, HOLDER_BITS, Block, BlockedCorpus, checkpoint_and_release, flat_values
 from ledgerloom.llm.components import connected_components
 from ledgerloom.llm.expressions import positions
 from ledgerloom.llm.tasks import arrow_schema
@@ -273,12 +273,12 @@ def find_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings(
     """
     corpus = BlockedCorpus(docs, settings.block_bytes)
     seen = corpus.seen_earlier(partial(_fingerprints, settings))
-    profiles = checkpoint(corpus.map_with(seen, partial(_profile_block, settings, arrow_schema(PROFILES)), PROFILES))
-    profiles = checkpoint(_with_representatives(profiles))
+    profiles = corpus.map_with(seen, partial(_profile_block, settings, arrow_schema(PROFILES)), PROFILES)
+    profiles = checkpoint(_with_representatives(checkpoint_and_release(profiles)))
 
     places = _top_regions(profiles.where("doc_id = representative_id"), settings.threshold)
-    members = checkpoint(corpus.map_with(places, partial(_load_members, settings, arrow_schema(MEMBERS)), MEMBERS))
-    links = checkpoint(_join_regions(members, settings))
+    members = corpus.map_with(places, partial(_load_members, settings, arrow_schema(MEMBERS)), MEMBERS)
+    links = checkpoint(_join_regions(checkpoint_and_release(members), settings))
 
     components = connected_components(links, "doc_id", "other_id").withColumnRenamed("node", "representative_id")
     documents = profiles.join(components, "representative_id", "left").select(
