@@ -9,6 +9,7 @@ from uuid import uuid4
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Hadoop's names for file systems that Arrow knows by another.
 ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
@@ -23,7 +24,8 @@ def deal_out(work: DataFrame, *keys: str) -> DataFrame:
     """Spread small rows that each stand for much work. Spark would merge them into one task, going by their size."""
     spark = work.sparkSession
     n_tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    return work.repartition(n_tasks, *keys)
+    # By the bare keys, this shuffle would be dropped in favour of an earlier one on them, which may be merged.
+    return work.repartition(n_tasks, F.xxhash64(*keys))
 
 
 def locate(path: str) -> tuple[fs.FileSystem, str]:

@@ -54,6 +54,11 @@ def test_both_versions_convert_and_repeated_payloads_are_stored_once(spark, tmp_
     assert (by_url["small%201"].date, by_url["none"].date) == ("1997-01-02T15:30:00Z", formats.UNKNOWN_DATE)
 
 
+def test_files_are_spread_over_tasks(spark):
+    files = frame(spark, "path string", [(f"file:/{number}.warc.gz",) for number in range(50)])
+    assert read_warc(files).rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+
+
 def test_no_files_give_no_files(spark, tmp_path):
     assert read_warc(convert_to_warc(frame(spark, "path string", []), str(tmp_path))).collect() == []
 
