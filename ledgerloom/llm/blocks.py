@@ -17,12 +17,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.tasks import text_function
+from ledgerloom.llm.tasks import prepare, text_function
 from ledgerloom.llm.words import first_positions, mix, plain
 from ledgerloom.operators.ordered import SlicedOrder
 from ledgerloom.sources.workspace import checkpoint
 
 BLOCK_BYTES = 6 * 2**20
+MAX_BROADCAST_BLOCKS = 2**23
 HOLDER_BITS = 16
 HOLDER_MASK = 2**HOLDER_BITS - 1
 MAX_DOCUMENTS = 2 ** (HOLDER_BITS - 1)
@@ -88,18 +89,25 @@ def checkpoint_and_release(rows: DataFrame) -> DataFrame:
 class BlockedCorpus:
     """The ``doc_id`` and ``text`` of ``docs`` in blocks of at most ``block_bytes`` plus one document.
 
-    Rows without an id are left out. Of rows with one id, the one with the greatest text stands for all. As in
-    any range partitioning, the first id of each block is collected and broadcast: eight bytes per block.
+    Rows without an id are left out. Of rows with one id, the one with the greatest text stands for all.
+
+    Up to ``MAX_BROADCAST_BLOCKS``, each block's first id is broadcast, as in any range partitioning. A larger
+    corpus finds its block numbers by a join, at the price of one more shuffle.
     """
 
     def __init__(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES):
         spark = docs.sparkSession
+        prepare(spark)
         docs = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
         size = F.greatest(F.max(F.octet_length("text")), F.lit(block_bytes // MAX_DOCUMENTS + 1))
         sizes = SlicedOrder(checkpoint(docs.groupBy("doc_id").agg(size.alias("size"))), [], ["doc_id"])
-        blocks = sizes.running_totals("size").groupBy(F.expr(f"(size_so_far - size) DIV {block_bytes}"))
-        first_ids = np.sort(blocks.agg(F.min("doc_id").alias("first")).select("first").toArrow()["first"].to_numpy())
-        bounds = spark.sparkContext.broadcast(first_ids[1:])
+        numbers = sizes.running_totals("size").selectExpr("doc_id", f"(size_so_far - size) DIV {block_bytes} AS block")
+        firsts = numbers.groupBy("block").agg(F.min("doc_id").alias("first")).select("first")
+        first_ids = firsts.limit(MAX_BROADCAST_BLOCKS + 1).toArrow()["first"].to_numpy()
+        if len(first_ids) > MAX_BROADCAST_BLOCKS:
+            self._n_shards, self._rows = firsts.count(), docs.join(checkpoint(numbers), "doc_id")
+            return
+        bounds = spark.sparkContext.broadcast(np.sort(first_ids)[1:])
 
         def block_of(ids: pa.Array) -> pa.Array:
             return pa.array(np.searchsorted(bounds.value, ids.to_numpy(), "right"))

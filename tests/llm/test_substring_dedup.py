@@ -5,6 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from ledgerloom.llm import blocks
 from ledgerloom.llm.substring_dedup import long_factors, remove_repeated_passages
 from ledgerloom.llm.words import Words
 from tests.building import tuples
@@ -30,8 +31,9 @@ def test_long_factors_cover_just_the_repeated_windows(texts, width):
     assert covered == {first + at for first, own in zip(words.offsets, removed_places(texts, width)) for at in own}
 
 
-@pytest.mark.parametrize("block_bytes", [2**22, 3_000])
-def test_removal_agrees_with_a_set_of_all_windows(spark, block_bytes):
+@pytest.mark.parametrize(("block_bytes", "max_broadcast"), [(2**22, 1000), (3_000, 1000), (3_000, 2)])
+def test_removal_agrees_with_a_set_of_all_windows(spark, monkeypatch, block_bytes, max_broadcast):
+    monkeypatch.setattr(blocks, "MAX_BROADCAST_BLOCKS", max_broadcast)
     rng = random.Random(3)
     long, common = prose(rng, 20_000), prose(rng, 20)
     texts = [edited(rng, long[at : at + 300], 6) for at in range(0, 3000, 100)] + [long, long, ["la"] * 500]
