@@ -12,7 +12,7 @@ from pyspark.ml.classification import (
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
-from pyspark.ml.feature import PCA, PCAModel
+from pyspark.ml.feature import PCA, VectorSlicer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -138,7 +138,7 @@ class TrainingSet:
             maxIter=settings.logistic_iterations,
             tol=1e-9,
         )
-        return PipelineModel([axes, regression.fit(axes.transform(rows))])
+        return PipelineModel([*axes.stages, regression.fit(axes.transform(rows))])
 
     def _fit_forest(self, rows: DataFrame, settings: Settings) -> RandomForestClassificationModel:
         forest = RandomForestClassifier(
@@ -166,13 +166,12 @@ class TrainingSet:
         return booster.fit(rows)
 
 
-def _principal_axes(rows: DataFrame) -> PCAModel:
-    """The rotation onto all axes along which the features vary."""
-    rotation = PCA(k=len(MODEL_FEATURES), inputCol="features", outputCol="axes")
+def _principal_axes(rows: DataFrame) -> PipelineModel:
+    """The rotation onto the principal axes, followed by the choice of those along which the features vary."""
     with _DECOMPOSING:
-        axes = rotation.fit(rows)
-        n_varying = max(int((axes.explainedVariance.toArray() > 1e-12).sum()), 1)
-        return axes if n_varying == len(MODEL_FEATURES) else rotation.setK(n_varying).fit(rows)
+        rotation = PCA(k=len(MODEL_FEATURES), inputCol="features", outputCol="rotated").fit(rows)
+    n_varying = max(int((rotation.explainedVariance.toArray() > 1e-12).sum()), 1)
+    return PipelineModel([rotation, VectorSlicer(inputCol="rotated", outputCol="axes", indices=[*range(n_varying)])])
 
 
 def model_inputs(accounts: DataFrame) -> DataFrame:
@@ -196,8 +195,8 @@ def logistic_coefficients(accounts: DataFrame, settings: Settings = Settings())
     known = checkpoint(labelled(accounts))
     training = TrainingSet(known, dict(known.groupBy("label").count().collect()))
     fitted = training.fit("logistic", settings).classifier
-    axes, regression = fitted.stages
-    coefficients = axes.pc.toArray() @ regression.coefficients.toArray()
+    rotation, varying, regression = fitted.stages
+    coefficients = rotation.pc.toArray()[:, varying.getIndices()] @ regression.coefficients.toArray()
 
     margins = fitted.transform(training.vectors).select(
         balanced_weight("label", training.counts).alias("weight"),

@@ -116,6 +116,15 @@ def test_logistic_coefficients_reach_the_optimum_of_newtons_method(spark, data_d
     assert fitted.objective[0] == pytest.approx(objective(best), rel=1e-8)
 
 
+def test_a_constant_feature_costs_no_second_decomposition_and_gets_no_weight(spark, data_dir, monkeypatch):
+    decompose = Mock(side_effect=models.PCA.fit)
+    monkeypatch.setattr(models.PCA, "fit", lambda *arguments: decompose(*arguments))
+    inputs = models.model_inputs(jobs.read_accounts(spark, data_dir)).withColumn(MODEL_FEATURES[0], F.lit(0.3))
+    first = models.logistic_coefficients(inputs).first()
+    assert (first.feature, first.coefficient) == (MODEL_FEATURES[0], pytest.approx(0, abs=1e-9))
+    assert decompose.call_count == 1
+
+
 def test_every_model_beats_the_newest_status_alone(spark, data_dir, tmp_path):
     study = jobs.study_models(spark, data_dir, str(tmp_path), settings=SMALL)
     statuses = jobs.read_accounts(spark, data_dir).selectExpr("id", "coalesce(pay_sep, 0) AS status")
