@@ -32,7 +32,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut later copies of line runs and correct ``n_chars``. A document that is cut down to nothing goes."""
+    """Cut every later copy of a line and correct ``n_chars``. A document that is cut down to nothing goes."""
     removed = unused_name(docs, "removed")
     was_cut = F.size(removed) > 0
     kept = remove_repeated_lines(docs, name=removed).where(~was_cut | F.col("text").rlike(r"\S"))

@@ -1,4 +1,4 @@
-"""Delete later copies of repeated runs of lines, found with a suffix array. DataFrame functions only."""
+"""Delete later copies of repeated lines and runs of lines, found with a suffix array. DataFrame functions only."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +27,7 @@ def _without(lines: Column, ranges: Column) -> Column:
 
 
 def remove_repeated_lines(
-    docs: DataFrame, min_lines: int = 2, doublings_per_sort: int = 4, name: str = "removed_lines"
+    docs: DataFrame, min_lines: int = 1, doublings_per_sort: int = 4, name: str = "removed_lines"
 ) -> DataFrame:
     """Cut from ``text`` every run of at least ``min_lines`` lines that also starts earlier in the corpus.
 

@@ -93,7 +93,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count what each document loses when runs of two lines or more are kept only where they first occur."""
+    """Count what each document loses when every line that is not blank is kept only where it first occurs."""
     docs = _documents(spark, data_dir).fillna({"text": ""})
     return remove_repeated_lines(docs.select("doc_id", "text", F.size(F.split("text", "\n")).alias("n_lines"))).select(
         "doc_id",

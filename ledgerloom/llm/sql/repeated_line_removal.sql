@@ -1,17 +1,16 @@
 WITH lines AS (
     SELECT doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS place
     FROM (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS parts FROM documents)
-), pairs AS (
-    SELECT *, lead(line) OVER onward AS next_line, lead(place) OVER onward AS next_place, lag(place) OVER onward AS last_place
+), filled AS (
+    SELECT *, lag(place) OVER (PARTITION BY doc_id ORDER BY place) AS last_place
     FROM lines WHERE regexp_matches(line, '[^\x20\x09-\x0D]')
-    WINDOW onward AS (PARTITION BY doc_id ORDER BY place)
 ), repeats AS (
-    SELECT doc_id, place, next_place FROM pairs WHERE next_line IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY line, next_line ORDER BY doc_id, place) > 1
+    SELECT doc_id, place, last_place FROM filled
+    QUALIFY row_number() OVER (PARTITION BY line ORDER BY doc_id, place) > 1
 ), covered AS (
     SELECT doc_id, place, last_place,
            coalesce(last_place = lag(place) OVER (PARTITION BY doc_id ORDER BY place), false) AS continues
-    FROM pairs SEMI JOIN (SELECT doc_id, unnest([place, next_place]) AS place FROM repeats) USING (doc_id, place)
+    FROM repeats
 ), removed AS (
     SELECT doc_id, unnest(generate_series(if(continues, last_place + 1, place), place)) AS place, continues FROM covered
 )

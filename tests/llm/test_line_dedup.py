@@ -57,11 +57,16 @@ def test_removal_agrees_with_a_set_of_all_runs(spark, min_lines):
 
 
 def test_blank_lines_nulls_and_repeated_rows(spark):
-    untouched = [(None, "a\nb"), (1, "p\nq"), (1, "p\nq"), (4, "a \nb"), *enumerate(ODD_TEXTS * 2, 10)]
-    docs = documents(spark, [*untouched, (2, "x\n\na\n \nb\n\ny"), (3, "p\nq"), (3, "p\nq")])
+    without_runs = [(None, "a\nb"), (1, "p\nq"), (1, "p\nq"), (4, "a \nb"), *enumerate(ODD_TEXTS * 2, 10)]
+    docs = documents(spark, [*without_runs, (2, "x\n\na\n \nb\n\ny"), (3, "p\nq"), (3, "p\nq")])
     result = remove_repeated_lines(docs)
     assert result.columns == [*docs.columns, "removed_lines"]
-    assert tuples(result.select("doc_id", "text")) == sorted([*untouched, (2, "x\n\n\ny"), (3, ""), (3, "")], key=repr)
+    runs_cut = [(2, "x\n\n\ny"), (3, ""), (3, "")]
+    lone_cuts = {4: "a ", 19: "\n\n", **dict.fromkeys(range(23, 29), ""), 29: "\n\n"}
+    others = [(doc_id, lone_cuts.get(doc_id, text)) for doc_id, text in without_runs]
+    assert tuples(result.select("doc_id", "text")) == sorted([*others, *runs_cut], key=repr)
+    runs_only = remove_repeated_lines(docs, min_lines=2)
+    assert tuples(runs_only.select("doc_id", "text")) == sorted([*without_runs, *runs_cut], key=repr)
 
 
 def test_an_empty_table_stays_empty(spark):

@@ -1,12 +1,14 @@
 """The corpus and its insult are made up."""
 
 import random
+from hashlib import sha256
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from ledgerloom.llm.queries import repeated_line_removal
 from ledgerloom.llm.tables import SCHEMAS, read_corpus_table
 from tests.building import arrow_table
 from tests.llm.corpora import CLASHING, prose
@@ -51,6 +53,20 @@ def test_each_stage_removes_its_own_cases_and_keeps_the_columns(spark, data_dir,
     assert {row.doc_id for row in docs.where("n_tokens = 0").collect()} == {NULL, EMPTY}
 
 
+def test_a_lone_repeated_line_is_cut_by_the_stage_and_counted_in_the_report(spark, tmp_path):
+    texts = ["a\nall rights kept\nb", "c\nall rights kept\nd", "all rights kept", "e\nf\ne"]
+    kept = [texts[0], "c\nd", "", "e\nf"]
+    data_dir = land(tmp_path, documents=[(number, text, "en", "web", len(text)) for number, text in enumerate(texts)])
+
+    cut = corpus_pipeline.cut_repeated_lines(spark, read_corpus_table(spark, data_dir, "documents"), data_dir)
+    assert {row.doc_id: (row.text, row.n_chars) for row in cut.collect()} == {
+        number: (text, len(text)) for number, text in enumerate(kept) if text
+    }
+    report = repeated_line_removal(spark, data_dir).sort("doc_id").collect()
+    assert [row.n_removed for row in report] == [0, 1, 1, 1]
+    assert [row.kept_sha256 for row in report] == [sha256(text.encode()).hexdigest() for text in kept]
+
+
 def test_empty_tables_run_through(spark, tmp_path):
     result = corpus_pipeline.run(spark, land(tmp_path, documents=[], labels=[], benchmark=[]))
     assert result.collect() == [] and "token_ids" in result.columns
