@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ledgerloom.llm.bpe import BpeCodec, with_tokens
 from ledgerloom.llm.decontamination import with_contamination, word_count
 from ledgerloom.llm.expressions import span_total
-from ledgerloom.llm.jaccard_join import find_near_duplicates
+from ledgerloom.llm.jaccard_join import count_links
 from ledgerloom.llm.line_dedup import remove_repeated_lines
 from ledgerloom.llm.quality_model import fit_quality_model, with_quality_score
 from ledgerloom.llm.quality_rules import fit_quality_rules, with_quality_verdict
@@ -42,8 +42,9 @@ def token_digests(tokens: Column) -> list[Column]:
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group documents whose five-word shingles have a Jaccard similarity of 0.75 or more."""
-    return find_near_duplicates(_documents(spark, data_dir)).documents.drop("representative_id")
+    """Group documents whose five-word shingles have a Jaccard similarity of 0.75 or more, and count their links."""
+    counted = count_links(_documents(spark, data_dir))
+    return counted.select("doc_id", "n_shingles", "component_id", "n_links")
 
 
 def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,5 +18,8 @@ WITH RECURSIVE lowered AS (
 ), reachable AS (
     SELECT doc_id, doc_id AS reached FROM documents
     UNION SELECT doc_id, other FROM reachable JOIN links ON one = reached
+), partners AS (
+    SELECT one AS doc_id, count(*) AS n FROM links WHERE one != other GROUP BY one
 )
-SELECT doc_id, n_shingles, min(reached) AS component_id FROM sizes JOIN reachable USING (doc_id) GROUP BY ALL
+SELECT doc_id, n_shingles, min(reached) AS component_id, coalesce(n, 0) AS n_links
+FROM sizes JOIN reachable USING (doc_id) LEFT JOIN partners USING (doc_id) GROUP BY ALL

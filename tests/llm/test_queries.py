@@ -1,12 +1,14 @@
 import zlib
 
 import duckdb
+import pyarrow.parquet as pq
 import pytest
 
 from ledgerloom.definitions import sql_definition
 from ledgerloom.llm import queries
 from ledgerloom.llm.tables import SCHEMAS, read_corpus_table
 from ledgerloom.sources.tables import table_path
+from tests.building import arrow_table
 from tests.comparing import assert_same_table, run_sql
 
 
@@ -21,6 +23,16 @@ def test_a_query_agrees_with_its_sql_definition(spark, data_root, name):
     assert_same_table(getattr(queries, name)(spark, data_dir).toArrow(), run_sql(connection, sql_definition(name)))
 
 
+def test_the_near_duplicate_report_counts_every_link_of_a_group(spark, tmp_path):
+    # The documents are made up for the test.
+    shared = " ".join(f"word{number}" for number in range(40))
+    texts = [*(f"{shared} {ending}" for ending in "abcdd"), "something else", "", None]
+    rows = [(number, text, "en", "web", len(text or "")) for number, text in enumerate(texts)]
+    pq.write_table(arrow_table(SCHEMAS["documents"], rows), tmp_path / "documents.parquet")
+    report = queries.near_duplicate_components(spark, str(tmp_path)).sort("doc_id").collect()
+    assert [(row.component_id, row.n_links) for row in report] == [(0, 4)] * 5 + [(5, 0), (6, 0), (7, 0)]
+
+
 @pytest.mark.parametrize(
     ("query", "label", "folds", "fold"),
     [(queries.toxicity_scores, "toxic", 4, 2), (queries.quality_scores, "quality", 3, 1)],
