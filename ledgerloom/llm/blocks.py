@@ -8,7 +8,6 @@ A *source* is a block number and a holder in one integer; sources sort in corpus
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from threading import Lock
 
 import numpy as np
 import pandas as pd
@@ -27,9 +26,6 @@ MAX_BROADCAST_BLOCKS = 2**23
 HOLDER_BITS = 16
 HOLDER_MASK = 2**HOLDER_BITS - 1
 MAX_DOCUMENTS = 2 ** (HOLDER_BITS - 1)
-RELEASE_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
-_changing_setting = Lock()
 
 
 @dataclass(frozen=True)
@@ -71,21 +67,6 @@ def _resolve(announcements: pa.Table) -> pa.Table:
     return _grouped("block", blocks[later], keys=entries[later] >> HOLDER_BITS, sources=sources)
 
 
-def checkpoint_and_release(rows: DataFrame) -> DataFrame:
-    """Checkpoint the result of a pass over the corpus, and have Spark free the pass's shuffle files at once.
-
-    They would otherwise stay on disk, beside those of the next pass, until a garbage collection happens to run.
-    """
-    settings = rows.sparkSession.conf
-    # A DataFrame takes the setting when it is made, so no other needs to be affected.
-    with _changing_setting:
-        before = settings.get(RELEASE_SETTING)
-        settings.set(RELEASE_SETTING, True)
-        releasing = rows.select("*")
-        settings.set(RELEASE_SETTING, before)
-    return checkpoint(releasing)
-
-
 class BlockedCorpus:
     """The ``doc_id`` and ``text`` of ``docs`` in blocks of at most ``block_bytes`` plus one document.
 
@@ -136,6 +117,14 @@ class BlockedCorpus:
         announced = self._rows.groupBy("block").applyInArrow(announce, "shard long, entries array<long>, block long")
         return announced.groupBy("shard").applyInArrow(_resolve, "block long, keys array<long>, sources array<long>")
 
+    def map(self, compute: Callable[[Block], pa.Table], columns: str) -> DataFrame:
+        """Call ``compute`` on each block."""
+
+        def per_block(rows: pa.Table) -> pa.Table:
+            return compute(Block.of(rows))
+
+        return self._rows.groupBy("block").applyInArrow(per_block, columns)
+
     def map_with(self, notes: DataFrame, compute: Callable[[Block, pa.Table], pa.Table], columns: str) -> DataFrame:
         """Call ``compute`` on each block and the rows of ``notes`` that carry its number in ``block``."""
 

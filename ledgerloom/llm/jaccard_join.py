@@ -25,9 +25,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm import voronoi
-from ledgerloom.llm.blocks import BLOCK_BYTES, HOLDER_BITS, Block, BlockedCorpus, checkpoint_and_release, flat_values
+from ledgerloom.llm.blocks import BLOCK_BYTES, HOLDER_BITS, Block, BlockedCorpus, flat_values
 from ledgerloom.llm.components import connected_components
 from ledgerloom.llm.expressions import positions
+from ledgerloom.llm.interim import checkpoint_and_release
 from ledgerloom.llm.tasks import arrow_schema
 from ledgerloom.llm.words import Words, first_positions, offsets_of, ranges, run_sums
 from ledgerloom.operators.joins import join_splitting

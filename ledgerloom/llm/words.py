@@ -69,6 +69,12 @@ def utf8(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The byte strings that lie between consecutive ``offsets`` of ``data``."""
+    buffers = [None, pa.array(offsets, pa.int32()).buffers()[1], pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
 def hash_strings(strings: pa.Array) -> np.ndarray:
     """64-bit hashes that are the same in every process: the sum of a scrambled value per place and byte."""
     data, offsets = utf8(strings)
