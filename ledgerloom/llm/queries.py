@@ -1,16 +1,19 @@
 """Reports on a landed corpus, with one row per document. Texts and token ids are given as SHA-256 digests."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.bpe import BpeCodec, with_tokens
+from ledgerloom.llm.clustering import cluster_vectors
 from ledgerloom.llm.decontamination import with_contamination, word_count
 from ledgerloom.llm.expressions import span_total
+from ledgerloom.llm.fill_in_middle import restored, with_fill_in_middle
 from ledgerloom.llm.jaccard_join import count_links
 from ledgerloom.llm.line_dedup import remove_repeated_lines
 from ledgerloom.llm.quality_model import fit_quality_model, with_quality_score
 from ledgerloom.llm.quality_rules import fit_quality_rules, with_quality_verdict
 from ledgerloom.llm.substring_dedup import remove_repeated_passages
+from ledgerloom.llm.suffix_dedup import remove_repeated_bytes
 from ledgerloom.llm.tables import read_corpus_table
 from ledgerloom.llm.toxicity import fit_toxicity, with_toxicity
 from ledgerloom.llm.training import in_fold
@@ -113,10 +116,49 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _predictions(scored, held_out, F.col("quality_score"), GOOD_FROM)
 
 
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put each embedding in one of sixteen clusters, and say how tightly that cluster and all clusters hold."""
+    found = cluster_vectors(read_corpus_table(spark, data_dir, "embeddings"))
+    clusters = found.clusters.select(
+        "cluster",
+        F.col("inertia").try_cast("long").alias("cluster_inertia"),
+        F.sum("inertia").over(Window.partitionBy()).try_cast("long").alias("inertia"),
+        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"),
+    )
+    described = found.assignments.join(F.broadcast(clusters), "cluster")
+    return described.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def fill_in_middle_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rearrange nine in ten documents for fill-in-the-middle training, and rebuild each from its example."""
+    examples = with_fill_in_middle(_documents(spark, data_dir)).select("doc_id", "example.*")
+    return examples.select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("text", 256).alias("output_sha256"),
+        F.sha2(restored(spark, "text", "form"), 256).alias("restored_sha256"),
+    )
+
+
+def repeated_byte_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count what each document loses when all copies of every repeated string of 200 bytes are removed."""
+    return remove_repeated_bytes(_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 REPORTS = {
     report.__name__: report
     for report in (
         *(near_duplicate_components, repeated_passage_removal, repeated_line_removal, benchmark_contamination),
         *(toxicity_scores, quality_rule_verdicts, quality_scores, bpe_round_trip),
+        *(embedding_clusters, fill_in_middle_examples, repeated_byte_removal),
     )
 }
