@@ -1,6 +1,6 @@
 """Sales jobs: from the till's CSV files in ``export_dir`` to results in ``output_dir``."""
 
-from pyspark.sql import Observation, SparkSession
+from pyspark.sql import SparkSession
 
 from ledgerloom.plans.results import JobResult, figures, finished
 from ledgerloom.plans.sales.export import parse_export, read_export
@@ -15,11 +15,12 @@ def clean_sales(spark: SparkSession, export_dir: str, output_dir: str) -> JobRes
     The report counts what is still missing or flagged and says whether the transaction ids are unique.
     """
     cleaned = CsvExport(spark, f"{output_dir}/sales_clean")
-    repaired, issues = repair_sales(parse_export(read_export(spark, export_dir))), Observation()
-    cleaned.replace(repaired.observe(issues, *open_issues(repaired)))
-    rows, repeated = cleaned.read(), "count_if(txn_id IS NOT NULL AND count > 1)"
-    ids = figures(rows.groupBy("txn_id").count(), repeated_ids=repeated, ids_unique=f"{repeated} = 0")
-    return finished("clean sales", rows, **issues.get, **ids, folder=cleaned.folder())
+    cleaned.replace(repair_sales(parse_export(read_export(spark, export_dir))))
+    rows, repeated = cleaned.read(), "count_if(txn_id IS NOT NULL AND n_rows > 1)"
+    by_id = rows.groupBy("txn_id").agg(*open_issues(rows))
+    totals = {name: f"coalesce(sum({name}), 0)" for name in by_id.drop("txn_id").columns}
+    report = figures(by_id, **totals, repeated_ids=repeated, ids_unique=f"{repeated} = 0")
+    return finished("clean sales", rows, **report, folder=cleaned.folder())
 
 
 def build_dashboard(spark: SparkSession, export_dir: str, output_dir: str) -> JobResult:

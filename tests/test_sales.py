@@ -1,6 +1,9 @@
 from pathlib import Path
 
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import functions as F
 
 from ledgerloom.plans.sales import jobs, queries
 from ledgerloom.plans.sales.export import estimate_distinct_counts, parse_export
@@ -52,6 +55,20 @@ def test_the_cleaning_job_reports_and_replaces_its_export(spark, tmp_path):
     ]
 
 
+def test_the_cleaning_job_counts_every_open_issue_and_leaves_the_session_fit_for_models(spark, tmp_path):
+    sales = ["1,Tea,2,1.5,9", "1,Jam,1,1.5,1.5", "2,ERROR,1,1.5,1.5", "2,Pie,,,", "3,Pie,4,,", "x,Tea,,,", "y,Tea,1,,"]
+    (tmp_path / "till.csv").write_text(HEADER + "".join(f"TXN_{sale},,,,\n" for sale in sales))
+    session = spark.newSession()
+    report = jobs.clean_sales(session, str(tmp_path / "till.csv"), str(tmp_path / "out")).report
+    assert report == {
+        **{"n_rows": 7, "missing_prices": 2, "missing_totals": 3, "missing_quantities": 2},
+        **{"ambiguous_rows": 1, "mismatched_rows": 1, "repeated_ids": 2, "ids_unique": False},
+        "folder": report["folder"],
+    }
+    rows = session.range(8).select(F.expr("int(id > 3) AS label"), array_to_vector(F.array("id")).alias("features"))
+    assert LogisticRegression(maxIter=5).fit(rows).transform(rows).where("prediction = label").count() == 8
+
+
 def test_an_export_without_rows_is_reported_as_such(spark, tmp_path):
     (tmp_path / "till.csv").write_text(HEADER)
     report = jobs.clean_sales(spark, str(tmp_path / "till.csv"), str(tmp_path / "out")).report
