@@ -1,14 +1,13 @@
 """Explain a saved boosted model on the accounts that were held out from its training."""
 
-from collections import defaultdict
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.attribution import Tree, with_contributions, with_staged_margins
+from ledgerloom.operators.attribution import with_contributions, with_staged_margins
 from ledgerloom.operators.evaluation import ranking_metrics
 from ledgerloom.operators.ordered import top_per_group
 from ledgerloom.operators.scaling import Scaler, one_row_per_feature
+from ledgerloom.sources.saved_models import SavedBooster
 from ledgerloom.sources.store import Output
 from ledgerloom.sources.tables import spread
 
@@ -27,7 +26,7 @@ class BoostedExplainer:
         folder = f"{output.path}/{saved['folder']}"
         accounts = spread(output.spark.read.parquet(f"{folder}/split")).withColumn("scaled", scaler.scaled())
         self._features = scaler.features
-        self._trees = _read_trees(output.spark, f"{folder}/classifier")
+        self._trees = SavedBooster(output.spark, f"{folder}/classifier").trees()
         self._train, self._test = accounts.where("split = 'train'"), accounts.where("split = 'test'")
 
     def staged_auc(self, every: int = 50) -> DataFrame:
@@ -60,22 +59,3 @@ def importance(attributions: DataFrame, k: int = 20) -> DataFrame:
         F.expr("avg(abs(contribution)) AS importance"), F.count("*").alias("n_accounts")
     )
     return top_per_group(means, [], [F.desc("importance"), "feature"], k, "place").select("place", *means.columns)
-
-
-def _read_trees(spark: SparkSession, folder: str) -> list[Tree]:
-    """Read the node table of a saved model. Its size is set by the number and depth of the trees."""
-    nodes = spark.read.parquet(f"{folder}/data").selectExpr(
-        "treeID AS tree",
-        "nodeData.id",
-        "nodeData.prediction AS value",
-        "nodeData.leftChild AS left",
-        "nodeData.rightChild AS right",
-        "nodeData.split.featureIndex AS feature",
-        "get(nodeData.split.leftCategoriesOrThreshold, 0) AS threshold",
-    )
-    trees = defaultdict(dict)
-    for node in nodes.toArrow().to_pylist():
-        trees[node["tree"]][node["id"]] = node
-    weights = spark.read.parquet(f"{folder}/treesMetadata").toDF("tree", "metadata", "weight").drop("metadata")
-    # MLlib's boosted trees add up to half the log-odds.
-    return [Tree.from_nodes(trees[tree], 2 * weight) for tree, weight in sorted(weights.collect())]

@@ -1,7 +1,6 @@
 """Train, apply, save and load the three default models."""
 
 from dataclasses import asdict, dataclass
-from math import ceil
 from threading import Lock
 
 from pyspark.ml import Model, PipelineModel
@@ -21,6 +20,7 @@ from ledgerloom.operators.scaling import Scaler
 from ledgerloom.operators.splitting import Split, balanced_weight, positive_weight, stratified_split
 from ledgerloom.plans.credit.accounts import labelled
 from ledgerloom.plans.credit.features import MODEL_FEATURES, with_features
+from ledgerloom.sources.saved_models import without_summary
 from ledgerloom.sources.store import Output
 from ledgerloom.sources.tables import spread
 from ledgerloom.sources.workspace import checkpoint
@@ -31,10 +31,6 @@ MODEL_TYPES = {
     "boosted": GBTClassificationModel,
 }
 
-# Training makes many passes, and every task adds overhead to each. So no task gets fewer rows than are worth one,
-# which depends on how much a model does per row and pass.
-MIN_ROWS_PER_TASK = {"logistic": 15_000, "forest": 1_000, "boosted": 8_000}
-
 # The matrix decomposition that ships with Spark can fail to converge when two threads enter it at once.
 _DECOMPOSING = Lock()
 
@@ -43,13 +39,12 @@ _DECOMPOSING = Lock()
 class Settings:
     """The models' hyperparameters. ``loss_weight`` weighs the summed logistic loss against the L2 penalty.
 
-    Trees sample their rows task by task, so the number of tasks is part of a model and never taken from the
-    cluster. It is ``training_tasks``, less for few rows and more if a task would exceed ``max_rows_per_task``.
+    Trees sample their rows task by task, so ``training_tasks`` is part of a model and is saved with it. Neither the
+    cluster nor the number of rows changes it; for a large book, set it to about one task per million accounts.
     """
 
     seed: int = 42
     training_tasks: int = 8
-    max_rows_per_task: int = 500_000
     loss_weight: float = 0.1
     logistic_iterations: int = 1000
     forest_trees: int = 300
@@ -61,10 +56,6 @@ class Settings:
     row_share: float = 0.8
     feature_share: float = 0.8
 
-    def n_tasks(self, kind: str, n_rows: int) -> int:
-        worthwhile = min(ceil(n_rows / MIN_ROWS_PER_TASK[kind]), self.training_tasks)
-        return max(worthwhile, ceil(n_rows / self.max_rows_per_task))
-
 
 @dataclass(frozen=True)
 class DefaultModel:
@@ -91,7 +82,8 @@ class DefaultModel:
     def load(cls, output: Output) -> "DefaultModel":
         saved = output.current()
         classifier = MODEL_TYPES[saved["kind"]].load(f"{output.path}/{saved['folder']}/classifier")
-        return cls(saved["kind"], Scaler(**saved["scaler"]), classifier, Settings(**saved.get("settings", {})))
+        settings = {name: value for name, value in saved.get("settings", {}).items() if hasattr(Settings, name)}
+        return cls(saved["kind"], Scaler(**saved["scaler"]), classifier, Settings(**settings))
 
 
 class TrainingSet:
@@ -117,10 +109,9 @@ class TrainingSet:
 
     def _laid_out(self, kind: str, settings: Settings) -> DataFrame:
         """Weighted rows in a layout fixed by their ids, so that a seed samples the same rows on every run."""
-        tasks = settings.n_tasks(kind, sum(self.counts.values()))
         weight = positive_weight if kind == "boosted" else balanced_weight
         weighted = self.vectors.withColumn("weight", weight("label", self.counts))
-        return checkpoint(weighted.repartition(tasks, "id").sortWithinPartitions("id"))
+        return checkpoint(weighted.repartition(settings.training_tasks, "id").sortWithinPartitions("id"))
 
     def _fit_logistic(self, rows: DataFrame, settings: Settings) -> PipelineModel:
         """Fit on the principal axes of the features.
@@ -138,7 +129,7 @@ class TrainingSet:
             maxIter=settings.logistic_iterations,
             tol=1e-9,
         )
-        return PipelineModel([*axes.stages, regression.fit(axes.transform(rows))])
+        return PipelineModel([*axes.stages, without_summary(rows.sparkSession, regression.fit(axes.transform(rows)))])
 
     def _fit_forest(self, rows: DataFrame, settings: Settings) -> RandomForestClassificationModel:
         forest = RandomForestClassifier(
@@ -150,7 +141,7 @@ class TrainingSet:
             seed=settings.seed,
             cacheNodeIds=True,
         )
-        return forest.fit(rows)
+        return without_summary(rows.sparkSession, forest.fit(rows))
 
     def _fit_boosted(self, rows: DataFrame, settings: Settings) -> GBTClassificationModel:
         booster = GBTClassifier(

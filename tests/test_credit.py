@@ -7,6 +7,7 @@ from unittest.mock import Mock
 import numpy as np
 import pytest
 from pyspark import SparkContext
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.evaluation import Costs
@@ -172,6 +173,26 @@ def test_one_seed_gives_one_forest_for_any_number_of_cores(spark, data_dir, tmp_
     assert models.DefaultModel.load(jobs.saved_model(spark, str(tmp_path), "forest")).settings == settings
 
 
+@pytest.mark.parametrize("kind", models.MODEL_TYPES)
+def test_a_fresh_model_scores_in_a_session_that_has_observed_rows(spark, data_dir, kind):
+    observing, seen = spark.newSession(), Observation()
+    observing.range(3).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get == {"n": 3}
+    split = models.split_accounts(models.model_inputs(jobs.read_accounts(observing, data_dir)))
+    model = models.TrainingSet.of(split).fit(kind, models.Settings(forest_trees=3, boosted_trees=2, boosted_depth=3))
+    scored = models.predictions(model, split).toPandas()
+    assert scored.predicted.tolist() == (scored.probability >= 0.5).tolist()
+    assert roc_area(scored.label, scored.probability) > 0.75
+
+
+@pytest.mark.parametrize("kind", models.MODEL_TYPES)
+@pytest.mark.parametrize("n_rows", [10, 10**10])
+def test_the_training_layout_does_not_follow_the_number_of_rows(spark, data_dir, monkeypatch, kind, n_rows):
+    monkeypatch.setattr(models.TrainingSet, f"_fit_{kind}", lambda self, rows, settings: rows.rdd.getNumPartitions())
+    training = models.TrainingSet(models.model_inputs(jobs.read_accounts(spark, data_dir)), {0: n_rows, 1: n_rows})
+    assert training.fit(kind, models.Settings(training_tasks=5)).classifier == 5
+
+
 def test_trees_too_deep_to_explain_are_refused_before_anything_is_read(spark):
     with pytest.raises(ValueError, match="cannot be explained"):
         jobs.train_model(spark, "no input", "no output", settings=models.Settings(boosted_depth=9))
