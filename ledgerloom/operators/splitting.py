@@ -52,6 +52,16 @@ def stratified_split(rows: DataFrame, label: str, id_column: str, test_share: fl
     return Split(rows.withColumn("split", side), {value: n - n_test[value] for value, n in sizes.items()}, n_test)
 
 
+def with_validation(split: Split, label: str, id_column: str, share: float = 0.2, seed: int = 42) -> Split:
+    """Move exactly ``share`` of each class's train rows to the side ``'validation'``; the test rows stay as they are.
+
+    The draw is another than that of a split with the same ``seed``. ``train_counts`` are of the rows that remain.
+    """
+    inner = stratified_split(split.rows.where("split = 'train'"), label, id_column, share, ~seed)
+    rows = inner.rows.replace("test", "validation", "split").unionByName(split.rows.where("split != 'train'"))
+    return Split(rows, inner.train_counts, split.test_counts)
+
+
 def _buckets(draws: DataFrame, label: str, shift: int) -> dict[int, list[tuple[int, int, int]]]:
     """Per class, in order: the count, the lowest and the highest of the draws that agree above the bit ``shift``."""
     counted = draws.dropna().groupBy(label, F.shiftright("draw", shift)).agg(F.count("*"), F.min("draw"), F.max("draw"))

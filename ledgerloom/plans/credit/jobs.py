@@ -1,18 +1,16 @@
 """Credit jobs: from the landed accounts in ``data_dir`` to tables and models in ``output_dir``."""
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.operators import evaluation
 from ledgerloom.operators.attribution import MAX_DEPTH
 from ledgerloom.operators.scaling import Scaler, one_row_per_feature
-from ledgerloom.operators.splitting import Split
+from ledgerloom.operators.splitting import Split, with_validation
 from ledgerloom.plans.credit.accounts import OUTCOME_NAMES, clean_accounts, rename_accounts
 from ledgerloom.plans.credit.explanation import BoostedExplainer, importance
 from ledgerloom.plans.credit.features import MODEL_FEATURES
@@ -25,6 +23,7 @@ from ledgerloom.plans.credit.models import (
     predictions,
     split_accounts,
 )
+from ledgerloom.plans.credit.selection import Grid, select_default_model, side_by_side
 from ledgerloom.plans.results import JobResult, figures, finished
 from ledgerloom.sources.store import Output, StoredTable
 from ledgerloom.sources.tables import read_table, spread
@@ -35,6 +34,9 @@ BOOK_COSTS = evaluation.Costs(loan=150_000, loss_given_default=0.45, interventio
 BOOK_SIZE = 30_000
 REVIEW_THRESHOLD = 0.35
 
+# The name under which the winner of a selection is saved, whatever its kind.
+CHOSEN = "chosen"
+
 
 def read_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed accounts, cleaned."""
@@ -42,7 +44,7 @@ def read_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def saved_model(spark: SparkSession, output_dir: str, kind: str) -> Output:
-    """Where the training jobs keep the model of one kind."""
+    """Where the training jobs keep the model of one kind, or the ``CHOSEN`` one."""
     return Output(spark, f"{output_dir}/models/{kind}")
 
 
@@ -142,11 +144,8 @@ def study_models(
         scored = training.fit(kind, settings).score(held_out)
         return checkpoint(scored.selectExpr(f"'{kind}' AS model", "id", "label", "probability AS score"))
 
-    # Each fit is a chain of short jobs with gaps between them, which the other fits can fill.
-    with ThreadPoolExecutor(len(kinds)) as pool:
-        fits = [pool.submit(inheritable_thread_target(spark)(fit_and_score), kind) for kind in kinds]
     stored = StoredTable(spark, f"{output_dir}/test_scores")
-    stored.replace(reduce(DataFrame.union, [fit.result() for fit in fits]))
+    stored.replace(reduce(DataFrame.union, side_by_side(spark, [partial(fit_and_score, kind) for kind in kinds])))
 
     thresholds = evaluation.best_thresholds(stored.read(), BOOK_COSTS, BOOK_SIZE)
     comparison = evaluation.ranking_metrics(stored.read()).join(thresholds, "model")
@@ -155,6 +154,26 @@ def study_models(
     return finished("study models", comparison.selectExpr(*columns), **_balance(split))
 
 
+def select_model(
+    spark: SparkSession, data_dir: str, output_dir: str, grid: Grid = Grid(), settings: Settings = Settings()
+) -> JobResult:
+    """Tune the boosted model, choose the best of the three models on validation rows and save it for scoring.
+
+    A fifth of the train rows is set aside for the choice. The job stores every tried setting and all three models'
+    scores; ``score_accounts`` applies the winner as the kind ``chosen``. The winner is published last, so a run that
+    stops leaves the one before it in use.
+    """
+    split = split_accounts(model_inputs(read_accounts(spark, data_dir)), settings.seed)
+    split = with_validation(split, "label", "id", seed=settings.seed)
+    selection = select_default_model(split, grid, settings)
+    trials, scores = (StoredTable(spark, f"{output_dir}/selection_{name}") for name in ("trials", "scores"))
+    trials.replace(selection.trials)
+    scores.replace(selection.scores)
+    selection.chosen.save(saved_model(spark, output_dir, CHOSEN), split)
+    outcome = {"chosen": selection.chosen.kind, "roc_auc": selection.areas, "trials": trials.path}
+    return finished("select model", scores.read(), ("model", "id"), **outcome, **_balance(split))
+
+
 def evaluate_models(spark: SparkSession, output_dir: str, threshold: float = 0.5) -> JobResult:
     """From the held-out scores of the last study, store each model's curves, cost sweep and class figures."""
     scores = StoredTable(spark, f"{output_dir}/test_scores").read()

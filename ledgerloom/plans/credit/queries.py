@@ -177,3 +177,8 @@ def default_model_study(spark: SparkSession, data_dir: str) -> DataFrame:
 def default_model_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out ROC and precision-recall points, class reports and cost sweeps of the study's three models."""
     return jobs.diagnose_models(spark, data_dir, _model_folder(spark, data_dir)).rows
+
+
+def default_model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every labelled account scored by three models, the boosted one tuned, and the model chosen on validation rows."""
+    return jobs.select_model(spark, data_dir, new_folder(spark, "credit")).rows
