@@ -1,10 +1,11 @@
 """Keep a corpus of whole statement texts, and of the links still waiting for their page, current as pages arrive.
 
-A page may come before or after the index pages that link to it, so one table has a row for every address that was
-either linked or fetched. It is parted by the date in the address, and a batch rewrites only the parts it touches.
+A page may come before or after the index pages that link to it, so one table has a small row for every address that
+was either linked or fetched. It is parted by the date in the address, and a batch rewrites only the parts it touches.
+The texts lie in a second table with one part per batch. They are written once, before the rows that point to them.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -22,15 +23,25 @@ def _addresses(spark: SparkSession, folder: str) -> StoredTable:
     return StoredTable(spark, f"{folder}/addresses", part=part, sort_by=["url"])
 
 
-def _news(pages: DataFrame, first_year: int, last_year: int, site: corpus.SiteRules) -> DataFrame:
-    """Per address, what these pages add: ``n_links``, the ``first_link`` and the fetched ``page``."""
-    links = corpus.statement_links(corpus.index_pages(pages, first_year, last_year), site)
-    fetched = corpus.fetch_outcomes(corpus.release_pages(pages, site), site)
+def _bodies(spark: SparkSession, folder: str) -> StoredTable:
+    return StoredTable(spark, f"{folder}/bodies", part="batch_id", sort_by=["url"])
+
+
+def _fetched(pages: DataFrame, site: corpus.SiteRules, batch_id: Column) -> DataFrame:
+    """One ``page`` and ``text`` per address. Of several, the content picks one, so their order does not matter."""
+    page = F.struct("container", F.xxhash64("text").alias("digest"), "failed", batch_id.alias("batch_id"))
+    outcomes = corpus.fetch_outcomes(corpus.release_pages(pages, site), site)
+    best = outcomes.groupBy("url").agg(F.max(F.struct(page.alias("page"), "text")).alias("best"))
+    return checkpoint(best.select("url", "best.*"))
+
+
+def _news(links: DataFrame, fetched: DataFrame) -> DataFrame:
+    """Per address, what a batch adds: ``n_links``, the ``first_link`` and the fetched ``page``."""
     both = links.select("url", F.struct("index_year", "index_url", "market").alias("link")).unionByName(
-        fetched.select("url", F.struct("container", "text", "failed").alias("page")), allowMissingColumns=True
+        fetched.select("url", "page"), allowMissingColumns=True
     )
     summaries = F.count("link").alias("n_links"), F.min("link").alias("first_link"), F.max("page").alias("page")
-    return corpus.with_url_date(both.groupBy("url").agg(*summaries), site)
+    return both.groupBy("url").agg(*summaries)
 
 
 def _merged(rows: DataFrame) -> DataFrame:
@@ -48,20 +59,25 @@ def stored_corpus(spark: SparkSession, folder: str) -> DataFrame:
     status = """
         CASE WHEN page IS NULL THEN 'waiting' WHEN page.failed THEN 'failed' WHEN bad_date THEN 'bad_date'
              ELSE 'collected' END AS status"""
-    linked = _addresses(spark, folder).read().where("n_links > 0")
-    return linked.selectExpr(
+    linked = _addresses(spark, folder).read().where("n_links > 0").withColumn("batch_id", F.col("page.batch_id"))
+    return linked.join(_bodies(spark, folder).read(), ["url", "batch_id"], "left").selectExpr(
         *["url", "first_link.market", "first_link.index_year AS stmt_year", "stmt_date", "n_links", status],
-        *(f"if(status = 'collected', page.{name}, NULL) AS {name}" for name in ("container", "text")),
+        "if(status = 'collected', page.container, NULL) AS container",
+        "if(status = 'collected', text, NULL) AS text",
     )
 
 
 def start_corpus_refresh(
     spark: SparkSession, arrivals: Arrivals, folder: str, first_year: int, last_year: int, site: corpus.SiteRules
 ) -> StreamingQuery:
-    """Merge each batch of crawled pages into the table in ``folder``. Each page is parsed when it arrives."""
+    """Merge each batch of crawled pages into the tables in ``folder``. Each page is parsed when it arrives."""
 
     def absorb(pages: DataFrame, batch_id: int) -> None:
-        news = _news(pages, first_year, last_year, site).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        batch = F.lit(batch_id).cast("long")
+        fetched = _fetched(pages, site, batch)
+        _bodies(pages.sparkSession, folder).replace_parts(fetched.select("url", "page.batch_id", "text").dropna())
+        links = corpus.statement_links(corpus.index_pages(pages, first_year, last_year), site)
+        news = corpus.with_url_date(_news(links, fetched), site).withColumn("batch_id", batch)
         upsert(_addresses(pages.sparkSession, folder), checkpoint(news), _merged)
 
     return arrivals.start(arrivals.read(spark, "crawled_pages").writeStream.foreachBatch(absorb), f"{folder}/progress")

@@ -3,6 +3,7 @@
 from math import sin
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from ledgerloom.plans.market.bars import current_bars, traded
@@ -20,7 +21,9 @@ from tests.test_policy import index_page, release_page
 
 def forget_last_commit(output_dir: Path) -> None:
     """Leave things as if the job had died after storing its first batch but before recording that."""
-    for marker in output_dir.glob("progress/*/commits/*"):
+    markers = list(output_dir.glob("**/progress/**/commits/*"))
+    assert markers
+    for marker in markers:
         marker.unlink()
 
 
@@ -148,3 +151,14 @@ def test_pages_and_their_links_meet_in_any_order(spark, tmp_path):
         "20240230": ("m", 2020, None, 1, "bad_date", None, None),
         "-failed": ("m", 2020, None, 1, "failed", None, None),
     }
+
+
+def test_an_arriving_page_rewrites_no_other_text(spark, tmp_path):
+    def follow(file, *pages):
+        return jobs.follow_pages(spark, land(tmp_path / "landing", "crawled_pages", pages, file), str(tmp_path / "out"))
+
+    follow("first", index_page(2024, "m", "20240101", "20240102"), release_page("20240101", "Rates were held."))
+    rows = follow("second", release_page("20240102", "Rates were cut."), release_page("20240101", None)).rows
+    assert column(rows, "text", "url") == ["Rates were held.", "Rates were cut."]
+    contents = [str(pq.ParquetFile(file).read().to_pylist()) for file in (tmp_path / "out").rglob("*.parquet")]
+    assert [sum(text in content for content in contents) for text in ("were held", "were cut")] == [1, 1]
