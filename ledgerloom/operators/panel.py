@@ -1,5 +1,7 @@
 """Line up the daily series of a group, such as a market, on the union of their calendars."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,19 +11,19 @@ from ledgerloom.sources.workspace import checkpoint
 
 
 def aligned_histories(
-    series: DataFrame, members: DataFrame, group: str, key: str, date: str, value: str, by_key: bool = False
+    series: DataFrame, members: DataFrame, group: str, key: str, date: str, values: Sequence[str], by_key: bool = False
 ) -> DataFrame:
     """One row per member that has a series, with a ``history`` that covers its group's whole calendar.
 
     ``series`` has one row per key and date; ``members`` puts each key in one group. ``history`` is an array of
-    ``(date, value)`` in no order, with a null value on the days the member lacks. ``n_members`` is the size of
+    ``(date, *values)`` in no order, with null values on the days the member lacks. ``n_members`` is the size of
     the group, and ``last_listing`` the day on which its youngest series starts.
 
     Every array is bounded by the number of days, whatever the number of series. Series travel as one row each,
     and the members of a large group meet their calendar in many tasks. Set ``by_key`` if work per series follows:
     it is cheaper to shuffle histories now than their days later.
     """
-    histories = series.groupBy(key).agg(F.collect_list(F.struct(date, value)).alias("history"))
+    histories = series.groupBy(key).agg(F.collect_list(F.struct(date, *values)).alias("history"))
     listed = checkpoint(histories.join(members.select(key, group), key)).withColumn("_salt", salt(key))
     own_days = f"history.`{date}`"
     calendars = (
@@ -36,7 +38,8 @@ def aligned_histories(
         )
         .withColumn("_salt", F.explode("_salt"))
     )
-    gaps = f"transform(array_except(calendar, {own_days}), day -> struct(day AS `{date}`, NULL AS `{value}`))"
+    nulls = ", ".join(f"NULL AS `{value}`" for value in values)
+    gaps = f"transform(array_except(calendar, {own_days}), day -> struct(day AS `{date}`, {nulls}))"
     aligned = listed.join(calendars, [group, "_salt"]).selectExpr(
         f"`{group}`", f"`{key}`", "n_members", "last_listing", f"concat(history, {gaps}) AS history"
     )

@@ -6,6 +6,7 @@ already partitioned for further work per ticker.
 """
 
 from math import sqrt
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,17 +16,33 @@ from ledgerloom.operators.correlation import series_correlations
 from ledgerloom.operators.panel import aligned_histories
 from ledgerloom.operators.quantiles import histogram
 from ledgerloom.operators.rolling import rolling_std, so_far, with_steps
-from ledgerloom.plans.market.indicators import cycle_phase, daily_return, timeline
+from ledgerloom.plans.market.indicators import cycle_phase, daily_return, latest_indicators, timeline
 from ledgerloom.sources.workspace import checkpoint
 
 
-def _aligned(bars: DataFrame, assets: DataFrame, value: str, by_ticker: bool) -> DataFrame:
-    return aligned_histories(bars, assets, "market", "ticker", "bar_date", value, by_ticker)
+class MarketTables(NamedTuple):
+    """The tables that a comparison of assets rests on, each as the function of the same name gives it."""
+
+    price_panel: DataFrame
+    aligned_returns: DataFrame
+    rebased_prices: DataFrame
+    rolling_volatility: DataFrame
+    return_correlations: DataFrame
+
+
+def _aligned(bars: DataFrame, assets: DataFrame, values: list[str], by_ticker: bool = False) -> DataFrame:
+    """Histories of ``close``, ``ret`` or both. A close carried over a closed day leaves the next return as it is."""
+    with_returns = bars.withColumn("ret", _simple_return())
+    return aligned_histories(with_returns, assets, "market", "ticker", "bar_date", values, by_ticker)
+
+
+def _closes_of(histories: DataFrame) -> DataFrame:
+    return histories.select("market", "ticker", F.inline_outer("history")).drop("ret")
 
 
 def price_panel(bars: DataFrame, assets: DataFrame, by_ticker: bool = False) -> DataFrame:
     """Every member's close on every day of its market's calendar; null where it has no bar."""
-    return _aligned(bars, assets, "close", by_ticker).select("market", "ticker", F.inline_outer("history"))
+    return _closes_of(_aligned(bars, assets, ["close"], by_ticker))
 
 
 def price_matrix(bars: DataFrame, tickers: list[str], value: str = "close") -> DataFrame:
@@ -45,23 +62,24 @@ def _simple_return() -> Column:
     return F.col("close") / F.lag("close").over(timeline()) - 1
 
 
+def _rebased(panel: DataFrame) -> DataFrame:
+    rebased = F.col("close") / F.first("close").over(so_far(timeline())) * 100
+    return _complete_days(panel, "close").select("market", "ticker", "bar_date", rebased.alias("rebased"))
+
+
 def rebased_prices(bars: DataFrame, assets: DataFrame) -> DataFrame:
     """Closes on the days when all members of a market traded, as a percentage of the first such day's."""
-    complete = _complete_days(price_panel(bars, assets), "close")
-    rebased = F.col("close") / F.first("close").over(so_far(timeline())) * 100
-    return complete.select("market", "ticker", "bar_date", rebased.alias("rebased"))
+    return _rebased(price_panel(bars, assets))
 
 
-def _return_histories(bars: DataFrame, assets: DataFrame, by_ticker: bool = False) -> DataFrame:
-    """A close carried over a closed day returns 0 and leaves the next bar's own return as it is."""
-    return _aligned(bars.withColumn("ret", _simple_return()), assets, "ret", by_ticker)
+def _returns_of(histories: DataFrame) -> DataFrame:
+    days = histories.select("market", "ticker", "last_listing", F.inline_outer("history"))
+    return days.where("bar_date > last_listing").selectExpr("market", "ticker", "bar_date", "coalesce(ret, 0) AS ret")
 
 
 def aligned_returns(bars: DataFrame, assets: DataFrame, by_ticker: bool = False) -> DataFrame:
     """Simple returns, as fractions, on every calendar day after a market's youngest member was listed."""
-    histories = _return_histories(bars, assets, by_ticker)
-    days = histories.select("market", "ticker", "last_listing", F.inline_outer("history"))
-    return days.where("bar_date > last_listing").selectExpr("market", "ticker", "bar_date", "coalesce(ret, 0) AS ret")
+    return _returns_of(_aligned(bars, assets, ["ret"], by_ticker))
 
 
 def common_day_returns(bars: DataFrame, assets: DataFrame) -> DataFrame:
@@ -69,15 +87,19 @@ def common_day_returns(bars: DataFrame, assets: DataFrame) -> DataFrame:
     return _complete_days(price_panel(bars, assets).withColumn("ret", _simple_return()), "ret").drop("close")
 
 
-def return_correlations(bars: DataFrame, assets: DataFrame) -> DataFrame:
-    """The correlation matrix of each market's aligned returns."""
+def _correlations_of(histories: DataFrame) -> DataFrame:
     shared_days = "sort_array(filter(history, day -> day.bar_date > last_listing))"
-    vectors = _return_histories(bars, assets).selectExpr(
+    vectors = histories.selectExpr(
         "market", "ticker", "n_members", f"transform({shared_days}, day -> coalesce(day.ret, 0)) AS returns"
     )
     return series_correlations(vectors.where("size(returns) > 0"), "market", "ticker", "returns", "n_members")
 
 
+def return_correlations(bars: DataFrame, assets: DataFrame) -> DataFrame:
+    """The correlation matrix of each market's aligned returns."""
+    return _correlations_of(_aligned(bars, assets, ["ret"]))
+
+
 def rolling_volatility(returns: DataFrame, size: int = 30, periods_per_year: int = 252) -> DataFrame:
     """The annualised volatility of aligned returns in percent, and each ticker's mean of it."""
     annualised = rolling_std("ret", timeline(), size) * (100 * sqrt(periods_per_year))
@@ -102,6 +124,36 @@ def return_statistics(returns: DataFrame) -> DataFrame:
     )
 
 
+def market_tables(bars: DataFrame, assets: DataFrame) -> MarketTables:
+    """All tables of a comparison from one alignment, so the bars are read and lined up only once."""
+    histories = checkpoint(_aligned(bars, assets, ["close", "ret"], by_ticker=True))
+    panel, returns = _closes_of(histories), _returns_of(histories)
+    return MarketTables(panel, returns, _rebased(panel), rolling_volatility(returns), _correlations_of(histories))
+
+
+def compare_assets(bars: DataFrame, assets: DataFrame, tables: MarketTables) -> DataFrame:
+    """One row per member: its growth, the spread of its returns, its tie to its benchmark and where it stands now.
+
+    Every table is reduced to one row per ticker before it is joined. A figure that a table lacks is null, as is the
+    correlation with a benchmark from another market.
+    """
+    benchmarks = assets.selectExpr("ticker AS ticker_a", "benchmark_ticker AS ticker_b")
+    with_benchmark = tables.return_correlations.join(benchmarks, benchmarks.columns, "left_semi")
+    compared = latest_indicators(bars.select("ticker", "bar_date", "close")).join(assets, "ticker")
+    for figures in (
+        tables.rebased_prices.groupBy("ticker").agg(F.max_by("rebased", "bar_date").alias("final_rebased")),
+        return_statistics(tables.aligned_returns).drop("market"),
+        tables.rolling_volatility.groupBy("ticker").agg(F.max("mean_volatility").alias("mean_volatility")),
+        with_benchmark.selectExpr("ticker_a AS ticker", "r AS benchmark_r"),
+    ):
+        compared = compared.join(figures, "ticker", "left")
+    return compared.selectExpr(
+        *["market", "ticker", "asset", "n_bars", "bar_date AS last_date", "final_rebased"],
+        *["coalesce(n, 0) AS n_returns", "mean AS mean_return", "std AS std_return", "excess_kurtosis"],
+        *["mean_volatility", "benchmark_r", "cycle_phase", "drawdown", "max_drawdown"],
+    )
+
+
 def return_histogram(returns: DataFrame, bins: int = 150) -> DataFrame:
     """Each ticker's aligned returns counted in bins that all members of its market share."""
     return histogram(checkpoint(returns.drop("bar_date")), "ret", F.lit(bins), ["market"], ["ticker"])

@@ -23,6 +23,7 @@ VOLUME_COLUMNS = ["obv", "vol_sma20", "vol_ratio"]
 EMA_SPAN = 21
 MACD_FAST, MACD_SLOW, MACD_SIGNAL = 12, 26, 9
 LONGEST_FRAME = 200
+OVERBOUGHT, OVERSOLD = 80, 25
 
 
 def timeline() -> WindowSpec:
@@ -97,6 +98,11 @@ def rsi(period: int = 14) -> Steps:
     ]
 
 
+def rsi_zone(overbought: float = OVERBOUGHT, oversold: float = OVERSOLD) -> Column:
+    """``overbought`` or ``oversold`` where ``rsi`` lies beyond that bound, else null."""
+    return F.when(F.col("rsi") > overbought, "overbought").when(F.col("rsi") < oversold, "oversold")
+
+
 def on_balance_volume() -> Steps:
     """``obv``: the running total of volume, added on rising days and subtracted on falling ones."""
     balance = F.expr("sum(CASE WHEN close > _previous THEN volume WHEN close < _previous THEN -volume ELSE 0 END)")

@@ -17,6 +17,7 @@ from ledgerloom.plans.market.bars import (
     read_series,
     traded,
 )
+from ledgerloom.plans.market.comparisons import MarketTables, compare_assets, market_tables
 from ledgerloom.plans.market.portfolio import phase_portfolios
 from ledgerloom.plans.market.studies import returns_by_phase
 from ledgerloom.plans.results import JobResult, finished
@@ -78,6 +79,34 @@ def study_phases(
     return finished("study phases", study.read(), **ingested.report)
 
 
+def comparison_table(
+    spark: SparkSession, output_dir: str, name: str, start: date = STUDY_START, end: date = STUDY_END
+) -> StoredTable:
+    """What ``compare_markets`` stored for a period: its ``assets``, or one of the ``MarketTables`` by name."""
+    return StoredTable(spark, f"{output_dir}/comparison/{start}_{end}/{name}")
+
+
+def compare_markets(
+    spark: SparkSession, data_dir: str, output_dir: str, start: date = STUDY_START, end: date = STUDY_END
+) -> JobResult:
+    """Store the period's price, return, volatility and correlation tables, and compare every asset by them.
+
+    The bars are ingested first, unless they are stored already. Nothing outside the period plays a part, not even
+    in the long averages behind a phase. A rerun replaces each table.
+    """
+    ingested, assets = ingest_bars(spark, data_dir, output_dir, start, end), read_table(spark, data_dir, "assets")
+    bars = by_ticker(traded(ingested.rows).select(*BAR_KEY, "close"), ingested.rows)
+
+    def stored(name: str, rows: DataFrame) -> DataFrame:
+        table = comparison_table(spark, output_dir, name, start, end)
+        table.replace(rows)
+        return table.read()
+
+    tables = MarketTables(*map(stored, MarketTables._fields, market_tables(bars, assets)))
+    comparison = stored("assets", compare_assets(bars, assets, tables))
+    return finished("compare markets", comparison, ("market", "ticker"), **ingested.report)
+
+
 def backtest_phases(spark: SparkSession, data_dir: str, output_dir: str) -> JobResult:
     """Store the daily course of a portfolio per benchmark that is allocated by the benchmark's cycle phase."""
     portfolios = StoredTable(spark, f"{output_dir}/phase_portfolios")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.operators.rolling import runs, with_steps
 from ledgerloom.operators.summaries import box_statistics
-from ledgerloom.plans.market import comparisons, indicators, jobs, portfolio, studies
+from ledgerloom.plans.market import comparisons, indicators, jobs, portfolio, studies, weekly
 from ledgerloom.plans.market.bars import BAR_KEY, BAR_VALUES, read_series
 from ledgerloom.sources.tables import read_table
 from ledgerloom.sources.workspace import new_folder
@@ -33,6 +33,11 @@ def phase_return_study(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.study_phases(spark, data_dir, new_folder(spark, "market")).rows
 
 
+def market_comparison_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every asset's growth, risk, tie to its benchmark and last cycle phase over the study period."""
+    return jobs.compare_markets(spark, data_dir, new_folder(spark, "market")).rows
+
+
 def indicator_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bar with all eighteen indicators."""
     return indicators.with_all_indicators(read_series(spark, data_dir, *BAR_VALUES))
@@ -114,6 +119,11 @@ def rsi_extreme_forward_returns(spark: SparkSession, data_dir: str) -> DataFrame
     return studies.returns_after_extremes(read_series(spark, data_dir))
 
 
+def weekly_bar_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every ticker's weekly bars, the weeks of extreme relative strength, and the return that followed each week."""
+    return weekly.weekly_signals(read_series(spark, data_dir, *BAR_VALUES))
+
+
 def price_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closes of each market's assets on the union of their calendars."""
     return comparisons.price_panel(read_series(spark, data_dir), _assets(spark, data_dir))

@@ -1,3 +1,3 @@
 -- The ingested bars that have a usable close.
 -- uses: bars_ingest
-SELECT * FROM bars_ingest WHERE isfinite(close) AND close > 0
+SELECT * EXCLUDE (asset, market) FROM bars_ingest WHERE isfinite(close) AND close > 0

@@ -7,7 +7,16 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators.joins import fan_out, join_as_of
 from ledgerloom.operators.rolling import with_steps
-from ledgerloom.plans.market.indicators import cycle_phase, daily_return, forward_return, rsi, timeline
+from ledgerloom.plans.market.indicators import (
+    OVERBOUGHT,
+    OVERSOLD,
+    cycle_phase,
+    daily_return,
+    forward_return,
+    rsi,
+    rsi_zone,
+    timeline,
+)
 
 
 def returns_by_phase(bars: DataFrame) -> DataFrame:
@@ -83,11 +92,10 @@ def returns_after_events(bars: DataFrame, events: DataFrame, months: int = 12, m
 
 
 def returns_after_extremes(
-    bars: DataFrame, overbought: float = 80, oversold: float = 25, horizon: int = 30
+    bars: DataFrame, overbought: float = OVERBOUGHT, oversold: float = OVERSOLD, horizon: int = 30
 ) -> DataFrame:
     """How prices moved over the ``horizon`` bars that followed an extreme relative strength reading."""
-    zone = F.when(F.col("rsi") > overbought, "overbought").when(F.col("rsi") < oversold, "oversold")
-    zoned = with_steps(bars, rsi(), forward_return(horizon)).withColumn("zone", zone)
+    zoned = with_steps(bars, rsi(), forward_return(horizon)).withColumn("zone", rsi_zone(overbought, oversold))
     extremes = zoned.dropna(subset=["zone", "forward_return"])
     return extremes.groupBy("ticker", "zone").agg(
         F.expr("count(1) AS n"),

@@ -1,4 +1,4 @@
-from math import nan, sin
+from math import inf, nan, sin
 
 import numpy as np
 import pandas as pd
@@ -7,6 +7,7 @@ import pytest
 from ledgerloom.operators.rolling import with_steps
 from ledgerloom.plans.market import comparisons, indicators, jobs
 from ledgerloom.plans.market.portfolio import phase_portfolios
+from ledgerloom.plans.market.weekly import weekly_signals
 from tests.building import column, day, delivery, frame, land, tuples
 
 
@@ -163,3 +164,42 @@ def test_a_portfolio_earns_by_the_weights_of_the_bar_before(spark):
     assert rows[14] == pytest.approx(("Markdown", 0.5, 0.2, -100 / 101, 0, 0, 100, 1e4 / 114))
     assert rows[15] == pytest.approx(("Transition", 0.5, 0.2, 100, 10, 52, 152, 2e4 / 114))
     assert rows[16] == pytest.approx(("Accumulation", 0.5, 0.2, -50, 25, -20, 121.6, 1e4 / 114))
+
+
+def test_weeks_run_from_monday_skip_missing_values_and_look_ahead_in_days(spark):
+    days = [
+        (1, nan, 12.0, -inf, 10.0, None),
+        (2, 11.0, inf, 9.0, 12.0, 5.0),
+        (7, 13.0, 15.0, 8.0, 20.0, 7.0),
+        (8, None, None, None, 19.0, nan),
+        (24, 1.0, 2.0, 3.0, 28.0, 4.0),
+        (29, 1.0, 2.0, 3.0, 0.5, 4.0),
+    ]
+    schema = "ticker string, bar_date date, open double, high double, low double, close double, volume double"
+    daily = frame(spark, schema, [("T", day(number), *values) for number, *values in days])
+    assert sorted(weekly_signals(daily, period=2, horizon=2).collect()) == [
+        ("T", day(1), 3, 11, 15, 8, 20, 12, None, None, pytest.approx(40)),
+        ("T", day(8), 1, None, None, None, 19, None, None, None, pytest.approx(-1850 / 19)),
+        ("T", day(22), 1, 1, 2, 3, 28, 4, 90, "overbought", None),
+        ("T", day(29), 1, 1, 2, 3, 0.5, 4, pytest.approx(900 / 36.5), "oversold", None),
+    ]
+
+
+def test_the_comparison_sees_only_its_period_and_a_rerun_replaces_its_tables(spark, tmp_path):
+    closes = {"A": [999, 10, 20, 10, 15], "B": [1, 4, 2, None, 3], "C": [None, None, None, None, 7], "D": [5]}
+    deliveries = [delivery(ticker, at, close) for ticker, own in closes.items() for at, close in enumerate(own)]
+    assets = [("A", "a", "m", None, "A"), ("B", "b", "m", None, "A"), ("C", "c", "n", None, "A"), ("D", "d", "m")]
+    data_dir, output_dir = land(tmp_path / "in", "price_bars", deliveries * 2), str(tmp_path / "out")
+    land(tmp_path / "in", "assets", assets)
+    jobs.compare_markets(spark, data_dir, output_dir, day(1), day(5))
+    again = jobs.compare_markets(spark, data_dir, output_dir, day(1), day(5))
+
+    assert again.report == {"reused": True, "extended": False}
+    a, b, c = tuples(again.rows)
+    assert [a[:5], b[:5], c[:5]] == [("m", "A", "a", 4, day(4)), ("m", "B", "b", 3, day(4)), ("n", "C", "c", 1, day(4))]
+    assert a[5:] == pytest.approx((150, 3, 100 / 3, (17_500 / 3) ** 0.5, None, None, 1, "Transition", -25, -50))
+    assert b[5:] == pytest.approx((75, 3, 0, 50, None, None, -((3 / 28) ** 0.5), "Transition", -25, -50))
+    assert c[5:] == (100, 0, None, None, None, None, None, "Transition", 0, 0)
+    names = comparisons.MarketTables._fields
+    sizes = [jobs.comparison_table(spark, output_dir, name, day(1), day(5)).read().count() for name in names]
+    assert sizes == [9, 6, 7, 6, 4]

@@ -40,6 +40,11 @@ def test_all_indicators_share_one_scan_and_one_shuffle_by_ticker(spark, data_dir
     assert not [name for name in found if re.search("Python|Arrow|Pandas|Join", name)]
 
 
+def test_weeks_are_rolled_up_inside_the_shuffle_by_ticker(spark, data_dir, plan_of):
+    found = operators(plan_of(QUERIES["weekly_bar_signals"](spark, data_dir)))
+    assert (found.count("Scan"), found.count("Exchange")) == (1, 2)
+
+
 def test_a_period_and_a_choice_of_columns_reach_the_scan(spark, data_dir, plan_of):
     plan = plan_of(between(read_series(spark, data_dir), date(2020, 1, 1), date(2021, 1, 1)))
     assert "GreaterThanOrEqual(bar_date,2020-01-01), LessThan(bar_date,2021-01-01)" in plan
