@@ -40,10 +40,19 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], max_bytes
     return join_null_safe(rows, hot, on, "inner").unionByName(join_null_safe(cold_rows, lookup, on, "left"))
 
 
+def _distinct_keys(listed: DataFrame, key: str) -> DataFrame:
+    keys = checkpoint(listed.select(key).distinct())
+    return F.broadcast(keys) if size_in_bytes(keys) <= BROADCAST_BYTES else keys
+
+
 def keep_listed(rows: DataFrame, listed: DataFrame, key: str) -> DataFrame:
     """The rows whose ``key`` occurs in ``listed``. If the distinct keys prove small, ``rows`` are not shuffled."""
-    keys = checkpoint(listed.select(key).distinct())
-    return rows.join(F.broadcast(keys) if size_in_bytes(keys) <= BROADCAST_BYTES else keys, key, "left_semi")
+    return rows.join(_distinct_keys(listed, key), key, "left_semi")
+
+
+def drop_listed(rows: DataFrame, listed: DataFrame, key: str) -> DataFrame:
+    """The rows that ``keep_listed`` does not keep, found in the same way."""
+    return rows.join(_distinct_keys(listed, key), key, "left_anti")
 
 
 def join_splitting(rows: DataFrame, totals: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:

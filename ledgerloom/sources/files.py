@@ -19,6 +19,11 @@ class Folder:
         """The absolute path, with its scheme."""
         return self._fs.makeQualified(self._path).toString()
 
+    def create(self) -> str:
+        """Make the folder if need be, and return its address in the store that holds it, behind any mount table."""
+        self._fs.mkdirs(self._path)
+        return self._fs.resolvePath(self._path).toString()
+
     def has(self, name: str) -> bool:
         return self._fs.exists(self._to_path(self._path, name))
 

@@ -53,5 +53,6 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def size_in_bytes(rows: DataFrame) -> int:
     """The memory that rows of flat columns take, measured on the data. Meant for checkpointed rows."""
     row_bytes = [str(BYTES_PER_FIELD * len(rows.columns))]
-    row_bytes += [f"bigint(coalesce(octet_length(`{name}`), 0))" for name, kind in rows.dtypes if kind == "string"]
+    varying = [name for name, kind in rows.dtypes if kind in ("string", "binary")]
+    row_bytes += [f"bigint(coalesce(octet_length(`{name}`), 0))" for name in varying]
     return rows.selectExpr(f"coalesce(sum({' + '.join(row_bytes)}), 0)").first()[0]
