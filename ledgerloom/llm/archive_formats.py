@@ -2,12 +2,15 @@
 
 import io
 import re
+import zlib
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from datetime import datetime
 from typing import BinaryIO
 
-from ledgerloom.llm.raw_files import locate
+import pyarrow as pa
+
+from ledgerloom.llm.raw_files import open_file
 
 # The fields of an ARC header line, by version.
 ARC_FIELDS = {
@@ -17,6 +20,9 @@ ARC_FIELDS = {
 ARC_DESCRIPTION = b"filedesc:"
 UNKNOWN_DATE = "1970-01-01T00:00:00Z"
 READ_BYTES = 2**24
+GZIP_FORMAT = 16 + zlib.MAX_WBITS
+# Arrow's names for the other compressions, by file extension.
+COMPRESSIONS = {"bz2": "bz2", "lz4": "lz4", "zst": "zstd"}
 
 _HEAD_END = re.compile(rb"\r?\n\r?\n")
 _CONTROLS = re.compile(r"[\x00-\x1f\x7f]")
@@ -37,10 +43,43 @@ class ArcRecord:
         return len(self.block) < int(self.fields["length"])
 
 
-def open_archive(path: str) -> BinaryIO:
-    """A stream of a file's content, uncompressed if its name ends like ``.gz``."""
-    system, name = locate(path)
-    return io.BufferedReader(system.open_input_stream(name), 2**20)
+class _GzipMembers(io.RawIOBase):
+    """The content of gzip members in a row, up to the last byte that a file that was cut off still holds."""
+
+    def __init__(self, source: pa.NativeFile, may_be_cut: bool):
+        self._source, self._may_be_cut = source, may_be_cut
+        self._member, self._stored = None, b""
+
+    def readable(self) -> bool:
+        return True
+
+    def close(self) -> None:
+        self._source.close()
+        super().close()
+
+    def readinto(self, buffer: memoryview) -> int:
+        content = b""
+        while not content and ((stored := self._stored or self._source.read(2**16)) or self._member):
+            member = self._member or zlib.decompressobj(GZIP_FORMAT)
+            content = member.decompress(stored, len(buffer))
+            self._member, self._stored = (None, member.unused_data) if member.eof else (member, member.unconsumed_tail)
+            if not (stored or content or member.eof):
+                if self._may_be_cut:
+                    break
+                raise ValueError("the compressed file is cut off")
+        buffer[: len(content)] = content
+        return len(content)
+
+
+def open_archive(path: str, content: bytes | None = None, may_be_cut: bool = False) -> BinaryIO:
+    """A stream of a file's content, uncompressed if its name ends like ``.gz``.
+
+    A gzip file that stops inside a member is a ``ValueError``, or, if it ``may_be_cut``, just ends there.
+    """
+    source, extension = open_file(path, content), path.rpartition(".")[2]
+    if extension == "gz":
+        return io.BufferedReader(_GzipMembers(pa.input_stream(source, buffer_size=2**22), may_be_cut), 2**20)
+    return io.BufferedReader(pa.input_stream(source, COMPRESSIONS.get(extension)), 2**20)
 
 
 def _read_block(stream: BinaryIO, length: int) -> bytes:
@@ -65,15 +104,18 @@ def read_arc(stream: BinaryIO) -> Iterator[ArcRecord]:
     """The captures of an ARC file. Each description record sets the version of the header lines after it.
 
     Content is taken by its declared length, whatever it looks like. Where a header is due, lines that are none
-    are skipped. Content before the first description, or a version other than 1 and 2, is a ``ValueError``.
+    are skipped. Content before the first description, or a version other than 1 and 2, is a ``ValueError``. A file may
+    stop anywhere: its last capture is then truncated, or is lost if the cut is in its header line.
     """
     version, position, skipped = None, 0, 0
     while line := stream.readline():
         offset, position = position, position + len(line)
-        if line.isspace():
+        is_arc = version or line.startswith(ARC_DESCRIPTION[: len(line)])
+        if line.isspace() or (is_arc and not line.endswith(b"\n")):
             continue
         if line.startswith(ARC_DESCRIPTION):
-            description = _read_block(stream, int(line.split()[-1]))
+            if not (description := _read_block(stream, int(line.split()[-1]))):
+                continue
             version, position = int(description.partition(b" ")[0]), position + len(description)
         if version not in ARC_FIELDS:
             raise ValueError("not an ARC file of version 1 or 2")

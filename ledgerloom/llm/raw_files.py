@@ -1,4 +1,7 @@
-"""Files in formats that Spark has no reader for. Spark lists them, and tasks stream them through Arrow."""
+"""Files in formats that Spark has no reader for. Spark lists them, and tasks stream them through Arrow.
+
+From a store that Arrow has no client for, Spark's own reader delivers each file whole instead.
+"""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -11,13 +14,30 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.sources.files import Folder
+
 # Hadoop's names for file systems that Arrow knows by another.
 ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+CONTENT = "file_content"
 
 
 def list_files(spark: SparkSession, path: str) -> DataFrame:
-    """The ``path`` and ``length`` of the non-empty files in a folder or matching a pattern. No content is read."""
-    return spark.read.format("binaryFile").load(path).select("path", "length")
+    """The ``path`` and ``length`` of the non-empty files in a folder or matching a pattern.
+
+    If only Spark can open the store, each file also has its ``file_content``. It must then fit a task's memory and
+    Spark's limit of 2 GB for one value.
+    """
+    files = spark.read.format("binaryFile").load(path).select("path", "length", F.col("content").alias(CONTENT))
+    try:
+        locate(Folder(spark, path).uri)
+    except (pa.ArrowException, OSError):
+        return files
+    return files.drop(CONTENT)
+
+
+def has_content(files: DataFrame) -> bool:
+    """Whether these rows of ``list_files`` bring their files' bytes with them."""
+    return (CONTENT, "binary") in files.dtypes
 
 
 def deal_out(work: DataFrame, *keys: str) -> DataFrame:
@@ -36,6 +56,14 @@ def locate(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(f"{ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}")
 
 
+def open_file(path: str, content: bytes | None = None) -> pa.NativeFile:
+    """A file's bytes as they are stored: the ``content`` that Spark has read, or else from the ``path``."""
+    if content is not None:
+        return pa.BufferReader(content)
+    system, name = locate(path)
+    return system.open_input_file(name)
+
+
 @contextmanager
 def new_file(path: str) -> Iterator[pa.NativeFile]:
     """Write a file that appears complete or not at all. The draft of a lost task has a name that listings skip."""

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.expressions import positions
-from ledgerloom.llm.raw_files import deal_out, locate, new_file
+from ledgerloom.llm.raw_files import CONTENT, deal_out, has_content, new_file, open_file
 from ledgerloom.llm.tasks import arrow_schema, prepare
 from ledgerloom.llm.words import offsets_of
 from ledgerloom.sources.files import Folder
@@ -73,7 +73,8 @@ def write_token_files(docs: DataFrame, folder: str, layout: TokenFormat, file_by
     """
     spark = docs.sparkSession
     prepare(spark)
-    write = partial(_write_files, f"{Folder(spark, folder).uri}/{uuid4().hex}", layout, file_bytes, arrow_schema(FILES))
+    prefix = f"{Folder(spark, folder).create()}/{uuid4().hex}"
+    write = partial(_write_files, prefix, layout, file_bytes, arrow_schema(FILES))
     return checkpoint(docs.select("doc_id", "token_ids").mapInArrow(write, FILES))
 
 
@@ -84,9 +85,10 @@ def _find_ends(
     for work in (row for batch in batches for row in batch.to_pylist()):
         first = work["block"] * block_tokens
         size = min(block_tokens, work["n_ids"] - first)
-        system, path = locate(work["path"])
-        with system.open_input_file(path) as stream:
-            ids = np.frombuffer(stream.read_at(size * layout.id_bytes, first * layout.id_bytes), layout.dtype, size)
+        if (content := work.get(CONTENT)) is None:
+            with open_file(work["path"]) as stream:
+                content = stream.read_at(size * layout.id_bytes, first * layout.id_bytes)
+        ids = np.frombuffer(content, layout.dtype, size)
         ends = first + np.flatnonzero(ids == layout.separator)
         if first + size == work["n_ids"] and ids[-1] != layout.separator:
             ends = np.append(ends, work["n_ids"])
@@ -94,20 +96,31 @@ def _find_ends(
             yield pa.RecordBatch.from_pylist([work | {"ends": ends}], schema)
 
 
+def _searched_blocks(files: DataFrame, layout: TokenFormat, block_tokens: int) -> DataFrame:
+    """The blocks in which documents end. Files that Spark has read are searched where they are, without a shuffle."""
+    prepare(files.sparkSession)
+    search = partial(_find_ends, layout, block_tokens, arrow_schema(BLOCKS))
+    files = files.withColumn("n_ids", F.expr(f"length DIV {layout.id_bytes}")).dropna(subset=["path", "n_ids"])
+    block = F.explode(positions(F.expr(f"(n_ids + {block_tokens - 1}) DIV {block_tokens}"))).alias("block")
+    if not has_content(files):
+        work = files.select("path", "n_ids").distinct().select("*", block)
+        return deal_out(work, "path", "block").mapInArrow(search, BLOCKS)
+    block_bytes = block_tokens * layout.id_bytes
+    own_bytes = F.substring(CONTENT, (F.col("block") * block_bytes + 1).cast("int"), block_bytes)
+    work = files.select("path", "n_ids", CONTENT, block).withColumn(CONTENT, own_bytes)
+    return work.mapInArrow(search, BLOCKS).dropDuplicates(["path", "block"])
+
+
 def count_tokens(files: DataFrame, layout: TokenFormat, block_tokens: int = BLOCK_TOKENS) -> DataFrame:
     """One row per document in ``files``, given by ``path`` and ``length`` as from ``list_files``.
 
     The columns are ``path``, the document's 0-based ``number`` in its file, its ``offset`` in ids, ``n_tokens``
     without the separator, and ``terminated``. Two separators in a row enclose a document of no tokens. Ids after a
     file's last separator are a document that is not terminated; a last, incomplete id is ignored. A file listed
-    twice counts once, and one that is empty or has a null path or length not at all. Other columns are ignored.
+    twice counts once, and one that is empty or has a null path or length not at all. Other columns are ignored,
+    and no files give no rows. A document may be of any length, since no task holds more than a block.
     """
-    prepare(files.sparkSession)
-    files = files.select("path", F.expr(f"length DIV {layout.id_bytes}").alias("n_ids")).dropna().distinct()
-    work = files.withColumn("block", F.explode(positions(F.expr(f"(n_ids + {block_tokens - 1}) DIV {block_tokens}"))))
-    search = partial(_find_ends, layout, block_tokens, arrow_schema(BLOCKS))
-    blocks = checkpoint(deal_out(work, "path", "block").mapInArrow(search, BLOCKS))
-
+    blocks = checkpoint(_searched_blocks(files, layout, block_tokens))
     earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     summaries = blocks.select("path", "block", F.size("ends").alias("n"), F.element_at("ends", -1).alias("last"))
     carried = summaries.select(
@@ -127,3 +140,13 @@ def count_tokens(files: DataFrame, layout: TokenFormat, block_tokens: int = BLOC
         )
 
     return blocks.join(carried, ["path", "block"]).select("path", F.inline(F.transform("ends", document)))
+
+
+def count_written_documents(files: DataFrame, layout: TokenFormat) -> DataFrame:
+    """``doc_id``, ``n_tokens`` and ``terminated`` of every row that ``write_token_files`` put in ``files``.
+
+    The counts come from the separators alone. Null and repeated ids are kept, each with the count of its own row.
+    """
+    ids = files.select("path", F.posexplode("doc_ids").alias("number", "doc_id"))
+    counts = count_tokens(files.select("path", "length"), layout)
+    return counts.join(ids, ["path", "number"]).select("doc_id", "n_tokens", "terminated")

@@ -1,7 +1,8 @@
 """Convert legacy ARC archives to WARC, storing each repeated payload once.
 
-Payloads never enter a shuffle. A first pass streams each ARC file and keeps one small row per capture. Spark picks
-the original of each payload from those rows, and a second pass streams each ARC file into its WARC file.
+A first pass streams each ARC file and keeps one small row per capture. Spark picks the original of each payload from
+those rows, and a second pass streams each ARC file into its WARC file. Payloads enter a shuffle only if they come from
+a store that tasks cannot open themselves.
 """
 
 import zlib
@@ -17,15 +18,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm import archive_formats as formats
-from ledgerloom.llm.raw_files import deal_out, new_file
+from ledgerloom.llm.raw_files import CONTENT, deal_out, has_content, new_file
 from ledgerloom.llm.tasks import arrow_schema, prepare
-from ledgerloom.operators.joins import join_splitting
+from ledgerloom.operators.joins import join_lookup, join_splitting, keep_listed
 from ledgerloom.sources.files import Folder
 from ledgerloom.sources.workspace import checkpoint
 
 ROWS_PER_BATCH = 256
 COMPRESSION_LEVEL = 1
-GZIP_FORMAT = 16 + zlib.MAX_WBITS
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 CAPTURES = """
@@ -48,7 +48,7 @@ def _per_file(files: DataFrame, rows_of: Callable[..., Iterator[dict]], columns:
             try:
                 while some := list(islice(rows, ROWS_PER_BATCH)):
                     yield pa.RecordBatch.from_pylist(some, schema)
-            except (OSError, ValueError) as error:
+            except (OSError, ValueError, zlib.error) as error:
                 error.add_note(f"in {file['path']}")
                 raise
 
@@ -56,7 +56,8 @@ def _per_file(files: DataFrame, rows_of: Callable[..., Iterator[dict]], columns:
 
 
 def _paths(files: DataFrame) -> DataFrame:
-    return files.select("path").dropna().distinct()
+    columns = ["path", CONTENT] if has_content(files) else ["path"]
+    return files.select(columns).dropna(subset="path").dropDuplicates(["path"])
 
 
 def _record_id(path: str, offset: int) -> str:
@@ -68,8 +69,8 @@ def _digest(content: bytes) -> str:
     return f"sha256:{sha256(content).hexdigest()}"
 
 
-def _captures(path: str) -> Iterator[dict]:
-    with formats.open_archive(path) as stream:
+def _captures(path: str, file_content: bytes | None = None) -> Iterator[dict]:
+    with formats.open_archive(path, file_content, may_be_cut=True) as stream:
         for record in formats.read_arc(stream):
             head, payload = formats.split_http(record.block)
             yield {
@@ -126,12 +127,12 @@ def _warcinfo(path: str, name: str, first: formats.ArcRecord | None) -> bytes:
     return formats.warc_record(headers, fields.encode())
 
 
-def _convert_file(folder: str, path: str, revisits: list[dict] | None) -> Iterator[dict]:
+def _convert_file(folder: str, path: str, revisits: list | None, file_content: bytes | None = None) -> Iterator[dict]:
     originals = {revisit["offset"]: revisit["original"] for revisit in revisits or ()}
     name = f"{basename(path).partition('.arc')[0]}-{sha256(path.encode()).hexdigest()[:12]}.warc.gz"
     report = {"n_records": 0, "n_revisits": len(originals), "n_truncated": 0, "skipped_bytes": 0}
-    member = partial(zlib.compress, level=COMPRESSION_LEVEL, wbits=GZIP_FORMAT)
-    with formats.open_archive(path) as source, new_file(f"{folder}/{name}") as target:
+    member = partial(zlib.compress, level=COMPRESSION_LEVEL, wbits=formats.GZIP_FORMAT)
+    with formats.open_archive(path, file_content, may_be_cut=True) as source, new_file(f"{folder}/{name}") as target:
         records = formats.read_arc(source)
         record = next(records, None)
         target.write(member(_warcinfo(path, name, record)))
@@ -154,7 +155,8 @@ def convert_to_warc(
     and the others become ``revisit`` records. Ties go to the first file and offset.
 
     A file listed twice is converted once, null paths and other columns are ignored, and a file without captures
-    gives just a ``warcinfo`` record. A capture that its file cuts short is kept and marked as truncated.
+    gives just a ``warcinfo`` record. A capture that its file cuts short is kept and marked as truncated, in
+    plain and in gzip files. No files give no rows. A very long capture is converted whole and must fit one task.
     """
     captures = scan_arc(files).where(f"is_http AND NOT truncated AND payload_bytes >= {min_revisit_bytes}")
     first_by = F.expr(precedence) if isinstance(precedence, str) else precedence
@@ -163,12 +165,12 @@ def convert_to_warc(
     originals = captures.groupBy("payload_digest").agg(F.min("place").alias("original"), F.count("*").alias("n"))
     revisits = join_splitting(captures, originals.where("n > 1"), ["payload_digest"]).where("place != original")
     by_file = revisits.groupBy("place.path").agg(F.collect_list(F.struct("place.offset", "original")).alias("revisits"))
-    convert = partial(_convert_file, Folder(files.sparkSession, folder).uri)
+    convert = partial(_convert_file, Folder(files.sparkSession, folder).create())
     return checkpoint(_per_file(_paths(files).join(by_file, "path", "left"), convert, CONVERTED))
 
 
-def _records(with_payload: bool, path: str) -> Iterator[dict]:
-    with formats.open_archive(path) as stream:
+def _records(with_payload: bool, path: str, file_content: bytes | None = None) -> Iterator[dict]:
+    with formats.open_archive(path, file_content) as stream:
         for headers, block in formats.read_warc(stream):
             declared = headers.get("warc-block-digest", "")
             if len(declared) == len(actual := _digest(block)) and declared != actual:
@@ -195,3 +197,16 @@ def read_warc(files: DataFrame, with_payload: bool = True) -> DataFrame:
     A revisit stores no payload; its ``refers_to`` is the ``record_id`` of the response that does.
     """
     return _per_file(_paths(files), partial(_records, with_payload), RECORDS)
+
+
+def with_originals(records: DataFrame, *columns: str) -> DataFrame:
+    """Add ``original_<column>`` for each of the flat ``columns``: its value in the record that a revisit refers to.
+
+    It is null for any other record, and for a revisit whose original is not among the ``records``. These need a
+    ``record_id`` and ``refers_to``; a repeated id counts once. No payload can have so many revisits as to fill a task.
+    """
+    records = checkpoint(records)
+    originals = keep_listed(records, records.selectExpr("refers_to AS record_id"), "record_id")
+    named = [F.col(name).alias(f"original_{name}") for name in columns]
+    originals = originals.dropDuplicates(["record_id"]).select(F.col("record_id").alias("refers_to"), *named)
+    return join_lookup(records.drop(*originals.columns[1:]), originals, ["refers_to"])

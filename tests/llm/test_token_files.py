@@ -4,8 +4,8 @@ import numpy as np
 import pytest
 from pyspark.errors import PythonException
 
-from ledgerloom.llm.raw_files import list_files
-from ledgerloom.llm.token_files import TokenFormat, count_tokens, write_token_files
+from ledgerloom.llm.raw_files import has_content, list_files
+from ledgerloom.llm.token_files import TokenFormat, count_tokens, count_written_documents, write_token_files
 from tests.building import frame, tuples
 
 TOKENS = "doc_id long, token_ids array<int>"
@@ -44,6 +44,18 @@ def test_unterminated_empty_and_repeated_files(spark, tmp_path):
     assert tuples(counts.drop("path")) == [(0, 0, 2, True), (1, 3, 0, True), (2, 4, 3, False)]
 
 
+def test_token_files_on_a_mount_that_only_spark_knows(spark, mount):
+    rows = [(1, [5] * 10), (1, [5] * 10), (1, [6]), (None, [7, 7]), (2, None)]
+    written = write_token_files(frame(spark, TOKENS, rows).coalesce(1), f"{mount}/tokens", TokenFormat(0))
+    counts = count_written_documents(written, TokenFormat(0))
+    assert tuples(counts) == [(1, 1, True), (1, 10, True), (1, 10, True), (2, 0, True), (None, 2, True)]
+
+    files = list_files(spark, f"{mount}/tokens")
+    assert has_content(files)
+    counts = count_tokens(files.union(files), TokenFormat(0), block_tokens=3).select("number", "n_tokens")
+    assert tuples(counts) == list(enumerate([10, 10, 1, 2, 0]))
+
+
 def test_an_empty_table_gives_no_files(spark, tmp_path):
     files = write_token_files(frame(spark, TOKENS, []), str(tmp_path), TokenFormat(0))
     assert count_tokens(files, TokenFormat(0)).collect() == []

@@ -8,7 +8,7 @@ import pytest
 
 from ledgerloom.llm import archive_formats as formats
 from ledgerloom.llm.raw_files import list_files
-from ledgerloom.llm.web_archives import convert_to_warc, read_warc
+from ledgerloom.llm.web_archives import convert_to_warc, read_warc, with_originals
 from tests.building import frame, tuples
 
 HEAD = b"HTTP/1.0 200 OK\r\nServer: test\r\n\r\n"
@@ -54,6 +54,43 @@ def test_both_versions_convert_and_repeated_payloads_are_stored_once(spark, tmp_
     assert (by_url["small%201"].date, by_url["none"].date) == ("1997-01-02T15:30:00Z", formats.UNKNOWN_DATE)
 
 
+def test_a_gzip_file_cut_at_any_byte_gives_its_whole_records_and_at_most_one_truncated():
+    contents = [HEAD + PAGE, bytes(range(256)), HEAD + b"x" * 3_000_000]
+    captures = [record(1, f"page{number}", "19990101", content) for number, content in enumerate(contents)]
+    members = list(map(gzip.compress, [description(1), *captures]))
+    stored = b"".join(members)
+    for cut in [*range(len(b"".join(members[:3])) + 200), *range(len(stored) - 20, len(stored) + 1)]:
+        records = list(formats.read_arc(formats.open_archive("a.arc.gz", stored[:cut], may_be_cut=True)))
+        whole = [one.block for one in records if not one.is_truncated]
+        assert whole == contents[: len(whole)] and len(records) - len(whole) <= 1
+        assert len(whole) >= sum(cut >= len(b"".join(members[:end])) for end in (2, 3, 4))
+        assert all(content.startswith(one.block) for one, content in zip(records, contents))
+    with pytest.raises(ValueError, match="cut off"):
+        formats.open_archive("a.warc.gz", stored[:-1]).read()
+
+
+def test_a_cut_off_gzip_file_converts_and_revisits_find_their_originals(spark, tmp_path):
+    contents = {"first": HEAD + PAGE, "again": HEAD + PAGE, "cut": HEAD + bytes(range(256))}
+    captures = [record(2, url, "19990101", content) for url, content in contents.items()]
+    (tmp_path / "a.arc.gz").write_bytes(b"".join(map(gzip.compress, [description(2), *captures]))[:-100])
+    converted = convert_to_warc(list_files(spark, f"{tmp_path}/*.gz"), str(tmp_path / "out"))
+    assert tuples(converted.select("n_records", "n_revisits", "n_truncated")) == [(3, 1, 1)]
+    records = with_originals(read_warc(converted).where("url IS NOT NULL"), "url", "stored_bytes")
+    found = tuples(records.select("url", "original_url", "original_stored_bytes"))
+    assert found == [("again", "first", len(PAGE)), ("cut", None, None), ("first", None, None)]
+    (written,) = (tmp_path / "out").iterdir()
+    assert gzip.decompress(written.read_bytes()).count(b"WARC-Truncated") == 1
+
+
+def test_archives_on_a_mount_that_only_spark_knows(spark, tmp_path, mount):
+    (tmp_path / "a.arc.gz").write_bytes(gzip.compress(description(1) + record(1, "a", "19990101", HEAD + PAGE)))
+    (tmp_path / "b.arc").write_bytes(description(2) + record(2, "b", "19990102", HEAD + PAGE))
+    files = list_files(spark, f"{mount}/*.arc*")
+    assert convert_to_warc(files.union(files), f"{mount}/out").count() == 2
+    records = read_warc(list_files(spark, f"{mount}/out")).where("url IS NOT NULL")
+    assert tuples(records.select("url", "record_type", "payload")) == [("a", "response", PAGE), ("b", "revisit", b"")]
+
+
 def test_files_are_spread_over_tasks(spark):
     files = frame(spark, "path string", [(f"file:/{number}.warc.gz",) for number in range(50)])
     assert read_warc(files).rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
