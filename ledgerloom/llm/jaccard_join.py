@@ -1,17 +1,17 @@
 """An exact join of documents on the Jaccard similarity of their word shingles, by recursive Voronoi partitioning.
 
-1. Documents with equal shingle sets are merged into one representative.
-2. Nearly all pairs in a corpus are at distance 1, where sampled pivots separate nothing. So at the top *every*
-   document is a pivot, standing for the shingles that first occur in it. A document enters a pivot's region only if
-   it stays within the radius of itself when the shingles of all later pivots are taken away; two linked documents
-   both do so for the last pivot of their intersection. Most documents are then alone, and done.
+1. Documents with equal shingle sets are merged into one class, which its smallest id represents.
+2. Nearly all pairs in a corpus are at distance 1, where the window of any sampled pivot holds every document. So the
+   top regions come from a prefix filter: each document stands for the shingles that first occur in it, and another
+   enters its region only if it stays within the radius of itself when the shingles of all later ones are taken
+   away. Two linked documents both do so for the last holder of their intersection. Most are then alone, and done.
 3. A region too large for a task is divided among pivots drawn from its members, with triangle-inequality windows
-   around the cells, and so on (Jacox and Samet, 2008). Members that link with a pivot form a group whose inner
-   pairs need no comparison. A cell that does not shrink is cut into tiles that set its strays against the rest.
-4. Each remaining region is joined in one task by the same recursion.
+   around the cells, and so on (Jacox and Samet, 2008). Members close to one pivot form a group whose inner pairs need
+   no comparison. A cell that does not shrink is cut into tiles that set its strays against the rest.
+4. Each remaining region is joined in one task by the same recursion. Every link is owned by one region, cell or tile
+   and counted there. Only counts and spanning links leave a task: at most two rows per member.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from fractions import Fraction
 from functools import partial, reduce
@@ -21,7 +21,7 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm import voronoi
@@ -29,25 +29,25 @@ from ledgerloom.llm.blocks import BLOCK_BYTES, HOLDER_BITS, Block, BlockedCorpus
 from ledgerloom.llm.components import connected_components
 from ledgerloom.llm.expressions import positions
 from ledgerloom.llm.interim import checkpoint_and_release
-from ledgerloom.llm.tasks import arrow_schema
-from ledgerloom.llm.words import Words, first_positions, offsets_of, ranges, run_sums
-from ledgerloom.operators.joins import join_splitting
+from ledgerloom.llm.tasks import arrow_schema, text_function
+from ledgerloom.llm.words import Words, binary_array, first_positions, offsets_of, ranges, run_sums
+from ledgerloom.operators.joins import drop_listed, join_lookup, join_splitting, keep_listed
 from ledgerloom.operators.ordered import top_per_group
 from ledgerloom.sources.workspace import checkpoint
 
-PROFILES = "block long, doc_id long, size long, digest binary, regions array<struct<region: long, reach: long>>"
-MEMBERS = "region long, doc_id long, group long, home boolean, parent_load long, shingles binary"
-LINKS = "doc_id long, other_id long, similarity double"
-CELL_MEMBERS = f"{MEMBERS}, other_id long, similarity double"
-MEMBER_OVERHEAD_BYTES = 512
+PROFILES = "doc_id long, size long, digest binary, regions array<struct<region: long, reach: long>>"
+# ``visited`` are the regions that come before this one and hold the member too; in its ``homes`` it was at home.
+CELL_MEMBERS = """
+    region long, doc_id long, copies long, home boolean, homes array<long>, visited array<long>, parent_load long,
+    shingles binary, other_id long, similarity double"""
+FINDINGS = "doc_id long, other_id long, similarity double, n_links long"
 
 
 @dataclass(frozen=True)
 class JoinSettings:
-    """``shingle_words`` and ``threshold`` define a link. The sizes divide the work and never change the components.
+    """``shingle_words`` and ``threshold`` define a link. The sizes divide the work and never change the result.
 
-    Without ``every_link``, documents that are known to be connected are not compared. With it, the work and the
-    links of a group of near copies grow with the square of its size.
+    With ``every_link`` all links are counted. Without, documents that are known to be connected are not compared.
     """
 
     shingle_words: int = 5
@@ -55,6 +55,7 @@ class JoinSettings:
     every_link: bool = False
     block_bytes: int = BLOCK_BYTES
     region_bytes: int = 8 * 2**20
+    region_members: int = 400
     pivots: int = 16
 
     def __post_init__(self):
@@ -67,8 +68,8 @@ class NearDuplicates:
     """The result of a join.
 
     ``documents`` has ``doc_id``, ``n_shingles``, ``component_id`` and ``representative_id``, the smallest id with the
-    same shingle set. ``links`` has pairs of representatives, ``doc_id`` and the smaller ``other_id``, with their
-    ``similarity``: every linked pair if the settings ask for it, else enough of them to connect each component.
+    same shingle set, and ``n_links`` if every link was counted. ``links`` has enough linked pairs of representatives
+    to connect each component: ``doc_id``, the smaller ``other_id`` and their ``similarity``.
     """
 
     documents: DataFrame
@@ -109,16 +110,10 @@ def _profile_block(settings: JoinSettings, schema: pa.Schema, block: Block, seen
         ends = np.flatnonzero(latest != np.append(latest[1:], -1))
         regions.append(list(zip(latest[ends].tolist(), (ends + least).tolist())))
     digests = [blake2b(own, digest_size=16).digest() for own in np.split(hashes, offsets[1:-1])]
-    return pa.table([np.full(len(sizes), block.number), block.ids, sizes, digests, regions], schema=schema)
+    return pa.table([block.ids, sizes, digests, regions], schema=schema)
 
 
-def _with_representatives(profiles: DataFrame) -> DataFrame:
-    classes = profiles.where("size > 0").groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
-    joined = join_splitting(profiles, classes.where("n > 1").drop("n"), ["digest"], "left")
-    return joined.withColumn("representative_id", F.coalesce("first", "doc_id")).drop("digest", "first")
-
-
-def _top_regions(representatives: DataFrame, threshold: Fraction) -> DataFrame:
+def _top_regions(classes: DataFrame, threshold: Fraction) -> DataFrame:
     """The places of documents in shared regions.
 
     Linked sets of sizes ``a`` and ``b`` share ``(a + b) * t / (1 + t)`` shingles at threshold ``t``, which neither
@@ -132,136 +127,207 @@ def _top_regions(representatives: DataFrame, threshold: Fraction) -> DataFrame:
 
     band = F.floor(F.log(1.001 / threshold, "size")) - F.col("bands_down")
     places = (
-        representatives.select("block", "doc_id", "size", F.inline("regions"))
+        classes.select("doc_id", "copies", "size", F.inline("regions"))
         .withColumn("bands_down", F.explode(F.lit([0, 1])))
         .withColumn("region", F.xxhash64("region", band))
         .withColumn("home", F.expr(f"bands_down = 0 AND {can_link_with('size')}"))
     )
     regions = places.groupBy("region").agg(F.expr("min(if(home, size, NULL)) AS smallest"), F.count("*").alias("n"))
     places = join_splitting(places, regions.where("n > 1").drop("n"), ["region"]).where(can_link_with("smallest"))
-    return places.select("block", "doc_id", "region", "home")
-
-
-def _load_members(settings: JoinSettings, schema: pa.Schema, block: Block, places: pa.Table) -> pa.Table:
-    ids, of_place = np.unique(places["doc_id"].to_numpy(), return_inverse=True)
-    hashes, offsets = shingle_sets(block.texts.take(block.ids.searchsorted(ids)), settings.shingle_words)
-    shingles = [hashes[offsets[number] : offsets[number + 1]].tobytes() for number in of_place]
-    columns = [places["region"], places["doc_id"], places["doc_id"], places["home"], [None] * len(places), shingles]
-    return pa.table(columns, schema=schema)
+    return places.select("doc_id", "copies", "region", "home")
+
+
+def _members(docs: DataFrame, places: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Give each place its document's shingles. Only the texts of the few documents in shared regions are shuffled."""
+
+    def packed_shingles(texts: pa.Array) -> pa.Array:
+        hashes, offsets = shingle_sets(texts, settings.shingle_words)
+        return binary_array(hashes.view(np.uint8), offsets * hashes.itemsize)
+
+    in_order = F.sort_array(F.collect_list(F.struct("region", "home"))).alias("places")
+    places = checkpoint(places.groupBy("doc_id", "copies").agg(in_order))
+    texts = keep_listed(docs.select(F.col("doc_id").cast("long"), "text"), places, "doc_id")
+    texts = texts.groupBy("doc_id").agg(F.max("text").alias("text"))
+    sets = texts.select("doc_id", text_function(docs.sparkSession, packed_shingles, "binary")("text").alias("shingles"))
+    placed = sets.join(places, "doc_id").select("*", F.posexplode("places").alias("turn", "place"))
+    return placed.selectExpr(
+        *["place.region", "doc_id", "copies", "place.home"],
+        "filter(slice(places, 1, turn), earlier -> earlier.home).region AS homes",
+        "slice(places, 1, turn).region AS visited",
+        *["bigint(NULL) AS parent_load", "shingles"],
+    )
 
 
 def _sets(members: pa.Table) -> list[np.ndarray]:
     return [np.frombuffer(shingles, np.uint64) for shingles in members["shingles"].to_pylist()]
 
 
-def _join_in_tasks(members: DataFrame, settings: JoinSettings) -> DataFrame:
-    schema = arrow_schema(LINKS)
-
-    def join_region(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = pa.Table.from_batches(batches).sort_by("doc_id")
-        ids, home, groups = (rows[name].to_numpy() for name in ("doc_id", "home", "group"))
-        space = voronoi.SetSpace(_sets(rows), settings.threshold)
-        for pivot, others, similarities in voronoi.join_region(space, home, groups, settings.every_link):
-            yield pa.record_batch([np.full(len(others), ids[pivot]), ids[others], similarities], schema=schema)
-
-    regions = members.select("region", "doc_id", "group", "home", "shingles").groupBy("region")
-    return regions.applyInArrow(join_region, LINKS)
+def _region_bits(members: pa.Table) -> list[np.ndarray]:
+    """Each member's ``homes`` and ``visited`` as bit sets."""
+    bits = {region: 1 << place for place, region in enumerate(set(flat_values(members["visited"]).tolist()))}
+    columns = (members[name].to_pylist() for name in ("homes", "visited"))
+    return [np.array([sum(map(bits.get, regions)) for regions in column], object) for column in columns]
+
+
+def _join_region(settings: JoinSettings, schema: pa.Schema, members: pa.Table) -> pa.Table:
+    """Count the links that a region owns, each weighted by the copies at its other end, and pick spanning links."""
+    members = members.append_column("size", pc.binary_length(members["shingles"]))
+    members = members.sort_by([("size", "ascending"), ("doc_id", "ascending")])
+    ids, copies, home, groups = (members[name].to_numpy() for name in ("doc_id", "copies", "home", "group"))
+    homes, visited = _region_bits(members)
+    connected, n_links, findings = groups.copy(), np.zeros(len(ids), np.int64), []
+    space = voronoi.SetSpace(_sets(members), settings.threshold)
+    for pivot, others, similarities, owned in voronoi.join_region(space, home, groups, settings.every_link):
+        if settings.every_link:
+            met_before = homes[np.minimum(others, pivot)] & visited[np.maximum(others, pivot)]
+            counted = others[owned & (met_before == 0)]
+            n_links[counted] += copies[pivot]
+            n_links[pivot] += copies[counted].sum()
+        reached, first = np.unique(connected[others], return_index=True)
+        for place in first[reached != connected[pivot]]:
+            findings.append({"doc_id": ids[others[place]], "other_id": ids[pivot], "similarity": similarities[place]})
+        connected[np.isin(connected, reached)] = connected[pivot]
+    findings += [{"doc_id": ids[member], "n_links": n_links[member]} for member in np.flatnonzero(n_links)]
+    return pa.Table.from_pylist(findings, schema)
 
 
 def _assign_cells(settings: JoinSettings, schema: pa.Schema, rows: pa.Table, candidates: pa.Table) -> pa.Table:
-    """Copy a slice of a region into the cells of its pivots, and link each member with its first candidate in range."""
+    """Copy a slice of a region into the cells of its pivots, and name a candidate that each member is close to.
+
+    To connect them, it is enough that members link with one candidate. To be counted as linked with each other, they
+    must lie within half the radius of it. Central candidates come first, because most members are close to those.
+    """
     if len(rows) == 0:
         return schema.empty_table()
+    n, everyone = len(candidates), np.arange(len(candidates) + len(rows))
     candidates = candidates.sort_by("turn")
-    n, ids = len(candidates), candidates["doc_id"].to_numpy()
     space = voronoi.SetSpace(_sets(candidates) + _sets(rows), settings.threshold)
-    everyone = np.arange(n + len(rows))
     elements = space.elements(everyone)
     distances, linked = map(np.array, zip(*(space.compare(pivot, everyone, elements) for pivot in range(n))))
+    order = np.argsort(distances[:, :n].sum(axis=1), kind="stable")
+    pivots = order[voronoi.far_apart(distances[np.ix_(order, order)], space.radius)]
+    is_close = (distances <= space.radius / 2 - voronoi.ROUNDING_MARGIN) if settings.every_link else linked
 
-    # A candidate links with itself at the latest, so following first links always ends at the head of a group.
-    partner = head = linked.argmax(axis=0)
-    for _ in range(n.bit_length()):
-        head = head[head]
-    pivots = voronoi.far_apart(distances[:, :n], space.radius)
     cells, members = np.nonzero(voronoi.in_windows(distances[pivots, n:], space.radius))
     rows, places = rows.take(members), members + n
-    alone = ~linked.any(axis=0)[places]
-    columns = {
+    partners, alone = order[is_close[order].argmax(axis=0)][places], ~is_close.any(axis=0)[places]
+    changed = {
         "region": candidates["cell"].to_numpy()[pivots][cells],
-        "doc_id": rows["doc_id"],
-        "group": np.where(alone | settings.every_link, rows["group"].to_numpy(), ids[head[places]]),
         "home": rows["home"].to_numpy() & (distances[pivots].argmin(axis=0)[places] == cells),
         "parent_load": rows["load"],
-        "shingles": rows["shingles"],
-        "other_id": pa.array(ids[partner[places]], mask=alone),
-        "similarity": 1 - distances[partner[places], places],
+        "other_id": pa.array(candidates["doc_id"].to_numpy()[partners], mask=alone),
+        "similarity": 1 - distances[partners, places],
     }
-    return pa.table(columns, schema=schema)
+    return pa.table(dict(zip(rows.column_names, rows.columns)) | changed, schema=schema)
+
+
+def _load(settings: JoinSettings) -> Column:
+    """A member's share of a task in bytes. Work grows with members times bytes, so even a tiny one takes its share."""
+    least = -(-settings.region_bytes // settings.region_members)
+    return F.expr(f"least(greatest(length(shingles), {least}), {settings.region_bytes})")
+
+
+def _n_slices(load: Column, settings: JoinSettings) -> Column:
+    return F.ceil(load / settings.region_bytes).cast("int")
+
+
+def _own_slice(n_slices: Column) -> Column:
+    return F.pmod(F.xxhash64("doc_id"), n_slices).cast("int")
 
 
 def _divide(members: DataFrame, level: int, settings: JoinSettings) -> DataFrame:
     """One Voronoi step on large regions. A region's members stay spread over slices, and its pivots go to each."""
+    n_slices = _n_slices(F.col("load"), settings)
     order = [F.desc("home"), F.xxhash64("doc_id", F.lit(level)), "doc_id"]
     candidates = top_per_group(members, ["region"], order, settings.pivots, "turn").select(
         "region",
-        F.explode(positions(F.col("n_slices"))).alias("slice"),
+        F.explode(positions(n_slices)).alias("slice"),
         "turn",
         "doc_id",
         "shingles",
         F.xxhash64("region", "doc_id").alias("cell"),
     )
     candidates = candidates.toDF(*candidates.columns).groupBy("region", "slice")
+    slices = members.withColumn("slice", _own_slice(n_slices)).groupBy("region", "slice")
     assign = partial(_assign_cells, settings, arrow_schema(CELL_MEMBERS))
-    return members.groupBy("region", "slice").cogroup(candidates).applyInArrow(assign, CELL_MEMBERS)
+    return slices.cogroup(candidates).applyInArrow(assign, CELL_MEMBERS)
+
+
+def _groups(close: DataFrame, settings: JoinSettings) -> DataFrame:
+    """One ``group`` for each ``doc_id`` that is close to some ``other_id``, the same in all of its regions."""
+    if not settings.every_link:
+        return connected_components(close, "doc_id", "other_id").toDF("doc_id", "group")
+    offers = join_lookup(close, close.groupBy("other_id").count(), ["other_id"])
+    return checkpoint(offers.groupBy("doc_id").agg(F.max(F.struct("count", "other_id")).other_id.alias("group")))
 
 
 def _tiles(members: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Regions of bounded size in which each slice of the strays meets each slice of all members."""
-    n_rows = F.ceil((F.col("load") - F.col("largest.load")) / settings.region_bytes).cast("int")
-    own_row = F.pmod(F.xxhash64("doc_id"), n_rows).cast("int")
-    as_member = F.transform(positions(n_rows), lambda row: F.xxhash64("region", row, "slice"))
-    as_stray = F.transform(positions(F.col("n_slices")), lambda column: F.xxhash64("region", own_row, column))
-    tiles = F.when(F.col("group") == F.col("largest.group"), as_member).otherwise(F.array_union(as_member, as_stray))
-    return members.withColumn("region", F.explode(tiles))
+    """Regions of bounded size in which each slice of the strays meets itself and each other slice once.
+
+    Strays are the members outside a cell's largest group, and take its first slices. A slice counts as a region that
+    its members have already visited, except in the tile in which it meets itself.
+    """
+    loads = members.groupBy("region", "group").agg(F.sum(_load(settings)).alias("core_load"))
+    cores = loads.groupBy("region").agg(F.max(F.struct("core_load", F.col("group").alias("core"))).alias("largest"))
+    members = join_lookup(members, cores.select("region", "largest.*"), ["region"])
+    is_stray, n_core = F.col("group") != F.col("core"), _n_slices(F.col("core_load"), settings)
+    n_stray = _n_slices(F.col("load") - F.col("core_load"), settings)
+    paired = members.select(
+        "*",
+        F.when(is_stray, _own_slice(n_stray)).otherwise(n_stray + _own_slice(n_core)).alias("slice"),
+        F.explode(positions(F.when(is_stray, n_stray + n_core).otherwise(n_stray))).alias("other_slice"),
+    )
+    own_tile = F.expr("if(slice = other_slice, array(), array(xxhash64(region, slice, slice)))")
+    tile = F.xxhash64("region", F.least("slice", "other_slice"), F.greatest("slice", "other_slice"))
+    return paired.withColumns({"region": tile} | {name: F.concat(name, own_tile) for name in ("homes", "visited")})
 
 
 def _open_regions(members: DataFrame, settings: JoinSettings) -> DataFrame:
-    """The regions that can still yield a link, with their ``load`` in bytes and the ``step`` that they take next."""
-    groups = members.groupBy("region", "group").agg(
-        F.sum(F.length("shingles") + MEMBER_OVERHEAD_BYTES).alias("load"),
-        F.max("parent_load").alias("parent_load"),
-        F.max("home").alias("home"),
-    )
-    load = F.sum("load")
+    """The regions that can still yield a link, with their ``load`` and the ``step`` that they take next."""
+    load = F.sum(_load(settings))
     step = F.when(load <= settings.region_bytes, "join").when(load > 0.75 * F.max("parent_load"), "tile")
-    regions = groups.groupBy("region").agg(
-        load.alias("load"),
-        F.ceil(load / settings.region_bytes).cast("int").alias("n_slices"),
-        F.max(F.struct("load", "group")).alias("largest"),
-        F.when(F.max("home") & (F.count("*") > 1), step.otherwise("divide")).alias("step"),
+    regions = members.groupBy("region").agg(
+        load.alias("load"), F.when(F.max("home") & (F.count("*") > 1), step.otherwise("divide")).alias("step")
     )
     return regions.where("step IS NOT NULL")
 
 
-def _join_regions(members: DataFrame, settings: JoinSettings) -> DataFrame:
-    links, leaves = [], []
+def _links_inside_groups(groups: DataFrame, members: DataFrame) -> DataFrame:
+    """All members of a group link with each other, so each one's ``n_links`` there follows from a sum."""
+    weighted = groups.join(members.select("doc_id", "copies").distinct(), "doc_id")
+    totals = weighted.groupBy("group").agg(F.sum("copies").alias("total"))
+    return join_lookup(weighted, totals, ["group"]).selectExpr("doc_id", "total - copies AS n_links")
+
+
+def _join_regions(top_members: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Rows of ``FINDINGS``: spanning links, and parts of the number of links to other classes."""
+    members, leaves, close, steps = top_members, [], [], set()
     for level in count():
         regions = checkpoint(_open_regions(members, settings))
-        steps = regions.agg(F.collect_set("step")).first()[0]
+        steps = steps - {"divide"} | set(regions.agg(F.collect_set("step")).first()[0])
         # Both sides are plain shuffles, so adaptive execution splits a hot region over many tasks.
-        members = members.join(regions, "region").withColumn("slice", F.expr("int(pmod(xxhash64(doc_id), n_slices))"))
-        leaves.append(members.where("step = 'join'"))
-        if "tile" in steps:
-            leaves.append(_tiles(members.where("step = 'tile'"), settings))
+        members = members.join(regions, "region")
+        leaves.append(members.where("step != 'divide'"))
         if "divide" not in steps:
             break
         members = checkpoint(_divide(members.where("step = 'divide'"), level, settings))
-        links.append(members.where("doc_id != other_id").select("doc_id", "other_id", "similarity"))
+        close.append(members.select("doc_id", "other_id", "similarity").dropna())
         members = members.drop("other_id", "similarity")
-    links.append(_join_in_tasks(reduce(DataFrame.unionByName, leaves), settings))
-    ends = F.greatest("doc_id", "other_id").alias("doc_id"), F.least("doc_id", "other_id").alias("other_id")
-    return reduce(DataFrame.unionByName, links).select(*ends, "similarity").distinct()
+
+    members, findings, group = reduce(DataFrame.unionByName, leaves), close.copy(), F.col("doc_id")
+    if close:
+        groups = _groups(reduce(DataFrame.union, close), settings)
+        members, group = members.join(groups, "doc_id", "left"), F.coalesce("group", "doc_id")
+        findings += [_links_inside_groups(groups, top_members)] if settings.every_link else []
+    members = members.withColumn("group", group)
+    if "tile" in steps:
+        tiles = _tiles(members.where("step = 'tile'"), settings)
+        members = members.where("step = 'join'").union(tiles.select(*members.columns))
+
+    schema = arrow_schema(FINDINGS)
+    regions = members.select("region", "doc_id", "copies", "group", "home", "homes", "visited", "shingles")
+    joined = regions.groupBy("region").applyInArrow(lambda own: _join_region(settings, schema, own), FINDINGS)
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), findings, joined)
 
 
 def find_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> NearDuplicates:
@@ -270,42 +336,53 @@ def find_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings(
     Words are separated by ASCII white space, and ASCII case is ignored. Shingles are compared by 64-bit hashes.
     A text with fewer words than a shingle is one shingle; a null or blank text has none and links with nothing.
     Rows without an id are left out, rows with one id are one document with the greatest of their texts, and other
-    columns are ignored.
+    columns are ignored. An empty table gives no rows. A very long text is taken whole and must fit one task.
     """
     corpus = BlockedCorpus(docs, settings.block_bytes)
     seen = corpus.seen_earlier(partial(_fingerprints, settings))
     profiles = corpus.map_with(seen, partial(_profile_block, settings, arrow_schema(PROFILES)), PROFILES)
-    profiles = checkpoint(_with_representatives(checkpoint_and_release(profiles)))
+    profiles = checkpoint_and_release(profiles)
+    equal_sets = profiles.where("size > 0").groupBy("digest", "size", "regions")
+    classes = checkpoint(equal_sets.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")))
 
-    places = _top_regions(profiles.where("doc_id = representative_id"), settings.threshold)
-    members = corpus.map_with(places, partial(_load_members, settings, arrow_schema(MEMBERS)), MEMBERS)
-    links = checkpoint(_join_regions(checkpoint_and_release(members), settings))
-
-    components = connected_components(links, "doc_id", "other_id").withColumnRenamed("node", "representative_id")
-    documents = profiles.join(components, "representative_id", "left").select(
+    members = checkpoint_and_release(_members(docs, _top_regions(classes, settings.threshold), settings))
+    findings = checkpoint(_join_regions(members, settings))
+    ends = F.greatest("doc_id", "other_id").alias("doc_id"), F.least("doc_id", "other_id").alias("other_id")
+    links = findings.where("doc_id != other_id").select(*ends, "similarity").distinct()
+
+    # All is worked out per class, and only the classes that differ from a lone document are handed to their copies.
+    components = connected_components(links, "doc_id", "other_id").withColumnRenamed("node", "doc_id")
+    counts = findings.groupBy("doc_id").agg(F.sum("n_links").alias("n_links"))
+    facts = classes.join(components, "doc_id", "left").join(counts, "doc_id", "left")
+    facts = facts.where("copies > 1 OR component IS NOT NULL OR n_links > 0").selectExpr(
+        "digest", "doc_id AS representative", "component", "copies - 1 + coalesce(n_links, 0) AS n_links"
+    )
+    documents = join_lookup(profiles.drop("regions"), facts, ["digest"]).selectExpr(
         "doc_id",
-        F.col("size").alias("n_shingles"),
-        F.coalesce("component", "representative_id").alias("component_id"),
-        "representative_id",
+        "size AS n_shingles",
+        "coalesce(component, representative, doc_id) AS component_id",
+        "coalesce(representative, doc_id) AS representative_id",
+        *(["coalesce(n_links, 0) AS n_links"] if settings.every_link else []),
     )
     return NearDuplicates(documents, links)
 
 
 def count_links(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
-    """The ``documents`` of a join for every link, each with ``n_links``. Exact copies are counted, never paired."""
-    found = find_near_duplicates(docs, replace(settings, every_link=True))
-    sizes = checkpoint(found.documents.groupBy("representative_id").agg(F.count("*").alias("n")))
-    both_ways = found.links.selectExpr("stack(2, doc_id, other_id, other_id, doc_id) AS (own_id, representative_id)")
-    partners = both_ways.join(sizes, "representative_id").select("own_id", "n")
-    counts = sizes.withColumn("n", F.col("n") - 1).union(partners).groupBy("representative_id")
-    return join_splitting(found.documents, counts.agg(F.sum("n").alias("n_links")), ["representative_id"])
+    """The ``documents`` of a join, each with the exact ``n_links`` to other documents. No pairs are ever listed."""
+    return find_near_duplicates(docs, replace(settings, every_link=True)).documents
 
 
 def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """Keep, with all its columns, one row per component: the smallest id, with the greatest of that id's texts.
 
-    Null and blank texts are components of their own and stay. Rows without an id go.
+    Null and blank texts are components of their own and stay. Rows without an id go. Only the rows of a repeated id
+    are regrouped; all others are just filtered.
     """
-    firsts = find_near_duplicates(docs, settings).documents.where("doc_id = component_id").select("doc_id")
-    rows = docs.select("doc_id", F.struct("*").alias("row")).join(firsts, "doc_id", "left_semi")
-    return rows.groupBy("doc_id").agg(F.max_by("row", F.struct("row.text")).alias("row")).select("row.*")
+    losers = find_near_duplicates(docs, settings).documents.where("doc_id != component_id").select("doc_id")
+    rows = docs.where("doc_id IS NOT NULL").select("doc_id", F.struct("*").alias("row"))
+    repeated = checkpoint(rows.groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    kept = drop_listed(rows, losers.union(repeated), "doc_id")
+    if not repeated.isEmpty():
+        rivals = keep_listed(rows, repeated.subtract(losers), "doc_id").groupBy("doc_id")
+        kept = kept.union(rivals.agg(F.max_by("row", F.struct("row.text"))))
+    return kept.select("row.*")

@@ -3,21 +3,33 @@
 Jaccard distance is a metric. If ``x`` lies in the cell of pivot ``p`` and ``y`` is within ``radius`` of ``x``, the
 triangle inequality puts ``y`` at most ``2 * radius`` farther from ``p`` than from its own nearest pivot, and at most
 ``radius`` farther from ``p`` than ``x`` is. Sets inside both bounds form the cell's window and are copied into it.
-A set is at *home* in one cell and a visitor in the others, and every link has a cell in which one end is at home.
+A set is at *home* in one cell and a visitor in the others, so every link has just one cell in which its first end is
+at home. That cell *owns* the link.
 """
 
 from collections.abc import Iterator, Sequence
 from fractions import Fraction
+from math import isqrt
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 
 from ledgerloom.llm.words import offsets_of, ranges
 
-PIVOTS_PER_STEP = 8
+MIN_PIVOTS, MAX_PIVOTS = 2, 8
 ROUNDING_MARGIN = 1e-9
 
 
+class Links(NamedTuple):
+    """Sets that link with a pivot, and for each whether the cell in which it was found owns the link."""
+
+    pivot: int
+    others: np.ndarray
+    similarities: np.ndarray
+    owned: np.ndarray
+
+
 class SetSpace:
     """Non-empty sets of hashes, renumbered so that one pass compares a pivot with many sets."""
 
@@ -72,35 +84,31 @@ def _cells(members: np.ndarray, home: np.ndarray, distances: np.ndarray, radius:
     return cells
 
 
-def join_region(
-    space: SetSpace, home: np.ndarray, groups: np.ndarray, every_link: bool = False
-) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """The links of the home sets, or enough links to connect the same sets: ``(pivot, others, similarities)``.
+def join_region(space: SetSpace, home: np.ndarray, groups: np.ndarray, every_link: bool = False) -> Iterator[Links]:
+    """The links of the home sets to other ``groups`` than their own, or enough links to connect the same sets.
 
-    Sets with equal ``groups`` are known to be connected. Pivots are taken farthest first from outside the largest
-    group. Each is compared with the whole region and then leaves it, and the rest is divided into cells, again
-    and again, until a cell holds a single group.
+    Pivots are taken farthest first from outside the largest group. Each is compared with the whole region and then
+    leaves it, and the rest is divided into cells, again and again, until a cell holds a single group.
     """
     groups = pd.factorize(groups)[0]
     regions = [(np.arange(len(home)), home)]
     while regions:
         members, home = regions.pop()
-        elements = space.elements(members)
+        elements, n_pivots = space.elements(members), np.clip(isqrt(len(members)), MIN_PIVOTS, MAX_PIVOTS)
         waiting, gap, distances = np.ones(len(members), bool), np.ones(len(members)), []
-        while len(distances) < PIVOTS_PER_STEP and home[waiting].any():
+        while len(distances) < n_pivots and home[waiting].any():
             strays = waiting & (groups[members] != np.bincount(groups[members[waiting]]).argmax())
             if not strays.any():
                 break
             place = np.where(strays, gap, -1).argmax()
             pivot, waiting[place] = members[place], False
             row, linked = space.compare(pivot, members, elements)
-            found = np.flatnonzero(linked & (groups[members] != groups[pivot]))
-            reached, first = np.unique(groups[members[found]], return_index=True)
+            found = np.flatnonzero(linked & waiting & (groups[members] != groups[pivot]))
             if len(found):
-                yield pivot, members[found[first]], 1 - row[found[first]]
+                yield Links(pivot, members[found], 1 - row[found], home[np.minimum(found, place)])
             if not every_link:
-                groups[np.isin(groups, reached)] = groups[pivot]
+                groups[np.isin(groups, groups[members[found]])] = groups[pivot]
             distances.append(row)
             gap = np.minimum(gap, row)
-        if len(distances) == PIVOTS_PER_STEP:
+        if len(distances) == n_pivots:
             regions += _cells(members[waiting], home[waiting], np.array(distances)[:, waiting], space.radius)

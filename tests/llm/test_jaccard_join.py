@@ -10,10 +10,11 @@ import pytest
 from ledgerloom.llm import jaccard_join, voronoi
 from ledgerloom.llm.components import connected_components
 from ledgerloom.llm.jaccard_join import JoinSettings, count_links, drop_near_duplicates, find_near_duplicates
-from tests.building import column, frame, tuples
+from tests.building import frame, tuples
 from tests.llm.corpora import ODD_TEXTS, ascii_lower, documents, edited, prose, words_of
 
 DIVIDED = JoinSettings(block_bytes=9_000, region_bytes=12_000, pivots=4)
+TILED = JoinSettings(region_members=9, pivots=1)
 
 
 def shingles(text):
@@ -69,11 +70,31 @@ def test_components_and_links_agree_with_all_pairs(spark, settings):
         assert similarity == pytest.approx(float(links[other_id, doc_id]))
 
 
-def test_every_link_is_counted_on_request(spark):
+@pytest.mark.parametrize("settings", [JoinSettings(), DIVIDED, TILED], ids=["whole", "divided", "tiled"])
+def test_every_link_is_counted_on_request(spark, settings):
     texts = [*map(" ".join, families(2)), *ODD_TEXTS, *ODD_TEXTS]
-    expected = Counter(end for link in all_links(dict(enumerate(map(shingles, texts)))) for end in link)
-    counted = count_links(documents(spark, enumerate(texts)), DIVIDED)
-    assert column(counted, "n_links", "doc_id") == [expected[number] for number in range(len(texts))]
+    texts += random.Random(2).choices(texts, k=60)
+    links = all_links(dict(enumerate(map(shingles, texts))))
+    n_links, smallest = Counter(end for link in links for end in link), components(range(len(texts)), links)
+    counted = count_links(documents(spark, enumerate(texts)), settings).select("doc_id", "component_id", "n_links")
+    assert sorted(counted.collect()) == [(number, smallest[number], n_links[number]) for number in range(len(texts))]
+
+
+def test_thousands_of_near_copies_are_counted_in_a_linear_number_of_rows(spark, monkeypatch):
+    rng, sizes = random.Random(3), {}
+    for name in ("_tiles", "_join_regions"):
+
+        def counting(*arguments, name=name, step=getattr(jaccard_join, name)):
+            rows = step(*arguments)
+            sizes[name] = rows.count()
+            return rows
+
+        monkeypatch.setattr(jaccard_join, name, counting)
+    shared = " ".join(prose(rng, 200))
+    texts = [f"{shared} {number}" + f" {' '.join(prose(rng, 30))}" * (number % 100 == 0) for number in range(2000)]
+    counted = count_links(documents(spark, enumerate(texts)))
+    assert tuples(counted.groupBy("component_id", "n_links").count()) == [(0, 1999, 2000)]
+    assert sizes["_tiles"] < 3 * 2000 and sizes["_join_regions"] < 8 * 2000
 
 
 @pytest.mark.parametrize("seed", range(12))
@@ -84,12 +105,24 @@ def test_the_join_of_a_region_connects_what_its_home_sets_connect(seed):
 
     def joined(every_link):
         found = voronoi.join_region(space, home, np.arange(len(sets)), every_link)
-        return {tuple(sorted((pivot, other))) for pivot, others, _ in found for other in others}
+        return {tuple(sorted((pivot, other))) for pivot, others, *_ in found for other in others}
 
     links, spanning = set(all_links(sets)), joined(False)
     of_home_sets, connected = {(a, b) for a, b in links if home[a] or home[b]}, components(sets, spanning)
     assert spanning <= links and all(connected[a] == connected[b] for a, b in of_home_sets)
     assert of_home_sets <= joined(True) <= links
+    found = voronoi.join_region(space, home, np.arange(len(sets)), every_link=True)
+    owned = [tuple(sorted((one.pivot, other))) for one in found for other in one.others[one.owned]]
+    assert sorted(owned) == sorted((a, b) for a, b in links if home[a])
+
+
+def test_cells_part_a_region_and_windows_copy_the_sets_at_their_borders(monkeypatch):
+    divisions, divide = [], voronoi._cells
+    monkeypatch.setattr(voronoi, "_cells", lambda *region: divisions.append(divide(*region)) or divisions[-1])
+    sets = [np.array([hash(shingle) for shingle in shingles(" ".join(words))]) for words in families(0)]
+    everyone = np.arange(len(sets))
+    list(voronoi.join_region(voronoi.SetSpace(sets, Fraction(3, 4)), everyone >= 0, everyone, every_link=True))
+    assert any(len(cells) > 1 and not all(at_home.all() for _, at_home in cells) for cells in divisions)
 
 
 def test_one_row_of_each_group_stays_and_the_threshold_is_inclusive(spark):
