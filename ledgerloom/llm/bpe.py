@@ -220,6 +220,7 @@ def with_tokens(docs: DataFrame, codec: BpeCodec, name: str = "tokens") -> DataF
     """Add the struct ``name``: the ``ids`` of ``text``, and the text ``decoded`` from them, in one pass.
 
     A null text has no ids and decodes to the empty text. Every row is kept, and every column but an earlier ``name``.
+    Repeated rows get the same ids, and an empty table stays empty. A very long text is encoded whole in one task.
     """
     shared = docs.sparkSession.sparkContext.broadcast(codec)
 

@@ -37,7 +37,8 @@ def remove_repeated_lines(
 
     Every row is kept, and so is every column but an earlier ``name``. A null text stays null, and a text that loses
     all lines becomes empty. Rows equal in id and text are one document and get one result. Null ids come first,
-    and different texts under one id are ordered by their hash.
+    and different texts under one id are ordered by their hash. An empty table stays empty. A very long text is
+    processed whole and must fit one task.
     """
     lines = F.split("text", "\n")
     line_ids = F.transform(F.filter(lines, _is_filled), lambda line: F.xxhash64(line))

@@ -154,7 +154,8 @@ def fit_quality_model(
 def with_quality_score(docs: DataFrame, model: QualityModel, name: str = "quality_score") -> DataFrame:
     """Add ``name``, the probability of label 1.
 
-    A null text scores like the empty one. Every row is kept, and every column but an earlier ``name``.
+    A null text scores like the empty one. Every row is kept, and every column but an earlier ``name``. Repeated rows
+    get the same score, and an empty table stays empty. A very long text is scored whole and must fit one task.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     score = text_function(docs.sparkSession, lambda texts, facts: shared.value.score(texts, facts), "double")

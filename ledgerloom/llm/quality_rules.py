@@ -142,6 +142,7 @@ def with_quality_verdict(docs: DataFrame, rules: DecisionList, name: str = "verd
 
     Whatever the rules say, a text fails with fewer than ``MIN_WORDS`` words, as null does, or with more than
     ``MAX_REPEAT_PERCENT`` of them in repeated windows. Every row is kept, and every column but an earlier ``name``.
+    Repeated rows get the same verdict, and an empty table stays empty. A very long text is counted whole in one task.
     """
     counts = F.col(name)
     failed, rule = _fails_base(counts), rules.rejecting_rule(counts)

@@ -141,7 +141,8 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 20, block_bytes:
     ``(start, stop)``, which may overlap, each with the ``source_id`` and ``source_start`` that it repeats.
 
     A null text counts as empty. Rows without an id are left out, rows with one id are one document with the
-    greatest of their texts, and other columns are ignored.
+    greatest of their texts, and other columns are ignored. An empty table gives no rows. A very long text is parsed
+    whole and must fit one task.
     """
     corpus = BlockedCorpus(docs, block_bytes)
     seen = corpus.seen_earlier(partial(_fingerprints, min_words))
