@@ -1,7 +1,8 @@
 """From landed documents to tokenised training text: ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR``.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of landed tables, and works on all that
-the stage before it kept. All but the last return the columns that they were given. A null text passes every filter.
+the stage before it kept. All but the last return the columns that they were given. A null text passes every filter,
+an empty table stays empty, and a very long text is processed whole, so it must fit one task.
 """
 
 import argparse
@@ -24,7 +25,10 @@ from ledgerloom.sources.workspace import new_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the toxicity report would flag; the model is fitted to the same landed rows."""
+    """Drop the documents that the toxicity report would flag; the model is fitted to the same landed rows.
+
+    Each row is judged by its text alone, whether its id is null, repeated or unique.
+    """
     labels = read_corpus_table(spark, sf_dir, "labels").where(~in_fold(4, 2))
     model = fit_toxicity(read_corpus_table(spark, sf_dir, "documents"), labels)
     toxicity = unused_name(docs, "toxicity")
@@ -32,7 +36,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every later copy of a line and correct ``n_chars``. A document that is cut down to nothing goes."""
+    """Cut every later copy of a line and correct ``n_chars``. A document that is cut down to nothing goes.
+
+    Rows without an id count as the earliest. Rows equal in id and text are one document and are all cut alike, and
+    different texts under one id are different documents.
+    """
     removed = unused_name(docs, "removed")
     was_cut = F.size(removed) > 0
     kept = remove_repeated_lines(docs, name=removed).where(~was_cut | F.col("text").rlike(r"\S"))
@@ -42,17 +50,27 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates, keep the document with the smallest id, once."""
+    """Of each group of near duplicates, keep the document with the smallest id, once.
+
+    Rows without an id go, and of the rows with one id only one with the greatest text stays. Similarity is that of the
+    texts as they arrive here: a near copy that has lost its shared lines is no longer similar, and its rest stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which a twentieth or more lies in benchmark passages."""
+    """Drop the documents of which a twentieth or more lies in benchmark passages.
+
+    Each row is judged by its text alone, whether its id is null, repeated or unique.
+    """
     return drop_contaminated(spread(docs), read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's token ids, with digests of them and of the text that they decode to."""
+    """Each document's token ids, with digests of them and of the text that they decode to.
+
+    Every row gives one row, whatever its id. A null text has no tokens.
+    """
     tokens = F.col("tokens")
     encoded = with_tokens(spread(docs.select("doc_id", "text")), BpeCodec.load(spark))
     return encoded.select("doc_id", *token_digests(tokens), tokens.ids.alias("token_ids"))
