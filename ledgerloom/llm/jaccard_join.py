@@ -33,7 +33,7 @@ from ledgerloom.llm.tasks import arrow_schema, text_function
 from ledgerloom.llm.words import Words, binary_array, first_positions, offsets_of, ranges, run_sums
 from ledgerloom.operators.joins import drop_listed, join_lookup, join_splitting, keep_listed
 from ledgerloom.operators.ordered import top_per_group
-from ledgerloom.sources.workspace import checkpoint
+from ledgerloom.sources.workspace import checkpoint, size_in_bytes
 
 PROFILES = "doc_id long, size long, digest binary, regions array<struct<region: long, reach: long>>"
 # ``visited`` are the regions that come before this one and hold the member too; in its ``homes`` it was at home.
@@ -305,8 +305,7 @@ def _join_regions(top_members: DataFrame, settings: JoinSettings) -> DataFrame:
     for level in count():
         regions = checkpoint(_open_regions(members, settings))
         steps = steps - {"divide"} | set(regions.agg(F.collect_set("step")).first()[0])
-        # Both sides are plain shuffles, so adaptive execution splits a hot region over many tasks.
-        members = members.join(regions, "region")
+        members = join_lookup(members, regions, ["region"], size_in_bytes(regions))
         leaves.append(members.where("step != 'divide'"))
         if "divide" not in steps:
             break
@@ -317,7 +316,7 @@ def _join_regions(top_members: DataFrame, settings: JoinSettings) -> DataFrame:
     members, findings, group = reduce(DataFrame.unionByName, leaves), close.copy(), F.col("doc_id")
     if close:
         groups = _groups(reduce(DataFrame.union, close), settings)
-        members, group = members.join(groups, "doc_id", "left"), F.coalesce("group", "doc_id")
+        members, group = join_lookup(members, groups, ["doc_id"], size_in_bytes(groups)), F.coalesce("group", "doc_id")
         findings += [_links_inside_groups(groups, top_members)] if settings.every_link else []
     members = members.withColumn("group", group)
     if "tile" in steps:
