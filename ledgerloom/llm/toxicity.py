@@ -1,7 +1,7 @@
 """Tag toxic spans with a linear-chain conditional random field, and score documents by the tags' marginals.
 
 The field is fitted to labelled tokens. Where only documents are labelled, ``label_tokens`` derives token labels
-from the words and word stems that explain those labels. Fitting sees a bounded sample; scoring runs on the
+from the words and word stems that explain those labels. One task fits a bounded sample; scoring runs on all
 executors over whole texts, with a broadcast model of fixed size.
 """
 
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from ledgerloom.llm.chain import marginals, sigmoid
 from ledgerloom.llm.jaccard_join import shingle_sets
 from ledgerloom.llm.tasks import arrow_schema, batches, text_function
-from ledgerloom.llm.training import SampleLimit, labelled_sample
+from ledgerloom.llm.training import SampleLimit, drawn_rows, fit_in_task
 from ledgerloom.llm.words import Words, hash_strings, mix, plain, run_sums
 
 N_FEATURES = 2**21
@@ -211,7 +211,7 @@ def fit_toxicity(
     docs: DataFrame, labels: DataFrame, label: str = "toxic", limit: SampleLimit = SampleLimit()
 ) -> ToxicityModel:
     """Fit a model to a sample, within ``limit``, of the labelled documents. Without toxic ones it tags nothing."""
-    return fit_to_sample(labelled_sample(docs, labels, label, limit))
+    return fit_in_task(drawn_rows(docs, labels, label, limit), fit_to_sample)
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel, name: str = "toxicity") -> DataFrame:
@@ -219,6 +219,7 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, name: str = "toxicity")
 
     A span has 0-based character offsets, ``start`` and ``stop``, and its likeliest word's ``probability``. Only
     ``text`` is read, and null scores like the empty text. Every row is kept, and every column but an earlier ``name``.
+    Repeated rows get the same result, and an empty table stays empty. A very long text is tagged whole in one task.
     """
     shared, schema = docs.sparkSession.sparkContext.broadcast(model), arrow_schema(RESULT)
     assess = text_function(docs.sparkSession, lambda texts: shared.value.assess(texts, schema), RESULT)

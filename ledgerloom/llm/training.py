@@ -1,11 +1,18 @@
 """Bounded samples of labelled documents, on which the small models are fitted."""
 
+import pickle
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from typing import TypeVar
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerloom.llm.tasks import arrow_schema, prepare
+
+Fitted = TypeVar("Fitted")
+
 
 @dataclass(frozen=True)
 class SampleLimit:
@@ -20,8 +27,8 @@ def in_fold(folds: int, fold: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds == fold
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, limit: SampleLimit, *more: Column) -> pa.Table:
-    """Whole texts drawn by a hash of their ids: ``doc_id``, ``text``, the ``more`` columns and a boolean ``label``.
+def drawn_rows(docs: DataFrame, labels: DataFrame, label: str, limit: SampleLimit, *more: Column) -> DataFrame:
+    """Whole texts by ``draw``, a hash of their ids: ``doc_id``, ``text``, the ``more`` columns and a boolean ``label``.
 
     Null ids and labels other than 0 and 1 are ignored. An id counts once, with its largest label and its greatest
     text. A text that exceeds the byte limit by itself is passed over.
@@ -35,5 +42,24 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, limit: Sampl
 
     content = docs.select("doc_id", F.struct(F.coalesce("text", F.lit("")).alias("text"), *more).alias("content"))
     sample = content.join(F.broadcast(drawn), "doc_id").groupBy("doc_id", "draw", "label")
-    sample = sample.agg(F.max("content").alias("content")).select("doc_id", "content.*", "label", "draw")
-    return sample.toArrow().sort_by("draw").drop_columns("draw")
+    return sample.agg(F.max("content").alias("content")).select("doc_id", "content.*", "label", "draw")
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, limit: SampleLimit, *more: Column) -> pa.Table:
+    """The ``drawn_rows`` in this process, in the order of their draw."""
+    return drawn_rows(docs, labels, label, limit, *more).toArrow().sort_by("draw").drop_columns("draw")
+
+
+def fit_in_task(sample: DataFrame, fit: Callable[[pa.Table], Fitted]) -> Fitted:
+    """Fit to ``drawn_rows``, in the order of their draw, on an executor. Only the model comes back."""
+    prepare(sample.sparkSession)
+    in_order = sample.repartition(1).sortWithinPartitions("draw").drop("draw")
+    no_rows = arrow_schema(in_order.schema.toDDL()).empty_table()
+
+    def fit_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if rows := list(batches):
+            yield pa.record_batch({"model": [pickle.dumps(fit(pa.Table.from_batches(rows)))]})
+            pa.default_memory_pool().release_unused()
+
+    models = in_order.mapInArrow(fit_partition, "model binary").collect()
+    return pickle.loads(models[0].model) if models else fit(no_rows)
