@@ -2,8 +2,8 @@
 
 Of every ``w`` consecutive word ``k``-grams, winnowing keeps the one with the smallest hash. Two texts that share
 ``k + w - 1`` words keep the same gram inside that passage, so joining the kept fingerprints misses no passage of
-that length. Each hit is then extended to both sides by comparing the words themselves (Schleimer, Wilkerson and
-Aiken, 2003).
+that length (Schleimer, Wilkerson and Aiken, 2003). Each hit is then extended to the few windows around it, and those
+are looked up by their words. A hit is never paired with items, however many of them share its gram.
 """
 
 from collections.abc import Sequence
@@ -12,15 +12,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.expressions import (
-    common_prefix,
-    document_key,
-    let,
-    merged_spans,
-    sliding,
-    span_total,
-    with_findings,
-)
+from ledgerloom.llm.expressions import document_key, let, merged_spans, positions, sliding, span_total, with_findings
 from ledgerloom.operators.joins import fan_out, join_lookup
 from ledgerloom.sources.workspace import checkpoint
 
@@ -39,8 +31,12 @@ def word_count(text: Column | str) -> Column:
     return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(WORD)).cast("long")
 
 
-def winnow(words: Column, guarantee: int) -> Column:
-    """The fingerprints ``(at, width, fingerprint)`` of a word array, at least one in any ``guarantee`` words."""
+def _hashed(words: Column) -> Column:
+    return F.transform(words, lambda word: F.xxhash64(word))
+
+
+def winnow(word_hashes: Column, guarantee: int) -> Column:
+    """The fingerprints ``(at, width, fingerprint)`` of some words, at least one in any ``guarantee`` of them."""
     width = guarantee * 3 // 5 + 1
 
     def selected(grams: Column) -> Column:
@@ -54,23 +50,24 @@ def winnow(words: Column, guarantee: int) -> Column:
         minima = F.slice(sliding(keys, guarantee - width + 1, F.least), 1, n_windows)
         return F.transform(F.array_distinct(minima), fingerprint)
 
-    return let(sliding(F.transform(words, lambda word: F.xxhash64(word)), width, F.xxhash64), selected)
+    return let(sliding(word_hashes, width, F.xxhash64), selected)
+
+
+def _windows(first: Column, count: Column, length: Column) -> Column:
+    """``count`` word ranges ``(start, stop)`` of one length, starting at ``first`` and at each word after it."""
+    return F.transform(
+        positions(count), lambda step: F.struct((first + step).alias("start"), (first + step + length).alias("stop"))
+    )
 
 
-def _surroundings(words: Column, grams: Column, window: int) -> Column:
-    """For each gram, the words that a window around it can reach: ``before`` it, backwards, and ``onward``."""
+def _passages(words: Column, windows: Column) -> Column:
+    """Those windows that lie inside ``words``, each with its ``passage`` and with ``n_words``, the number of all."""
 
-    def around(gram: Column) -> Column:
-        back = F.least(gram.at, window - gram.width)
-        return F.struct(
-            gram.fingerprint.alias("fingerprint"),
-            F.reverse(F.slice(words, gram.at - back + 1, back)).alias("before"),
-            F.slice(words, gram.at + 1, window).alias("onward"),
-            gram.at.alias("at"),
-            F.size(words).alias("n_words"),
-        )
+    def filled(window: Column) -> Column:
+        passage = F.array_join(F.slice(words, window.start + 1, window.stop - window.start), " ")
+        return window.withField("passage", passage).withField("n_words", F.size(words))
 
-    return F.transform(grams, around)
+    return F.transform(F.filter(windows, lambda window: (window.start >= 0) & (window.stop <= F.size(words))), filled)
 
 
 def _guarantee(n_words: Column, window: int) -> Column:
@@ -79,45 +76,43 @@ def _guarantee(n_words: Column, window: int) -> Column:
     return F.coalesce(*(F.when(n_words >= length, length) for length in (window, *powers)))
 
 
-def _index_items(items: DataFrame, guarantees: Sequence[int], window: int) -> DataFrame:
-    """The distinct surroundings of the items' fingerprints. Items made from one template share a row."""
+def _item_fingerprints(items: DataFrame, guarantees: Sequence[int]) -> DataFrame:
+    """Each fingerprint of an item once, with the ``lengths`` of the windows that it may stand for."""
+    hashes = _hashed(F.col("words"))
+    grams = F.coalesce(*(F.when(F.col("guarantee") == length, winnow(hashes, length)) for length in guarantees))
+    return items.select("length", F.inline(grams)).groupBy("fingerprint").agg(F.collect_set("length").alias("lengths"))
 
-    def surroundings(words: Column) -> Column:
-        grams = F.coalesce(*(F.when(F.col("guarantee") == length, winnow(words, length)) for length in guarantees))
-        return _surroundings(words, grams, window)
 
-    needed = F.least(F.size("words"), F.lit(window)).alias("needed")
-    return checkpoint(
-        items.select("item_id", needed, F.inline(let(F.col("words"), surroundings)))
-        .groupBy("fingerprint", "needed", F.col("before").alias("item_before"), F.col("onward").alias("item_onward"))
-        .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
-    )
+def _item_passages(items: DataFrame) -> DataFrame:
+    """Each window of an item once, with the ``item_ids`` that have it. Items made from one template share a row."""
+    words, length = F.col("words"), F.col("length")
+    passages = _passages(words, _windows(F.lit(0), F.size(words) - length + 1, length))
+    by_passage = items.select("item_id", F.inline(passages)).groupBy("passage")
+    return checkpoint(by_passage.agg(F.sort_array(F.collect_set("item_id")).alias("item_ids")))
+
+
+def _extended_hits(texts: DataFrame, fingerprints: DataFrame, guarantees: Sequence[int]) -> DataFrame:
+    """The distinct passages of each ``doc`` that hold one of the ``fingerprints`` and have one of its lengths."""
+    words, length = _words(F.col("text")), F.col("length")
+    grams = let(_hashed(words), lambda hashes: F.concat(*(winnow(hashes, guarantee) for guarantee in guarantees)))
+    hits = join_lookup(texts.select("doc", F.inline(grams)), fingerprints, ["fingerprint"])
+    around = _windows(F.col("at") + F.col("width") - length, length - F.col("width") + 1, length)
+    windows = hits.withColumn("length", F.explode("lengths")).select("doc", F.explode(around).alias("window"))
+    by_doc = texts.join(windows.groupBy("doc").agg(F.collect_set("window").alias("windows")), "doc")
+    return checkpoint(by_doc.select("doc", F.inline(let(words, lambda bound: _passages(bound, F.col("windows"))))))
 
 
 def benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int, min_percent: int) -> DataFrame:
     """Per ``doc`` with a hit: its merged word ``spans``, the sorted ``item_ids``, ``n_hit`` and ``contaminated``."""
-    items = benchmark.select("item_id", _words(F.col("text")).alias("words"))
-    items = items.withColumn("guarantee", _guarantee(F.size("words"), window))
-    guarantees = sorted({window} | {row[0] for row in items.select("guarantee").distinct().collect() if row[0]})
-    index = _index_items(items, guarantees, window)
+    n_words = F.size("words")
+    items = benchmark.select("item_id", _words(F.col("text")).alias("words")).where(n_words > 0)
+    items = items.withColumns({"length": F.least(n_words, F.lit(window)), "guarantee": _guarantee(n_words, window)})
+    guarantees = sorted({window} | {row[0] for row in items.select("guarantee").distinct().collect()})
 
     texts = docs.select(document_key().alias("doc"), "text")
-    words = _words(F.col("text"))
-    grams = let(words, lambda bound: F.concat(*(winnow(bound, length) for length in guarantees)))
-    known = index.select("fingerprint").distinct().withColumn("known", F.lit(True))
-    hits = join_lookup(texts.select("doc", F.inline(grams)), known, ["fingerprint"]).where("known")
-    hits = hits.groupBy("doc").agg(F.collect_set(F.struct("at", "width", "fingerprint")).alias("grams"))
-
-    around_hits = let(words, lambda bound: _surroundings(bound, F.col("grams"), window))
-    seeds = checkpoint(texts.join(hits, "doc").select("doc", F.inline(around_hits)))
-    extended = fan_out(seeds, index, ["fingerprint"], spread_by="doc").withColumns(
-        {
-            "start": F.col("at") - common_prefix(F.col("before"), F.col("item_before")),
-            "stop": F.col("at") + common_prefix(F.col("onward"), F.col("item_onward")),
-        }
-    )
+    candidates = _extended_hits(texts, _item_fingerprints(items, guarantees), guarantees)
     passages = merged_spans(
-        extended.where("stop - start >= needed"),
+        fan_out(candidates, _item_passages(items), ["passage"], spread_by="doc"),
         F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),
         F.max("n_words").cast("long").alias("n_words"),
     ).withColumn("n_hit", span_total(F.col("spans")))
@@ -134,7 +129,8 @@ def with_contamination(
     ``min_percent`` of them, are hit.
 
     Every row is kept, repeated rows and null ids included, and so is every column but an earlier ``name``. A null
-    text has no words. An item without words hits nothing; one without an id hits but is not listed.
+    text has no words. An item without words hits nothing; one without an id hits but is not listed. An empty table
+    stays empty, and an empty benchmark hits nothing. A very long text is searched whole and must fit one task.
     """
     clean = {"n_hit": F.lit(0), "spans": F.array(), "item_ids": F.array(), "contaminated": F.lit(False)}
     found = with_findings(docs, benchmark_passages(docs, benchmark, window, min_percent), name)

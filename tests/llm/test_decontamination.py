@@ -1,6 +1,7 @@
 import random
 import re
 
+from ledgerloom.llm import decontamination
 from ledgerloom.llm.decontamination import drop_contaminated, with_contamination, word_count
 from tests.building import column, frame
 from tests.llm.corpora import ODD_TEXTS, ascii_lower, documents, prose
@@ -55,6 +56,23 @@ def test_texts_full_of_tied_hashes_without_broadcasts(spark, huge):
     check_against_all_windows(spark, texts[5:], list(enumerate(texts[:5])))
 
 
+def test_a_stem_that_all_items_and_documents_share_pairs_none_of_them(spark, monkeypatch):
+    joins, fan_out = [], decontamination.fan_out
+
+    def recorded(rows, *others, **options):
+        joins.append((rows, fan_out(rows, *others, **options)))
+        return joins[-1][1]
+
+    monkeypatch.setattr(decontamination, "fan_out", recorded)
+    stem = "which of the following statements about the text is most nearly true"
+    items = [(number, f"{stem} item{number} or not") for number in range(1000)]
+    docs = documents(spark, [*((number, f"{stem} page{number} or not") for number in range(1, 1000)), items[0]])
+    hit = with_contamination(docs, frame(spark, ITEMS, items)).where("contamination.n_hit > 0")
+    assert [(row.doc_id, row.contamination.item_ids) for row in hit.collect()] == [(0, [0])]
+    ((candidates, joined),) = joins
+    assert 500 < candidates.count() <= 3 * 1000 and joined.count() == 3
+
+
 def test_a_twentieth_of_the_words_is_enough_to_be_dropped(spark):
     item = " ".join("abcdefghijklm")
     docs = documents(spark, [(1, item + " z" * 247), (2, item + " z" * 248), (3, None), (None, item)])
