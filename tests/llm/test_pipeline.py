@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from ledgerloom.llm.queries import repeated_line_removal
 from ledgerloom.llm.tables import SCHEMAS, read_corpus_table
-from tests.building import arrow_table
-from tests.llm.corpora import CLASHING, prose
+from tests.building import arrow_table, tuples
+from tests.llm.corpora import CLASHING, documents, prose
 
 TOXIC = set(range(0, 100, 5))
 WITH_FOOTER, FOOTER_ONLY, NEAR_COPY, QUOTING, NULL, EMPTY, LONG = range(100, 107)
@@ -67,6 +67,24 @@ def test_a_lone_repeated_line_is_cut_by_the_stage_and_counted_in_the_report(spar
     assert [row.kept_sha256 for row in report] == [sha256(text.encode()).hexdigest() for text in kept]
 
 
+def test_null_and_repeated_ids_through_each_stage(spark, data_dir):
+    rows = [(None, "shared"), (1, "shared\nown"), (1, "shared\nown"), (2, "lesser"), (2, "more"), (3, None)]
+    after_lines = [(None, "shared"), (1, "own"), (1, "own"), *rows[3:]]
+    after_groups = [(1, "shared\nown"), (2, "more"), (3, None)]
+    docs = documents(spark, rows)
+    for (_, stage), expected in zip(corpus_pipeline.STAGES, [rows, after_lines, after_groups, rows]):
+        assert tuples(stage(spark, docs, data_dir).select("doc_id", "text")) == sorted(expected, key=repr)
+    assert tuples(corpus_pipeline.tokenize(spark, docs, data_dir).select("doc_id")) == tuples(docs.select("doc_id"))
+
+
+def test_a_near_copy_of_many_lines_goes_whole_or_keeps_only_its_own_lines(spark, data_dir):
+    rng = random.Random(4)
+    *lines, own = (" ".join(prose(rng, 20)) for _ in range(21))
+    docs = documents(spark, [(1, "\n".join(lines)), (2, "\n".join([*lines[:10], own, *lines[11:]]))])
+    assert tuples(corpus_pipeline.keep_one_per_group(spark, docs, data_dir).select("doc_id")) == [(1,)]
+    assert corpus_pipeline.cut_repeated_lines(spark, docs, data_dir).where("doc_id = 2").first().text == own
+
+
 def test_empty_tables_run_through(spark, tmp_path):
     result = corpus_pipeline.run(spark, land(tmp_path, documents=[], labels=[], benchmark=[]))
     assert result.collect() == [] and "token_ids" in result.columns

@@ -1,5 +1,6 @@
 """The junk texts here are made up."""
 
+import math
 import random
 import re
 from collections import Counter
@@ -12,6 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from ledgerloom.llm import quality_rules
 from ledgerloom.llm.quality_model import FactorisationMachine, SparseRows, fit_quality_model, with_quality_score
 from ledgerloom.llm.quality_rules import Condition, DecisionList, fit_quality_rules, learn_rules, with_quality_verdict
 from ledgerloom.llm.text_statistics import MEASURES, count_structure
@@ -127,3 +129,16 @@ def test_odd_rows_and_missing_labels_give_defined_results(spark, labels):
     assert rules == DecisionList()
     assert not any(verdict.kept for verdict in column(with_quality_verdict(docs, rules), "verdict"))
     assert with_quality_verdict(with_quality_score(docs.limit(0), model), rules).collect() == []
+
+
+@pytest.mark.parametrize("seed", range(10))
+def test_no_other_cut_of_any_measure_gains_more_than_the_chosen_one(seed):
+    draw = np.random.default_rng(seed)
+    measures, bad = draw.integers(0, 7, (40, len(MEASURES))).astype(float), draw.random(40) < 0.4
+
+    def gain(condition):
+        covered = bad[condition.holds(measures)]
+        return covered.sum() * math.log(covered.mean() / bad.mean()) if covered.any() else 0
+
+    every_cut = [Condition(name, side, cut) for name in MEASURES for side in ("<=", ">") for cut in range(-1, 7)]
+    assert gain(quality_rules._best_condition(measures, bad)) == pytest.approx(max(map(gain, every_cut)))
