@@ -97,7 +97,7 @@ def test_the_saved_winner_scores_accounts_also_after_a_later_run_has_stopped(spa
 
 
 def test_without_validation_rows_the_simplest_setting_and_the_first_name_win(spark, tmp_path):
-    data_dir = land(tmp_path, "card_accounts", [{"id": n, "age": 20 + n, "default_next_month": n % 2} for n in range(4)])
+    data_dir = land(tmp_path, "card_accounts", [{"id": n, "age": n, "default_next_month": n % 2} for n in range(4)])
     result = jobs.select_model(spark, data_dir, str(tmp_path / "out"), Grid((1, 2), (1, 2)), SMALL)
     assert set(tuples(result.rows.drop("id", "label", "split", "probability"))) == {
         ("boosted", 1, 1, None, None, True),

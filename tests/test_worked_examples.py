@@ -1,7 +1,7 @@
 """Whole queries on a few made-up rows, against results worked out by hand."""
 
 from itertools import accumulate
-from math import log, sqrt
+from math import log, nan, sqrt
 
 import pytest
 
@@ -154,3 +154,103 @@ def test_statement_day_sensitivity(run):
     bars = with_returns("A", [0, 0, 1, 2, 3]) + with_returns("B", [5, 5, 2, 6, 4]) + with_returns("FLAT", [0] * 5)
     found = run("statement_day_sensitivity", price_bars=bars, assets=listed("A", "B", "FLAT"), **spoken("", "", ""))
     assert found == about(("m", "B", "A", 3, 2, 1, 0.5), ("m", "FLAT", "A", 3, 0, 0, None))
+
+
+def named(columns, *rows):
+    return [dict(zip(columns.split(), row)) for row in rows]
+
+
+def test_layoffs_shutdowns(run):
+    reports = [("A", "100%", 5), ("A", "100%", 5), ("B", "99.996%", nan), ("C", "100", 2), ("D", "1%", 9)]
+    found = run("layoffs_shutdowns", layoff_reports=named("company percentage_laid_off funds_raised", *reports))
+    assert [(row[0], *row[-2:]) for row in found] == [("A", 5, 2), ("A", 5, 2), ("B", None, 1), ("C", 2, 4)]
+
+
+def test_layoffs_missing_fields(run):
+    reports = [("A", "", None, 5), ("B", " ", "n/a"), ("C",), ("D", "Retail", "5%")]
+    reports = named("company industry percentage_laid_off total_laid_off", *reports)
+    found = [row[:2] for row in run("layoffs_missing_fields", layoff_reports=reports)]
+    assert found == [("no_industry", "A"), ("no_industry", "C"), ("no_measures", "B"), ("no_measures", "C")]
+
+
+def test_layoffs_company_year_totals(run):
+    reports = [("A", day(1), 3), ("A", day(9), 4), ("a", day(1), 7), ("A", None, 9), (None, day(0), None, "5%"), ("E",)]
+    reports = named("company layoff_date total_laid_off percentage_laid_off", *reports)
+    found = run("layoffs_company_year_totals", layoff_reports=reports)
+    assert found == [("A", 2024, 7, 3), ("A", None, 9, 2), ("a", 2024, 7, 3), (None, 2023, None, 1)]
+
+
+def test_sales_item_prices(run):
+    sales = [("Tea", "2"), ("Tea", "2"), ("Tea", "3"), ("Tea", None), ("Jam", "2"), ("ERROR", "2"), (None, "2")]
+    assert run("sales_item_prices", cafe_transactions=[("TXN_1", item, "1", price) for item, price in sales]) == [
+        ("ERROR", 2, 1, 1, 2),
+        ("Jam", 2, 1, 1, 2),
+        ("Tea", 2, 2, 2, 2),
+        ("Tea", 3, 1, 2, 1),
+        ("Tea", None, 1, 2, None),
+    ]
+
+
+def test_sales_rfm_segments(run):
+    visits = [(1, 1, "5"), (1, 10, "5"), (2, 4, "3"), (2, 4, "7"), (3, 10, "1"), (None, 30, "9")]
+    sales = named("txn_id customer_id txn_date total", *(("TXN_1", who, str(day(n)), paid) for who, n, paid in visits))
+    assert run("sales_rfm_segments", cafe_transactions=sales) == [
+        (1, 0, 2, 10, 2, 4, 2, "242"),
+        (2, 6, 1, 10, 1, 1, 2, "112"),
+        (3, 0, 1, 1, 2, 1, 1, "211"),
+    ]
+
+
+def test_default_rate_by_segment(run):
+    accounts = [(1, 2, 1, 1, 1, 1), (2, 2, None, 5, 0, 0), (3, None, None, None, 1, 0), (4, 2, 2, 2, 2, None)]
+    accounts = named("id pay_0 pay_2 education marriage default_next_month", *accounts)
+    assert run("default_rate_by_segment", card_accounts=accounts) == about(
+        ("all", "all", 3, 1, 1 / 3),
+        *[("education", "Graduate", 1, 1, 1), ("education", "Other", 1, 0, 0)],
+        *[("marriage", "Married", 2, 1, 0.5), ("marriage", "Other", 1, 0, 0)],
+        *[("n_late_payments", "0", 1, 0, 0), ("n_late_payments", "1", 1, 0, 0), ("n_late_payments", "2", 1, 1, 1)],
+        ("pay_sep", "2", 2, 1, 0.5),
+    )
+
+
+def test_post_event_returns(run):
+    bars = [*(delivery("T", n, 99 + n) for n in range(1, 12)), delivery("T", 367, 150), delivery("T", 368, 204)]
+    events = [(1, "T", day(1)), (2, "T", day(3)), (3, "T", day(4)), (4, "t", day(1)), (5, "T", None)]
+    assert run("post_event_returns", price_bars=bars, asset_events=events) == [
+        (1, "T", day(1), day(1), day(367), 12, 50),
+        (2, "T", day(3), day(3), day(368), 11, 100),
+    ]
+
+
+def test_rolling_volatility(run):
+    found = sorted(run("rolling_volatility", price_bars=with_returns("T", [1, -1] * 15 + [1]), assets=listed("T")))
+    level = sqrt(30 / 29 * 252)
+    assert [row[3:] for row in found] == about(*[(None, level)] * 29, *[(level, level)] * 2)
+
+
+def test_return_histogram(run):
+    bars = with_returns("A", [-10, 0.1, 20]) + with_returns("B", [0.1, 0.15, 5.1])
+    assert [row[1:] for row in sorted(run("return_histogram", price_bars=bars, assets=listed("A", "B")))] == about(
+        ("A", 0, -0.1, 1), ("A", 50, 0, 1), ("A", 149, 0.198, 1), ("B", 50, 0, 2), ("B", 75, 0.05, 1)
+    )
+
+
+def test_annual_signal_means(run):
+    tables = spoken("hot", "cold maybe maybe maybe")
+    tables["statements"] += [(8, None, day(1), 2023, "url", None), (9, "m", day(1), None, "url", "hot")]
+    tables["policy_terms"] += [("uncertainty", "maybe")]
+    found = run("annual_signal_means", word_valence=[("hot", 1.0)], **tables)
+    assert found == about(("m", 2024, 2, 37.5, 0.125, 1.5), (None, 2023, 1, 0, 0, 0))
+
+
+def test_surprise_returns(run):
+    market = {"price_bars": with_returns("T", [0, 0, 1, 2, 3, 6, 5]), "assets": listed("T")}
+    assert [row[2:] for row in run("surprise_returns", **market, **spoken("x", "x", "hot", "hot", "x"))] == about(
+        ("Dovish Surprise", 1, 5, 5, 5, 5), ("Hawkish Surprise", 1, 3, 3, 3, 3), ("No Change", 3, 3, 1.5, 2, 4)
+    )
+
+
+def test_lagged_signal_correlation(run):
+    market = {"price_bars": with_returns("T", [0, 0, 9, 1, 3, 2]), "assets": listed("T")}
+    found = run("lagged_signal_correlation", **market, **spoken("cold", "x", "hot", "x"))
+    assert found == [("m", "T", 3, 0.5, 0.6667, 0.5, 0.6667, False)]
