@@ -14,7 +14,10 @@ from tests.comparing import assert_same_table, run_sql
 
 @pytest.mark.parametrize(
     "name",
-    ["near_duplicate_components", "repeated_passage_removal", "benchmark_contamination", "repeated_line_removal"],
+    [
+        *["near_duplicate_components", "repeated_passage_removal", "benchmark_contamination", "repeated_line_removal"],
+        *["embedding_clusters", "fill_in_middle_examples", "repeated_byte_removal"],
+    ],
 )
 def test_a_query_agrees_with_its_sql_definition(spark, data_root, name):
     data_dir, connection = f"{data_root}/sf0.01", duckdb.connect()
