@@ -4,7 +4,7 @@ from pyspark.sql import SparkSession
 
 from ledgerloom.plans.results import JobResult, figures, finished
 from ledgerloom.plans.sales.export import parse_export, read_export
-from ledgerloom.plans.sales.repair import open_issues, repair_sales
+from ledgerloom.plans.sales.repair import open_issues, repair_log, repair_sales
 from ledgerloom.plans.sales.reports import dashboard
 from ledgerloom.sources.store import CsvExport, StoredTable
 
@@ -23,6 +23,16 @@ def clean_sales(spark: SparkSession, export_dir: str, output_dir: str) -> JobRes
     return finished("clean sales", rows, **report, folder=cleaned.folder())
 
 
+def audit_sales(spark: SparkSession, export_dir: str, output_dir: str) -> JobResult:
+    """Store what the repair does about each value that the till left out, and count the outcomes by field."""
+    entries = StoredTable(spark, f"{output_dir}/sales_repair_log")
+    entries.replace(repair_log(parse_export(read_export(spark, export_dir))))
+    outcomes: dict[str, dict[str, int]] = {}
+    for field, outcome, n_values in sorted(entries.read().groupBy("field", "outcome").count().collect()):
+        outcomes.setdefault(field, {})[outcome] = n_values
+    return finished("audit sales", entries.read(), ("txn_id", "field"), outcomes=outcomes, table=entries.path)
+
+
 def build_dashboard(spark: SparkSession, export_dir: str, output_dir: str) -> JobResult:
     """Repair the export once and store the figures of the four dashboard panels."""
     panels = StoredTable(spark, f"{output_dir}/sales_dashboard")

@@ -86,3 +86,8 @@ def sales_trend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item's linear trend in monthly revenue, and its forecast for the next month."""
     tally = export.tally_export(_raw(spark, data_dir), by_month=True)
     return reports.revenue_trend(repair.repair_sales(tally), "month")
+
+
+def sales_repair_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value that the till left out, with the rule that filled it or the reason why none did."""
+    return repair.repair_log(_typed(spark, data_dir))

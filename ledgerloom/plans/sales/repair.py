@@ -31,16 +31,10 @@ class Menu:
         priced = join_lookup(rows, self.price_by_item, ["item"], self._n_bytes)
         return priced.withColumn("unit_price", F.coalesce("unit_price", "sole_unit_price", "implied_price"))
 
-    def repair(self, sales: DataFrame) -> DataFrame:
-        """Fill prices, then items, totals and quantities, and flag what stays doubtful.
-
-        A price comes from the item, if it only ever had one, or else from total and quantity. An item comes
-        from the price if only one item has it; ``ambiguous`` marks rows where several do. ``mismatch`` marks
-        rows whose three amounts disagree when rounded to cents. No row is dropped.
-        """
+    def _filled(self, sales: DataFrame) -> DataFrame:
         priced = self._fill_prices(_with_implied_price(sales))
         named = is_named_item()
-        filled = join_lookup(priced, self.item_by_price, ["unit_price"], self._n_bytes).withColumns(
+        return join_lookup(priced, self.item_by_price, ["unit_price"], self._n_bytes).withColumns(
             {
                 "item": F.when(named, F.col("item")).otherwise(F.col("sole_item")),
                 "ambiguous": ~named & F.expr("many_item IS TRUE"),
@@ -48,8 +42,39 @@ class Menu:
                 "quantity": F.expr("coalesce(quantity, try_cast(rint(try_divide(total, unit_price)) AS bigint))"),
             }
         )
+
+    def repair(self, sales: DataFrame) -> DataFrame:
+        """Fill prices, then items, totals and quantities, and flag what stays doubtful.
+
+        A price comes from the item, if it only ever had one, or else from total and quantity. An item comes
+        from the price if only one item has it; ``ambiguous`` marks rows where several do. ``mismatch`` marks
+        rows whose three amounts disagree when rounded to cents. No row is dropped.
+        """
         mismatch = "(rint(total * 100) != rint(quantity * unit_price * 100)) IS TRUE AS mismatch"
-        return filled.selectExpr(*sales.columns, "ambiguous", mismatch)
+        return self._filled(sales).selectExpr(*sales.columns, "ambiguous", mismatch)
+
+    def repair_log(self, sales: DataFrame) -> DataFrame:
+        """One row per value that the till left out: its ``field``, the repair's ``outcome`` and the ``amount`` filled.
+
+        ``txn_id`` and ``item`` are those of the repaired row, and a repeated row is logged each time. Complete rows
+        are set aside before any lookup.
+        """
+        amounts = ["unit_price", "total", "quantity"]
+        lacks = {"item": ~is_named_item()} | {name: F.isnull(name) for name in amounts}
+        gaps = F.array_compact(F.array(*(F.when(lacking, name) for name, lacking in lacks.items())))
+        incomplete = sales.select("txn_id", *lacks, F.explode(gaps).alias("field"))
+        amount = F.coalesce(*(F.when(F.col("field") == name, F.col(name).cast("double")) for name in amounts))
+        outcome = """
+            CASE WHEN field = 'item' AND item IS NOT NULL THEN 'only item at the price'
+                 WHEN field = 'item' AND ambiguous THEN 'several items at the price'
+                 WHEN amount IS NULL THEN 'left open'
+                 WHEN field = 'total' THEN 'quantity * price'
+                 WHEN field = 'quantity' THEN 'total / price'
+                 WHEN sole_unit_price IS NOT NULL THEN 'only price of the item'
+                 ELSE 'total / quantity'
+            END AS outcome"""
+        filled = self._filled(incomplete).withColumn("amount", amount)
+        return filled.selectExpr("txn_id", "item", "field", outcome, "amount")
 
 
 def _with_implied_price(sales: DataFrame) -> DataFrame:
@@ -61,6 +86,11 @@ def repair_sales(sales: DataFrame) -> DataFrame:
     return Menu(sales).repair(sales)
 
 
+def repair_log(sales: DataFrame) -> DataFrame:
+    """What ``repair_sales`` does about each missing value."""
+    return Menu(sales).repair_log(sales)
+
+
 def copies(sales: DataFrame) -> str:
     """SQL for the number of till rows that each row stands for, which is more than one in a tally."""
     return "n_copies" if "n_copies" in sales.columns else "1"

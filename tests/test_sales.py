@@ -101,3 +101,22 @@ def test_implied_quantities_beyond_64_bits_abort_no_report(spark, tmp_path):
     assert tuples(queries.sales_by_item(spark, data_dir)) == [("Dust", None, 1.8e15, 1, 1), ("Tea", 2, 3.0, 2, 2)]
     panels = queries.sales_dashboard(spark, data_dir)
     assert tuples(panels) == [("top_items", "Dust", 1.8e19), ("top_items", "Tea", 2.0)]
+
+
+def test_the_audit_names_the_rule_behind_every_gap(spark, tmp_path):
+    complete = ["Tea,1,2,2", "Pie,1,3,3", "Bun,1,3,3", "Bun,1,4,4"]
+    incomplete = ["Tea,2,,", "Bun,2,ERROR,8", "UNKNOWN,,2,6", ",1,3,3", "ERROR,0,,5"]
+    export = tmp_path / "till.csv"
+    export.write_text(HEADER + "".join(f"TXN_{n},{sale},,,,\n" for n, sale in enumerate(complete + incomplete)))
+    audit = jobs.audit_sales(spark, str(export), str(tmp_path / "out"))
+    assert tuples(audit.rows) == [
+        (4, "Tea", "total", "quantity * price", 4.0),
+        (4, "Tea", "unit_price", "only price of the item", 2.0),
+        (5, "Bun", "unit_price", "total / quantity", 4.0),
+        (6, "Tea", "item", "only item at the price", None),
+        (6, "Tea", "quantity", "total / price", 3.0),
+        (7, None, "item", "several items at the price", None),
+        (8, None, "item", "left open", None),
+        (8, None, "unit_price", "left open", None),
+    ]
+    assert audit.report["outcomes"]["total"] == {"quantity * price": 1}
