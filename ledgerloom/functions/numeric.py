@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+LEAST_PROBABILITY = 1e-12
+
 
 def clip(value: str, low: float, high: float) -> Column:
     """Clamp a column or SQL expression. Null stays null."""
@@ -21,6 +23,17 @@ def ratio_or_zero(numerator: Column | str, denominator: Column | str) -> Column:
     return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))
 
 
+def sigmoid(margin: Column) -> Column:
+    """The probability that has these log-odds."""
+    return 1 / (1 + F.exp(-margin))
+
+
+def log_odds(probability: str) -> Column:
+    """The inverse of ``sigmoid``. It stays finite, since 0 and 1 are moved inward by ``LEAST_PROBABILITY``."""
+    inside = clip(probability, LEAST_PROBABILITY, 1 - LEAST_PROBABILITY)
+    return F.log(inside / (1 - inside))
+
+
 def rounded_percent(count: Column, total: Column, decimals: int) -> Column:
     """``100 * count / total`` of two whole numbers, rounded half to even.
 

@@ -28,18 +28,20 @@ class Costs:
         return float(self.loan * self.loss_given_default)
 
 
-def _class_counts() -> list[Column]:
+def class_counts() -> list[Column]:
+    """The aggregates ``positives`` and ``negatives``."""
     return [F.expr("count_if(label = 1) AS positives"), F.expr("count_if(label = 0) AS negatives")]
 
 
-def _counts_from_the_top(scored: DataFrame) -> DataFrame:
-    counts = scored.groupBy("model", "score").agg(*_class_counts())
+def counts_from_the_top(scored: DataFrame) -> DataFrame:
+    """The ``class_counts`` at each model's distinct scores, with their running totals from the highest score down."""
+    counts = scored.groupBy("model", "score").agg(*class_counts())
     return SlicedOrder(counts, ["model"], [F.desc("score")]).running_totals("positives", "negatives")
 
 
 def curves(scored: DataFrame) -> DataFrame:
     """Every point of each model's ROC and precision-recall curves: one per distinct score."""
-    return _counts_from_the_top(scored).selectExpr(
+    return counts_from_the_top(scored).selectExpr(
         "model",
         "score AS threshold",
         "positives_so_far AS tp",
@@ -59,7 +61,7 @@ def ranking_metrics(scored: DataFrame) -> DataFrame:
     won_pairs = "sum(negatives * (positives_so_far - positives / 2))"
     precisions = "sum(positives * (positives_so_far / (positives_so_far + negatives_so_far)))"
     metrics = (
-        _counts_from_the_top(scored)
+        counts_from_the_top(scored)
         .groupBy("model")
         .agg(
             F.expr("sum(positives + negatives) AS n"),
@@ -151,7 +153,7 @@ def cost_sweep(scored: DataFrame, costs: Costs, lowest_pct: int = 10, highest_pc
     """
     nearest = "rint(score * 100)"
     reached = F.expr(f"int({nearest}) - int(score < {nearest} / 100) AS reached")
-    counts = scored.groupBy("model", reached).agg(*_class_counts()).repartition("model")
+    counts = scored.groupBy("model", reached).agg(*class_counts()).repartition("model")
     swept = (
         counts.withColumn("threshold_pct", F.explode(F.sequence(F.lit(lowest_pct), F.lit(highest_pct))))
         .groupBy("model", "threshold_pct")
@@ -195,7 +197,7 @@ def best_thresholds(scored: DataFrame, costs: Costs, book_size: int) -> DataFram
 
 def _curve_points(scored: DataFrame) -> DataFrame:
     """The confusion counts at each row's score, by its ``point`` from the top. A large tie is written in blocks."""
-    steps = _counts_from_the_top(scored).selectExpr(
+    steps = counts_from_the_top(scored).selectExpr(
         "model",
         "score AS threshold",
         "positives_so_far AS tp",

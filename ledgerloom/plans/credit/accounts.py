@@ -86,7 +86,7 @@ def distributions_by_outcome(accounts: DataFrame) -> DataFrame:
 
 
 def score_outcomes(bureau_scores: DataFrame, raw_accounts: DataFrame) -> DataFrame:
-    """``(model, label, score)``: each valid outside score once, beside its account's known outcome."""
+    """``(model, id, label, score)``: each valid outside score once, beside its account's known outcome."""
     outcomes = labelled(raw_accounts.selectExpr("id AS account_id", "default_next_month AS label"))
     valid = bureau_scores.where("score BETWEEN 0 AND 1").distinct()
-    return valid.join(outcomes, "account_id").select("model", "label", "score")
+    return valid.join(outcomes, "account_id").selectExpr("model", "account_id AS id", "label", "score")

@@ -1,4 +1,4 @@
-"""Explain a saved boosted model on the accounts that were held out from its training."""
+"""Explain a saved model on the accounts that were held out from its training."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from ledgerloom.operators.attribution import with_contributions, with_staged_margins
 from ledgerloom.operators.evaluation import ranking_metrics
 from ledgerloom.operators.ordered import top_per_group
+from ledgerloom.operators.permutation import permutation_importance
 from ledgerloom.operators.scaling import Scaler, one_row_per_feature
+from ledgerloom.plans.credit.models import DefaultModel
 from ledgerloom.sources.saved_models import SavedBooster
 from ledgerloom.sources.store import Output
 from ledgerloom.sources.tables import spread
@@ -59,3 +61,9 @@ def importance(attributions: DataFrame, k: int = 20) -> DataFrame:
         F.expr("avg(abs(contribution)) AS importance"), F.count("*").alias("n_accounts")
     )
     return top_per_group(means, [], [F.desc("importance"), "feature"], k, "place").select("place", *means.columns)
+
+
+def reliance(model: DefaultModel, accounts: DataFrame, n_shuffles: int = 3) -> DataFrame:
+    """Rank the features by the ROC area that a model of any kind loses on labelled accounts when each is shuffled."""
+    rows = accounts.select("id", "label", model.scaler.scaled().alias("inputs"))
+    return permutation_importance(rows, model.scaler.features, model.score_scaled, n_shuffles, model.settings.seed)

@@ -1,7 +1,7 @@
 """Credit jobs: from the landed accounts in ``data_dir`` to tables and models in ``output_dir``."""
 
 from collections.abc import Sequence
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,20 +9,25 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators import evaluation
 from ledgerloom.operators.attribution import MAX_DEPTH
+from ledgerloom.operators.calibration import Calibration, reliability
 from ledgerloom.operators.scaling import Scaler, one_row_per_feature
+from ledgerloom.operators.significance import against_champion
 from ledgerloom.operators.splitting import Split, with_validation
 from ledgerloom.plans.credit.accounts import OUTCOME_NAMES, clean_accounts, rename_accounts
-from ledgerloom.plans.credit.explanation import BoostedExplainer, importance
+from ledgerloom.plans.credit.explanation import BoostedExplainer, importance, reliance
 from ledgerloom.plans.credit.features import MODEL_FEATURES
+from ledgerloom.plans.credit.losses import expected_losses, losses_by_grade
 from ledgerloom.plans.credit.models import (
     MODEL_TYPES,
     DefaultModel,
     Settings,
     TrainingSet,
+    held_out_accounts,
     model_inputs,
     predictions,
     split_accounts,
 )
+from ledgerloom.plans.credit.reasons import reason_codes
 from ledgerloom.plans.credit.selection import Grid, select_default_model, side_by_side
 from ledgerloom.plans.results import JobResult, figures, finished
 from ledgerloom.sources.store import Output, StoredTable
@@ -34,8 +39,9 @@ BOOK_COSTS = evaluation.Costs(loan=150_000, loss_given_default=0.45, interventio
 BOOK_SIZE = 30_000
 REVIEW_THRESHOLD = 0.35
 
-# The name under which the winner of a selection is saved, whatever its kind.
+# The names under which the winner of a selection and a calibrated model are saved, whatever their kinds.
 CHOSEN = "chosen"
+CALIBRATED = "calibrated"
 
 
 def read_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +50,7 @@ def read_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def saved_model(spark: SparkSession, output_dir: str, kind: str) -> Output:
-    """Where the training jobs keep the model of one kind, or the ``CHOSEN`` one."""
+    """Where the training jobs keep the model of one kind, the ``CHOSEN`` one or the ``CALIBRATED`` one."""
     return Output(spark, f"{output_dir}/models/{kind}")
 
 
@@ -117,6 +123,56 @@ def score_accounts(
     return finished("score accounts", review_list.read(), **counts)
 
 
+def calibrate_model(
+    spark: SparkSession, data_dir: str, output_dir: str, kind: str = "logistic", settings: Settings = Settings()
+) -> JobResult:
+    """Train a default model, correct its scores into probabilities on validation rows, and save the two as one.
+
+    Each labelled account gets its raw ``score`` and its ``probability``, and the reliability of both on the test rows
+    is stored. ``score_accounts`` applies the model as the kind ``calibrated``, and ``forecast_losses`` needs it.
+    """
+    split = split_accounts(model_inputs(read_accounts(spark, data_dir)), settings.seed)
+    split = with_validation(split, "label", "id", seed=settings.seed)
+    model = TrainingSet.of(split).fit(kind, settings)
+    raw = checkpoint(predictions(model, split).selectExpr("id", "label", "split", "probability AS score"))
+    calibration = Calibration.fit(raw.where("split = 'validation'"))
+    scores = raw.withColumn("probability", calibration.applied("score"))
+
+    both = "stack(2, 'raw', score, 'calibrated', probability) AS (model, score)"
+    checked = StoredTable(spark, f"{output_dir}/test_reliability")
+    checked.replace(reliability(scores.where("split = 'test'").selectExpr("label", both)))
+    replace(model, calibration=calibration).save(saved_model(spark, output_dir, CALIBRATED), split)
+    errors = dict(checked.read().select("model", "calibration_error").collect())
+    return finished("calibrate model", scores, **asdict(calibration), calibration_error=errors, table=checked.path)
+
+
+def forecast_losses(
+    spark: SparkSession, data_dir: str, output_dir: str, loss_given_default: float = BOOK_COSTS.loss_given_default
+) -> JobResult:
+    """Store every landed account's risk grade and expected loss by the calibrated model, and total them by grade."""
+    model = DefaultModel.load(saved_model(spark, output_dir, CALIBRATED))
+    losses = StoredTable(spark, f"{output_dir}/expected_losses")
+    losses.replace(expected_losses(model, read_accounts(spark, data_dir), loss_given_default))
+    totals = figures(losses.read(), exposure="sum(exposure)", expected_loss="sum(expected_loss)")
+    return finished("forecast losses", losses_by_grade(losses.read()), **totals, table=losses.path)
+
+
+def give_reasons(spark: SparkSession, data_dir: str, output_dir: str, n_reasons: int = 3) -> JobResult:
+    """Store, for every landed account, the reasons that raise its risk most under the saved logistic model."""
+    model = DefaultModel.load(saved_model(spark, output_dir, "logistic"))
+    reasons = StoredTable(spark, f"{output_dir}/account_reasons")
+    reasons.replace(reason_codes(model, model_inputs(read_accounts(spark, data_dir)), n_reasons))
+    return finished("give reasons", reasons.read(), ("id", "place"), table=reasons.path)
+
+
+def rank_features(spark: SparkSession, output_dir: str, kind: str = "forest", n_shuffles: int = 3) -> JobResult:
+    """Store the held-out ROC area that a saved model of any kind loses when each of its features is shuffled."""
+    saved = saved_model(spark, output_dir, kind)
+    ranking = StoredTable(spark, f"{output_dir}/feature_reliance/{kind}")
+    ranking.replace(reliance(DefaultModel.load(saved), held_out_accounts(saved), n_shuffles))
+    return finished("rank features", ranking.read(), table=ranking.path)
+
+
 def explainer(spark: SparkSession, output_dir: str) -> BoostedExplainer:
     """The saved boosted model, ready to be explained."""
     return BoostedExplainer(saved_model(spark, output_dir, "boosted"))
@@ -184,6 +240,22 @@ def evaluate_models(spark: SparkSession, output_dir: str, threshold: float = 0.5
     return finished("evaluate models", classes.read(), threshold=threshold)
 
 
+def compare_models(
+    spark: SparkSession, output_dir: str, champion: str | None = None, confidence: float = 0.95
+) -> JobResult:
+    """From the held-out scores of the last study, store whether each model's ROC area differs from the champion's.
+
+    The champion is the named model, such as the one in use, or else the best of the study.
+    """
+    scores = StoredTable(spark, f"{output_dir}/test_scores").read()
+    if champion and scores.where(F.col("model") == champion).isEmpty():
+        raise ValueError(f"the last study has no model {champion!r}")
+    verdicts = StoredTable(spark, f"{output_dir}/test_comparison")
+    verdicts.replace(against_champion(scores, champion, confidence))
+    outcome = figures(verdicts.read(), champion="min(champion)", n_better="count_if(significant AND difference > 0)")
+    return finished("compare models", verdicts.read(), **outcome, table=verdicts.path)
+
+
 def diagnose_models(
     spark: SparkSession,
     data_dir: str,

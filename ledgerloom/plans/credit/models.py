@@ -3,6 +3,7 @@
 from dataclasses import asdict, dataclass
 from threading import Lock
 
+import numpy as np
 from pyspark.ml import Model, PipelineModel
 from pyspark.ml.classification import (
     GBTClassificationModel,
@@ -13,9 +14,10 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.feature import PCA, VectorSlicer
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.operators.calibration import Calibration
 from ledgerloom.operators.scaling import Scaler
 from ledgerloom.operators.splitting import Split, balanced_weight, positive_weight, stratified_split
 from ledgerloom.plans.credit.accounts import labelled
@@ -59,31 +61,47 @@ class Settings:
 
 @dataclass(frozen=True)
 class DefaultModel:
-    """A fitted classifier together with the scaling that its inputs need and the settings that reproduce it."""
+    """A fitted classifier together with the scaling that its inputs need and the settings that reproduce it.
+
+    With a ``calibration``, every probability that it gives is the calibrated one.
+    """
 
     kind: str
     scaler: Scaler
     classifier: Model
     settings: Settings
+    calibration: Calibration | None = None
 
     def score(self, accounts: DataFrame) -> DataFrame:
         """Add the ``probability`` of default to accounts with features. Nothing is fitted or shuffled."""
-        scored = self.classifier.transform(accounts.withColumn("features", array_to_vector(self.scaler.scaled())))
-        return scored.select(*accounts.columns, vector_to_array("probability")[1].alias("probability"))
+        return self.score_scaled(accounts, self.scaler.scaled())
+
+    def score_scaled(self, rows: DataFrame, scaled: Column) -> DataFrame:
+        """Add the ``probability`` of default for an array of features that are scaled already."""
+        scored = self.classifier.transform(rows.withColumn("features", array_to_vector(scaled)))
+        scored = scored.select(*rows.columns, vector_to_array("probability")[1].alias("probability"))
+        return scored.withColumn("probability", self.calibration.applied("probability")) if self.calibration else scored
 
     def save(self, output: Output, split: Split) -> None:
         """Publish the model with the split it was trained on, so it can be explained after the accounts change."""
         before, name = output.last_commit(), output.new_name()
         self.classifier.save(f"{output.path}/{name}/classifier")
         split.rows.write.parquet(f"{output.path}/{name}/split")
-        output.commit(before, kind=self.kind, scaler=asdict(self.scaler), settings=asdict(self.settings), folder=name)
+        parts = {"scaler": self.scaler, "settings": self.settings, "calibration": self.calibration}
+        output.commit(before, kind=self.kind, folder=name, **{key: asdict(part) for key, part in parts.items() if part})
 
     @classmethod
     def load(cls, output: Output) -> "DefaultModel":
         saved = output.current()
         classifier = MODEL_TYPES[saved["kind"]].load(f"{output.path}/{saved['folder']}/classifier")
         settings = {name: value for name, value in saved.get("settings", {}).items() if hasattr(Settings, name)}
-        return cls(saved["kind"], Scaler(**saved["scaler"]), classifier, Settings(**settings))
+        calibration = Calibration(**saved["calibration"]) if "calibration" in saved else None
+        return cls(saved["kind"], Scaler(**saved["scaler"]), classifier, Settings(**settings), calibration)
+
+
+def held_out_accounts(output: Output) -> DataFrame:
+    """The test rows of the split that the model in ``output`` was trained on."""
+    return output.spark.read.parquet(f"{output.path}/{output.current()['folder']}/split").where("split = 'test'")
 
 
 class TrainingSet:
@@ -181,13 +199,18 @@ def predictions(model: DefaultModel, split: Split, threshold: float = 0.5) -> Da
     return model.score(spread(split.rows)).select("id", "label", "split", "probability", predicted)
 
 
+def logistic_weights(classifier: PipelineModel) -> tuple[np.ndarray, float]:
+    """The logistic model's coefficients, rotated back onto the scaled features, and its intercept."""
+    rotation, varying, regression = classifier.stages
+    return rotation.pc.toArray()[:, varying.getIndices()] @ regression.coefficients.toArray(), regression.intercept
+
+
 def logistic_coefficients(accounts: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """Fit the logistic model to all labelled accounts; give its coefficients and the objective they reach."""
     known = checkpoint(labelled(accounts))
     training = TrainingSet(known, dict(known.groupBy("label").count().collect()))
     fitted = training.fit("logistic", settings).classifier
-    rotation, varying, regression = fitted.stages
-    coefficients = rotation.pc.toArray()[:, varying.getIndices()] @ regression.coefficients.toArray()
+    coefficients, intercept = logistic_weights(fitted)
 
     margins = fitted.transform(training.vectors).select(
         balanced_weight("label", training.counts).alias("weight"),
@@ -195,5 +218,5 @@ def logistic_coefficients(accounts: DataFrame, settings: Settings = Settings())
     )
     loss = F.expr("sum(weight * (greatest(wrong, 0) + log1p(exp(-abs(wrong)))))")
     objective = margins.agg((settings.loss_weight * loss + float(coefficients @ coefficients) / 2).alias("objective"))
-    named = F.arrays_zip(F.lit([*MODEL_FEATURES, "intercept"]), F.lit([*coefficients.tolist(), regression.intercept]))
+    named = F.arrays_zip(F.lit([*MODEL_FEATURES, "intercept"]), F.lit([*coefficients.tolist(), intercept]))
     return objective.select(F.inline(named).alias("feature", "coefficient"), "objective")

@@ -5,8 +5,10 @@ from hashlib import sha256
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.operators import evaluation
+from ledgerloom.operators.calibration import reliability
 from ledgerloom.operators.correlation import column_correlations
 from ledgerloom.operators.profiling import describe_numbers, estimate_quartiles
+from ledgerloom.operators.significance import against_champion
 from ledgerloom.operators.splitting import balanced_weight, positive_weight
 from ledgerloom.plans.credit import accounts, jobs, models
 from ledgerloom.plans.credit.explanation import importance
@@ -35,6 +37,13 @@ def _trained_folder(spark: SparkSession, data_dir: str) -> str:
     return folder
 
 
+def _newly_trained(spark: SparkSession, data_dir: str, kind: str) -> str:
+    """A new folder with a model of this kind."""
+    folder = new_folder(spark, "credit")
+    jobs.train_model(spark, data_dir, folder, kind)
+    return folder
+
+
 def _predictions(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     split = models.split_accounts(models.model_inputs(jobs.read_accounts(spark, data_dir)))
     return models.predictions(models.TrainingSet.of(split).fit(kind), split)
@@ -182,3 +191,35 @@ def default_model_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
 def default_model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every labelled account scored by three models, the boosted one tuned, and the model chosen on validation rows."""
     return jobs.select_model(spark, data_dir, new_folder(spark, "credit")).rows
+
+
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outside scorers' mean score beside the default rate in ten bins, with calibration error and Brier score."""
+    return reliability(_bureau(spark, data_dir))
+
+
+def score_auc_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each outside scorer's ROC area against the best one's on their shared accounts, with a 95% interval."""
+    return against_champion(_bureau(spark, data_dir))
+
+
+def calibrated_default_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every labelled account's score by a newly trained logistic model, and the probability that it stands for."""
+    return jobs.calibrate_model(spark, data_dir, new_folder(spark, "credit")).rows
+
+
+def expected_loss_by_grade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole book's accounts, exposure and expected loss in six risk grades, by a newly calibrated model."""
+    folder = new_folder(spark, "credit")
+    jobs.calibrate_model(spark, data_dir, folder)
+    return jobs.forecast_losses(spark, data_dir, folder).rows
+
+
+def logistic_reason_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three reasons that raise each account's risk most under a newly trained logistic model."""
+    return jobs.give_reasons(spark, data_dir, _newly_trained(spark, data_dir, "logistic")).rows
+
+
+def forest_permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The held-out ROC area that a newly trained random forest loses when each feature is shuffled."""
+    return jobs.rank_features(spark, _newly_trained(spark, data_dir, "forest")).rows
