@@ -38,10 +38,11 @@ def query(spark: SparkSession, name: str, data_dir: str, output_dir: str | None
 
 JOBS = [
     *[layoffs.clean_layoffs, layoffs.report_layoffs, layoffs.merge_layoffs],
-    *[sales.clean_sales, sales.build_dashboard],
+    *[sales.clean_sales, sales.audit_sales, sales.build_dashboard],
     *[market.ingest_bars, market.upsert_bars, market.study_phases, market.compare_markets, market.backtest_phases],
     *[credit.load_accounts, credit.scale_features, credit.train_model, credit.select_model, credit.score_accounts],
     *[credit.explain_model, credit.study_models, credit.evaluate_models, credit.diagnose_models],
+    *[credit.compare_models, credit.calibrate_model, credit.forecast_losses, credit.give_reasons, credit.rank_features],
     *[policy.ingest_corpus, policy.study_statements, policy.train_tone_model, policy.score_tones],
     *[policy.build_scorecard, policy.screen_signals],
     *[streaming.follow_statements, streaming.follow_pages, streaming.follow_bars, streaming.follow_sales],
