@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.operators.ordered import with_row_number
+
 DIGIT_BITS = 10
 
 
@@ -62,6 +64,18 @@ def with_validation(split: Split, label: str, id_column: str, share: float = 0.2
     return Split(rows, inner.train_counts, split.test_counts)
 
 
+def with_folds(rows: DataFrame, label: str, id_column: str, n_folds: int = 5, seed: int = 42) -> DataFrame:
+    """Add a ``fold`` from 0, such that the folds' sizes differ by at most one row in each class.
+
+    A class is dealt out in the order of the hashes of its unique ids, sorted in slices, so it need not fit a task.
+    """
+    if n_folds < 2:
+        raise ValueError("there must be at least two folds")
+    drawn = rows.withColumn("_draw", F.xxhash64(F.lit(seed), id_column))
+    numbered = with_row_number(drawn, [label], ["_draw", id_column], "_turn")
+    return numbered.withColumn("fold", F.expr(f"int((_turn - 1) % {n_folds})")).drop("_draw", "_turn")
+
+
 def _buckets(draws: DataFrame, label: str, shift: int) -> dict[int, list[tuple[int, int, int]]]:
     """Per class, in order: the count, the lowest and the highest of the draws that agree above the bit ``shift``."""
     counted = draws.dropna().groupBy(label, F.shiftright("draw", shift)).agg(F.count("*"), F.min("draw"), F.max("draw"))

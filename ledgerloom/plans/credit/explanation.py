@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.attribution import with_contributions, with_staged_margins
+from ledgerloom.operators.binning import Bins
+from ledgerloom.operators.dependence import partial_dependence
 from ledgerloom.operators.evaluation import ranking_metrics
 from ledgerloom.operators.ordered import top_per_group
 from ledgerloom.operators.permutation import permutation_importance
@@ -67,3 +69,25 @@ def reliance(model: DefaultModel, accounts: DataFrame, n_shuffles: int = 3) -> D
     """Rank the features by the ROC area that a model of any kind loses on labelled accounts when each is shuffled."""
     rows = accounts.select("id", "label", model.scaler.scaled().alias("inputs"))
     return permutation_importance(rows, model.scaler.features, model.score_scaled, n_shuffles, model.settings.seed)
+
+
+def responses(model: DefaultModel, accounts: DataFrame, n_bins: int = 10) -> DataFrame:
+    """The ``partial_dependence`` of a model of any kind on each ``feature``, by ``value`` in the feature's own unit.
+
+    The values are those that cut the accounts into ``n_bins``, and the greatest. A feature without values has no rows.
+    """
+    scaler = model.scaler
+    cuts = Bins.fit(accounts, scaler.features, n_bins).cuts
+    greatest = accounts.agg(*map(F.max, scaler.features)).first()
+    values = [sorted({*cuts[name], float(top)}) if cuts[name] else [] for name, top in zip(scaler.features, greatest)]
+    grid = [
+        [0.0 if mean is None else (value - mean) / (deviation or 1) for value in own]
+        for own, mean, deviation in zip(values, scaler.means, scaler.deviations)
+    ]
+    curves = partial_dependence(spread(accounts).select(scaler.scaled().alias("inputs")), grid, model.score_scaled)
+    by_position = F.array(*(F.lit(own).cast("array<double>") for own in values))
+    return curves.select(
+        F.get(F.lit(scaler.features), "position").alias("feature"),
+        F.get(F.get(by_position, "position"), "step").alias("value"),
+        *curves.drop("position", "step").columns,
+    )

@@ -14,7 +14,8 @@ from ledgerloom.operators.scaling import Scaler, one_row_per_feature
 from ledgerloom.operators.significance import against_champion
 from ledgerloom.operators.splitting import Split, with_validation
 from ledgerloom.plans.credit.accounts import OUTCOME_NAMES, clean_accounts, rename_accounts
-from ledgerloom.plans.credit.explanation import BoostedExplainer, importance, reliance
+from ledgerloom.plans.credit.cross_validation import fold_metrics, out_of_fold_scores
+from ledgerloom.plans.credit.explanation import BoostedExplainer, importance, reliance, responses
 from ledgerloom.plans.credit.features import MODEL_FEATURES
 from ledgerloom.plans.credit.losses import expected_losses, losses_by_grade
 from ledgerloom.plans.credit.models import (
@@ -25,8 +26,11 @@ from ledgerloom.plans.credit.models import (
     held_out_accounts,
     model_inputs,
     predictions,
+    saved_split,
     split_accounts,
 )
+from ledgerloom.plans.credit.monitoring import drift, flag_rates_by_group
+from ledgerloom.plans.credit.points import CardSettings, PointsCard
 from ledgerloom.plans.credit.reasons import reason_codes
 from ledgerloom.plans.credit.selection import Grid, select_default_model, side_by_side
 from ledgerloom.plans.results import JobResult, figures, finished
@@ -173,6 +177,75 @@ def rank_features(spark: SparkSession, output_dir: str, kind: str = "forest", n_
     return finished("rank features", ranking.read(), table=ranking.path)
 
 
+def trace_features(spark: SparkSession, output_dir: str, kind: str = "forest", n_bins: int = 10) -> JobResult:
+    """Store how a saved model's mean held-out score moves as each feature goes through its range."""
+    saved = saved_model(spark, output_dir, kind)
+    curves = StoredTable(spark, f"{output_dir}/feature_responses/{kind}")
+    curves.replace(responses(DefaultModel.load(saved), held_out_accounts(saved), n_bins))
+    return finished("trace features", curves.read(), table=curves.path)
+
+
+def monitor_model(
+    spark: SparkSession, data_dir: str, output_dir: str, kind: str = "boosted", unlabelled_only: bool = False
+) -> JobResult:
+    """Store how far the landed accounts and their scores have moved from those that a saved model was built on.
+
+    ``unlabelled_only`` looks at just the accounts whose outcome is still open. The report names what has shifted.
+    """
+    saved, accounts = saved_model(spark, output_dir, kind), model_inputs(read_accounts(spark, data_dir))
+    if unlabelled_only:
+        accounts = accounts.where("(label IN (0, 1)) IS NOT TRUE")
+    shifts = StoredTable(spark, f"{output_dir}/drift/{kind}")
+    shifts.replace(drift(DefaultModel.load(saved), saved_split(saved), accounts))
+    shifted = dict(sorted(shifts.read().where("shift != 'none'").select("feature", "shift").collect()))
+    return finished("monitor model", shifts.read(), shifted=shifted, table=shifts.path)
+
+
+def audit_flags(
+    spark: SparkSession, output_dir: str, kind: str = "boosted", threshold: float = REVIEW_THRESHOLD
+) -> JobResult:
+    """Store how often a saved model flags its held-out accounts by sex, education, marital status and age."""
+    saved = saved_model(spark, output_dir, kind)
+    model, accounts = DefaultModel.load(saved), held_out_accounts(saved)
+    scored = model.score(spread(accounts)).withColumns({"model": F.lit(kind), "score": F.col("probability")})
+    rates = StoredTable(spark, f"{output_dir}/flag_rates/{kind}")
+    rates.replace(flag_rates_by_group(scored, accounts, threshold))
+    return finished("audit flags", rates.read(), threshold=threshold, table=rates.path)
+
+
+def saved_card(spark: SparkSession, output_dir: str) -> Output:
+    """Where ``train_points_card`` keeps its card."""
+    return Output(spark, f"{output_dir}/points_card")
+
+
+def train_points_card(
+    spark: SparkSession, data_dir: str, output_dir: str, settings: CardSettings = CardSettings()
+) -> JobResult:
+    """Fit a card of whole points per feature and bin to the train rows, save it and store its lines.
+
+    The split is that of the other models, so the reported held-out ROC area compares with theirs.
+    """
+    split = split_accounts(model_inputs(read_accounts(spark, data_dir)))
+    trained_on = split.rows.where("split = 'train'")
+    card = PointsCard.fit(trained_on, settings)
+    lines = StoredTable(spark, f"{output_dir}/points_card_lines")
+    lines.replace(card.lines(trained_on))
+    card.save(saved_card(spark, output_dir))
+    held_out = card.score(split.rows.where("split = 'test'"))
+    metrics = evaluation.ranking_metrics(held_out.selectExpr("'card' AS model", "label", "probability AS score"))
+    outcome = figures(metrics, test_roc_auc="max(roc_auc)")
+    return finished("train points card", lines.read(), n_features=len(card.points), **outcome, table=lines.path)
+
+
+def award_points(spark: SparkSession, data_dir: str, output_dir: str) -> JobResult:
+    """Store every landed account's points by the saved card, and the probability of default that they stand for."""
+    card, accounts = PointsCard.load(saved_card(spark, output_dir)), model_inputs(read_accounts(spark, data_dir))
+    awarded = StoredTable(spark, f"{output_dir}/account_points")
+    awarded.replace(card.score(accounts).select("id", "label", "points", "probability"))
+    totals = figures(awarded.read(), n_accounts="count(1)", mean_points="avg(points)")
+    return finished("award points", awarded.read(), **totals, table=awarded.path)
+
+
 def explainer(spark: SparkSession, output_dir: str) -> BoostedExplainer:
     """The saved boosted model, ready to be explained."""
     return BoostedExplainer(saved_model(spark, output_dir, "boosted"))
@@ -230,6 +303,26 @@ def select_model(
     return finished("select model", scores.read(), ("model", "id"), **outcome, **_balance(split))
 
 
+def cross_validate(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str,
+    kinds: Sequence[str] = ("logistic", "forest"),
+    n_folds: int = 5,
+    settings: Settings = Settings(),
+) -> JobResult:
+    """Store every labelled account's score by models trained without its fold, and compare the models fold by fold.
+
+    Boosted trees are trained only if ``kinds`` names them, since each of their fits takes minutes.
+    """
+    scores = StoredTable(spark, f"{output_dir}/fold_scores")
+    scores.replace(out_of_fold_scores(model_inputs(read_accounts(spark, data_dir)), kinds, n_folds, settings))
+    metrics = StoredTable(spark, f"{output_dir}/fold_metrics")
+    metrics.replace(fold_metrics(scores.read()))
+    areas = dict(metrics.read().select("model", "mean_roc_auc").collect())
+    return finished("cross validate", metrics.read(), mean_roc_auc=areas, scores=scores.path, table=metrics.path)
+
+
 def evaluate_models(spark: SparkSession, output_dir: str, threshold: float = 0.5) -> JobResult:
     """From the held-out scores of the last study, store each model's curves, cost sweep and class figures."""
     scores = StoredTable(spark, f"{output_dir}/test_scores").read()

@@ -99,9 +99,14 @@ class DefaultModel:
         return cls(saved["kind"], Scaler(**saved["scaler"]), classifier, Settings(**settings), calibration)
 
 
+def saved_split(output: Output) -> DataFrame:
+    """All rows of the split that the model in ``output`` was trained on."""
+    return output.spark.read.parquet(f"{output.path}/{output.current()['folder']}/split")
+
+
 def held_out_accounts(output: Output) -> DataFrame:
-    """The test rows of the split that the model in ``output`` was trained on."""
-    return output.spark.read.parquet(f"{output.path}/{output.current()['folder']}/split").where("split = 'test'")
+    """The test rows of that split."""
+    return saved_split(output).where("split = 'test'")
 
 
 class TrainingSet:

@@ -5,6 +5,7 @@ from hashlib import sha256
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.operators import evaluation
+from ledgerloom.operators.binning import Bins, weight_of_evidence
 from ledgerloom.operators.calibration import reliability
 from ledgerloom.operators.correlation import column_correlations
 from ledgerloom.operators.profiling import describe_numbers, estimate_quartiles
@@ -13,9 +14,10 @@ from ledgerloom.operators.splitting import balanced_weight, positive_weight
 from ledgerloom.plans.credit import accounts, jobs, models
 from ledgerloom.plans.credit.explanation import importance
 from ledgerloom.plans.credit.features import with_features
+from ledgerloom.plans.credit.monitoring import flag_rates_by_group
 from ledgerloom.sources.files import Folder
 from ledgerloom.sources.tables import read_table, table_path
-from ledgerloom.sources.workspace import new_folder, shared_folder
+from ledgerloom.sources.workspace import checkpoint, new_folder, shared_folder
 
 
 def _bureau(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -223,3 +225,42 @@ def logistic_reason_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 def forest_permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out ROC area that a newly trained random forest loses when each feature is shuffled."""
     return jobs.rank_features(spark, _newly_trained(spark, data_dir, "forest")).rows
+
+
+def unlabelled_account_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the features and logistic scores of accounts with an open outcome lie from the model's own accounts."""
+    folder = _newly_trained(spark, data_dir, "logistic")
+    return jobs.monitor_model(spark, data_dir, folder, "logistic", unlabelled_only=True).rows
+
+
+def score_flag_rates_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each outside scorer flags accounts, rightly and wrongly, by sex, education, marital status and age."""
+    return flag_rates_by_group(_bureau(spark, data_dir), read_table(spark, data_dir, "card_accounts"))
+
+
+def account_weight_of_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The default rate and weight of evidence in each decile of every cleaned column, and its information value."""
+    known = checkpoint(accounts.labelled(jobs.read_accounts(spark, data_dir)))
+    return weight_of_evidence(known, Bins.fit(known, known.drop("id", "label").columns))
+
+
+def logistic_points_card(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A newly trained logistic model as a card of whole points per feature and bin."""
+    return jobs.train_points_card(spark, data_dir, new_folder(spark, "credit")).rows
+
+
+def account_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every account's points by a newly trained card, and the probability of default that they stand for."""
+    folder = new_folder(spark, "credit")
+    jobs.train_points_card(spark, data_dir, folder)
+    return jobs.award_points(spark, data_dir, folder).rows
+
+
+def forest_partial_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A newly trained random forest's mean held-out score as each feature goes through its deciles."""
+    return jobs.trace_features(spark, _newly_trained(spark, data_dir, "forest")).rows
+
+
+def default_model_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The logistic model's and the random forest's areas and places in each of five folds of all labelled accounts."""
+    return jobs.cross_validate(spark, data_dir, new_folder(spark, "credit")).rows
