@@ -1,48 +1,107 @@
-"""Run a corpus report, count the tokens in flat files or convert ARC archives, and write the rows as Parquet."""
+"""Run a corpus report or one step of preparing a corpus, and write the rows as Parquet."""
 
 import argparse
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerloom.llm.clustering import ClusterSettings, cluster_vectors
+from ledgerloom.llm.fill_in_middle import FimSettings, to_documents, to_examples
 from ledgerloom.llm.queries import REPORTS
 from ledgerloom.llm.raw_files import list_files
+from ledgerloom.llm.saved_clusters import assign_to_saved, save_clusters
+from ledgerloom.llm.suffix_dedup import cut_repeated_bytes
 from ledgerloom.llm.token_files import TokenFormat, count_tokens
 from ledgerloom.llm.web_archives import convert_to_warc
 from ledgerloom.session import build_session
 
 
+def _add_settings(command: argparse.ArgumentParser, settings: type) -> None:
+    group = command.add_argument_group("settings", settings.__doc__.replace("``", ""))
+    for field in fields(settings):
+        flag = f"--{field.name.replace('_', '-')}"
+        group.add_argument(flag, type=field.type, default=field.default, help="default: %(default)s")
+
+
+def _chosen(settings: type, options: argparse.Namespace):
+    return settings(**{field.name: getattr(options, field.name) for field in fields(settings)})
+
+
+def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return REPORTS[options.command](spark, options.source)
+
+
+def _count_tokens(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return count_tokens(list_files(spark, options.source), TokenFormat(options.separator, options.id_bytes))
+
+
+def _convert(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return convert_to_warc(list_files(spark, options.source), options.warc_dir)
+
+
+def _cut(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return cut_repeated_bytes(spark.read.parquet(options.source), options.min_bytes)
+
+
+def _rearrange(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return to_examples(spark.read.parquet(options.source), _chosen(FimSettings, options))
+
+
+def _restore(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return to_documents(spark.read.parquet(options.source))
+
+
+def _cluster(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    settings = _chosen(ClusterSettings, options)
+    found = cluster_vectors(spark.read.parquet(options.source), settings)
+    save_clusters(found, settings, options.clusters_dir)
+    return found.assignments
+
+
+def _assign(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return assign_to_saved(spark.read.parquet(options.source), options.clusters_dir)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ledgerloom.llm", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
-    def add(name: str, summary: str, source: str) -> argparse.ArgumentParser:
-        command = commands.add_parser(name, help=summary)
+    def add(name: str, rows: Callable, summary: str, source: str) -> argparse.ArgumentParser:
+        command = commands.add_parser(name, help=summary, description=summary)
+        command.set_defaults(rows=rows)
         command.add_argument("source", help=source)
         command.add_argument("output_dir", help="a new folder for the resulting rows")
         return command
 
     for name, report in REPORTS.items():
-        add(name, report.__doc__, "the folder of landed tables")
-    counting = add("count_tokens", "Count each document's tokens in flat files.", "a folder or pattern of token files")
+        add(name, _report, report.__doc__, "the folder of landed tables")
+
+    files = "a folder or pattern of files"
+    counting = add("count_tokens", _count_tokens, "Count each document's tokens in flat files.", files)
     counting.add_argument("--separator", type=int, required=True, help="the id that ends a document")
     counting.add_argument("--id-bytes", type=int, choices=(2, 4), default=2)
-    converting = add("convert_to_warc", "Convert ARC files to WARC.", "a folder or pattern of ARC files")
+    converting = add("convert_to_warc", _convert, "Convert ARC files to WARC.", files)
     converting.add_argument("--warc-dir", required=True, help="the folder for the WARC files")
-    return parser
 
+    texts = "a Parquet table with doc_id and text"
+    cutting = add("cut_repeated_bytes", _cut, "Write the documents without their long repeated strings.", texts)
+    cutting.add_argument("--min-bytes", type=int, default=200, help="the shortest repeat to cut; default: %(default)s")
+    _add_settings(add("fill_in_middle", _rearrange, "Write fill-in-the-middle training texts.", texts), FimSettings)
+    add("restore_middle", _restore, "Turn such training texts back into documents.", "the output of fill_in_middle")
 
-def _rows(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    if options.command == "count_tokens":
-        return count_tokens(list_files(spark, options.source), TokenFormat(options.separator, options.id_bytes))
-    if options.command == "convert_to_warc":
-        return convert_to_warc(list_files(spark, options.source), options.warc_dir)
-    return REPORTS[options.command](spark, options.source)
+    vectors = "a Parquet table with vec_id and embedding"
+    clustering = add("cluster_vectors", _cluster, "Cluster embeddings and keep the clusters.", vectors)
+    clustering.add_argument("--clusters-dir", required=True, help="a new folder for the clusters")
+    _add_settings(clustering, ClusterSettings)
+    assigning = add("assign_vectors", _assign, "Sort later embeddings into the kept clusters.", vectors)
+    assigning.add_argument("--clusters-dir", required=True, help="the clusters that cluster_vectors kept")
+    return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
-    _rows(build_session(), options).write.parquet(options.output_dir)
+    options.rows(build_session(), options).write.parquet(options.output_dir)
 
 
 if __name__ == "__main__":

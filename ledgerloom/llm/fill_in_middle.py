@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.llm.expressions import unused_name
 from ledgerloom.llm.tasks import arrow_schema, text_function
 from ledgerloom.llm.words import binary_array, byte_set, offsets_of, utf8
 
@@ -138,3 +139,18 @@ def with_fill_in_middle(docs: DataFrame, settings: FimSettings = FimSettings(),
 def restored(spark: SparkSession, text: Column | str, form: Column | str) -> Column:
     """The document that a training ``text`` of this ``form`` was made from; null if it does not have that form."""
     return text_function(spark, _gather, "string")(text, form)
+
+
+def to_examples(docs: DataFrame, settings: FimSettings = FimSettings()) -> DataFrame:
+    """The corpus to train on: each row of ``with_fill_in_middle`` with its example as ``text``, and its ``fim_form``.
+
+    An earlier ``fim_form`` is replaced. All other columns stay as they are, and so describe the document.
+    """
+    name = unused_name(docs, "example")
+    examples = with_fill_in_middle(docs, settings, name)
+    return examples.withColumns({"text": F.col(name).text, "fim_form": F.col(name).form}).drop(name)
+
+
+def to_documents(examples: DataFrame) -> DataFrame:
+    """The inverse of ``to_examples``, but for a null text, which comes back empty. A damaged example becomes null."""
+    return examples.withColumn("text", restored(examples.sparkSession, "text", "fim_form")).drop("fim_form")

@@ -12,6 +12,7 @@ A block sends each pair once, so even a passage that all documents share is one
 
 from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from ledgerloom.llm.blocks import BLOCK_BYTES, Block, BlockedCorpus, flat_values
 from ledgerloom.llm.expressions import SPANS, span_total
 from ledgerloom.llm.interim import Interim, checkpoint_and_release
 from ledgerloom.llm.sampled_suffixes import Pairs, Prefixes, Sampling
-from ledgerloom.llm.tasks import arrow_schema
+from ledgerloom.llm.tasks import arrow_schema, text_function
 from ledgerloom.llm.words import binary_array, offsets_of, run_sums, utf8
 
 PREFIXES = """
@@ -146,3 +147,29 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 200, block_bytes: in
     cut = corpus.map_with(findings, partial(_cut_block, sampling, arrow_schema(RESULT)), RESULT)
     text = F.make_valid_utf8(F.col("kept").cast("string")).alias("text")
     return cut.select("doc_id", "n_bytes", span_total(F.col("removed")).alias("n_removed"), "removed", "kept", text)
+
+
+def _whole_characters(kept: pa.Array, removed: pa.Array) -> pa.Array:
+    """Decode the pieces between the cuts one by one, so that the halves of two cut characters never form a third."""
+    texts = []
+    for data, spans in zip(kept.to_pylist(), removed.to_pylist()):
+        seams, n_removed = [0], 0
+        for span in spans:
+            seams.append(span["start"] - n_removed)
+            n_removed += span["stop"] - span["start"]
+        texts.append("".join(data[start:stop].decode(errors="ignore") for start, stop in pairwise([*seams, len(data)])))
+    return pa.array(texts, pa.string())
+
+
+def cut_repeated_bytes(docs: DataFrame, min_bytes: int = 200, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """The corpus to train on: ``docs`` with all their columns, less the text that ``remove_repeated_bytes`` removes.
+
+    A character goes whole if any of its bytes goes, and ``n_chars``, if present, is corrected. A document that is cut
+    down to white space goes; one that was null or blank before stays, null as the empty text. Rows without an id go,
+    and rows with one id all get what is left of the greatest of their texts. An empty table stays empty.
+    """
+    decoded = text_function(docs.sparkSession, _whole_characters, "string")("kept", "removed")
+    cut = remove_repeated_bytes(docs, min_bytes, block_bytes).select("doc_id", "n_removed", decoded.alias("text"))
+    left = cut.where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S")).drop("n_removed")
+    rows = docs.drop("text").join(left, "doc_id").select(*(f"`{name}`" for name in docs.columns))
+    return rows.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else rows
