@@ -44,7 +44,7 @@ JOBS = [
     *[credit.explain_model, credit.study_models, credit.evaluate_models, credit.diagnose_models],
     *[credit.compare_models, credit.calibrate_model, credit.forecast_losses, credit.give_reasons, credit.rank_features],
     *[credit.cross_validate, credit.trace_features, credit.monitor_model, credit.audit_flags],
-    *[credit.train_points_card, credit.award_points],
+    *[credit.train_points_card, credit.award_points, credit.boost_until_flat],
     *[policy.ingest_corpus, policy.study_statements, policy.train_tone_model, policy.score_tones],
     *[policy.build_scorecard, policy.screen_signals],
     *[streaming.follow_statements, streaming.follow_pages, streaming.follow_bars, streaming.follow_sales],

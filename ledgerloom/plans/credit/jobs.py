@@ -110,6 +110,23 @@ def train_model(
     return finished("train model", predictions(model, split), **_balance(split))
 
 
+def boost_until_flat(
+    spark: SparkSession, data_dir: str, output_dir: str, least_gain: float = 0.0, settings: Settings = Settings()
+) -> JobResult:
+    """Add boosted trees only while they improve on validation rows, and save them as the boosted model.
+
+    A fifth of the train rows is set aside to stop by; the test rows only report. Every labelled account is scored.
+    """
+    split = split_accounts(model_inputs(read_accounts(spark, data_dir)), settings.seed)
+    split = with_validation(split, "label", "id", seed=settings.seed)
+    model = TrainingSet.of(split).boost_while_improving(split.rows.where("split = 'validation'"), settings, least_gain)
+    model.save(saved_model(spark, output_dir, "boosted"), split)
+    scores = checkpoint(predictions(model, split).withColumn("n_trees", F.lit(model.settings.boosted_trees)))
+    metrics = evaluation.ranking_metrics(scores.selectExpr("split AS model", "label", "probability AS score"))
+    areas = dict(metrics.select("model", "roc_auc").collect())
+    return finished("boost until flat", scores, n_trees=model.settings.boosted_trees, roc_auc=areas)
+
+
 def score_accounts(
     spark: SparkSession, data_dir: str, output_dir: str, kind: str = "boosted", threshold: float = REVIEW_THRESHOLD
 ) -> JobResult:

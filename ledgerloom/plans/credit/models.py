@@ -1,6 +1,6 @@
 """Train, apply, save and load the three default models."""
 
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from threading import Lock
 
 import numpy as np
@@ -128,12 +128,28 @@ class TrainingSet:
         fits = {"logistic": self._fit_logistic, "forest": self._fit_forest, "boosted": self._fit_boosted}
         if kind not in fits:
             raise ValueError(f"unknown model {kind!r}; choose from {list(fits)}")
-        return DefaultModel(kind, self.scaler, fits[kind](self._laid_out(kind, settings), settings), settings)
+        rows = self._laid_out(self.vectors, kind, settings)
+        return DefaultModel(kind, self.scaler, fits[kind](rows, settings), settings)
 
-    def _laid_out(self, kind: str, settings: Settings) -> DataFrame:
+    def boost_while_improving(
+        self, validation: DataFrame, settings: Settings = Settings(), least_gain: float = 0.0
+    ) -> DefaultModel:
+        """Boost until a round fails to lower the loss on labelled ``validation`` accounts by the share ``least_gain``.
+
+        ``boosted_trees`` is then only the most to grow. The model's settings hold the number kept, so ``fit`` gives the
+        same model from them. Validation rows are scaled and weighted like train rows, but no tree is fitted to them.
+        """
+        if validation.isEmpty():
+            raise ValueError("there are no validation accounts to stop by")
+        watched = validation.select("id", "label", array_to_vector(self.scaler.scaled()), F.lit(True))
+        rows = self._laid_out(self.vectors.withColumn("watched", F.lit(False)).union(watched), "boosted", settings)
+        trees = self._fit_boosted(rows, settings, validationIndicatorCol="watched", validationTol=least_gain)
+        return DefaultModel("boosted", self.scaler, trees, replace(settings, boosted_trees=trees.getNumTrees))
+
+    def _laid_out(self, vectors: DataFrame, kind: str, settings: Settings) -> DataFrame:
         """Weighted rows in a layout fixed by their ids, so that a seed samples the same rows on every run."""
         weight = positive_weight if kind == "boosted" else balanced_weight
-        weighted = self.vectors.withColumn("weight", weight("label", self.counts))
+        weighted = vectors.withColumn("weight", weight("label", self.counts))
         return checkpoint(weighted.repartition(settings.training_tasks, "id").sortWithinPartitions("id"))
 
     def _fit_logistic(self, rows: DataFrame, settings: Settings) -> PipelineModel:
@@ -166,7 +182,7 @@ class TrainingSet:
         )
         return without_summary(rows.sparkSession, forest.fit(rows))
 
-    def _fit_boosted(self, rows: DataFrame, settings: Settings) -> GBTClassificationModel:
+    def _fit_boosted(self, rows: DataFrame, settings: Settings, **stopping) -> GBTClassificationModel:
         booster = GBTClassifier(
             weightCol="weight",
             maxIter=settings.boosted_trees,
@@ -176,6 +192,7 @@ class TrainingSet:
             featureSubsetStrategy=str(float(settings.feature_share)),
             seed=settings.seed,
             checkpointInterval=4,
+            **stopping,
         )
         return booster.fit(rows)
 

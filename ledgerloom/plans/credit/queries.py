@@ -264,3 +264,8 @@ def forest_partial_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
 def default_model_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logistic model's and the random forest's areas and places in each of five folds of all labelled accounts."""
     return jobs.cross_validate(spark, data_dir, new_folder(spark, "credit")).rows
+
+
+def boosted_early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every labelled account scored by boosted trees that were added only while they improved on validation rows."""
+    return jobs.boost_until_flat(spark, data_dir, new_folder(spark, "credit")).rows
