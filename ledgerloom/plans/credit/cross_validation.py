@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerloom.operators.evaluation import ranking_metrics
 from ledgerloom.operators.splitting import with_folds
 from ledgerloom.plans.credit.accounts import labelled
-from ledgerloom.plans.credit.models import MODEL_TYPES, Settings, TrainingSet
+from ledgerloom.plans.credit.models import LARGE_BOOK, MODEL_TYPES, Settings, TrainingSet
 from ledgerloom.plans.credit.selection import side_by_side
 from ledgerloom.sources.workspace import checkpoint
 
@@ -21,7 +21,8 @@ def out_of_fold_scores(
     """``model``, ``fold``, ``id``, ``label`` and ``score`` of every labelled account with features, for each kind.
 
     Scaling and class weights are fitted anew without each fold, like the model itself. The folds of a kind train side
-    by side. Each outcome must have ``n_folds`` accounts, so that every fold holds both.
+    by side, but only two at a time for a large book, since each fit holds its own copy of the rows. Each outcome must
+    have ``n_folds`` accounts, so that every fold holds both.
     """
     if not kinds or not set(kinds) <= set(MODEL_TYPES):
         raise ValueError(f"choose one or more models from {list(MODEL_TYPES)}")
@@ -38,9 +39,10 @@ def out_of_fold_scores(
         scored = model.score(folded.where(held_out))
         return checkpoint(scored.selectExpr(f"'{kind}' AS model", "fold", "id", "label", "probability AS score"))
 
-    parts = []
+    parts, at_once = [], max(LARGE_BOOK // sum(sizes, Counter()).total(), 2)
     for kind in dict.fromkeys(kinds):
-        parts += side_by_side(accounts.sparkSession, [partial(fit_and_score, kind, fold) for fold in range(n_folds)])
+        fits = [partial(fit_and_score, kind, fold) for fold in range(n_folds)]
+        parts += side_by_side(accounts.sparkSession, fits, at_once)
     return reduce(DataFrame.union, parts)
 
 

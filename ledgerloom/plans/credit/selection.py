@@ -43,9 +43,9 @@ class Selection:
     areas: dict[str, dict[str, float | None]]
 
 
-def side_by_side(spark: SparkSession, fits: Sequence[Callable]) -> list:
+def side_by_side(spark: SparkSession, fits: Sequence[Callable], at_once: int | None = None) -> list:
     """Run several fits at once. Each is a chain of short jobs with gaps between them, which the others can fill."""
-    with ThreadPoolExecutor(len(fits)) as pool:
+    with ThreadPoolExecutor(at_once or len(fits)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(fit)) for fit in fits]
     return [fit.result() for fit in running]
 
