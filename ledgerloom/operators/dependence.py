@@ -5,15 +5,22 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.operators.attribution import Tree, with_forced_changes
+
 
 def partial_dependence(
-    rows: DataFrame, grid: Sequence[Sequence[float]], score: Callable[[DataFrame, Column], DataFrame]
+    rows: DataFrame,
+    grid: Sequence[Sequence[float]],
+    score: Callable[[DataFrame, Column], DataFrame],
+    trees: Sequence[Tree] = (),
 ) -> DataFrame:
     """For each ``position`` in the array ``inputs`` and each ``step`` of its ``grid``, the ``mean_probability``.
 
     ``score`` adds a ``probability`` for a column of such arrays. ``effect`` is the mean change from a row's own score,
     and ``effect_spread`` its deviation over the ``n`` rows. Every row is scored at every step, where it lies, and only
     sums are shuffled. Other inputs stay as they are, even those that in truth move along. No rows give no rows.
+
+    If the probability is a sum of ``trees``, pass them: a row then goes through each tree once, not once per step.
     """
     steps = [
         f"({position}, {step}, double('{value}'))"
@@ -22,15 +29,18 @@ def partial_dependence(
     ]
     settings = F.expr(f"array({', '.join(steps)})").cast("array<struct<position: int, step: int, forced: double>>")
     own = score(rows.select("inputs"), F.col("inputs")).withColumnRenamed("probability", "own")
-    position, forced = F.col("position"), F.col("forced")
-    inputs = F.transform("inputs", lambda value, index: F.when(index == position, forced).otherwise(value))
-    return (
-        score(own.select("*", F.inline(settings)), inputs)
-        .groupBy("position", "step")
-        .agg(
-            F.expr("count(*) AS n"),
-            F.expr("avg(probability) AS mean_probability"),
-            F.expr("avg(probability - own) AS effect"),
-            F.expr("stddev_pop(probability - own) AS effect_spread"),
-        )
+    if trees and steps:
+        # An inner explode would add a filter that computes the changes a second time.
+        changes = with_forced_changes(own, "inputs", trees, grid).select("own", F.posexplode_outer("changes"))
+        places = [settings[name][F.col("pos")].alias(name) for name in ("position", "step")]
+        scored = changes.select(*places, "own", F.expr("own + col AS probability"))
+    else:
+        position, forced = F.col("position"), F.col("forced")
+        inputs = F.transform("inputs", lambda value, index: F.when(index == position, forced).otherwise(value))
+        scored = score(own.select("*", F.inline(settings)), inputs)
+    return scored.groupBy("position", "step").agg(
+        F.expr("count(*) AS n"),
+        F.expr("avg(probability) AS mean_probability"),
+        F.expr("avg(probability - own) AS effect"),
+        F.expr("stddev_pop(probability - own) AS effect_spread"),
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.attribution import with_contributions, with_staged_margins
+from ledgerloom.operators.attribution import MAX_DEPTH, with_contributions, with_staged_margins
 from ledgerloom.operators.binning import Bins
 from ledgerloom.operators.dependence import partial_dependence
 from ledgerloom.operators.evaluation import ranking_metrics
@@ -11,7 +11,7 @@ from ledgerloom.operators.ordered import top_per_group
 from ledgerloom.operators.permutation import permutation_importance
 from ledgerloom.operators.scaling import Scaler, one_row_per_feature
 from ledgerloom.plans.credit.models import DefaultModel
-from ledgerloom.sources.saved_models import SavedBooster
+from ledgerloom.sources.saved_models import SavedBooster, forest_trees
 from ledgerloom.sources.store import Output
 from ledgerloom.sources.tables import spread
 
@@ -84,7 +84,10 @@ def responses(model: DefaultModel, accounts: DataFrame, n_bins: int = 10) -> Dat
         [0.0 if mean is None else (value - mean) / (deviation or 1) for value in own]
         for own, mean, deviation in zip(values, scaler.means, scaler.deviations)
     ]
-    curves = partial_dependence(spread(accounts).select(scaler.scaled().alias("inputs")), grid, model.score_scaled)
+    is_sum_of_trees = model.kind == "forest" and not model.calibration and model.settings.forest_depth <= MAX_DEPTH
+    trees = forest_trees(accounts.sparkSession, model.classifier) if is_sum_of_trees else ()
+    inputs = spread(accounts).select(scaler.scaled().alias("inputs"))
+    curves = partial_dependence(inputs, grid, model.score_scaled, trees)
     by_position = F.array(*(F.lit(own).cast("array<double>") for own in values))
     return curves.select(
         F.get(F.lit(scaler.features), "position").alias("feature"),

@@ -1,6 +1,8 @@
 """Drift, flag rates and response curves of a saved model, on accounts that are made up for the tests."""
 
 import json
+from dataclasses import replace
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +10,7 @@ from pyspark.sql import functions as F
 from ledgerloom.cli import main
 from ledgerloom.operators.dependence import partial_dependence
 from ledgerloom.plans.credit import jobs, models
+from ledgerloom.plans.credit.explanation import responses
 from ledgerloom.plans.credit.monitoring import UNKNOWN, flag_rates_by_group
 from ledgerloom.sources.tables import read_table
 from tests.building import frame, land, tuples
@@ -85,3 +88,12 @@ def test_a_response_is_the_mean_score_of_accounts_that_all_have_the_value(spark,
         forced = model.score(accounts.withColumn("pay_sep", F.lit(point.value)))
         assert point.mean_probability == pytest.approx(forced.agg(F.avg("probability")).first()[0])
     assert curve[-1].mean_probability > curve[0].mean_probability
+
+
+def test_a_forest_scores_each_account_once_for_all_its_responses(spark, output_dir, monkeypatch):
+    saved = jobs.saved_model(spark, output_dir, "forest")
+    model, accounts = models.DefaultModel.load(saved), models.held_out_accounts(saved)
+    step_by_step = tuples(responses(replace(model, settings=replace(SMALL, forest_depth=9)), accounts, 4))
+    monkeypatch.setattr(model.classifier, "transform", Mock(side_effect=model.classifier.transform))
+    assert tuples(responses(model, accounts, 4)) == [pytest.approx(row, abs=1e-12) for row in step_by_step]
+    assert model.classifier.transform.call_count == 1
