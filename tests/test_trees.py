@@ -64,3 +64,20 @@ def test_a_large_book_is_cross_validated_without_leaving_a_copy_per_fit(spark, l
     result = jobs.cross_validate(spark, large_book, f"{tmp_path}/out", n_folds=2, settings=SMALL)
     assert sum(column(result.rows, "n")) == 2 * 1451
     assert min(result.report["mean_roc_auc"].values()) > 0.8
+
+
+def test_training_tasks_grow_with_the_book_unless_their_number_is_given(spark, large_book, monkeypatch):
+    monkeypatch.setattr(models.TrainingSet, "_fit_forest", lambda self, rows, settings: rows.rdd.getNumPartitions())
+    inputs = models.model_inputs(jobs.read_accounts(spark, large_book))
+    assert [models.TrainingSet(inputs, {0: n, 1: n}).fit("forest").classifier for n in (10, 10**6)] == [8, 40]
+
+
+def test_one_seed_gives_one_large_forest_on_any_cluster(spark, large_book, monkeypatch):
+    split = models.split_accounts(models.model_inputs(jobs.read_accounts(spark, large_book)))
+    training, found = models.TrainingSet.of(split), []
+    for cores, trees_per_pass in [(1, 10), (5, 6)]:
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        monkeypatch.setattr(trees, "TREES_PER_PASS", trees_per_pass)
+        monkeypatch.setattr(trees, "DIRECT_TASKS", 1)
+        found.append(column(models.predictions(training.fit("forest", SMALL), split), "probability", "id"))
+    assert found[0] == found[1]
