@@ -44,3 +44,18 @@ def test_the_stages_of_a_large_book_end_at_its_models_own_area(spark, large_book
     test = jobs.train_model(spark, large_book, str(tmp_path), settings=SMALL).rows.where("split = 'test'").toPandas()
     last = max(jobs.explainer(spark, str(tmp_path)).staged_auc().collect())
     assert last == pytest.approx((4, len(test), roc_area(test.label, test.probability))) and last.roc_auc > 0.8
+
+
+def test_boosting_stops_in_the_same_round_as_mllibs(spark):
+    rows, validation = coarse_rows(spark, 1), coarse_rows(spark, 2)
+    both = rows.withColumn("watched", F.lit(False)).union(validation.withColumn("watched", F.lit(True)))
+    stopping = {"validationIndicatorCol": "watched", "validationTol": 0.004}
+    expected = GBTClassifier(weightCol="weight", maxIter=20, maxDepth=2, stepSize=0.5, **stopping).fit(both)
+    found = boosted_model(spark, *boosting.boost(rows, CLASS_WEIGHTS, 20, 2, 0.5, 1, 1, 0, validation, 0.004))
+    assert 1 < found.getNumTrees == expected.getNumTrees < 20
+    assert probabilities(found, validation) == pytest.approx(probabilities(expected, validation), abs=1e-7)
+
+
+def test_a_large_book_stops_on_its_validation_rows(spark, large_book, tmp_path):
+    stopped = jobs.boost_until_flat(spark, large_book, str(tmp_path), least_gain=0.5, settings=SMALL)
+    assert set(column(stopped.rows, "n_trees")) == {1}
