@@ -28,13 +28,14 @@ def describe_text(rows: DataFrame, columns: Sequence[str], placeholders: Sequenc
     counts = _counts_of_every_column(rows, columns, "string").withColumns(
         {
             "filled": F.expr("if(value IS NULL, 0, n)"),
-            "placeholders": F.when(F.col("value").isin(*placeholders), F.col("n")).otherwise(0),
+            "placeholders": F.when(F.col("value").isin(*placeholders), F.col("n")),
         }
     )
     return counts.groupBy("column_name").agg(
         F.expr("sum(n) AS n_rows"),
         F.expr("sum(filled) AS n_filled"),
-        F.expr("sum(placeholders) AS n_placeholders"),
+        # Listing these few counts makes Spark aggregate by hash. For the struct alone it would sort all values.
+        F.expr("aggregate(collect_list(placeholders), 0L, (total, more) -> total + more) AS n_placeholders"),
         F.expr("count(value) AS n_distinct"),
         F.expr("min(struct(-filled, value)).value AS top_value"),
         F.expr("max(filled) AS top_count"),

@@ -185,3 +185,11 @@ def test_estimated_quartiles_stay_within_their_bound(spark):
     values = np.sort([number * 7919 % 100_000 for number in range(100_000) if number % 10])
     assert n == len(values)
     assert np.searchsorted(values, estimates) == pytest.approx([n / 4, n / 2, 3 * n / 4], abs=n / 10_000 + 1)
+
+
+def test_a_text_profile_sorts_no_values(spark, capsys):
+    rows = frame(spark, "a string, b string", [("y", None), ("y", None), ("?", None), ("x", None), ("x", None)])
+    profile = profiling.describe_text(rows, rows.columns, ["?", "y"])
+    profile.explain()
+    assert "Sort" not in capsys.readouterr().out
+    assert tuples(profile) == [("a", 5, 5, 3, 3, "x", 2), ("b", 5, 0, 0, 0, None, 0)]
