@@ -1,6 +1,7 @@
 """From a feed's deliveries, with their repeats and restatements, to one bar per ticker and day."""
 
 from datetime import date
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from ledgerloom.sources.tables import read_table, task_count
 
 BAR_KEY = ["ticker", "bar_date"]
 BAR_VALUES = ["open", "high", "low", "close", "volume"]
+BARS_PER_TASK = 150_000
 IS_TRADED = "{close} > 0 AND {close} < double('Infinity')"
 
 
@@ -45,9 +47,10 @@ def between(bars: DataFrame, start: date, end: date) -> DataFrame:
 def by_ticker(bars: DataFrame, scan: DataFrame) -> DataFrame:
     """The one shuffle that all work per ticker shares, sized by the file ``scan`` that the bars come from.
 
-    Bars are small but costly to work on, so sizing tasks by shuffled bytes would leave cores idle.
+    Bars are small but costly to work on, so sizing tasks by shuffled bytes would leave cores idle. And windows
+    sort a task's bars with all their added columns, so a task gets about ``BARS_PER_TASK`` at most.
     """
-    return bars.repartition(task_count(scan), "ticker")
+    return bars.repartition(max(task_count(scan), ceil(scan.count() / BARS_PER_TASK)), "ticker")
 
 
 def read_series(spark: SparkSession, data_dir: str, *values: str) -> DataFrame:

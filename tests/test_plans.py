@@ -6,6 +6,7 @@ from datetime import date
 import pytest
 
 from ledgerloom.catalog import QUERIES
+from ledgerloom.plans.market import bars
 from ledgerloom.plans.market.bars import between, read_series
 from ledgerloom.plans.policy.corpus import follow_links
 from ledgerloom.plans.policy.signals import clean_statements, with_keyword_signals
@@ -40,6 +41,12 @@ def test_all_indicators_share_one_scan_and_one_shuffle_by_ticker(spark, data_dir
     assert not [name for name in found if re.search("Python|Arrow|Pandas|Join", name)]
 
 
+def test_more_bars_get_more_tasks(spark, data_dir, monkeypatch):
+    n_tasks = 3 * spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(bars, "BARS_PER_TASK", read_table(spark, data_dir, "price_bars").count() // n_tasks)
+    assert read_series(spark, data_dir).rdd.getNumPartitions() >= n_tasks
+
+
 def test_weeks_are_rolled_up_inside_the_shuffle_by_ticker(spark, data_dir, plan_of):
     found = operators(plan_of(QUERIES["weekly_bar_signals"](spark, data_dir)))
     assert (found.count("Scan"), found.count("Exchange")) == (1, 2)
