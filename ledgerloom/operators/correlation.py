@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.numeric import as_doubles, clip
@@ -13,6 +13,9 @@ from ledgerloom.operators.joins import fan_out
 from ledgerloom.operators.ordered import SlicedOrder
 
 SERIES_PER_TILE = 256
+VALUES_PER_BAND = 20_000
+# Pearson correlates deviations, and Spearman ranks.
+SCORES = ("dev", "rank")
 
 
 def column_correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -84,29 +87,21 @@ def correlation_tests(
     is constant. Tied values share their mean rank.
 
     A group's outcomes must be few, such as one per day. They are ranked before any pair is formed, weighted by
-    their number of observations. Of those there may be any number: their distinct values are ranked in slices.
-    ``observations`` are read several times.
+    their number of observations. Of those there may be any number: their values are cut into ascending bands, also
+    before any pair is formed. Pairs are then shuffled once, to be ranked inside their band, and only each band's sums
+    go on. ``observations`` are read several times.
     """
-    values = observations.select(*on, as_doubles(xs).alias("xs"), F.xxhash64(*observations.columns).alias("row"))
+    values = _banded_values(observations, on, [name for name in on if name in keys], xs)
     weights = observations.groupBy(*on).agg(F.array(*map(F.count, xs)).alias("weights"))
     weighted = outcomes.select(*dict.fromkeys([*on, *keys]), F.expr(f"double(`{y}`) AS y")).dropna(subset=["y"])
-    by_x = (
-        fan_out(values, _with_weighted_scores(weighted.join(weights, list(on)), keys, len(xs)), on, "row")
-        .select(*keys, F.posexplode(F.arrays_zip("xs", "y_devs", "y_ranks")).alias("position", "pair"))
-        .where("pair.xs IS NOT NULL")
-        .groupBy(*keys, "position", F.col("pair.xs").alias("x"))
-        .agg(
-            F.expr("count(1) AS n"),
-            F.expr("sum(pair.y_devs) AS y_dev"),
-            F.expr("sum(pair.y_devs * pair.y_devs) AS y_dev_squares"),
-            F.expr("sum(pair.y_ranks) AS y_rank"),
-            F.expr("sum(pair.y_ranks * pair.y_ranks) AS y_rank_squares"),
-        )
-        .withColumn("mass", F.expr("n * x"))
-    )
-    scored = SlicedOrder(by_x, [*keys, "position"], ["x"]).running_totals("n", "mass")
-    scored = scored.selectExpr("*", "x - mass_overall / n_overall AS x_dev", "n_so_far - (n + n_overall) / 2 AS x_rank")
-    correlated = scored.groupBy(*keys, "position").agg(
+    pairs = fan_out(values, _with_weighted_scores(weighted.join(weights, list(on)), keys, len(xs)), on, "band")
+    tests, own = [*keys, "position"], [F.expr(f"y_{score}s[position] AS y_{score}") for score in SCORES]
+    bands = _band_sums(pairs.select(*tests, "band", "x", "n", *own), [*tests, "band"])
+
+    # A pair's score is that inside its band plus that of the band's centre among all bands.
+    in_order = Window.partitionBy(*tests).orderBy("band")
+    centred = bands.withColumns(_centred_scores(in_order, F.col("n")))
+    correlated = centred.groupBy(*tests).agg(
         F.sum("n").alias("n"), _correlation_of("dev").alias("pearson_r"), _correlation_of("rank").alias("spearman_r")
     )
     return correlated.select(
@@ -133,7 +128,43 @@ def _with_weighted_scores(outcomes: DataFrame, keys: Sequence[str], n_weights: i
     return outcomes.withColumns({"y_devs": F.array(*deviations), "y_ranks": F.array(*ranks)})
 
 
+def _banded_values(observations: DataFrame, on: Sequence[str], scope: Sequence[str], xs: Sequence[str]) -> DataFrame:
+    """The number ``n`` of observations by ``on``, ``position`` among ``xs`` and value ``x``, with the value's ``band``.
+
+    Within a ``scope`` and position, bands ascend with the values. A band has ``VALUES_PER_BAND`` of these rows, plus
+    those of its last value, which has one per value of ``on`` however frequent it is.
+    """
+    values = observations.select(*on, F.posexplode(as_doubles(xs)).alias("position", "x")).where("x IS NOT NULL")
+    counts, value = values.groupBy(*on, "position", "x").agg(F.count("*").alias("n")), [*scope, "position", "x"]
+    distinct = counts.groupBy(*value).agg(F.count("*").alias("uses"))
+    ascending = SlicedOrder(distinct, [*scope, "position"], ["x"]).running_totals("uses")
+    return counts.join(ascending.select(*value, F.expr(f"(uses_so_far - uses) div {VALUES_PER_BAND} AS band")), value)
+
+
+def _centred_scores(ordered: WindowSpec, n_tied: Column) -> dict[str, Column]:
+    """For rows that each stand for ``n`` pairs: the distance of ``x`` from its mean, and that of its mean rank."""
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    n, mass = F.sum("n"), F.expr("sum(n * x)")
+    return {
+        "x_dev": F.col("x") - mass.over(whole) / n.over(whole),
+        "x_rank": n.over(ordered) - (n_tied + n.over(whole)) / 2,
+    }
+
+
+def _band_sums(pairs: DataFrame, band: Sequence[str]) -> DataFrame:
+    """Each band's mean ``x`` and its ends, and its sums of squares and products with ``x`` centred inside the band."""
+    ordered = Window.partitionBy(*band).orderBy("x")
+    n_tied = F.sum("n").over(ordered.rangeBetween(Window.currentRow, Window.currentRow))
+    sums = ["sum(n) AS n", "sum(n * x) / sum(n) AS x", "min(x) AS lowest", "max(x) AS highest"]
+    for score in SCORES:
+        x, y = f"x_{score}", f"y_{score}"
+        sums += [f"sum(n * {y}) AS {y}", f"sum(n * {x} * {y}) AS {score}_products"]
+        sums += [f"sum(n * {side} * {side}) AS {side}_squares" for side in (x, y)]
+    return pairs.withColumns(_centred_scores(ordered, n_tied)).groupBy(*band).agg(*map(F.expr, sums))
+
+
 def _correlation_of(score: str) -> Column:
-    defined = "sum(n) >= 3 AND count(1) > 1 AND sum(y_rank_squares) > 0"
-    r = f"try_divide(sum(x_{score} * y_{score}), sqrt(sum(n * x_{score} * x_{score}) * sum(y_{score}_squares)))"
+    x, y = f"x_{score}", f"y_{score}"
+    defined = "sum(n) >= 3 AND min(lowest) < max(highest) AND sum(y_rank_squares) > 0"
+    r = f"try_divide(sum({score}_products + {x} * {y}), sqrt(sum({x}_squares + n * {x} * {x}) * sum({y}_squares)))"
     return F.when(F.expr(defined), clip(r, -1, 1))
