@@ -59,3 +59,9 @@ def test_boosting_stops_in_the_same_round_as_mllibs(spark):
 def test_a_large_book_stops_on_its_validation_rows(spark, large_book, tmp_path):
     stopped = jobs.boost_until_flat(spark, large_book, str(tmp_path), least_gain=0.5, settings=SMALL)
     assert set(column(stopped.rows, "n_trees")) == {1}
+
+
+def test_the_diagnostics_of_a_large_book_have_a_point_per_held_out_account(spark, large_book, tmp_path):
+    curves = jobs.diagnose_models(spark, large_book, str(tmp_path), settings=SMALL).rows.where("line = 'curve'")
+    n_test = sum(models.split_accounts(jobs.read_accounts(spark, large_book)).test_counts.values())
+    assert dict(curves.groupBy("model").count().collect()) == dict.fromkeys(models.MODEL_TYPES, n_test)
