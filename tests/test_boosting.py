@@ -65,3 +65,9 @@ def test_the_diagnostics_of_a_large_book_have_a_point_per_held_out_account(spark
     curves = jobs.diagnose_models(spark, large_book, str(tmp_path), settings=SMALL).rows.where("line = 'curve'")
     n_test = sum(models.split_accounts(jobs.read_accounts(spark, large_book)).test_counts.values())
     assert dict(curves.groupBy("model").count().collect()) == dict.fromkeys(models.MODEL_TYPES, n_test)
+
+
+def test_the_study_of_a_large_book_trains_all_models_on_all_accounts(spark, large_book, tmp_path):
+    study = jobs.study_models(spark, large_book, str(tmp_path), settings=SMALL).rows.collect()
+    assert {row.model: row.n_train + row.n_test for row in study} == dict.fromkeys(models.MODEL_TYPES, 1451)
+    assert min(row.roc_auc for row in study) > 0.8
