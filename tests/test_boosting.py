@@ -71,3 +71,11 @@ def test_the_study_of_a_large_book_trains_all_models_on_all_accounts(spark, larg
     study = jobs.study_models(spark, large_book, str(tmp_path), settings=SMALL).rows.collect()
     assert {row.model: row.n_train + row.n_test for row in study} == dict.fromkeys(models.MODEL_TYPES, 1451)
     assert min(row.roc_auc for row in study) > 0.8
+
+
+def test_the_riskiest_account_of_a_large_book_is_explained_in_full(spark, large_book, tmp_path):
+    test = jobs.train_model(spark, large_book, str(tmp_path), settings=SMALL).rows.where("split = 'test'")
+    top = test.orderBy(F.desc("probability"), "id").selectExpr("id", "ln(probability / (1 - probability))").first()
+    parts = jobs.explainer(spark, str(tmp_path)).riskiest_account().toPandas()
+    assert parts.id.tolist() == [top.id] * 30
+    assert parts.base_value[0] + parts.contribution.sum() == pytest.approx(top[1], abs=1e-9)
