@@ -81,3 +81,10 @@ def test_one_seed_gives_one_large_forest_on_any_cluster(spark, large_book, monke
         monkeypatch.setattr(trees, "DIRECT_TASKS", 1)
         found.append(column(models.predictions(training.fit("forest", SMALL), split), "probability", "id"))
     assert found[0] == found[1]
+
+
+def test_a_large_forest_has_all_its_features_ranked(spark, large_book, tmp_path):
+    jobs.train_model(spark, large_book, str(tmp_path), "forest", SMALL)
+    ranking = sorted(jobs.rank_features(spark, str(tmp_path), n_shuffles=1).rows.collect())
+    assert [row.place for row in ranking] == list(range(1, 31))
+    assert ranking[0].auc_loss > 0.005 and ranking[0].roc_auc > 0.8
