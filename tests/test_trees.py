@@ -10,6 +10,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 
 from ledgerloom.operators import trees
 from ledgerloom.plans.credit import jobs, models
+from ledgerloom.plans.credit.selection import Grid
 from ledgerloom.sources.saved_models import forest_model, without_summary
 from tests.building import column, frame, land
 from tests.test_credit import made_up_accounts
@@ -88,3 +89,10 @@ def test_a_large_forest_has_all_its_features_ranked(spark, large_book, tmp_path)
     ranking = sorted(jobs.rank_features(spark, str(tmp_path), n_shuffles=1).rows.collect())
     assert [row.place for row in ranking] == list(range(1, 31))
     assert ranking[0].auc_loss > 0.005 and ranking[0].roc_auc > 0.8
+
+
+def test_selection_on_a_large_book_scores_every_account_by_every_model(spark, large_book, tmp_path):
+    selected = jobs.select_model(spark, large_book, str(tmp_path), Grid((1, 2), (2, 3)), SMALL)
+    areas = {kind: own["validation"] for kind, own in selected.report["roc_auc"].items()}
+    assert dict(selected.rows.groupBy("model").count().collect()) == dict.fromkeys(models.MODEL_TYPES, 1451)
+    assert areas[selected.report["chosen"]] == max(areas.values()) > 0.8
