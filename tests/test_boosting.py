@@ -79,3 +79,10 @@ def test_the_riskiest_account_of_a_large_book_is_explained_in_full(spark, large_
     parts = jobs.explainer(spark, str(tmp_path)).riskiest_account().toPandas()
     assert parts.id.tolist() == [top.id] * 30
     assert parts.base_value[0] + parts.contribution.sum() == pytest.approx(top[1], abs=1e-9)
+
+
+def test_the_saved_model_of_a_large_book_scores_as_it_did_before_saving(spark, large_book, tmp_path):
+    trained = jobs.train_model(spark, large_book, str(tmp_path), settings=SMALL).rows
+    rescored = jobs.score_accounts(spark, large_book, str(tmp_path)).rows
+    assert rescored.count() == 1501
+    assert column(rescored.where("label IS NOT NULL"), "probability", "id") == column(trained, "probability", "id")
