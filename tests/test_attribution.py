@@ -1,3 +1,4 @@
+import tracemalloc
 from itertools import permutations
 
 import numpy as np
@@ -63,3 +64,20 @@ def test_contributions_and_stages_match_brute_force(spark):
 
     staged = column(with_staged_margins(table(rows), "x", trees, [1, 4]), "margins", "id")
     np.testing.assert_allclose(staged, [[0.5 * walk(ensemble[0], row), model(row)] for row in rows])
+
+
+def test_contributions_are_added_without_holding_a_number_per_row_and_leaf():
+    draw = np.random.default_rng(3)
+    tree, columns = Tree.from_nodes(random_nodes(draw, 6), 1), draw.uniform(0, 4, (N_FEATURES, 20_000))
+    patterns, totals = tree.patterns(columns), np.zeros(columns.shape)
+    earned = draw.normal(size=(len(tree.values), 1 << tree.depth, tree.depth)) * (tree.paths > 0)[:, None]
+    tracemalloc.start()
+    try:
+        tree.add_contributions(totals, patterns, earned)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    by_condition = earned.reshape(-1, tree.depth)[tree.cells(patterns)]
+    expected = np.einsum("lrc,lcf->fr", by_condition, np.eye(N_FEATURES)[tree.feature[tree.paths]])
+    np.testing.assert_allclose(totals, expected, atol=1e-12)
+    assert peak < totals.nbytes
