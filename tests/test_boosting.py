@@ -86,3 +86,10 @@ def test_the_saved_model_of_a_large_book_scores_as_it_did_before_saving(spark, l
     rescored = jobs.score_accounts(spark, large_book, str(tmp_path)).rows
     assert rescored.count() == 1501
     assert column(rescored.where("label IS NOT NULL"), "probability", "id") == column(trained, "probability", "id")
+
+
+def test_a_large_book_gets_every_round_and_a_score_per_labelled_account(spark, large_book, tmp_path):
+    scores = jobs.train_model(spark, large_book, str(tmp_path), settings=SMALL).rows.toPandas()
+    saved = models.DefaultModel.load(jobs.saved_model(spark, str(tmp_path), "boosted")).classifier
+    assert [tree.depth for tree in saved.trees] == [3] * 4 and saved.treeWeights == [1, 0.05, 0.05, 0.05]
+    assert len(scores) == scores.id.nunique() == 1451 and scores.probability.between(0, 1).all()
