@@ -93,3 +93,11 @@ def test_a_large_book_gets_every_round_and_a_score_per_labelled_account(spark, l
     saved = models.DefaultModel.load(jobs.saved_model(spark, str(tmp_path), "boosted")).classifier
     assert [tree.depth for tree in saved.trees] == [3] * 4 and saved.treeWeights == [1, 0.05, 0.05, 0.05]
     assert len(scores) == scores.id.nunique() == 1451 and scores.probability.between(0, 1).all()
+
+
+def test_the_features_of_a_large_book_are_ranked_by_all_held_out_contributions(spark, large_book, tmp_path):
+    n_test = jobs.train_model(spark, large_book, str(tmp_path), settings=SMALL).report["test"]["rows"]
+    parts = jobs.explainer(spark, str(tmp_path)).attributions().toPandas()
+    ranking = jobs.explain_model(spark, str(tmp_path)).rows.toPandas().sort_values("place")
+    expected = parts.contribution.abs().groupby(parts.feature).mean().nlargest(20)
+    assert ranking.importance.tolist() == pytest.approx(expected.tolist()) and set(ranking.n_accounts) == {n_test}
