@@ -16,3 +16,9 @@ def test_rounds_share_a_cached_copy_and_still_see_all_earlier_trees(spark, monke
     assert n_copies == 3
     monkeypatch.setattr(boosting, "ROUNDS_PER_CACHE", 1)
     assert boosted() == (found, 9)
+
+
+def test_one_pass_over_the_validation_rows_judges_several_rounds(spark):
+    with patch.object(RDD, "sum", autospec=True, side_effect=RDD.sum) as passes:
+        grown, _, _ = boosting.boost(coarse_rows(spark, 1), CLASS_WEIGHTS, 10, 1, 0.05, 1, 1, 0, coarse_rows(spark, 2))
+    assert (len(grown), passes.call_count) == (10, 2)
